@@ -46,7 +46,8 @@ def parse_records(text: ColumnOrName) -> Column:
 def quote_numbers(text: ColumnOrName) -> Column:
     """Quote the bare numbers of valid JSON where Spark would reprint one: 1.50 as 1.5."""
     text = as_column(text)
-    quoted = F.regexp_replace(text, rf'\G((?:{_STRING}|[^"\d-])*+)({_NUMBER})', '$1"$2"')
+    next_number = rf'\G((?:{_STRING}|[^"\d-])*+)({_NUMBER})(?!\s*+:)'
+    quoted = F.regexp_replace(text, next_number, '$1"$2"')
     return F.when(text.rlike(r'"\s*+:\s*+(?:-0|-?\d++[.eE])'), quoted).otherwise(text)
 
 

@@ -84,16 +84,15 @@ def cardinalities(rows: DataFrame, columns: Sequence[str], ordinal: str) -> Data
     Values are hashed because the sketch would skip an empty text.
     """
 
-    def metrics(column: str) -> dict[str, str]:
-        hashed = f"nvl2({column}, xxhash64({column}), NULL)"
-        return {"filled": f"count({column})", "sketch": f"hll_sketch_agg({hashed}, {SKETCH_BITS})"}
+    def partial(name: str) -> Column:
+        sketch = f"hll_sketch_agg(nvl2(`{name}`, xxhash64(`{name}`), NULL), {SKETCH_BITS})"
+        return F.expr(f"struct(count(`{name}`) AS filled, {sketch} AS sketch) AS `{name}`")
 
-    sharded = rows.withColumn("_shard", F.pmod(F.shiftright(ordinal, 20), _SKETCH_SHARDS))
-    return (
-        column_metrics(sharded, columns, metrics, ["_shard"])
-        .groupBy("columna")
-        .agg(
-            F.sum("filled").alias("no_nulos"),
-            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("distintos"),
-        )
-    )
+    def merged(column: str) -> dict[str, str]:
+        return {
+            "no_nulos": f"coalesce(sum({column}.filled), 0)",
+            "distintos": f"hll_sketch_estimate(hll_union_agg({column}.sketch))",
+        }
+
+    shards = rows.groupBy(F.pmod(F.shiftright(ordinal, 20), _SKETCH_SHARDS))
+    return column_metrics(shards.agg(*map(partial, columns)), columns, merged)

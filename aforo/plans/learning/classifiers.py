@@ -1,9 +1,8 @@
 """Classifiers for two labels that the sources often leave out: care level and provider class."""
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression, NaiveBayes
+from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import CountVectorizer, StringIndexer
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +10,7 @@ from aforo.functions.text import NOT_REPORTED, fold_text
 from aforo.operators.joins import lookup
 from aforo.operators.sizing import measured
 from aforo.plans.learning.holdout import holdout, in_training
+from aforo.plans.learning.linear import feature_array, fit_log_odds
 from aforo.plans.model.dimensions import providers
 from aforo.plans.reports.series import SERVICE, latest_reports
 from aforo.schemas import CAPACITY, PROVIDERS, REGISTRY
@@ -54,26 +54,23 @@ def _site_features(capacity: DataFrame) -> DataFrame:
         "max(size - usual)",
         "avg(usual)",
     ]
-    values = F.array(*(F.expr(f"coalesce(double({feature}), 0)") for feature in features))
     return (
         lookup(offers, measured(usual), SERVICE, ["sede"])
         .groupBy("sede", "nivel_declarado", "conjunto")
-        .agg(values.alias("values"))
-        .withColumn("features", array_to_vector("values"))
+        .agg(feature_array(features))
     )
 
 
 def estimate_care_levels(capacity: DataFrame) -> DataFrame:
     """Multinomial logistic regression from a site's current capacity to its care level."""
     sites = checkpoint(_site_features(capacity))
-    training = sites.where(in_training()).withColumn("label", F.col("nivel_declarado") - 1)
-    if training.isEmpty():
-        judged = sites.withColumn("prediction", F.lit(None))
-    else:
-        judged = LogisticRegression(regParam=0.01, tol=1e-4).fit(training).transform(sites)
-    return judged.selectExpr(
-        "sede", "nivel_declarado", "conjunto", "int(prediction) + 1 AS nivel_estimado"
-    )
+    training = sites.where(in_training())
+    level = F.lit(None)
+    if not training.isEmpty():
+        label = F.col("nivel_declarado") - 1
+        odds = F.array(*fit_log_odds(training, label, family="multinomial", regParam=0.01, tol=1e-3))
+        level = F.array_position(odds, F.array_max(odds))
+    return sites.select("sede", "nivel_declarado", "conjunto", level.cast("int").alias("nivel_estimado"))
 
 
 def estimate_provider_classes(dimension: DataFrame) -> DataFrame:

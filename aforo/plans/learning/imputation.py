@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aforo.functions.dates import cutoff_date
 from aforo.functions.numbers import numeric_quantity
 from aforo.functions.text import fold_text
 from aforo.operators.joins import lookup
@@ -14,7 +15,12 @@ from aforo.sinks.scratch import materialize
 from aforo.sources.tables import read_table
 
 # The peers of a record, from the most to the least alike.
-_PEER_GROUPS = (["site", "service"], ["service", "level"], ["service"])
+_PEER_GROUPS = (
+    ["site", "service", "quarter"],
+    ["site", "service"],
+    ["service", "level"],
+    ["service"],
+)
 
 
 def impute_quantities(capacity: DataFrame) -> DataFrame:
@@ -35,6 +41,7 @@ def impute_quantities(capacity: DataFrame) -> DataFrame:
             F.ltrim("c_digo_sede", F.lit("0")).alias("site"),
             service.alias("service"),
             F.col("num_nivel_atencion").alias("level"),
+            F.trunc(cutoff_date("fecha_corte"), "quarter").alias("quarter"),
         )
     )
     training = records.where(in_training())

@@ -1,17 +1,18 @@
-"""Records that contradict each other, which keeping only the first or last of them would hide."""
+"""Records that repeat or contradict each other, which the model's totals do not show."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aforo.functions.codes import department_code, padded_municipality
-from aforo.functions.columns import total
+from aforo.functions.columns import fingerprint, total
 from aforo.functions.numbers import numeric_quantity
 from aforo.functions.text import clean_text
+from aforo.operators.conform import union_batches
 from aforo.operators.joins import lookup
 from aforo.plans.model.dimensions import NIT, sites
 from aforo.plans.model.facts import QUANTITY_TEXT
 from aforo.plans.reports.series import SERIES, series_records
-from aforo.schemas import CAPACITY, DEPARTMENTS, REGISTRY
+from aforo.schemas import CAPACITY, DATASETS, DEPARTMENTS, REGISTRY, Dataset
 from aforo.sources.tables import read_table, read_tables
 
 # What both sources state about a site: its column in the capacity records and in the registry.
@@ -23,6 +24,22 @@ SHARED_ATTRIBUTES = {
 }
 
 
+def repeats(records: DataFrame, dataset: Dataset) -> DataFrame:
+    """One row per set of records that are equal in every source column."""
+    marks = fingerprint(dataset.columns)
+    return (
+        records.withColumns(marks)
+        .groupBy(*marks, F.col(dataset.nit_column).alias("nit"))
+        .agg(
+            F.min(dataset.id_column).alias("primer_id"),
+            F.max(dataset.id_column).alias("ultimo_id"),
+            F.count("*").alias("registros"),
+        )
+        .where("registros > 1")
+        .selectExpr(f"'{dataset.table_name}' AS tabla", "primer_id", "ultimo_id", "registros", "nit")
+    )
+
+
 def provider_conflicts(registry: DataFrame) -> DataFrame:
     attributes = {
         "nombres": clean_text("nombreprestador"),
@@ -76,6 +93,13 @@ def agreement(registry: DataFrame, capacity: DataFrame) -> DataFrame:
     )
 
 
+def repeated_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records that were staged more than once, each copy of which counts in the model."""
+    return union_batches(
+        repeats(read_table(spark, data_dir, dataset.table), dataset) for dataset in DATASETS
+    )
+
+
 def dimension_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The providers whose registry records disagree on name, class, nature or municipality."""
     return provider_conflicts(read_table(spark, data_dir, REGISTRY))

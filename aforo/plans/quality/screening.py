@@ -70,6 +70,17 @@ def outliers(capacity: DataFrame, k: float) -> DataFrame:
     )
 
 
+def unreadable_texts(capacity: DataFrame) -> DataFrame:
+    """Each distinct text is counted first and then read once, not once per record."""
+    texts = capacity.unpivot(CAPACITY.key, ["fecha_corte", QUANTITY_TEXT], "columna", "valor")
+    counted = texts.where("valor IS NOT NULL").groupBy("columna", "valor")
+    is_cutoff = F.col("columna") == "fecha_corte"
+    readable = F.when(is_cutoff, cutoff_date("valor").isNotNull()).otherwise(is_numeric("valor"))
+    return counted.agg(
+        F.when(~readable, F.count("*")).alias("registros"), F.min(CAPACITY.key).alias("primer_id")
+    ).where("registros IS NOT NULL")
+
+
 def parse_cutoff_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each capacity record's cut-off as a date, marking the texts that could not be read."""
     return (
@@ -92,6 +103,11 @@ def coerce_quantity(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def unreadable_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cut-off and quantity texts that a load silently turns into null or 0, with their counts."""
+    return unreadable_texts(read_table(spark, data_dir, CAPACITY))
+
+
 def rejection_reason(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw capacity records that have something wrong, with everything that is."""
     return screen(*read_tables(spark, data_dir, REGISTRY, CAPACITY))

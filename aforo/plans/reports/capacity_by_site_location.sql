@@ -1,5 +1,5 @@
 WITH placed AS (
-    SELECT capacidad_cantidad AS units,
+    SELECT capacidad_cantidad::BIGINT AS units,
            repeat('0', 5 - length(municipio_codigo)) || municipio_codigo AS booked,
            coalesce(padded_municipality, booked) AS sited
     FROM {{matched_records}}

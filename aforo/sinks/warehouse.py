@@ -2,6 +2,7 @@
 
 import logging
 from typing import NamedTuple
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -123,7 +124,8 @@ class Warehouse:
         return Location(self.spark, f"{self.location}/{CORE}/{_MODEL_STATE_FILE}")
 
     def _folder_of(self, schema: str) -> str:
-        return str(Location(self.spark, self.spark.catalog.getDatabase(schema).locationUri))
+        uri = self.spark.catalog.getDatabase(schema).locationUri
+        return str(Location(self.spark, unquote(uri)))
 
 
 def _quoted(text: str) -> str:
