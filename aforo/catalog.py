@@ -1,4 +1,4 @@
-"""The jobs by name: every public function of the plans and streams that takes ``(spark, data_dir)``."""
+"""The jobs by name: the public functions of plans and streams that take ``(spark, data_dir)``."""
 
 import inspect
 from collections.abc import Callable

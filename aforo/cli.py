@@ -20,6 +20,7 @@ from aforo.plans.warehouse.runs import full_refresh
 from aforo.schemas import CAPACITY_DATASET, REGISTRY_DATASET
 from aforo.session import open_session
 from aforo.sinks.audit import ABORTED
+from aforo.sinks.scratch import discard_materialized
 from aforo.sinks.warehouse import Warehouse
 from aforo.sources.download import DEFAULT_PAGING, land_delivery
 from aforo.sources.endpoint import HttpEndpoint, Paging
@@ -72,9 +73,13 @@ def _dictionary(warehouse: str, output: str | None) -> int:
 
 
 def _run(job: Job, data: str, output: str | None, **parameters: object) -> int:
-    rows = job(open_session(), data, **parameters)
-    _deliver(rows, output)
-    return int(job in _REPORT_THEIR_FAILURE and not rows.where(rows.estado == ABORTED).isEmpty())
+    spark = open_session()
+    try:
+        rows = job(spark, data, **parameters)
+        _deliver(rows, output)
+        return int(job in _REPORT_THEIR_FAILURE and rows.where(rows.estado == ABORTED).count() > 0)
+    finally:
+        discard_materialized(spark)
 
 
 def _deliver(rows: DataFrame, output: str | None) -> None:
@@ -90,7 +95,9 @@ def _parser() -> argparse.ArgumentParser:
     warehouse = argparse.ArgumentParser(add_help=False)
     warehouse.add_argument("--warehouse", required=True, help="folder of the warehouse")
     output = argparse.ArgumentParser(add_help=False)
-    output.add_argument("--output", help="new Parquet folder for the result; else 50 rows are shown")
+    output.add_argument(
+        "--output", help="new Parquet folder for the result; else 50 rows are shown"
+    )
 
     parser = argparse.ArgumentParser(prog="aforo", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -109,9 +116,12 @@ def _parser() -> argparse.ArgumentParser:
         "dictionary", parents=[warehouse, output], help="describe a warehouse's core columns"
     ).set_defaults(command=_dictionary)
 
-    jobs = commands.add_parser("run", help="run one job").add_subparsers(required=True, metavar="JOB")
+    run = commands.add_parser("run", help="run one job")
+    jobs = run.add_subparsers(required=True, metavar="JOB")
     for name, job in find_jobs().items():
-        entry = jobs.add_parser(name, parents=[data, output], help=summary(job), description=job.__doc__)
+        entry = jobs.add_parser(
+            name, parents=[data, output], help=summary(job), description=job.__doc__
+        )
         entry.set_defaults(command=_run, job=job)
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
             kind = parameter.annotation
@@ -123,4 +133,6 @@ def _parser() -> argparse.ArgumentParser:
 
 def _add_option(parser: argparse.ArgumentParser, name: str, kind: type, default: object) -> None:
     flag = f"--{name.replace('_', '-')}"
-    parser.add_argument(flag, type=_OPTION_READERS[kind], default=default, help=f"default: {default}")
+    parser.add_argument(
+        flag, type=_OPTION_READERS[kind], default=default, help=f"default: {default}"
+    )

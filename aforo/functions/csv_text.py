@@ -21,7 +21,8 @@ def split_fields(line: ColumnOrName) -> Column:
 
     def unquote(field: Column) -> Column:
         inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-        return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)
+        bare = F.when(field.startswith('"'), inner).otherwise(field)
+        return F.when(~field.isin("", '""'), bare)
 
     fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
     return F.transform(fields, unquote)

@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from aforo.functions.columns import ColumnOrName, as_column
-from aforo.functions.text import strip_text
+from aforo.functions.text import WHITE_SPACE
 
 # The label that the source puts before a cut-off date.
 CUTOFF_LABEL = "Fecha corte REPS: "
@@ -24,11 +24,15 @@ _MONTH_NAMES = "jan,feb,mar,apr,may,jun,jul,aug,sep,oct,nov,dec"
 _YEAR = r"(?!0000)\d{4}"
 _ONE_TO_TWELVE = r"(?:0?[1-9]|1[0-2])"
 _TIME_OF_DAY = r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d++)?"
+_SLASHED = r"(?s)(\d+)/(\d+)/(\d+).*"
 ISO_DAY = rf"{_YEAR}-\d\d-\d\d"
 
 
 class DateForm(NamedTuple):
-    """A way to write a date: a pattern for the whole text, and its rewrite as year-month-day."""
+    """A way to write a date: a pattern for the whole text, and its rewrite as year-month-day.
+
+    The text that ``to_iso`` gets may still end in white space.
+    """
 
     pattern: str
     to_iso: Callable[[Column], Column]
@@ -36,8 +40,10 @@ class DateForm(NamedTuple):
 
 def _named_month_to_iso(text: Column) -> Column:
     month = F.find_in_set(F.lower(F.substring(text, 1, 3)), F.lit(_MONTH_NAMES))
-    layout = F.concat(F.lit("$2-"), month.cast("string"), F.lit("-$1"))
-    return F.regexp_replace(text, F.lit(r"\A\w+ +(\d+) +(\d+).*"), layout)
+    from_day = F.ltrim(F.substr(text, F.lit(4)))
+    from_year = F.ltrim(F.substr(from_day, F.lit(3)))
+    day = F.rtrim(F.substring(from_day, 1, 2))
+    return F.concat_ws("-", F.substring(from_year, 1, 4), month.cast("string"), day)
 
 
 ISO = DateForm(rf"{ISO_DAY}(?:(?:T| ++){_TIME_OF_DAY})?", lambda text: F.substring(text, 1, 10))
@@ -46,11 +52,11 @@ NAMED_MONTH = DateForm(
 )
 MONTH_FIRST = DateForm(
     rf"{_ONE_TO_TWELVE}/\d\d?/{_YEAR}",
-    lambda text: F.regexp_replace(text, r"(\d+)/(\d+)/(\d+)", "$3-$1-$2"),
+    lambda text: F.regexp_replace(text, _SLASHED, "$3-$1-$2"),
 )
 DAY_FIRST = DateForm(
     rf"\d\d?/{_ONE_TO_TWELVE}/{_YEAR}",
-    lambda text: F.regexp_replace(text, r"(\d+)/(\d+)/(\d+)", "$3-$2-$1"),
+    lambda text: F.regexp_replace(text, _SLASHED, "$3-$2-$1"),
 )
 CUTOFF_FORMS = (ISO, NAMED_MONTH, MONTH_FIRST, DAY_FIRST)
 
@@ -63,8 +69,11 @@ def cutoff_date(
     Patterns pick the form, rather than trying one parser after another, because Spark's date
     parsers signal every miss with an exception and depend on the session's time zone.
     """
-    bare = strip_text(F.replace(text, F.lit(label)))
-    rewrites = (F.when(bare.rlike(rf"\A{form.pattern}\z"), form.to_iso(bare)) for form in forms)
+    bare = F.ltrim(F.replace(text, F.lit(label)), F.lit(WHITE_SPACE))
+    rewrites = (
+        F.when(bare.rlike(rf"\A{form.pattern}\p{{IsWhite_Space}}*+\z"), form.to_iso(bare))
+        for form in forms
+    )
     return F.coalesce(*rewrites).try_cast("date")
 
 

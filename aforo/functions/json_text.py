@@ -16,6 +16,7 @@ _STRICT = {
 }
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
+_REPRINTED_NUMBER = r":(?<!\d:)\s*+(?:-0|-?\d++[.eE])"
 _MILLISECONDS_PER_DAY = 86_400_000
 _EPOCH = date(1970, 1, 1)
 
@@ -48,7 +49,7 @@ def quote_numbers(text: ColumnOrName) -> Column:
     text = as_column(text)
     next_number = rf'\G((?:{_STRING}|[^"\d-])*+)({_NUMBER})(?!\s*+:)'
     quoted = F.regexp_replace(text, next_number, '$1"$2"')
-    return F.when(text.rlike(r'"\s*+:\s*+(?:-0|-?\d++[.eE])'), quoted).otherwise(text)
+    return F.when(text.rlike(_REPRINTED_NUMBER), quoted).otherwise(text)
 
 
 def parse_object(text: ColumnOrName) -> Column:

@@ -23,7 +23,7 @@ _FEW = 32
 def similar_pairs(
     probes: DataFrame, targets: DataFrame, within: Sequence[str], max_edits: int, few: int = _FEW
 ) -> DataFrame:
-    """All (``probe``, ``target``, ``distance``) up to ``max_edits``, among texts equal in ``within``.
+    """Each ``probe`` and ``target`` equal in ``within``, at a ``distance`` up to ``max_edits``.
 
     Both inputs have the ``within`` columns and a non-null ``text``, without repeats. A block is
     paired once one of its sides has at most ``few`` texts.

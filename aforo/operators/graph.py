@@ -31,8 +31,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         .distinct()
     )
     while True:
-        stars, pass_ = materialize_with(_contract(stars), moved=F.count_if("moved"))
-        if not pass_["moved"]:
+        stars, counts = materialize_with(_contract(stars), moved=F.count_if("moved"))
+        if not counts["moved"]:
             return stars.select("node", "root")
 
 
@@ -68,12 +68,12 @@ def follow_chains(links: DataFrame) -> DataFrame:
     )
     unfinished = None
     while True:
-        reach, pass_ = materialize_with(reach, unfinished=F.count_if(~F.col("ended")))
-        if not pass_["unfinished"]:
+        reach, counts = materialize_with(reach, unfinished=F.count_if(~F.col("ended")))
+        if not counts["unfinished"]:
             return reach.drop("ended")
-        if pass_["unfinished"] == unfinished:
+        if counts["unfinished"] == unfinished:
             raise ValueError(f"{unfinished} chains run in a cycle")
-        unfinished = pass_["unfinished"]
+        unfinished = counts["unfinished"]
         onward = reach.toDF("last", "further", "more_hops", "ends")
         extended = lookup(reach.where("NOT ended"), onward, ["last"], ["node"], "inner")
         reach = reach.where("ended").union(
@@ -113,11 +113,12 @@ def _rank_on_arrays(links: DataFrame, damping: float, tolerance: float) -> DataF
     score = np.ones(len(nodes))
     for _ in range(math.ceil(math.log(tolerance, damping))):
         score = 1 + np.bincount(target, passed_on * score[source], len(nodes))
-    return links.sparkSession.createDataFrame(pa.table({"node": nodes, "score": score / score.sum()}))
+    ranks = pa.table({"node": nodes, "score": score / score.sum()})
+    return links.sparkSession.createDataFrame(ranks)
 
 
 def _rank_by_joins(links: DataFrame, damping: float, tolerance: float) -> DataFrame:
-    """Each node's score is the sum of what reaches it in every pass; ``moving`` is the last one's."""
+    """A score sums what reaches its node in every pass; ``moving`` is what came in the last."""
     weighted = links.where("weight > 0")
     outgoing = weighted.groupBy("source").agg(F.sum("weight").alias("outgoing"))
     shares = materialize(lookup(weighted, outgoing, ["source"], ["target"]))

@@ -14,53 +14,61 @@ from aforo.functions.columns import ColumnOrName, as_column
 from aforo.operators.sizing import is_small
 
 _BLOCK_BITS = 16
-_TRAILING_BLOCK_ROWS = 4096
+_SMALL_BLOCK_BITS = 10
+_TRAILING_BLOCK_ROWS = 1024
 
 
 def preceding_total(
     rows: DataFrame,
     value: ColumnOrName,
-    order_by: str,
+    order_by: Sequence[str],
     name: str,
     partition_by: Sequence[str] = (),
 ) -> DataFrame:
     """Add ``name``: the sum of ``value`` over the earlier rows of the row's partition.
 
-    ``order_by`` is a non-null integer column without repeats within a partition. It is consumed
-    16 bits at a time, so no window holds more than 65,536 rows however its values are spread.
-    A small input has few blocks in any case and skips the upper levels.
+    ``order_by`` are non-null integer columns that together are unique within a partition. They
+    are consumed 16 bits at a time, so no window holds more than 65,536 rows however their values
+    are spread. A small input has few blocks in any case and needs just one level.
     """
-    bits = 32 if rows.schema[order_by].dataType.simpleString() == "int" else 64
-    levels = 1 if is_small(rows) else bits // _BLOCK_BITS - 1
-    prepared = rows.withColumns(
-        {
-            "_group": F.struct(*partition_by) if partition_by else F.lit(0),
-            "_position": F.col(order_by),
-            "_amount": as_column(value),
-        }
-    )
-    totalled = _sum_earlier(prepared, levels, ["_group"] if partition_by else [])
-    return totalled.withColumnRenamed("_earlier", name).drop("_group", "_position", "_amount")
-
-
-def _sum_earlier(rows: DataFrame, levels: int, group: list[str]) -> DataFrame:
-    def within(keys: list[str]) -> Column:
-        window = Window.partitionBy(*keys).orderBy("_position")
-        earlier = window.rowsBetween(Window.unboundedPreceding, -1)
-        return F.coalesce(F.sum("_amount").over(earlier), F.lit(0))
-
-    if levels == 0:
-        return rows.withColumn("_earlier", within(group))
-    block = [*group, "_block"]
-    blocked = rows.withColumn("_block", F.shiftright("_position", _BLOCK_BITS))
-    totals = blocked.groupBy(*block).agg(F.sum("_amount")).toDF(*group, "_position", "_amount")
-    offsets = _sum_earlier(totals, levels - 1, group).selectExpr(
-        *group, "_position AS _block", "_earlier AS _offset"
-    )
+    if is_small(rows):
+        shifts = [_SMALL_BLOCK_BITS]
+    else:
+        types = dict(rows.dtypes)
+        digits = (2 if types[column] == "int" else 4 for column in reversed(order_by))
+        shifts = [shift for count in digits for shift in [_BLOCK_BITS] * (count - 1) + [None]][:-1]
+    # Inside a struct, a null key equals itself in the joins.
+    group = {"_group": F.struct(*partition_by)} if partition_by else {}
+    prepared = rows.withColumns({"_amount": as_column(value), **group})
+    totalled = _sum_earlier(prepared, list(group), list(order_by), shifts)
+    return totalled.drop("_amount", *group).withColumnRenamed("_earlier", name)
+
+
+def _sum_earlier(
+    rows: DataFrame, group: list[str], order: list[str], shifts: list[int | None]
+) -> DataFrame:
+    """Each shift coarsens the last column of the order into blocks; None drops that column."""
+
+    def earlier_within(keys: list[str]) -> Column:
+        earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
+        window = earlier.partitionBy(*keys).orderBy(*order)
+        return F.coalesce(F.sum("_amount").over(window), F.lit(0))
+
+    if not shifts:
+        return rows.withColumn("_earlier", earlier_within(group))
+    *block, last = order
+    if shifts[0] is not None:
+        block.append(f"_block_{len(shifts)}")
+        rows = rows.withColumn(block[-1], F.shiftright(last, shifts[0]))
+    keys = [*group, *block]
+    totals = rows.groupBy(*keys).agg(F.expr("sum(_amount) AS _amount"))
+    running = _sum_earlier(totals, group, block, shifts[1:])
+    offsets = running.selectExpr(*keys, "_earlier AS _offset")
     return (
-        blocked.withColumn("_earlier", within(block))
-        .join(offsets, block, "left")
-        .selectExpr(*(f"`{name}`" for name in rows.columns), "_earlier + _offset AS _earlier")
+        rows.withColumn("_within", earlier_within(keys))
+        .join(offsets, keys, "left")
+        .withColumn("_earlier", F.expr("_offset + _within"))
+        .drop("_offset", "_within", f"_block_{len(shifts)}")
     )
 
 
@@ -68,7 +76,7 @@ def number_rows(
     rows: DataFrame, order_by: str, name: str, start: int = 1, partition_by: Sequence[str] = ()
 ) -> DataFrame:
     """Add ``name``, counting from ``start`` without gaps in the order of a unique integer."""
-    counted = preceding_total(rows, F.lit(1), order_by, name, partition_by)
+    counted = preceding_total(rows, F.lit(1), [order_by], name, partition_by)
     return counted.withColumn(name, F.col(name) + start)
 
 

@@ -18,7 +18,7 @@ def median_of_histogram(
     group's values in one buffer; here the median is where the running weight crosses one half.
     """
     sizes = histogram.groupBy(*keys).agg(F.sum(weight).alias("_size"))
-    running = preceding_total(histogram, weight, value, "_before", keys)
+    running = preceding_total(histogram, weight, [value], "_before", keys)
     return (
         lookup(running, sizes, keys, [value])
         .where(f"2 * _before < _size AND 2 * (_before + {weight}) >= _size")

@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame
 
-from aforo.functions.columns import ColumnOrName
 from aforo.sinks.scratch import materialize
 
+_MOST_TASKS_FOR_A_SMALL_TABLE = 8
+
 
 def is_small(rows: DataFrame) -> bool:
     """Whether each table that ``rows`` is computed from is under the broadcast threshold.
@@ -23,7 +24,7 @@ def measured(rows: DataFrame) -> DataFrame:
     return rows if is_small(rows) else materialize(rows)
 
 
-def spread(rows: DataFrame, *keys: ColumnOrName) -> DataFrame:
+def spread(rows: DataFrame, row_id: str) -> DataFrame:
     """Deal a small table out to all cores before costly parsing; one task would read it alone.
 
     A large table has enough splits already and is returned as it is, without a shuffle.
@@ -31,7 +32,7 @@ def spread(rows: DataFrame, *keys: ColumnOrName) -> DataFrame:
     if not is_small(rows):
         return rows
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(min(cores, shuffle_partitions(rows)), *keys)
+    return rows.repartition(min(cores, _MOST_TASKS_FOR_A_SMALL_TABLE), row_id)
 
 
 def shuffle_partitions(rows: DataFrame) -> int:

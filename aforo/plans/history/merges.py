@@ -34,23 +34,19 @@ def merge_providers(stored: DataFrame, registry: DataFrame) -> DataFrame:
     incoming = providers_by_nit(registry)
     attributes = F.struct(*PROVIDER_ATTRIBUTES)
     old, new = F.col("old"), F.col("new")
-    known = join_on(
+    action = F.when(new.isNull(), "AUSENTE").when(new == old, "SIN_CAMBIO").otherwise(UPDATED)
+    compared = join_on(
         stored.select(PROVIDERS.key, NIT, attributes.alias("old")),
         incoming.select(NIT, attributes.alias("new")),
         [NIT],
         "left",
-    ).select(
-        PROVIDERS.key,
-        NIT,
-        F.coalesce(new, old).alias("standing"),
-        F.when(new.isNull(), "AUSENTE").when(new == old, "SIN_CAMBIO").otherwise(UPDATED).alias("accion"),
     )
+    known = compared.withColumns({"standing": F.coalesce(new, old), "accion": action})
+
     unseen = join_on(incoming, stored.select(NIT), [NIT], "left_anti")
-    added = number_rows(unseen, FIRST_SEEN, PROVIDERS.key, highest(stored, PROVIDERS.key) + 1)
-    return (
-        added.select(*PROVIDERS.columns, F.lit(NEW).alias("accion"))
-        .unionByName(known.select(PROVIDERS.key, NIT, "standing.*", "accion"))
-    )
+    numbered = number_rows(unseen, FIRST_SEEN, PROVIDERS.key, highest(stored, PROVIDERS.key) + 1)
+    added = numbered.select(*PROVIDERS.columns, F.lit(NEW).alias("accion"))
+    return added.unionByName(known.select(PROVIDERS.key, NIT, "standing.*", "accion"))
 
 
 def merge_figures(stored: DataFrame, incoming: DataFrame) -> DataFrame:

@@ -85,9 +85,8 @@ def with_provider_at_cutoff(capacity: DataFrame, versions: DataFrame) -> DataFra
         "AND (valido_hasta IS NULL OR fecha_corte_capacidad < valido_hasta)"
     )
     by_nit = measured(versions.withColumnRenamed(NIT, "nit_ips"))
-    return lookup(records, by_nit, ["nit_ips"], [CAPACITY.key], conditions=[in_force]).select(
-        *records.columns, "numero_version", "prestador_nombre", "naturaleza_juridica", "municipio_codigo"
-    )
+    matched = lookup(records, by_nit, ["nit_ips"], [CAPACITY.key], conditions=[in_force])
+    return matched.drop("clase_prestador", "valido_desde", "valido_hasta")
 
 
 def site_changes(extract: DataFrame, registry: DataFrame) -> DataFrame:

@@ -35,8 +35,7 @@ def csv_extract_load(spark: SparkSession, data_dir: str, location: str | None =
     columns = CAPACITY_DATASET.columns
     records, malformed = split_lines(read_table(spark, data_dir, CSV_LINES), columns)
     warehouse = Warehouse.open(spark, location)
-    warehouse.replace(CSV_RECORDS, records)
-    warehouse.replace(CSV_QUARANTINE, malformed)
+    warehouse.replace_together({CSV_RECORDS: records, CSV_QUARANTINE: malformed})
     stored = union_batches(
         warehouse.read(table).withColumn("valida", F.lit(table is CSV_RECORDS))
         for table in (CSV_RECORDS, CSV_QUARANTINE)
@@ -46,6 +45,6 @@ def csv_extract_load(spark: SparkSession, data_dir: str, location: str | None =
 
 def audit_log_export(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Export the audit log as semicolon-separated text, and return what the files read back as."""
-    folder = f"{location or scratch_path(spark, 'export')}/{AUDIT_LOG.name}.csv"
+    folder = location or scratch_path(spark, "export")
     write_export(read_table(spark, data_dir, AUDIT_LOG), folder)
     return read_export(spark, folder)

@@ -5,7 +5,15 @@ from pyspark.sql import functions as F
 
 from aforo.functions.columns import total
 from aforo.schemas import CAPACITY, CAPACITY_DATASET, DATASETS, REGISTRY_DATASET, RESPONSES
-from aforo.sources.pages import delivered_pages, delivered_records, downloads, page_index
+from aforo.sources.pages import (
+    ORDINAL,
+    complete_pages,
+    downloads,
+    explode_records,
+    in_source_order,
+    page_index,
+    with_bodies,
+)
 from aforo.sources.tables import SAMPLE, SAMPLE_RECORDS, extract, read_table
 
 
@@ -14,11 +22,12 @@ def record_overview(responses: DataFrame) -> DataFrame:
     nit_key = F.when(
         F.col("dataset") == REGISTRY_DATASET.name, REGISTRY_DATASET.nit_column
     ).otherwise(CAPACITY_DATASET.nit_column)
-    return delivered_records(responses, delivered_pages(responses)).select(
+    pages = in_source_order(complete_pages(responses))
+    return explode_records(with_bodies(pages, responses)).select(
         "dataset",
-        "ordinal",
+        F.expr(f"{ORDINAL} AS ordinal"),
         "download_id",
-        "source_offset",
+        F.expr("page_offset + position AS source_offset"),
         F.size(F.array_compact(F.map_values("record"))).alias("field_count"),
         F.col("record")[nit_key].alias("nit"),
     )
@@ -37,6 +46,8 @@ def announced_and_received(responses: DataFrame) -> DataFrame:
 def download_outcomes(responses: DataFrame) -> DataFrame:
     """A download failed if a page was never answered; it was interrupted if it just stops."""
     complete, failed = F.col("complete"), F.col("failed_offset").isNotNull()
+    outcome = F.when(complete, "COMPLETA").when(failed, "FALLIDA").otherwise("INTERRUMPIDA")
+    resume_at = F.coalesce("failed_offset", "next_offset", F.lit(0))
     return downloads(page_index(responses)).select(
         "dataset",
         "download_id",
@@ -44,21 +55,23 @@ def download_outcomes(responses: DataFrame) -> DataFrame:
         F.col("requests").alias("solicitudes"),
         F.col("failures").alias("fallidas"),
         F.col("records").alias("registros"),
-        F.when(complete, "COMPLETA").when(failed, "FALLIDA").otherwise("INTERRUMPIDA").alias("estado"),
-        F.when(~complete, F.coalesce("failed_offset", "next_offset", F.lit(0))).alias("reanudar_en"),
+        outcome.alias("estado"),
+        F.when(~complete, resume_at).alias("reanudar_en"),
     )
 
 
 def field_census(responses: DataFrame) -> DataFrame:
     """How many delivered records have each key, set against the columns that staging expects."""
     known = responses.where(F.col("dataset").isin([dataset.name for dataset in DATASETS]))
-    arrived = delivered_records(known, delivered_pages(known)).select(
+    arrived = explode_records(with_bodies(complete_pages(known), known)).select(
         "dataset",
         F.explode(F.array_distinct(F.map_keys("record"))).alias("campo"),
         F.lit(False).alias("expected"),
     )
     declared = ", ".join(
-        f"('{dataset.name}', '{column}', true)" for dataset in DATASETS for column in dataset.columns
+        f"('{dataset.name}', '{column}', true)"
+        for dataset in DATASETS
+        for column in dataset.columns
     )
     expected = responses.sparkSession.sql(f"VALUES {declared}")
     census = arrived.union(expected).groupBy("dataset", "campo")

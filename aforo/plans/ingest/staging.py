@@ -16,9 +16,15 @@ from aforo.operators.ordering import highest, number_rows
 from aforo.period import RUN_TIME
 from aforo.schemas import CAPACITY, CAPACITY_DATASET, REGISTRY_DATASET, RESPONSES, Dataset
 from aforo.sinks.audit import AuditLog
-from aforo.sinks.scratch import checkpoint, materialize_with
+from aforo.sinks.scratch import materialize_with
 from aforo.sinks.warehouse import Warehouse
-from aforo.sources.pages import delivered_pages, delivered_records, record_columns
+from aforo.sources.pages import (
+    ORDINAL,
+    complete_pages,
+    explode_records,
+    in_source_order,
+    with_bodies,
+)
 from aforo.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -34,15 +40,13 @@ class Delivery:
     def __init__(self, responses: DataFrame, datasets: Sequence[Dataset]):
         self._responses = responses
         names = [dataset.name for dataset in datasets]
-        self._pages = checkpoint(delivered_pages(responses.where(F.col("dataset").isin(names))))
-        # One total per dataset and declared column, and one under null for all of its pages.
-        declared = F.split(F.lit(",".join(c for d in datasets for c in d.columns)), ",")
-        column = F.explode(F.array_append(F.array_intersect("fields", declared), None))
-        totals = self._pages.select("dataset", column.alias("column"), "records")
-        self._records = {
-            (dataset, name): records
-            for dataset, name, records in totals.groupBy("dataset", "column").sum("records").collect()
-        }
+        self._pages = complete_pages(responses.where(F.col("dataset").isin(names)))
+        # A total for each declared column that some page has, and one under null for all pages.
+        declared = ", ".join(f"'{name}'" for dataset in datasets for name in dataset.columns)
+        column = f"explode(array_append(array_intersect(fields, array({declared})), NULL)) AS name"
+        offered = self._pages.selectExpr("dataset", column, "records")
+        totals = offered.groupBy("dataset", "name").sum("records").collect()
+        self._records = {(dataset, name): records for dataset, name, records in totals}
 
     def size(self, dataset: Dataset) -> int:
         """The number of records. An empty dataset is an error."""
@@ -56,9 +60,10 @@ class Delivery:
         if missing := [c for c in dataset.columns if (dataset.name, c) not in self._records]:
             raise MissingColumns(dataset.table_name, missing)
         own = F.col("dataset") == dataset.name
-        return delivered_records(self._responses.where(own), self._pages.where(own)).select(
-            F.col("ordinal").alias(dataset.id_column),
-            *record_columns(dataset.columns),
+        pages = with_bodies(in_source_order(self._pages.where(own)), self._responses.where(own))
+        return explode_records(pages, dataset.columns).select(
+            F.expr(ORDINAL).alias(dataset.id_column),
+            "record.*",
             timestamp_literal(run_time).alias("fecha_carga"),
         )
 
@@ -88,7 +93,9 @@ def append_batch(
     if drop_duplicates:
         fitted = drop_repeats(fitted, table.key)
     start = highest(warehouse.read(table), table.key) + 1
-    numbered = number_rows(fitted.withColumnRenamed(table.key, "ordinal"), "ordinal", table.key, start)
+    numbered = number_rows(
+        fitted.withColumnRenamed(table.key, "ordinal"), "ordinal", table.key, start
+    )
     added, stored = warehouse.append(table, numbered.drop("ordinal"))
     log.info("Left out %d duplicates of the batch for %s", offered["n"] - added, table.name)
     return AppendReport(added, offered["n"] - added, stored)

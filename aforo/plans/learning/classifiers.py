@@ -1,8 +1,10 @@
 """Classifiers for two labels that the sources often leave out: care level and provider class."""
 
+import math
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, StringIndexer
+from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +24,9 @@ CARE_LEVELS = ("1", "2", "3")
 # A word must occur in this many training names to count; rarer ones are proper names.
 _FEWEST_NAMES_PER_WORD = 3
 
+# The registry has a handful of classes. Beyond this many, spellings are slips not worth learning.
+_MOST_CLASSES = 64
+
 
 def _declared_levels(capacity: DataFrame) -> DataFrame:
     stated = capacity.where(F.col("num_nivel_atencion").isin(*CARE_LEVELS))
@@ -68,9 +73,13 @@ def estimate_care_levels(capacity: DataFrame) -> DataFrame:
     level = F.lit(None)
     if not training.isEmpty():
         label = F.col("nivel_declarado") - 1
-        odds = F.array(*fit_log_odds(training, label, family="multinomial", regParam=0.01, tol=1e-3))
+        odds = F.array(
+            *fit_log_odds(training, label, family="multinomial", regParam=0.01, tol=1e-3)
+        )
         level = F.array_position(odds, F.array_max(odds))
-    return sites.select("sede", "nivel_declarado", "conjunto", level.cast("int").alias("nivel_estimado"))
+    return sites.select(
+        "sede", "nivel_declarado", "conjunto", level.cast("int").alias("nivel_estimado")
+    )
 
 
 def estimate_provider_classes(dimension: DataFrame) -> DataFrame:
@@ -93,12 +102,17 @@ def estimate_provider_classes(dimension: DataFrame) -> DataFrame:
     )
     training = described.where(in_training())
     estimate = F.lit(None).cast("string")
-    if examples := len(training.take(_FEWEST_NAMES_PER_WORD)):
-        classes = StringIndexer(inputCol="clase_declarada", outputCol="label").fit(training)
-        counter = CountVectorizer(inputCol="terms", outputCol="features", minDF=examples, binary=True)
+    sizes = training.groupBy("clase_declarada").count().orderBy(F.desc("count"), "clase_declarada")
+    if examples := dict(sizes.take(_MOST_CLASSES)):
+        classes = F.lit(list(examples))
+        labelled = training.withColumn(
+            "label", F.array_position(classes, F.col("clase_declarada")) - 1
+        )
+        fewest = min(_FEWEST_NAMES_PER_WORD, math.ceil(sum(examples.values()) / 100))
+        counter = CountVectorizer(inputCol="terms", outputCol="features", minDF=fewest, binary=True)
         model = Pipeline(stages=[counter, NaiveBayes(modelType="bernoulli", smoothing=0.1)])
-        described = model.fit(classes.transform(training)).transform(described)
-        estimate = F.lit(list(classes.labelsArray[0]))[F.col("prediction").cast("int")]
+        described = model.fit(labelled.where("label >= 0")).transform(described)
+        estimate = classes[F.col("prediction").cast("int")]
     return described.select(
         PROVIDERS.key, "clase_declarada", "conjunto", estimate.alias("clase_estimada")
     )

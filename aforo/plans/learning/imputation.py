@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from aforo.functions.dates import cutoff_date
 from aforo.functions.numbers import numeric_quantity
-from aforo.functions.text import fold_text
+from aforo.functions.text import clean_text
 from aforo.operators.joins import lookup
 from aforo.operators.sizing import measured, spread
 from aforo.plans.learning.holdout import holdout, in_training
@@ -15,12 +15,7 @@ from aforo.sinks.scratch import materialize
 from aforo.sources.tables import read_table
 
 # The peers of a record, from the most to the least alike.
-_PEER_GROUPS = (
-    ["site", "service", "quarter"],
-    ["site", "service"],
-    ["service", "level"],
-    ["service"],
-)
+_PEER_GROUPS = (["site", "service"], ["service", "level", "year"], ["service"])
 
 
 def impute_quantities(capacity: DataFrame) -> DataFrame:
@@ -29,7 +24,7 @@ def impute_quantities(capacity: DataFrame) -> DataFrame:
     A site's figure for a service changes slowly, so its other reports are the best guide. Medians
     minimise the absolute error and shrug off typing errors among the labels.
     """
-    service = F.xxhash64(fold_text("nom_grupo_capacidad"), fold_text("nom_descripcion_capacidad"))
+    service = F.xxhash64(clean_text("nom_grupo_capacidad"), clean_text("nom_descripcion_capacidad"))
     records = materialize(
         spread(capacity, CAPACITY.key)
         .withColumn("number", numeric_quantity(QUANTITY_TEXT))
@@ -41,7 +36,7 @@ def impute_quantities(capacity: DataFrame) -> DataFrame:
             F.ltrim("c_digo_sede", F.lit("0")).alias("site"),
             service.alias("service"),
             F.col("num_nivel_atencion").alias("level"),
-            F.trunc(cutoff_date("fecha_corte"), "quarter").alias("quarter"),
+            F.year(cutoff_date("fecha_corte")).alias("year"),
         )
     )
     training = records.where(in_training())

@@ -40,7 +40,9 @@ def _cluster(profiles: DataFrame, k: int) -> DataFrame:
         .agg(F.expr("sum(units) / unidades AS share"))
         .groupBy("sede")
         .agg(F.expr("map_from_entries(collect_list(struct(dimension, share))) AS shares"))
-        .selectExpr("sede", f"transform(sequence(1, {2 * len(main)}), d -> nvl(shares[d], 0)) AS mix")
+        .selectExpr(
+            "sede", f"transform(sequence(1, {2 * len(main)}), d -> nvl(shares[d], 0)) AS mix"
+        )
         .select("sede", array_to_vector("mix").alias("features"))
     )
     model = KMeans(k=k, seed=1, tol=1e-3, predictionCol="segmento").fit(vectors)

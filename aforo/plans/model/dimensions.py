@@ -63,6 +63,14 @@ def normalized_records(registry: DataFrame) -> DataFrame:
     )
 
 
+def first_place_records(registry: DataFrame) -> DataFrame:
+    """The first record of each municipality code, which is all that both place dimensions need."""
+    places = registry.select(
+        REGISTRY.key, "municipiosede", "municipiosededesc", "departamentodededesc"
+    )
+    return first_per_key(places, ["municipiosede"], REGISTRY.key)
+
+
 def departments(registry: DataFrame) -> DataFrame:
     code = department_code("municipiosede").alias("departamento_codigo")
     records = registry.select(REGISTRY.key, code, "departamentodededesc")
@@ -111,7 +119,9 @@ def sites(
     within: Sequence[str] = (),
 ) -> DataFrame:
     """One row per site code, as ``sede``, with ``columns`` of its first record."""
-    records = registry.select(order, *within, F.col("codigohabilitacionsede").alias("sede"), *columns)
+    records = registry.select(
+        order, *within, F.col("codigohabilitacionsede").alias("sede"), *columns
+    )
     return first_per_key(records.where("sede IS NOT NULL"), [*within, "sede"], order).drop(order)
 
 

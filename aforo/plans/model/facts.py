@@ -108,7 +108,8 @@ def fact_capacity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table: every capacity record of a known provider, typed and numbered."""
     registry, capacity = read_tables(spark, data_dir, REGISTRY, CAPACITY)
     keys = measured(providers(registry).select(NIT, PROVIDERS.key))
-    accepted, _ = split_matched(match_providers(typed_records(spread(capacity, CAPACITY.key)), keys))
+    records = typed_records(spread(capacity, CAPACITY.key))
+    accepted, _ = split_matched(match_providers(records, keys))
     return facts(accepted)
 
 

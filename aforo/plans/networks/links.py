@@ -36,7 +36,9 @@ def contact_networks(registry: DataFrame) -> DataFrame:
     contacts = (
         records.select(NIT, F.explode(F.array(email, phone)).alias("contact")).dropna().distinct()
     )
-    shared = contacts.groupBy("contact").agg(F.min(NIT).alias("anchor"), F.count("*").alias("users"))
+    shared = contacts.groupBy("contact").agg(
+        F.min(NIT).alias("anchor"), F.count("*").alias("users")
+    )
     edges = lookup(contacts, shared.where("users > 1"), ["contact"], [NIT], "inner")
 
     roots = connected_components(edges.select(NIT, "anchor")).toDF(NIT, "red")
@@ -63,7 +65,9 @@ def successions(extracts: DataFrame, registry: DataFrame, as_of: date) -> DataFr
         .agg((-F.count("next")).alias("most_sites_first"))
         .withColumn("latest_first", -F.unix_date("extract_date"))
     )
-    links = materialize(first_per_key(handovers, ["node"], "latest_first", "most_sites_first", "next"))
+    links = materialize(
+        first_per_key(handovers, ["node"], "latest_first", "most_sites_first", "next")
+    )
 
     still_registered = F.col("extract_date") == as_of
     retired = links.where(~still_registered).join(follow_chains(links), "node")

@@ -56,7 +56,10 @@ def replay_outcomes(archive: DataFrame, dimension: DataFrame) -> DataFrame:
         .select(
             REJECTS.key,
             readable.alias("readable"),
-            *(F.when(readable, read(F.col("copy")[key])).alias(key) for key, read in readers.items()),
+            *(
+                F.when(readable, read(F.col("copy")[key])).alias(key)
+                for key, read in readers.items()
+            ),
         )
     )
     keys = dimension.select(NIT, PROVIDERS.key)

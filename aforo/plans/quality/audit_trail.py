@@ -18,7 +18,9 @@ from aforo.schemas import AUDIT_LOG, CAPACITY, FACTS, REJECTS
 from aforo.sinks.audit import ABORTED, QUALITY_PREFIX, SUCCEEDED, WHOLE_RUN
 from aforo.sources.tables import read_table
 
-_SUMMARY = QUALITY_PREFIX + MESSAGE_SEPARATOR.join([ORPHANS_MESSAGE, NAMES_MESSAGE, BALANCE_MESSAGE])
+_SUMMARY = QUALITY_PREFIX + MESSAGE_SEPARATOR.join(
+    [ORPHANS_MESSAGE, NAMES_MESSAGE, BALANCE_MESSAGE]
+)
 _SUMMARY_VALUES = ["status_1", "orphans", "status_2", "status_3", "staged", "facts", "rejects"]
 _SUMMARY_PATTERN = rf"\A\Q{_SUMMARY}\E\z".replace(
     "%s", rf"\E({PASSED}|{FAILED}|{WARNING})\Q"
@@ -36,7 +38,7 @@ def runs(log: DataFrame) -> DataFrame:
     uneven = F.col("registros_leidos") != F.col("registros_insertados")
     balanced = F.expr("preparados = CAST(hechos AS DECIMAL(20)) + rechazos")
     return (
-        preceding_total(log, closes.cast("int"), "log_id", "run")
+        preceding_total(log, closes.cast("int"), ["log_id"], "run")
         .groupBy("run")
         .agg(
             F.max("log_id").alias("log_id"),
@@ -85,11 +87,15 @@ def unusual_volumes(log: DataFrame, history: int, tolerance: float) -> DataFrame
     inserted, recent = F.col("registros_insertados").cast("decimal(20)"), F.col("recent")
 
     def recent_total(previous: WindowSpec) -> dict:
-        return {"recent": F.when(F.count("*").over(previous) == history, F.sum(inserted).over(previous))}
+        return {
+            "recent": F.when(F.count("*").over(previous) == history, F.sum(inserted).over(previous))
+        }
 
     return (
         over_previous_rows(loads, history, "log_id", ["tabla_destino"], recent_total)
-        .where((recent > 0) & (F.abs(inserted * history - recent) > recent * Decimal(str(tolerance))))
+        .where(
+            (recent > 0) & (F.abs(inserted * history - recent) > recent * Decimal(str(tolerance)))
+        )
         .select(*loads.columns, (recent.cast("double") / history).alias("media_previa"))
     )
 

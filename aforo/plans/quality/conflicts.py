@@ -36,7 +36,9 @@ def repeats(records: DataFrame, dataset: Dataset) -> DataFrame:
             F.count("*").alias("registros"),
         )
         .where("registros > 1")
-        .selectExpr(f"'{dataset.table_name}' AS tabla", "primer_id", "ultimo_id", "registros", "nit")
+        .selectExpr(
+            f"'{dataset.table_name}' AS tabla", "primer_id", "ultimo_id", "registros", "nit"
+        )
     )
 
 

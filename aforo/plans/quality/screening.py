@@ -104,7 +104,7 @@ def coerce_quantity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unreadable_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cut-off and quantity texts that a load silently turns into null or 0, with their counts."""
+    """The cut-off and quantity texts that a load turns into null or 0, with their counts."""
     return unreadable_texts(read_table(spark, data_dir, CAPACITY))
 
 

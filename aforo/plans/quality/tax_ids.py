@@ -36,7 +36,9 @@ def reformatted_matches(rejected: DataFrame, dimension: DataFrame) -> DataFrame:
     candidates = dimension.groupBy(canonical_nit(NIT).alias("nit_canonico")).agg(
         F.count("*").alias("candidatos"), F.min(PROVIDERS.key).alias(PROVIDERS.key)
     )
-    records = rejected.select(CAPACITY.key, "nit_ips", canonical_nit("nit_ips").alias("nit_canonico"))
+    records = rejected.select(
+        CAPACITY.key, "nit_ips", canonical_nit("nit_ips").alias("nit_canonico")
+    )
     matched = lookup(records, candidates, ["nit_canonico"], [CAPACITY.key], nulls_match=False)
     return matched.fillna(0, ["candidatos"])
 
@@ -50,7 +52,9 @@ def nearest_names(rejected: DataFrame, registry: DataFrame, max_edits: int) -> D
             clean_text("municipio").alias("municipio"),
         ).agg(F.count("*").alias("registros"))
     ).where("nombre != '' AND municipio != ''")
-    entries = registry.dropna(subset=["nombreprestador", "municipiosededesc", "numeroidentificacion"])
+    entries = registry.dropna(
+        subset=["nombreprestador", "municipiosededesc", "numeroidentificacion"]
+    )
     entries = entries.select(
         REGISTRY.key,
         clean_text("nombreprestador").alias("target"),
@@ -65,8 +69,12 @@ def nearest_names(rejected: DataFrame, registry: DataFrame, max_edits: int) -> D
         ["municipio"],
         max_edits,
     ).withColumnsRenamed({"probe": "nombre", "distance": "distancia"})
-    best = first_per_key(pairs.join(registered, ["target", "municipio"]), named, "distancia", REGISTRY.key)
-    return reported.join(best, named, "left").select(*named, "registros", "nit_sugerido", "distancia")
+    best = first_per_key(
+        pairs.join(registered, ["target", "municipio"]), named, "distancia", REGISTRY.key
+    )
+    return reported.join(best, named, "left").select(
+        *named, "registros", "nit_sugerido", "distancia"
+    )
 
 
 def nit_check_digit(spark: SparkSession, data_dir: str) -> DataFrame:

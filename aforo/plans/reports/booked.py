@@ -34,7 +34,7 @@ CARE_INSTITUTION = "IPS"
 
 
 def _records(capacity: DataFrame, *keep: str) -> DataFrame:
-    return typed_records(spread(capacity, "nit_ips"), *keep)
+    return typed_records(spread(capacity, CAPACITY.key), *keep)
 
 
 def _located_providers(registry: DataFrame) -> DataFrame:
@@ -59,7 +59,9 @@ def flat_extract(registry: DataFrame, capacity: DataFrame) -> DataFrame:
     ]
     dimension = lookup(providers(registry), measured(places), [MUNICIPALITIES.key], [NIT])
     records = typed_records(spread(capacity, CAPACITY.key))
-    matched = lookup(records, materialize(dimension.select(*described)), [NIT], [CAPACITY.key], "inner")
+    matched = lookup(
+        records, materialize(dimension.select(*described)), [NIT], [CAPACITY.key], "inner"
+    )
     # Numbered before the filter, so that the ids are those of the fact table.
     return (
         number_rows(matched, CAPACITY.key, FACTS.key)
@@ -86,7 +88,7 @@ def provider_summary(registry: DataFrame, capacity: DataFrame) -> DataFrame:
 
 
 def department_summary(registry: DataFrame, capacity: DataFrame) -> DataFrame:
-    """A provider lies in one municipality, so rolling up level by level counts both exactly."""
+    """After the first grouping a provider has one row per cell, so a plain count is exact."""
     cell = ["grupo", "mes"]
     per_provider = (
         _records(capacity)
@@ -106,7 +108,9 @@ def department_summary(registry: DataFrame, capacity: DataFrame) -> DataFrame:
             F.count_distinct(MUNICIPALITIES.key).alias("municipios"),
         )
         .join(departments(registry), DEPARTMENTS.key)
-        .select(DEPARTMENTS.key, *cell, "departamento_nombre", "unidades", "prestadores", "municipios")
+        .select(
+            DEPARTMENTS.key, *cell, "departamento_nombre", "unidades", "prestadores", "municipios"
+        )
     )
 
 

@@ -20,10 +20,12 @@ _RANK_ACCURACY = 10_000
 def reporting_providers(capacity: DataFrame) -> DataFrame:
     """A department's row for all months, with a null ``mes``, merges its monthly sketches."""
     monthly = (
-        spread(capacity.where("nit_ips != ''"), "departamento")
+        spread(capacity.where("nit_ips != ''"), CAPACITY.key)
         .select("departamento", "nit_ips", month_start(cutoff_date("fecha_corte")).alias("month"))
         .groupBy(clean_text("departamento").alias("departamento"), "month")
-        .agg(F.count("month").alias("dated"), F.hll_sketch_agg("nit_ips", SKETCH_BITS).alias("nits"))
+        .agg(
+            F.count("month").alias("dated"), F.hll_sketch_agg("nit_ips", SKETCH_BITS).alias("nits")
+        )
         .where("dated > 0")
     )
     return (
@@ -41,7 +43,7 @@ def quantity_quantiles(capacity: DataFrame) -> DataFrame:
         numeric_quantity(QUANTITY_TEXT), list(QUANTILES.values()), _RANK_ACCURACY
     )
     return (
-        with_service(spread(capacity, "nom_descripcion_capacidad").where(is_numeric(QUANTITY_TEXT)))
+        with_service(spread(capacity, CAPACITY.key).where(is_numeric(QUANTITY_TEXT)))
         .groupBy(*SERVICE)
         .agg(
             F.count("*").alias("registros"),

@@ -19,7 +19,7 @@ from aforo.sources.tables import read_table
 
 SERVICE = ["grupo", "servicio"]
 SERIES = ["sede", *SERVICE]
-_OWN_LABELS = ["departamento", "municipio", "naturaleza"]
+_OWN_LABELS = ("departamento", "municipio", "naturaleza")
 
 
 def with_service(records: DataFrame) -> DataFrame:
@@ -42,7 +42,7 @@ def series_records(capacity: DataFrame) -> DataFrame:
         "c_digo_sede IS NOT NULL AND nom_grupo_capacidad IS NOT NULL "
         "AND nom_descripcion_capacidad IS NOT NULL"
     ).withColumnRenamed("c_digo_sede", "sede")
-    return with_service(spread(named, "sede")).select(
+    return with_service(spread(named, CAPACITY.key)).select(
         *SERIES,
         CAPACITY.key,
         cutoff_date("fecha_corte").alias("day"),
@@ -53,7 +53,7 @@ def series_records(capacity: DataFrame) -> DataFrame:
 
 
 def series_reports(capacity: DataFrame, *labels: str) -> DataFrame:
-    """One row per series and cut-off, with cleaned ``labels``. ``cantidad`` is null if no number."""
+    """One row per series and cut-off, with cleaned ``labels``; ``cantidad`` may be null."""
     records = series_records(capacity).select(
         *SERIES, "day", F.col("day").alias("fecha_corte"), CAPACITY.key, QUANTITY_TEXT, *labels
     )
@@ -69,7 +69,7 @@ def series_reports(capacity: DataFrame, *labels: str) -> DataFrame:
     )
 
 
-def latest_reports(capacity: DataFrame, labels: tuple[str, ...] = tuple(_OWN_LABELS)) -> DataFrame:
+def latest_reports(capacity: DataFrame, labels: tuple[str, ...] = _OWN_LABELS) -> DataFrame:
     """Each series' report with the latest cut-off, found in a single aggregation."""
     records = series_records(capacity).drop(*(set(_OWN_LABELS) - set(labels)))
     return (

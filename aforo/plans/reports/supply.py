@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from aforo.functions.codes import department_code, padded_municipality
 from aforo.functions.columns import total
 from aforo.functions.numbers import percent
-from aforo.operators.joins import join_on, lookup
+from aforo.operators.joins import join_on
 from aforo.operators.sizing import shuffle_partitions
 from aforo.plans.model.dimensions import NIT, providers_by_nit, sites
-from aforo.plans.reports.series import SERIES, SERVICE, latest_reports
+from aforo.plans.reports.series import SERVICE, latest_reports
 from aforo.schemas import CAPACITY, REGISTRY
 from aforo.sinks.scratch import checkpoint
 from aforo.sources.tables import read_table, read_tables
@@ -43,8 +43,13 @@ def share_by_nature(current: DataFrame, dimension: DataFrame) -> DataFrame:
         total("cantidad", F.col("naturaleza_juridica") == nature).alias(name)
         for name, nature in NATURES.items()
     )
+    held = (
+        current.where("cantidad > 0")
+        .groupBy("nit", "departamento", "grupo")
+        .agg(F.sum("cantidad").alias("cantidad"))
+    )
     return (
-        lookup(current.where("cantidad > 0"), natures, ["nit"], SERIES)
+        join_on(held, natures, ["nit"], "left")
         .groupBy("departamento", "grupo")
         .agg(*by_nature, F.sum("cantidad").alias("todas"))
         .withColumn("otras", F.expr(" - ".join(["todas", *NATURES])))
@@ -107,9 +112,11 @@ def coverage_gaps(current: DataFrame, registry: DataFrame) -> DataFrame:
     place = padded_municipality("municipiosede").alias("municipio_codigo")
     located = sites(registry, ["municipiosede"]).select("sede", place)
     offers = checkpoint(
-        lookup(current, located, ["sede"], SERVICE)
+        current.groupBy("sede", "grupo")
+        .agg(F.max("cantidad").alias("most"))
+        .join(located, "sede", "left")
         .groupBy("municipio_codigo", "grupo")
-        .agg(F.expr("bool_or(cantidad > 0) AS covered"))
+        .agg(F.expr("bool_or(most > 0) AS covered"))
     )
     covered = offers.where("covered AND municipio_codigo IS NOT NULL")
     department = department_code("municipio_codigo").alias("departamento_codigo")

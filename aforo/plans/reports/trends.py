@@ -79,7 +79,7 @@ def silent_months(capacity: DataFrame, as_of: date) -> DataFrame:
     """A gap follows each reported month whose successor, or the period's end, is not adjacent."""
     records = capacity.where("c_digo_sede IS NOT NULL").withColumnRenamed("c_digo_sede", "sede")
     reported = (
-        spread(records, "sede")
+        spread(records, CAPACITY.key)
         .select("sede", cutoff_date("fecha_corte").alias("day"))
         .groupBy("sede", month_number("day").alias("month"))
         .agg(F.min("day").alias("earliest"))

@@ -1,7 +1,7 @@
 """Loading only the capacity records that landed since the last load."""
 
-from datetime import datetime, timedelta
 from collections.abc import Sequence
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,7 +60,7 @@ class IncrementalFacts:
     def load(
         self, capacity: DataFrame, dimension: DataFrame, landed_before: datetime | None = None
     ) -> None:
-        """Take the records that landed since the last load and before ``landed_before``, if given."""
+        """Take what landed since the last load, and before ``landed_before`` if that is given."""
         finished, reached = self.progress()
         if landed_before is None:
             newest = capacity.agg(F.max("fecha_carga")).first()[0]

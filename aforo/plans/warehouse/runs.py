@@ -82,7 +82,9 @@ def _load(warehouse: Warehouse, audit: AuditLog, data_dir: str, run_time: dateti
     create_views(warehouse)
     delivery = Delivery(read_table(warehouse.spark, data_dir, RESPONSES), DATASETS)
     # Asking for both sizes first refuses an empty dataset before anything is staged.
-    log.info("Delivered records: %s", {dataset.name: delivery.size(dataset) for dataset in DATASETS})
+    log.info(
+        "Delivered records: %s", {dataset.name: delivery.size(dataset) for dataset in DATASETS}
+    )
     for dataset in DATASETS:
         stage(warehouse, audit, delivery, dataset, run_time)
     model = build_model(warehouse.read(REGISTRY), warehouse.read(CAPACITY), run_time)

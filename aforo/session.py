@@ -1,17 +1,30 @@
-"""A Spark session with the settings that suit these jobs. They also run on any other session."""
+"""A Spark session that suits these jobs, which also run on any other, and using it from threads."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A refresh generates several hundred classes, more than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression slows down building the plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def open_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """The master, memory and ``spark.checkpoint.dir`` come from ``spark-submit`` or ``settings``."""
-    return SparkSession.builder.appName("aforo").config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+    """Master, memory and ``spark.checkpoint.dir`` come from ``spark-submit`` or ``settings``."""
+    builder = SparkSession.builder.appName("aforo")
+    return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """Run independent actions as concurrent Spark jobs, and return their results in order."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]

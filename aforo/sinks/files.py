@@ -23,6 +23,9 @@ class Location:
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
 
+    def remove(self) -> None:
+        self._fs.delete(self._path, True)
+
     def read_text(self) -> str:
         """The content of a small file; '' if there is no such file."""
         if not self.exists():

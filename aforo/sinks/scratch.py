@@ -5,8 +5,12 @@ from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from aforo.sinks.files import Location
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_materialized: list[str] = []
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder the cluster names for checkpoints. Only a local session may do without one."""
@@ -39,6 +43,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     path = scratch_path(rows.sparkSession, "rows")
     rows.write.parquet(path)
+    _materialized.append(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -47,3 +52,9 @@ def materialize_with(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dic
     observation = Observation()
     named = (metric.alias(name) for name, metric in metrics.items())
     return materialize(rows.observe(observation, *named)), observation.get
+
+
+def discard_materialized(spark: SparkSession) -> None:
+    """Remove the tables that ``materialize`` wrote in this process, once no result needs them."""
+    while _materialized:
+        Location(spark, _materialized.pop()).remove()

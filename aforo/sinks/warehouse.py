@@ -1,6 +1,8 @@
 """The ``staging`` and ``core`` schemas, as Parquet tables in Spark's catalog."""
 
 import logging
+from collections.abc import Mapping
+from functools import partial
 from typing import NamedTuple
 from urllib.parse import unquote
 from uuid import uuid4
@@ -11,6 +13,7 @@ from pyspark.sql import functions as F
 from aforo.errors import CountMismatch
 from aforo.operators.conform import conform
 from aforo.schemas import CORE, Table
+from aforo.session import side_by_side
 from aforo.sinks.files import Location
 from aforo.sinks.scratch import scratch_path
 from aforo.sources.tables import table_path
@@ -83,7 +86,7 @@ class Warehouse:
         """Give the table its declared definition again, and no rows."""
         self.spark.sql(f"DROP TABLE IF EXISTS {self.schema(table.layer)}.{table.name}")
         self._tables.discard(table)
-        if self.read(table).inputFiles():
+        if not self.read(table).isEmpty():
             self.replace(table, self.spark.createDataFrame([], table.schema))
 
     def replace(self, table: Table, rows: DataFrame) -> int:
@@ -95,6 +98,13 @@ class Warehouse:
         log.info("Replaced %s with %d rows", table.name, stored)
         return stored
 
+    def replace_together(self, tables: Mapping[Table, DataFrame]) -> dict[Table, int]:
+        """``replace`` tables that do not depend on each other, at the same time."""
+        for table in tables:
+            self.name(table)
+        loads = (partial(self.replace, table, rows) for table, rows in tables.items())
+        return dict(zip(tables, side_by_side(self.spark, *loads), strict=True))
+
     def append(self, table: Table, rows: DataFrame) -> Appended:
         """Add the rows, and count the table afterwards."""
         result = Appended(self.insert(table, rows), self.read(table).count())
@@ -110,7 +120,7 @@ class Warehouse:
 
     def start_from(self, table: Table, rows: DataFrame) -> None:
         """Carry over a table's earlier content, unless the warehouse already has its own."""
-        if not self.read(table).inputFiles():
+        if self.read(table).isEmpty():
             self.insert(table, rows)
 
     def mark_model(self, complete: bool) -> None:

@@ -22,14 +22,15 @@ from aforo.schemas import INT, RESPONSES, Dataset
 from aforo.sinks.scratch import materialize_with
 from aforo.sources import endpoint as executor_side
 from aforo.sources.endpoint import Attempt, Endpoint, Paging, read_range, with_retries
-from aforo.sources.pages import COUNT, PAGE, explode_records, record_columns
+from aforo.sources.pages import COUNT, PAGE, explode_records
 from aforo.sources.tables import FULL, SAMPLE, SAMPLE_RECORDS, check_mode, table_path
 
 cloudpickle.register_pickle_by_value(executor_side)
 
 DEFAULT_PAGING = Paging()
 
-_ATTEMPTS = StructType([RESPONSES.schema[name] for name in Attempt._fields[:-1]]).add("records", INT)
+_LANDED_FIELDS = [RESPONSES.schema[name] for name in Attempt._fields if name in RESPONSES.columns]
+_ATTEMPTS = StructType(_LANDED_FIELDS).add("records", INT)
 _REQUEST_IDS_PER_DOWNLOAD = 10**15
 
 
@@ -83,8 +84,8 @@ def download(
     check_mode(mode)
     expected = limit if mode == SAMPLE else _count(endpoint, paging)[0]
     pages = _fetch_pages(spark, endpoint, expected, mode == FULL, paging).where("records > 0")
-    ordinal = F.expr("page_offset + position + 1 AS ordinal")
-    return explode_records(pages).select(ordinal, *record_columns(columns))
+    records = explode_records(pages, columns)
+    return records.selectExpr("page_offset + position + 1 AS ordinal", "record.*")
 
 
 def land_delivery(
@@ -111,5 +112,7 @@ def land_delivery(
             )
         )
 
-    landed = union_batches(responses(number, dataset) for number, dataset in enumerate(endpoints, 1))
+    landed = union_batches(
+        responses(number, dataset) for number, dataset in enumerate(endpoints, 1)
+    )
     landed.write.parquet(table_path(data_dir, RESPONSES))

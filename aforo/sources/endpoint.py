@@ -80,7 +80,7 @@ class Attempt(NamedTuple):
 def with_retries(
     request: Callable[[], tuple[int, str]], offset: int | None, limit: int, paging: Paging
 ) -> list[Attempt]:
-    """Repeat a request until it gives an array of at most ``limit`` objects, or attempts run out."""
+    """Ask until the answer is an array of at most ``limit`` objects, or attempts run out."""
     attempts = []
     for number in range(1, paging.attempts + 1):
         if attempts:
@@ -100,7 +100,9 @@ def with_retries(
     return attempts
 
 
-def read_range(endpoint: Endpoint, start: int, stop: int | None, paging: Paging) -> Iterator[Attempt]:
+def read_range(
+    endpoint: Endpoint, start: int, stop: int | None, paging: Paging
+) -> Iterator[Attempt]:
     """Request the records from ``start`` up to ``stop``, or to the end if there is none.
 
     A short page is not the end; an empty one is, and so is a page that keeps failing.

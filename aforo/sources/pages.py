@@ -5,14 +5,18 @@ that stopped. All decisions are taken on an index with one narrow row per page.
 are nearly all of the bytes, are only scanned and joined once on their unique request id.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, MapType, StructField, StructType
 
 from aforo.functions.columns import total
 from aforo.functions.json_text import parse_records, quote_numbers
 from aforo.operators.joins import lookup
 from aforo.operators.ordering import preceding_total
-from aforo.operators.sizing import spread
+from aforo.operators.sizing import is_small, spread
+from aforo.schemas import TEXT
 from aforo.sinks.scratch import checkpoint
 
 COUNT, PAGE = "count", "page"
@@ -20,6 +24,9 @@ HTTP_OK = 200
 DOWNLOAD_KEY = ["dataset", "download_id"]
 PAGE_KEY = [*DOWNLOAD_KEY, "page_offset"]
 
+# A record's place in its dataset, from 1, once its page is in source order and exploded.
+ORDINAL = "records_before + position + 1"
+
 
 def is_page() -> Column:
     return (F.col("request_kind") == PAGE) & F.col("page_offset").isNotNull()
@@ -78,41 +85,32 @@ def downloads(index: DataFrame) -> DataFrame:
     return summary.withColumn("complete", F.col("ended") & F.col("failed_offset").isNull())
 
 
-def delivered_pages(responses: DataFrame) -> DataFrame:
-    """The non-empty pages of complete downloads, each with the ordinal of its first record."""
+def complete_pages(responses: DataFrame) -> DataFrame:
+    """The index of the non-empty pages of complete downloads."""
     index = checkpoint(page_index(responses.where(is_page())))
-    complete = downloads(index).where("complete").select(*DOWNLOAD_KEY, "records")
-    starts = preceding_total(complete, "records", "download_id", "before_download", ["dataset"])
-    pages = index.where(F.col("records") > 0).select(*PAGE_KEY, "request_id", "records", "fields")
-    placed = preceding_total(pages, "records", "page_offset", "before_page", DOWNLOAD_KEY)
-    return lookup(placed, starts.drop("records"), DOWNLOAD_KEY, ["request_id"], "inner").select(
-        "dataset",
-        "request_id",
-        "records",
-        "fields",
-        (F.col("before_download") + F.col("before_page") + 1).alias("first_ordinal"),
-    )
+    complete = downloads(index).where("complete").select(*DOWNLOAD_KEY)
+    pages = index.where("records > 0").select(*PAGE_KEY, "request_id", "records", "fields")
+    return lookup(pages, complete, DOWNLOAD_KEY, ["request_id"], "left_semi")
 
 
-def explode_records(pages: DataFrame) -> DataFrame:
-    """Replace good bodies by one row per ``record``, a text map, with its ``position``."""
-    records = parse_records(quote_numbers("response_body"))
-    return pages.select("*", F.posexplode(records).alias("position", "record")).drop("response_body")
+def in_source_order(pages: DataFrame) -> DataFrame:
+    """Add ``records_before``: those of the dataset's earlier downloads and pages."""
+    order = ["download_id", "page_offset"]
+    return preceding_total(pages, "records", order, "records_before", ["dataset"])
 
 
-def delivered_records(responses: DataFrame, pages: DataFrame) -> DataFrame:
-    """The records of ``delivered_pages``, with an ``ordinal`` from 1 within each dataset."""
-    bodies = responses.select(*PAGE_KEY, "request_id", "response_body")
-    chosen = spread(bodies, "request_id").join(pages.select("request_id", "first_ordinal"), "request_id")
-    return explode_records(chosen).select(
-        "dataset",
-        (F.col("first_ordinal") + F.col("position")).alias("ordinal"),
-        "download_id",
-        (F.col("page_offset") + F.col("position")).alias("source_offset"),
-        "record",
-    )
+def with_bodies(pages: DataFrame, responses: DataFrame) -> DataFrame:
+    bodies = spread(responses.select("request_id", "response_body"), "request_id")
+    return bodies.join(F.broadcast(pages) if is_small(pages) else pages, "request_id")
+
 
+def explode_records(pages: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
+    """Replace good bodies by one row per ``record``, with its ``position`` in its page.
 
-def record_columns(names: tuple[str, ...]) -> list[Column]:
-    """The declared columns of ``record``. An absent key is null; other keys are left behind."""
-    return [F.expr(f"record['{name}'] AS `{name}`") for name in names]
+    A record is a map of all its keys or, given ``columns``, a struct of those: an absent key is
+    null, and other keys, also those that differ only in case, are skipped unread.
+    """
+    fields = [StructField(name, TEXT) for name in columns]
+    layout = ArrayType(StructType(fields) if fields else MapType(TEXT, TEXT))
+    records = F.posexplode(F.from_json(quote_numbers("response_body"), layout))
+    return pages.select("*", records.alias("position", "record")).drop("response_body")

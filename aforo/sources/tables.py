@@ -37,9 +37,18 @@ def check_mode(mode: str) -> None:
         raise ValueError(f"Unknown extract mode {mode!r}; use {FULL!r} or {SAMPLE!r}")
 
 
-def extract(rows: DataFrame, ordinal: str, mode: str = FULL, limit: int = SAMPLE_RECORDS) -> DataFrame:
-    """All rows or, in sample mode, the first ``limit`` by ``ordinal``. No rows is an error."""
+def extract(
+    rows: DataFrame, ordinal: str, mode: str = FULL, limit: int = SAMPLE_RECORDS
+) -> DataFrame:
+    """All rows or, in sample mode, the first ``limit`` by a unique ``ordinal``. None is an error.
+
+    The last ordinal of a sample is found on that column alone. Filtering on it lets Parquet skip
+    the rest of the table, where a sort with a limit would read every column of every row.
+    """
     check_mode(mode)
-    if (mode == SAMPLE and limit < 1) or rows.select(ordinal).isEmpty():
+    ordinals = rows.select(ordinal)
+    head = ordinals.orderBy(ordinal).limit(limit) if mode == SAMPLE else ordinals.limit(1)
+    last = head.agg({ordinal: "max"}).first()[0]
+    if last is None:
         raise EmptyExtract(f"The {mode} extract has no records")
-    return rows.orderBy(ordinal).limit(limit) if mode == SAMPLE else rows
+    return rows.where(rows[ordinal] <= last) if mode == SAMPLE else rows

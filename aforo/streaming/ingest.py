@@ -35,7 +35,7 @@ class PageIngest(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         answered = batch.where(is_page() & (F.col("http_status") == HTTP_OK))
-        parsed = spread(answered, *PAGE_KEY).select(
+        parsed = spread(answered, "request_id").select(
             *PAGE_KEY,
             "request_id",
             "fetched_at",
@@ -88,7 +88,9 @@ class DistinctRecords(StreamJob):
         return self._records.read().drop(BATCH)
 
 
-def stream_page_ingest(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+def stream_page_ingest(
+    spark: SparkSession, data_dir: str, location: str | None = None
+) -> DataFrame:
     """Land source pages as they are fetched, and list the stored pages."""
     return PageIngest(spark, location).catch_up(stream_table(spark, data_dir, RESPONSES))
 

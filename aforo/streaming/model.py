@@ -40,7 +40,9 @@ class FactRouting(StreamJob):
         super().__init__(dimension.sparkSession, location)
         self._keys = materialize(dimension.select(NIT, PROVIDERS.key))
         record = f"{CAPACITY.key} bigint, {MEASURES_SCHEMA}"
-        self.facts = BatchTable(self.spark, f"{self.location}/facts", f"{record}, prestador_id bigint")
+        self.facts = BatchTable(
+            self.spark, f"{self.location}/facts", f"{record}, prestador_id bigint"
+        )
         self.rejects = BatchTable(
             self.spark,
             f"{self.location}/rejects",
@@ -128,9 +130,12 @@ class MunicipalitySummary(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         supply = (
-            typed_records(spread(batch, "nit_ips"))
+            typed_records(spread(batch, CAPACITY.key))
             .groupBy(NIT, F.expr(SERVICE_KEY).alias("service"))
-            .agg(F.min("servicio_nombre").alias("spelling"), F.sum("capacidad_cantidad").alias("units"))
+            .agg(
+                F.min("servicio_nombre").alias("spelling"),
+                F.sum("capacidad_cantidad").alias("units"),
+            )
         )
         earlier = self._counted.read(before=batch_id).selectExpr(NIT, "service", "true AS counted")
         with cached(join_on(supply, earlier, [NIT, "service"], "left")) as marked:
@@ -179,7 +184,9 @@ class LateProviderMatch(StreamJob):
     def arrivals(registry: DataFrame, capacity: DataFrame) -> DataFrame:
         """Both streams as one; a registry row is one without a capacity id."""
         records = capacity.selectExpr(CAPACITY.key, "nit_ips AS nit", "fecha_carga")
-        return union_batches([records, registry.selectExpr("numeroidentificacion AS nit", "fecha_carga")])
+        return union_batches(
+            [records, registry.selectExpr("numeroidentificacion AS nit", "fecha_carga")]
+        )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         is_record = F.col(CAPACITY.key).isNotNull()
@@ -212,7 +219,9 @@ class LateProviderMatch(StreamJob):
         return known.groupBy("nit").agg(F.min("registered").alias("registered"))
 
 
-def stream_fact_routing(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+def stream_fact_routing(
+    spark: SparkSession, data_dir: str, location: str | None = None
+) -> DataFrame:
     """Clean capacity records as they arrive, and send each to the facts or the quarantine."""
     job = FactRouting(providers(read_table(spark, data_dir, REGISTRY)), location)
     return job.catch_up(stream_table(spark, data_dir, CAPACITY))

@@ -40,7 +40,9 @@ class RejectRate(StreamJob):
         additions = (
             lookup(batch.groupBy("nit_ips", "day").count(), self._known, ["nit_ips"], ["day"])
             .groupBy("day")
-            .agg(F.sum("count").alias("records"), total("count", F.isnull("known")).alias("rejects"))
+            .agg(
+                F.sum("count").alias("records"), total("count", F.isnull("known")).alias("rejects")
+            )
             .selectExpr(f"explode(sequence(day - {self._days - 1}, day))", "records", "rejects")
         )
         windows = (
@@ -91,13 +93,13 @@ class FailureIncidents(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch) as slots:
-            # The state is saved only as the batch is read, even if its incidents are stored already.
+            # Spark saves the state as the batch is read, so a replayed batch must be read too.
             slots.count()
             previous = slots.selectExpr("slot + 1 AS slot", "fin AS previous_end")
             opens = F.expr(f"if(inicio <= previous_end + {self._gap}, 0, 1)")
             marked = slots.join(previous, "slot", "left").withColumn("opens", opens)
             incidents = (
-                preceding_total(marked, "opens", "slot", "earlier")
+                preceding_total(marked, "opens", ["slot"], "earlier")
                 .groupBy(F.expr("earlier + opens AS incident"))
                 .agg(
                     F.min("inicio").alias("inicio"),

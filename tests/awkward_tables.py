@@ -18,8 +18,21 @@ HOT_NIT = "900100"
 NITS = ["", " 900101", "900101", "900.101", "0900101-5", "900102 ", "-", "ñ", "9" * 16]
 NITS += [str(900110 + number) for number in range(25)]
 NAMES = [None, "", " \t", "Clínica Uno", "clínica uno\n", "CLINICA UNO", "Clínica Una", "Clí", "A"]
-NAMES += ["\N{NO-BREAK SPACE}Hospital Dos", "Hospital  Dos", "Ospital Do", 'El "Sol" \\ \N{SUNRISE}']
-PLACES = [None, "", "Río Alto", "RÍO ALTO ", "Rio Alto", "Ri\N{COMBINING ACUTE ACCENT}o Alto", "Sur"]
+NAMES += [
+    "\N{NO-BREAK SPACE}Hospital Dos",
+    "Hospital  Dos",
+    "Ospital Do",
+    'El "Sol" \\ \N{SUNRISE}',
+]
+PLACES = [
+    None,
+    "",
+    "Río Alto",
+    "RÍO ALTO ",
+    "Rio Alto",
+    "Ri\N{COMBINING ACUTE ACCENT}o Alto",
+    "Sur",
+]
 CODES = [None, "", "5001", "05001", "05002", "11001", "123456", " 5001", "7"]
 SITES = [None, "", "01", "1", " 1", *(f"S{number}" for number in range(14))]
 CLASSES = [None, "", "ips", " IPS", "Ips\t", "Transporte", "No reporta"]
@@ -28,7 +41,16 @@ GROUPS = [None, "", "CAMAS", "camas ", "Camas", "SALAS"]
 SERVICES = [None, "", "Adultos", "ADULTOS  ", "adultos\t", " Adultos", 'Niños, "UCI"\n']
 QUANTITIES = [None, "", "0", "0", "3", "3.9", " 7 ", "-2.7", "-0.5", "+4", ".5", "3.", "1e2", "1,5"]
 QUANTITIES += ["5d", "NaN", "4\n", "5", "6", "900", "2147483647", "-2147483648"]
-CUTOFFS = [None, "", "sin fecha", "2025-02-30", "2025-09-01", "2025-09-02", "2025-03-01", "2025-02-28"]
+CUTOFFS = [
+    None,
+    "",
+    "sin fecha",
+    "2025-02-30",
+    "2025-09-01",
+    "2025-09-02",
+    "2025-03-01",
+    "2025-02-28",
+]
 CUTOFFS += ["2024-02-29T23:59:59.5", "2023-03-31", "2023-04-01", "2026-02-28", "2026-03-01"]
 CUTOFFS += ["Apr  2 2025  3:07PM", "sep 8 2024 12:00am", "03/02/2024", "13/02/2024", "1/31/2026"]
 CUTOFFS += ["1500-03-01", "9999-12-31", "2025-12-01 24:00:00"]
@@ -41,8 +63,22 @@ SUMMARY = (
 )
 MESSAGES = [None, "", "None", " None", 'a;"b"\r\nc\\', "x\ry\n", '"', "\\", "#ñ ", "\\\""]
 MESSAGES += [SUMMARY.format("PASSED", 0, "PASSED"), SUMMARY.format("FAILED", 3, "WARNING")]
-MESSAGES += [SUMMARY.format("PASSED", 0, "PASSED") + "\n", SUMMARY.format("FAILED", "1" * 13, "PASSED")]
-BAD_BODIES = [None, "", "{}", '{"a":1}', "[1]", "[null]", '[{"a":1}', "[{}] x", "[{}][]", "[{'a':1}]"]
+MESSAGES += [
+    SUMMARY.format("PASSED", 0, "PASSED") + "\n",
+    SUMMARY.format("FAILED", "1" * 13, "PASSED"),
+]
+BAD_BODIES = [
+    None,
+    "",
+    "{}",
+    '{"a":1}',
+    "[1]",
+    "[null]",
+    '[{"a":1}',
+    "[{}] x",
+    "[{}][]",
+    "[{'a':1}]",
+]
 
 REGISTRY_VALUES = {
     "numeroidentificacion": [HOT_NIT] * 16 + NITS[:-3],
@@ -87,7 +123,9 @@ class _Maker(random.Random):
     def moment(self) -> datetime:
         """Close to the turn of a year, on a grid on which gaps of exactly 30 days are common."""
         start = datetime(self.choice([2025, 2026]), 1, 1)
-        return start + timedelta(days=15 * self.randint(-3, 3), microseconds=self.choice([-1, 0, 1]))
+        return start + timedelta(
+            days=15 * self.randint(-3, 3), microseconds=self.choice([-1, 0, 1])
+        )
 
     def numbered(self, table: Table, records: list[dict]) -> list[dict]:
         """Ids that keep the records' order and span the whole bigint range, in shuffled rows."""
@@ -103,7 +141,11 @@ class _Maker(random.Random):
     def page(self, dataset: str, size: int) -> str:
         make = self.registry_record if dataset == "reps" else self.capacity_record
         records = [
-            {name: value for name, value in make().items() if value is not None or self.random() < 0.3}
+            {
+                name: value
+                for name, value in make().items()
+                if value is not None or self.random() < 0.3
+            }
             | self.choice([{}, {}, {"Email": "X"}, {"nota": None}, {"nit_ips": 900100}])
             for _ in range(size)
         ]
@@ -111,7 +153,9 @@ class _Maker(random.Random):
 
     def requests(self, dataset: str, outcome: str) -> Iterator[tuple]:
         yield "count", None, 500, '[{"count":"1"}]'
-        yield "count", None, 200, self.choice(['[{"count":"24"}]', '[{"count":24}]', "[]", '[{"count":"x"}]'])
+        yield "count", None, 200, self.choice(
+            ['[{"count":"24"}]', '[{"count":24}]', "[]", '[{"count":"x"}]']
+        )
         if outcome == "counted only":
             return
         yield "page", None, 200, self.page(dataset, 1)
@@ -128,7 +172,13 @@ class _Maker(random.Random):
         outcomes = {-5: "complete", 0: "failed", 3: "complete", 4: "stopped", 2**50: "complete"}
         names = ("request_kind", "page_offset", "http_status", "response_body")
         rows = [
-            dict(zip(names, request), dataset=dataset, download_id=id_, attempt=1, fetched_at=self.moment())
+            dict(
+                zip(names, request),
+                dataset=dataset,
+                download_id=id_,
+                attempt=1,
+                fetched_at=self.moment(),
+            )
             for dataset in ("reps", "ciips", "other")
             for id_, outcome in {**outcomes, 9: "counted only"}.items()
             for request in self.requests(dataset, outcome)
@@ -136,9 +186,23 @@ class _Maker(random.Random):
         return self.sample(rows, len(rows))
 
     def csv_lines(self) -> list[dict]:
-        fields = ["", '""', "a", " b ", '"c,d"', '"e""f"', '""""', "g\\", '"h\\"', '"i\nj"', "ñ"] * 9
+        fields = [
+            "",
+            '""',
+            "a",
+            " b ",
+            '"c,d"',
+            '"e""f"',
+            '""""',
+            "g\\",
+            '"h\\"',
+            '"i\nj"',
+            "ñ",
+        ] * 9
         fields += ['k"l', '"m', '"n" ']
-        texts = [",".join(self.choices(fields, k=self.choice([20] * 8 + [1, 19, 21]))) for _ in range(60)]
+        texts = [
+            ",".join(self.choices(fields, k=self.choice([20] * 8 + [1, 19, 21]))) for _ in range(60)
+        ]
         lines = [
             {"file_id": number % 2, "line_no": number // 2 + 1, "line_text": text}
             for number, text in enumerate([*texts, "", " "])
@@ -160,14 +224,18 @@ class _Maker(random.Random):
         return {
             "motivo_rechazo": self.choice([None, "Error no categorizado", "A | B", "a | b"]),
             "tabla_origen": self.choice([schemas.CAPACITY.name] * 6 + [None, "other"]),
-            "registro_crudo": self.choice([text] * 12 + [None, "", text[:-1], text + "x", f"[{text}]"]),
+            "registro_crudo": self.choice(
+                [text] * 12 + [None, "", text[:-1], text + "x", f"[{text}]"]
+            ),
             "fecha_rechazo": self.choice([day] * 9 + [None]),
         }
 
     def log_row(self) -> dict:
         steps = ["PIPELINE_GLOBAL", schemas.CAPACITY.name, schemas.FACTS.name, schemas.REJECTS.name]
         counts = [None, 0, 40, 40, 40, 40, 40, 50, 80, -10]
-        since = timedelta(minutes=30 * self.randrange(200), microseconds=self.choice([0, 0, 1, 1999]))
+        since = timedelta(
+            minutes=30 * self.randrange(200), microseconds=self.choice([0, 0, 1, 1999])
+        )
         return {
             "fecha_ejecucion": datetime(2024, 8, 30) + since,
             "tabla_destino": self.choice(steps + steps[1:] + ["pipeline_global", ""]),
@@ -178,7 +246,16 @@ class _Maker(random.Random):
         }
 
     def catalog_column(self, object_id: int, column_id: int) -> dict:
-        types = ["varchar", "nchar", "nvarchar", "varbinary", "decimal", "numeric", "int", "VARCHAR"]
+        types = [
+            "varchar",
+            "nchar",
+            "nvarchar",
+            "varbinary",
+            "decimal",
+            "numeric",
+            "int",
+            "VARCHAR",
+        ]
         return {
             "object_id": object_id,
             "column_id": column_id,

@@ -1,9 +1,11 @@
 """Building small tables, and comparing results regardless of row order."""
 
+import io
 import math
 import os
-from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
 from pathlib import Path
 from uuid import uuid4
@@ -11,6 +13,7 @@ from uuid import uuid4
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -19,6 +22,7 @@ from aforo.expected_sql import expected_sql
 from aforo.schemas import Table
 
 LANDED = datetime(2026, 1, 1)
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 def data_folder(name: str) -> str:
@@ -59,12 +63,8 @@ def add_file(folder: Path, table: Table, content: pa.Table) -> None:
     pq.write_table(content, target / f"{uuid4().hex}.parquet")
 
 
-def arrow_rows(table: pa.Table) -> list[dict]:
-    return table.to_pylist()
-
-
 def rows_of(result: DataFrame) -> list[dict]:
-    return arrow_rows(result.toArrow())
+    return result.toArrow().to_pylist()
 
 
 def tuples(result: DataFrame, *columns: str) -> list[tuple]:
@@ -73,6 +73,23 @@ def tuples(result: DataFrame, *columns: str) -> list[tuple]:
     return sorted((tuple(row.values()) for row in rows), key=_sort_key)
 
 
+def run_selected(request: pytest.FixtureRequest, run: Callable[[str], object]) -> dict[str, Future]:
+    """Call ``run`` with the ``job`` of every selected test that uses the requesting fixture.
+
+    On tiny tables a job mostly waits for Spark to plan and schedule, so several run at a time.
+    """
+    tests = (test for test in request.session.items if request.fixturename in test.fixturenames)
+    jobs = [test.callspec.params["job"] for test in tests]
+    with ThreadPoolExecutor(6) as pool:
+        return {job: pool.submit(run, job) for job in jobs}
+
+
+def plan_of(result: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        result.explain("formatted")
+    return text.getvalue()
+
+
 def duckdb_rows(sql: str, folder: str | Path) -> list[dict]:
     with duckdb.connect() as connection:
         for path in Path(folder).glob("*.parquet"):
@@ -89,7 +106,9 @@ def expected_rows(name: str, folder: str | Path) -> list[dict]:
 def assert_same_rows(actual: list[dict], expected: list[dict]) -> None:
     """The same columns and the same rows as often, with floats equal to nine digits."""
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
-    ours, theirs = (sorted(rows, key=lambda row: _sort_key(row.values())) for rows in (actual, expected))
+    ours, theirs = (
+        sorted(rows, key=lambda row: _sort_key(row.values())) for rows in (actual, expected)
+    )
     for got, wanted in zip(ours, theirs):
         assert list(got) == list(wanted)
         assert all(map(_same, got.values(), wanted.values())), f"{got} instead of {wanted}"

@@ -18,7 +18,9 @@ from tests.support import tuples
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 BRISK = Paging(page_size=5, failure_pause=0, page_pause=0, connections=3)
-RECORDS = [{"nit_ips": str(n // 2)} | ({"email": ""} if n % 3 else {"Email": "x"}) for n in range(23)]
+RECORDS = [
+    {"nit_ips": str(n // 2)} | ({"email": ""} if n % 3 else {"Email": "x"}) for n in range(23)
+]
 EXPECTED = [(n, record["nit_ips"], record.get("email")) for n, record in enumerate(RECORDS, 1)]
 
 
@@ -89,7 +91,10 @@ def test_a_landed_delivery_is_what_the_ingest_jobs_read(spark, tmp_path):
     assert tuples(scanned, "ordinal", "nit") == [row[:2] for row in EXPECTED]
     outcomes = tuples(download_audit(spark, str(tmp_path)), "dataset", "fallidas", "estado")
     assert outcomes == [("ciips", 2, "COMPLETA"), ("reps", 0, "COMPLETA")]
-    assert tuples(source_count(spark, str(tmp_path))) == [("ciips", 1, 20, 23, 1), ("reps", 1, 1, 1, 0)]
+    assert tuples(source_count(spark, str(tmp_path))) == [
+        ("ciips", 1, 20, 23, 1),
+        ("reps", 1, 1, 1, 0),
+    ]
 
 
 def test_http_requests_carry_order_and_headers(monkeypatch):

@@ -52,13 +52,19 @@ def test_suggestions_are_the_nearest_registered_names(spark, request, tables):
 
     def suggestion(name: str, town: str) -> tuple:
         ranked = (
-            (distance(name, row["clean_nombreprestador"]), row["stg_reps_id"], row["numeroidentificacion"])
+            (
+                distance(name, row["clean_nombreprestador"]),
+                row["stg_reps_id"],
+                row["numeroidentificacion"],
+            )
             for row in registry
             if row["clean_municipiosededesc"] == town
         )
         edits, _, nit = min(ranked, default=(3, 0, None))
         return (nit, edits) if edits <= 2 else (None, None)
 
-    expected = sorted((*key, count, *suggestion(*key)) for key, count in rejected.items() if all(key))
+    expected = sorted(
+        (*key, count, *suggestion(*key)) for key, count in rejected.items() if all(key)
+    )
     assert any(row[3] for row in expected)
     assert tuples(fuzzy_provider_match(spark, folder)) == expected

@@ -34,12 +34,17 @@ def test_distinct_counts_are_within_five_percent(spark, folder, job, statement):
 
 
 def test_quantiles_are_within_half_a_percent_of_their_rank(spark, folder):
-    exact = {(r["grupo"], r["servicio"]): r["quantities"] for r in expected_rows("sorted_quantities", folder)}
+    exact = {
+        (r["grupo"], r["servicio"]): r["quantities"]
+        for r in expected_rows("sorted_quantities", folder)
+    }
     estimates = rows_of(approx_quantity_quantiles(spark, folder))
     assert len(estimates) == len(exact)
     for row in estimates:
         values = exact[row["grupo"], row["servicio"]]
         assert row["registros"] == len(values)
         for name, share in QUANTILES.items():
-            first, last = math.floor((share - 0.005) * len(values)), math.ceil((share + 0.005) * len(values))
+            first, last = math.floor((share - 0.005) * len(values)), math.ceil(
+                (share + 0.005) * len(values)
+            )
             assert row[name] in values[max(first - 1, 0) : last]

@@ -24,13 +24,17 @@ def check(spark):
 
 def test_cleaning_keeps_accents_inner_spaces_and_nulls(check):
     padded = "\N{NO-BREAK SPACE}a  b\N{IDEOGRAPHIC SPACE}"
-    check(text.clean_text, {None: None, "  ": "", "\tñ\n": "Ñ", padded: "A  B", "straße": "STRASSE"})
+    check(
+        text.clean_text, {None: None, "  ": "", "\tñ\n": "Ñ", padded: "A  B", "straße": "STRASSE"}
+    )
     check(text.clean_or_default, {None: "NO REPORTA", "  ": "", "ips": "IPS"})
     check(text.fold_text, {"Río ñu": "RIO NU", "ri\N{COMBINING ACUTE ACCENT}o": "RIO"})
 
 
 def test_municipality_codes(check):
-    check(codes.department_code, {"5001": "05", "11001": "11", "123456": "12", "": "00", None: None})
+    check(
+        codes.department_code, {"5001": "05", "11001": "11", "123456": "12", "": "00", None: None}
+    )
     check(codes.padded_municipality, {"5001": "05001", "123456": "123456", None: None})
 
 
@@ -41,8 +45,15 @@ def test_tax_ids(check):
 
 def test_quantities_are_truncated_and_default_to_zero(check):
     numeric = {" 7 ": 7, "3.9": 3, "-2.7": -2, "1e2": 100, "3.": 3, ".5": 0, "+4\n": 4, "1.2E1": 12}
-    numeric |= {"2147483647.9": 2**31 - 1, "-2147483648.9": -(2**31), "2." + "9" * 30: 2, "1e-999": 0}
-    other = dict.fromkeys([None, "", "1,5", "5d", "NaN", "Infinity", "0x1p3", ".", "1e", "1.2.3", "٣"], 0)
+    numeric |= {
+        "2147483647.9": 2**31 - 1,
+        "-2147483648.9": -(2**31),
+        "2." + "9" * 30: 2,
+        "1e-999": 0,
+    }
+    other = dict.fromkeys(
+        [None, "", "1,5", "5d", "NaN", "Infinity", "0x1p3", ".", "1e", "1.2.3", "٣"], 0
+    )
     check(numbers.quantity, numeric | other)
     check(numbers.is_numeric, dict.fromkeys(numeric, True) | dict.fromkeys(other, False))
 
@@ -71,8 +82,18 @@ def test_cutoff_forms(check):
         "2024-Fecha corte REPS: 01-02": date(2024, 1, 2),
     }
     unreadable = [None, "", "x", "2025-02-30", "2025-2-3", "2/30/2024", "13/13/2024", "0000-01-01"]
-    unreadable += ["fecha corte reps: 2024-01-02", "2024-01-02 24:00:00", "2024-01-02T10:00", "2024"]
-    unreadable += ["Nov 5 2022 13:37PM", "Nov 5 2022 0:37AM", "Ene 5 2022 1:37PM", "Feb 30 2022 1:37PM"]
+    unreadable += [
+        "fecha corte reps: 2024-01-02",
+        "2024-01-02 24:00:00",
+        "2024-01-02T10:00",
+        "2024",
+    ]
+    unreadable += [
+        "Nov 5 2022 13:37PM",
+        "Nov 5 2022 0:37AM",
+        "Ene 5 2022 1:37PM",
+        "Feb 30 2022 1:37PM",
+    ]
     check(dates.cutoff_date, readable | dict.fromkeys(unreadable))
 
 
@@ -83,7 +104,20 @@ def test_cutoff_forms_can_be_reordered(check):
 
 def test_only_a_whole_array_of_objects_gives_records(check):
     # The corrupted bodies are made up for the test.
-    broken = [None, "", "null", "{}", "[1]", "[null]", '[""]', "[[]]", "[{}", "[{}]x", "[],[]", "[{},]"]
+    broken = [
+        None,
+        "",
+        "null",
+        "{}",
+        "[1]",
+        "[null]",
+        '[""]',
+        "[[]]",
+        "[{}",
+        "[{}]x",
+        "[],[]",
+        "[{},]",
+    ]
     broken += ["[{'a':1}]", '[{"a":NaN}]', '[{"a":01}]']
     good = {" [ ] ": [], '[{"a":"","A":null},{}]': [{"a": "", "A": None}, {}]}
     check(json_text.parse_records, good | dict.fromkeys(broken))

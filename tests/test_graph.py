@@ -17,15 +17,21 @@ def solved_ranks(links: list[tuple], damping: float) -> dict:
         weights[nodes.index(target), nodes.index(source)] += weight
     weights[:, weights.sum(axis=0) == 0] = 1
     system = np.eye(len(nodes)) - damping * weights / weights.sum(axis=0)
-    return dict(zip(nodes, np.linalg.solve(system, np.full(len(nodes), (1 - damping) / len(nodes)))))
+    return dict(
+        zip(nodes, np.linalg.solve(system, np.full(len(nodes), (1 - damping) / len(nodes))))
+    )
 
 
 def test_components_of_a_long_chain_a_star_and_a_cycle(spark):
     nodes = random.Random(1).sample(range(1000), 600)
     chain, star, cycle = nodes[:400], nodes[400:590], nodes[590:]
-    edges = [*zip(chain, chain[1:]), *((star[0], leaf) for leaf in star), *zip(cycle, cycle[1:] + cycle)]
+    edges = [
+        *zip(chain, chain[1:]), *((star[0], leaf) for leaf in star), *zip(cycle, cycle[1:] + cycle)
+    ]
     found = connected_components(frame(spark, "a int, b int", edges + edges[:9] + [(2000, 2000)]))
-    expected = {node: min(part) for part in (chain, star, cycle) for node in part if node != min(part)}
+    expected = {
+        node: min(part) for part in (chain, star, cycle) for node in part if node != min(part)
+    }
     assert tuples(found) == sorted(expected.items())
 
 
@@ -51,7 +57,8 @@ def test_both_ways_to_rank_solve_the_same_system(spark, max_local_links):
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
 def test_hub_rank(spark, request, tables):
     folder = request.getfixturevalue(tables)
-    query = "SELECT codigohabilitacionsede, municipiosede, municipio_prestador FROM stg_reps_prestadores"
+    columns = "codigohabilitacionsede, municipiosede, municipio_prestador"
+    query = f"SELECT {columns} FROM stg_reps_prestadores"
     records = (tuple(row.values()) for row in duckdb_rows(query, folder))
     offices = {(r[0], r[1].rjust(5, "0"), r[2].rjust(5, "0")) for r in records if None not in r}
     links = [(site, head, int(site != head)) for _, site, head in offices]

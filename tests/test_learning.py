@@ -66,7 +66,9 @@ def test_a_link_has_a_confidence_exactly_when_it_is_suggested(spark, awkward_dir
     sites = {row["c_digo_sede"] for row in expected_rows("cleaned_capacity", awkward_dir)} - {None}
     assert sorted(link["sede"] for link in links) == sorted(sites)
     for link in links:
-        assert (link["puntaje"] is None) if link["sede_sugerida"] is None else 0 <= link["puntaje"] <= 1
+        assert (
+            link["puntaje"] is None
+        ) if link["sede_sugerida"] is None else 0 <= link["puntaje"] <= 1
 
 
 def test_held_out_labels_have_no_influence(spark, sample_dir):
@@ -78,9 +80,13 @@ def test_held_out_labels_have_no_influence(spark, sample_dir):
 
     capacity = read_table(spark, sample_dir, CAPACITY)
     test_sites = list(split(estimate_care_levels(capacity))[1].sede)
-    states_level = F.col("c_digo_sede").isin(test_sites) & F.col("num_nivel_atencion").isin("1", "2")
+    states_level = F.col("c_digo_sede").isin(test_sites) & F.col(
+        "num_nivel_atencion"
+    ).isin("1", "2")
     assert_unmoved(estimate_care_levels, capacity, "num_nivel_atencion", "3", states_level)
-    assert_unmoved(impute_quantities, capacity, QUANTITY_TEXT, "999", F.expr("stg_ciips_id % 5 = 0"))
+    assert_unmoved(
+        impute_quantities, capacity, QUANTITY_TEXT, "999", F.expr("stg_ciips_id % 5 = 0")
+    )
     dimension, held_out = dim_provider(spark, sample_dir), F.expr("prestador_id % 5 = 0")
     assert_unmoved(estimate_provider_classes, dimension, "clase_prestador", "OTRA", held_out)
 
@@ -103,7 +109,9 @@ def test_one_training_row_is_enough_and_none_gives_no_estimate(spark, tmp_path,
         record |= {"num_nivel_atencion": None, QUANTITY_TEXT: "N/D"}
     [row] = rows_of(job(spark, golden.staged(tmp_path, [site], [record])))
     assert row["conjunto"] == (TRAINING if labelled else UNLABELLED)
-    assert row[ESTIMATES.get(job, "sede_sugerida")] in ([2, "IPS", 10.0, "S1"] if labelled else [None])
+    assert row[ESTIMATES.get(job, "sede_sugerida")] in (
+        [2, "IPS", 10.0, "S1"] if labelled else [None]
+    )
 
 
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])

@@ -57,7 +57,9 @@ def test_a_lookup_splits_a_key_that_holds_a_third_of_the_rows(spark, as_if_large
 
 
 def test_only_small_inputs_are_broadcast_or_spread(spark, tmp_path):
-    spark.range(50_000).selectExpr("xxhash64(id) AS id", "id % 2 AS key").write.parquet(f"{tmp_path}/t")
+    spark.range(50_000).selectExpr(
+        "xxhash64(id) AS id", "id % 2 AS key"
+    ).write.parquet(f"{tmp_path}/t")
     large = spark.read.parquet(f"{tmp_path}/t")
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "100k"}):
         assert not is_small(large.groupBy("key").count())
@@ -70,7 +72,9 @@ def test_numbering_follows_sparse_and_negative_ids(spark, either_size):
     ids = {-(2**63), 2**63 - 1, *range(65_530, 65_540), *range(-3, 3)}
     ids |= {draw.randrange(-(2**bits), 2**bits) for bits in range(10, 62) for _ in range(5)}
     rows = frame(spark, "id bigint", [(id_,) for id_ in ids]).repartition(5)
-    assert tuples(number_rows(rows, "id", "n", start=7), "n", "id") == list(enumerate(sorted(ids), 7))
+    assert tuples(
+        number_rows(rows, "id", "n", start=7), "n", "id"
+    ) == list(enumerate(sorted(ids), 7))
 
 
 def test_numbering_does_not_gather_the_rows_in_one_task(spark, as_if_large):
@@ -93,10 +97,17 @@ def test_running_totals_restart_in_each_partition(spark, either_size):
         for key, pairs in groups.items()
         for (position, _), before in zip(pairs, accumulate((n for _, n in pairs), initial=0))
     ]
-    totals = preceding_total(rows, "amount", "position", "before", ["key"])
+    totals = preceding_total(rows, "amount", ["position"], "before", ["key"])
     assert tuples(totals, "key", "position", "before") == expected
 
 
+def test_running_totals_follow_an_order_of_several_columns(spark, either_size):
+    places = sorted((a, b) for a in (-(2**50), 0, 1, 2**20) for b in (-1, 5, 2**17, 2**30))
+    rows = frame(spark, "a bigint, b int", places[::-1])
+    totals = preceding_total(rows, F.lit(2), ["a", "b"], "before")
+    assert tuples(totals, "before", "a", "b") == [(2 * n, *place) for n, place in enumerate(places)]
+
+
 def test_trailing_windows_reach_across_blocks(spark):
     rows = spark.range(20_000).withColumn("key", F.col("id") % 2)
     summed = over_previous_rows(rows, 3, "id", ["key"], lambda w: {"sum": F.sum("id").over(w)})
@@ -124,7 +135,9 @@ def test_conforming_orders_drops_and_refuses_by_exact_name(spark):
 
 
 def test_batches_are_united_by_name(spark):
-    first, second = spark.range(1).selectExpr("1 AS a", "2 AS b"), spark.range(2).selectExpr("3 AS b")
+    first, second = spark.range(1).selectExpr("1 AS a", "2 AS b"), spark.range(2).selectExpr(
+        "3 AS b"
+    )
     assert tuples(union_batches([first, second])) == [(None, 3), (None, 3), (1, 2)]
 
 

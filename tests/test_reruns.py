@@ -45,9 +45,13 @@ def test_a_second_replay_adds_no_fact(spark, sample_dir, location):
     for _ in range(2):
         recovered = reject_replay(spark, sample_dir, location).where("estado = 'RECUPERADO'")
     warehouse = Warehouse(spark, location)
-    loaded, kept = (tuples(warehouse.read(t), "rechazo_id") for t in (RECOVERED_FACTS, STILL_REJECTED))
+    loaded, kept = (
+        tuples(warehouse.read(t), "rechazo_id") for t in (RECOVERED_FACTS, STILL_REJECTED)
+    )
     assert loaded and loaded == tuples(recovered, "rechazo_id")
-    assert sorted(loaded + kept) == tuples(read_table(spark, sample_dir, REJECT_ARCHIVE), "rechazo_id")
+    assert sorted(loaded + kept) == tuples(
+        read_table(spark, sample_dir, REJECT_ARCHIVE), "rechazo_id"
+    )
 
 
 def test_an_incremental_load_that_stopped_is_simply_run_again(spark, tmp_path, monkeypatch):
@@ -55,7 +59,9 @@ def test_an_incremental_load_that_stopped_is_simply_run_again(spark, tmp_path, m
         {**record, "fecha_carga": datetime(2026, 1, day)}
         for day, record in enumerate(golden.CAPACITY_RECORDS, 1)
     ]
-    registry, capacity = read_tables(spark, golden.staged(tmp_path, capacity=records), REGISTRY, CAPACITY)
+    registry, capacity = read_tables(
+        spark, golden.staged(tmp_path, capacity=records), REGISTRY, CAPACITY
+    )
     warehouse, dimension = Warehouse.open(spark), providers(registry)
     IncrementalFacts(warehouse).load(capacity, dimension, datetime(2026, 1, 2))
 
@@ -71,7 +77,9 @@ def test_an_incremental_load_that_stopped_is_simply_run_again(spark, tmp_path, m
         table.load(capacity, dimension, landed_before)
     assert tuples(table.read(), "stg_ciips_id", "lote") == [(1, 1), (2, 2), (3, 2), (4, 3), (5, 3)]
     assert tuples(table.rejects.read(), "stg_ciips_id") == [(6,), (7,), (8,), (9,)]
-    logged = tuples(warehouse.read(AUDIT_LOG), "log_id", "registros_insertados", "registros_rechazados")
+    logged = tuples(
+        warehouse.read(AUDIT_LOG), "log_id", "registros_insertados", "registros_rechazados"
+    )
     assert logged == [(1, 1, 0), (2, 2, 0), (3, 2, 4)]
 
 

@@ -1,4 +1,4 @@
-"""Each stream gets its rows in three unordered batches, and dies once before a batch is committed."""
+"""Each stream gets three unordered batches, and dies once before a batch is committed."""
 
 from datetime import datetime
 
@@ -80,7 +80,9 @@ def test_provider_keys_never_change(spark, feed, awkward_dir):
     results = feed(lambda location: ProviderDimension(spark, location), REGISTRY)
     expected = expected_rows("providers_with_record_counts", awkward_dir)
     assert_same_rows(without("prestador_id", results[-1]), expected)
-    first, second, last = ({(r["nit_prestador"], r["prestador_id"]) for r in rows} for rows in results)
+    first, second, last = (
+        {(r["nit_prestador"], r["prestador_id"]) for r in rows} for rows in results
+    )
     assert first < second < last
     assert len({key for _, key in last} - {None}) == len(last)
 

@@ -58,7 +58,10 @@ def test_a_full_refresh_gives_the_model_worked_out_by_hand(spark, tmp_path, loca
     ]
     assert tuples(log, "mensaje_resultado")[-1][0].endswith("PASSED (STG:9 | CORE:5 | RECH:4)")
     assert spark.table("staging.etl_log").count() == 6
-    assert tuples(spark.table("core.dim_departamento")) == [("05", "ANTIOQUIA"), ("11", "BOGOTÁ D.C.")]
+    assert tuples(spark.table("core.dim_departamento")) == [
+        ("05", "ANTIOQUIA"),
+        ("11", "BOGOTÁ D.C."),
+    ]
     assert tuples(spark.table("core.dim_prestador"), "prestador_id", "prestador_nombre") == [
         (1, "CLÍNICA UNO"),
         (2, "NO REPORTA"),
@@ -78,7 +81,9 @@ def test_a_full_refresh_gives_the_model_worked_out_by_hand(spark, tmp_path, loca
 
     warehouse = Warehouse(spark, location)
     create_views(warehouse, AS_OF)
-    labels = tuples(spark.table("core.vw_estado_operativo_red_salud"), "fecha_corte", "semaforo_vigencia")
+    labels = tuples(
+        spark.table("core.vw_estado_operativo_red_salud"), "fecha_corte", "semaforo_vigencia"
+    )
     assert labels == [
         (None, "Información Vigente"),
         (date(2025, 2, 28), "Información Desactualizada"),
@@ -88,7 +93,9 @@ def test_a_full_refresh_gives_the_model_worked_out_by_hand(spark, tmp_path, loca
     ]
     dictionary = describe_warehouse(warehouse)
     assert tuples(dictionary.groupBy("tipo_objeto").count()) == [("USER_TABLE", 18), ("VIEW", 18)]
-    assert tuples(dictionary.selectExpr("sum(es_pk)", "sum(es_fk)", "sum(es_identity)")) == [(4, 3, 2)]
+    assert tuples(
+        dictionary.selectExpr("sum(es_pk)", "sum(es_fk)", "sum(es_identity)")
+    ) == [(4, 3, 2)]
     assert warehouse.model_is_complete()
 
 
@@ -123,7 +130,9 @@ def test_a_failed_check_ends_the_run_with_warnings(spark, tmp_path, monkeypatch)
 
 def test_each_check_notices_its_damage(spark, golden_dir, model):
     def verdicts(dimension=model[PROVIDERS], facts=model[FACTS], rejects=model[REJECTS]):
-        report = post_load_checks(read_table(spark, golden_dir, CAPACITY), dimension, facts, rejects)
+        report = post_load_checks(
+            read_table(spark, golden_dir, CAPACITY), dimension, facts, rejects
+        )
         return tuples(report.where("hallazgos != 0"), "prueba", "hallazgos", "estado", "aprobado")
 
     orphaned = model[FACTS].withColumn("prestador_id", F.expr("nullif(prestador_id, 2)"))
@@ -185,7 +194,9 @@ def test_setting_up_again_empties_the_model_and_keeps_the_log(spark, tmp_path, l
     store_model(Warehouse(spark, location), model)
     assert tuples(runs.init_warehouse(spark, str(tmp_path), location)) == first
 
-    fields = [field for table in MODEL_TABLES[:4] for field in spark.table(f"core.{table.name}").schema]
+    fields = [
+        field for table in MODEL_TABLES[:4] for field in spark.table(f"core.{table.name}").schema
+    ]
     assert sum("comment" in field.metadata for field in fields) == 9
     assert spark.catalog.getTable("core.fact_capacidad_instalada").description
 
@@ -210,10 +221,14 @@ def test_a_bad_delivery_leaves_staging_as_it_was(spark, tmp_path, location):
 
 def test_an_append_reports_its_duplicates_and_counts_on(spark, tmp_path):
     folder = golden.staged(tmp_path, capacity=CAPACITY_RECORDS[:2] * 2)
-    batch, warehouse = read_table(spark, folder, CAPACITY).withColumn("extra", F.lit(1)), Warehouse.open(spark)
+    batch, warehouse = read_table(spark, folder, CAPACITY).withColumn(
+        "extra", F.lit(1)
+    ), Warehouse.open(spark)
     assert append_batch(warehouse, CAPACITY_DATASET, batch) == (4, 0, 4)
     assert append_batch(warehouse, CAPACITY_DATASET, batch, drop_duplicates=True) == (2, 2, 6)
-    stored = tuples(warehouse.read(CAPACITY), CAPACITY.key, "num_cantidad_capacidad_instalada", "fecha_carga")
+    stored = tuples(
+        warehouse.read(CAPACITY), CAPACITY.key, "num_cantidad_capacidad_instalada", "fecha_carga"
+    )
     assert stored[4:] == [(5, "10", datetime(2026, 1, 1)), (6, "3.9", datetime(2026, 1, 1))]
     with pytest.raises(MissingColumns):
         append_batch(warehouse, CAPACITY_DATASET, batch.drop("email"))
@@ -229,7 +244,9 @@ def test_a_table_that_lost_rows_fails_its_load(spark, model, monkeypatch):
 def test_a_database_gives_back_exactly_what_was_published(spark, model, monkeypatch):
     with embedded_database(spark, MODEL_TABLES) as database:
         database.replace(model)
-        database.replace({table: rows.withColumn("extra", F.lit(1)) for table, rows in model.items()})
+        database.replace(
+            {table: rows.withColumn("extra", F.lit(1)) for table, rows in model.items()}
+        )
         with pytest.raises(MissingColumns, match="servicio_nombre"):
             database.replace({**model, FACTS: model[FACTS].drop("servicio_nombre")})
         for table, rows in model.items():
