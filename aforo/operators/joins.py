@@ -42,6 +42,8 @@ def lookup(
     A small table is broadcast. Otherwise the rows of each hot key are dealt out to all partitions
     by a hash of ``spread_by``, columns that vary within a key, and the table's rows for that key
     are copied to each. Being a hash of the data, the salt is the same when a task is run again.
+    Finding the hot keys takes one more pass over the key columns of ``rows``.
+
     ``how`` is 'left', 'inner', 'left_semi' or 'left_anti'.
     """
     if not nulls_match:

@@ -20,7 +20,7 @@ def is_small(rows: DataFrame) -> bool:
 
 
 def measured(rows: DataFrame) -> DataFrame:
-    """Store a summary of a large table, so that ``is_small`` judges the summary itself."""
+    """Store a result of a large table, so that it is computed once and judged by its own size."""
     return rows if is_small(rows) else materialize(rows)
 
 

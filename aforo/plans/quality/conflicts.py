@@ -9,6 +9,7 @@ from aforo.functions.numbers import numeric_quantity
 from aforo.functions.text import clean_text
 from aforo.operators.conform import union_batches
 from aforo.operators.joins import lookup
+from aforo.operators.sizing import measured
 from aforo.plans.model.dimensions import NIT, sites
 from aforo.plans.model.facts import QUANTITY_TEXT
 from aforo.plans.reports.series import SERIES, series_records
@@ -84,7 +85,7 @@ def agreement(registry: DataFrame, capacity: DataFrame) -> DataFrame:
     )
     equal = F.col("equal")
     return (
-        lookup(spellings, entries, ["sede"], reported, "inner")
+        lookup(measured(spellings), entries, ["sede"], reported, "inner")
         .select("municipiosede", "count", F.inline(F.array(*verdicts)))
         .groupBy(department_code("municipiosede").alias(DEPARTMENTS.key), "atributo")
         .agg(

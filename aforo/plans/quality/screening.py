@@ -8,6 +8,7 @@ from aforo.functions.numbers import is_digits, is_numeric, numeric_quantity, qua
 from aforo.functions.text import empty_to_null
 from aforo.operators.joins import flag_known, lookup, orphans
 from aforo.operators.quantiles import median_of_histogram
+from aforo.operators.sizing import measured
 from aforo.plans.model.dimensions import registered_nits
 from aforo.plans.model.facts import QUANTITY_TEXT, reasons
 from aforo.plans.reports.series import SERVICE, with_service
@@ -34,7 +35,7 @@ def unknown_sites(registry: DataFrame, capacity: DataFrame) -> DataFrame:
     records = capacity.select(CAPACITY.key, "c_digo_sede", "nit_ips")
     codes = registry.select(F.col("codigohabilitacionsede").alias("c_digo_sede"))
     nits = registered_nits(registry, "nit_ips")
-    lost = orphans(records, codes, [CAPACITY.key])
+    lost = measured(orphans(records, codes, [CAPACITY.key]))
     return flag_known(lost, nits, "nit_conocido", [CAPACITY.key], nulls_match=False)
 
 

@@ -8,10 +8,11 @@ from aforo.functions.text import clean_text, empty_to_null
 from aforo.operators.dedup import first_per_key
 from aforo.operators.edit_distance import similar_pairs
 from aforo.operators.joins import lookup
+from aforo.operators.sizing import measured
 from aforo.plans.model.dimensions import NIT, providers
 from aforo.plans.model.facts import unregistered
 from aforo.schemas import CAPACITY, PROVIDERS, REGISTRY
-from aforo.sinks.scratch import checkpoint
+from aforo.sinks.scratch import materialize
 from aforo.sources.tables import read_table, read_tables
 
 
@@ -36,9 +37,8 @@ def reformatted_matches(rejected: DataFrame, dimension: DataFrame) -> DataFrame:
     candidates = dimension.groupBy(canonical_nit(NIT).alias("nit_canonico")).agg(
         F.count("*").alias("candidatos"), F.min(PROVIDERS.key).alias(PROVIDERS.key)
     )
-    records = rejected.select(
-        CAPACITY.key, "nit_ips", canonical_nit("nit_ips").alias("nit_canonico")
-    )
+    records = measured(rejected.select(CAPACITY.key, "nit_ips"))
+    records = records.withColumn("nit_canonico", canonical_nit("nit_ips"))
     matched = lookup(records, candidates, ["nit_canonico"], [CAPACITY.key], nulls_match=False)
     return matched.fillna(0, ["candidatos"])
 
@@ -46,7 +46,7 @@ def reformatted_matches(rejected: DataFrame, dimension: DataFrame) -> DataFrame:
 def nearest_names(rejected: DataFrame, registry: DataFrame, max_edits: int) -> DataFrame:
     """The closest registered name in the same municipality; ties go to the earliest record."""
     named = ["nombre", "municipio"]
-    reported = checkpoint(
+    reported = materialize(
         rejected.groupBy(
             clean_text("nombre_prestador").alias("nombre"),
             clean_text("municipio").alias("municipio"),
@@ -61,7 +61,7 @@ def nearest_names(rejected: DataFrame, registry: DataFrame, max_edits: int) -> D
         clean_text("municipiosededesc").alias("municipio"),
         F.col("numeroidentificacion").alias("nit_sugerido"),
     )
-    registered = checkpoint(first_per_key(entries, ["target", "municipio"], REGISTRY.key))
+    registered = materialize(first_per_key(entries, ["target", "municipio"], REGISTRY.key))
 
     pairs = similar_pairs(
         reported.withColumnRenamed("nombre", "text"),

@@ -128,7 +128,7 @@ def provider_freshness(registry: DataFrame, capacity: DataFrame, as_of: date) ->
 
 def booked_against_sited(registry: DataFrame, capacity: DataFrame) -> DataFrame:
     """A record whose site is unknown, or has no municipality, stays where it is booked."""
-    per_site = (
+    per_site = measured(
         typed_records(capacity, "c_digo_sede")
         .groupBy(NIT, F.col("c_digo_sede").alias("sede"))
         .agg(F.sum("capacidad_cantidad").alias("units"))

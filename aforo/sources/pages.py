@@ -17,7 +17,7 @@ from aforo.operators.joins import lookup
 from aforo.operators.ordering import preceding_total
 from aforo.operators.sizing import is_small, spread
 from aforo.schemas import TEXT
-from aforo.sinks.scratch import checkpoint
+from aforo.sinks.scratch import materialize
 
 COUNT, PAGE = "count", "page"
 HTTP_OK = 200
@@ -87,7 +87,7 @@ def downloads(index: DataFrame) -> DataFrame:
 
 def complete_pages(responses: DataFrame) -> DataFrame:
     """The index of the non-empty pages of complete downloads."""
-    index = checkpoint(page_index(responses.where(is_page())))
+    index = materialize(page_index(responses.where(is_page())))
     complete = downloads(index).where("complete").select(*DOWNLOAD_KEY)
     pages = index.where("records > 0").select(*PAGE_KEY, "request_id", "records", "fields")
     return lookup(pages, complete, DOWNLOAD_KEY, ["request_id"], "left_semi")
@@ -100,6 +100,7 @@ def in_source_order(pages: DataFrame) -> DataFrame:
 
 
 def with_bodies(pages: DataFrame, responses: DataFrame) -> DataFrame:
+    """Add each page's ``response_body``. Request ids are unique, so this join has no hot key."""
     bodies = spread(responses.select("request_id", "response_body"), "request_id")
     return bodies.join(F.broadcast(pages) if is_small(pages) else pages, "request_id")
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from aforo.functions.columns import total
 from aforo.functions.numbers import percent
-from aforo.operators.joins import lookup
+from aforo.operators.joins import join_on
 from aforo.operators.ordering import preceding_total
 from aforo.plans.model.dimensions import registered_nits
 from aforo.schemas import AUDIT_LOG, CAPACITY, REGISTRY
@@ -13,7 +13,7 @@ from aforo.sinks.audit import ABORTED
 from aforo.sinks.restartable import SnapshotTable
 from aforo.sinks.scratch import materialize
 from aforo.sources.tables import read_table, stream_table
-from aforo.streaming.job import StreamJob, cached
+from aforo.streaming.job import StreamJob
 
 
 class RejectRate(StreamJob):
@@ -38,7 +38,7 @@ class RejectRate(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         additions = (
-            lookup(batch.groupBy("nit_ips", "day").count(), self._known, ["nit_ips"], ["day"])
+            join_on(batch.groupBy("nit_ips", "day").count(), self._known, ["nit_ips"], "left")
             .groupBy("day")
             .agg(
                 F.sum("count").alias("records"), total("count", F.isnull("known")).alias("rejects")
@@ -63,56 +63,49 @@ class FailureIncidents(StreamJob):
     """Groups failures that follow each other within ``gap_minutes`` into incidents.
 
     Time is cut into slots as long as the gap. All failures of a slot belong to one incident, so
-    the state is one row per slot, however many they are, and a slot can only continue the one
-    right before it. Incidents are joined up afresh from the slots, so a late row can unite two.
+    one row is kept per slot, however many they are, and a slot can only continue the one right
+    before it. Incidents are joined up afresh from the slots, so a late row can unite two.
     """
 
-    output_mode = "complete"
+    _SPAN = "inicio timestamp_ntz, fin timestamp_ntz, fallos bigint, primer_log_id bigint"
 
     def __init__(self, spark: SparkSession, location: str | None = None, gap_minutes: int = 60):
         super().__init__(spark, location)
         self._gap = f"INTERVAL {gap_minutes} MINUTES"
-        self._incidents = SnapshotTable(
-            spark,
-            f"{self.location}/incidents",
-            "inicio timestamp_ntz, fin timestamp_ntz, fallos bigint, primer_log_id bigint",
-        )
+        self._slots = SnapshotTable(spark, f"{self.location}/slots", f"slot bigint, {self._SPAN}")
+        self._incidents = SnapshotTable(spark, f"{self.location}/incidents", self._SPAN)
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
-        slot = F.expr(f"(fecha_ejecucion - TIMESTAMP_NTZ '0001-01-01') DIV {self._gap}")
-        return (
-            arrivals.where(F.col("estado") == ABORTED)
-            .groupBy(slot.alias("slot"))
-            .agg(
-                F.min("fecha_ejecucion").alias("inicio"),
-                F.max("fecha_ejecucion").alias("fin"),
-                F.count("*").alias("fallos"),
-                F.min(AUDIT_LOG.key).alias("primer_log_id"),
-            )
+        return arrivals.where(F.col("estado") == ABORTED).selectExpr(
+            f"(fecha_ejecucion - TIMESTAMP_NTZ '0001-01-01') DIV {self._gap} AS slot",
+            "fecha_ejecucion AS inicio",
+            "fecha_ejecucion AS fin",
+            "1L AS fallos",
+            "log_id AS primer_log_id",
         )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch) as slots:
-            # Spark saves the state as the batch is read, so a replayed batch must be read too.
-            slots.count()
-            previous = slots.selectExpr("slot + 1 AS slot", "fin AS previous_end")
-            opens = F.expr(f"if(inicio <= previous_end + {self._gap}, 0, 1)")
-            marked = slots.join(previous, "slot", "left").withColumn("opens", opens)
-            incidents = (
-                preceding_total(marked, "opens", ["slot"], "earlier")
-                .groupBy(F.expr("earlier + opens AS incident"))
-                .agg(
-                    F.min("inicio").alias("inicio"),
-                    F.max("fin").alias("fin"),
-                    F.sum("fallos").alias("fallos"),
-                    F.min("primer_log_id").alias("primer_log_id"),
-                )
-            )
-            self._incidents.write(incidents.drop("incident"), batch_id)
+        self._slots.write(self._merged(self._slots.read().union(batch), "slot"), batch_id)
+        slots = self._slots.read()
+        previous = slots.selectExpr("slot + 1 AS slot", "fin AS previous_end")
+        opens = F.expr(f"if(inicio <= previous_end + {self._gap}, 0, 1)")
+        marked = slots.join(previous, "slot", "left").withColumn("opens", opens)
+        counted = preceding_total(marked, "opens", ["slot"], "earlier")
+        numbered = counted.withColumn("incident", F.expr("earlier + opens"))
+        self._incidents.write(self._merged(numbered, "incident").drop("incident"), batch_id)
 
     def result(self) -> DataFrame:
         return self._incidents.read()
 
+    @staticmethod
+    def _merged(spans: DataFrame, key: str) -> DataFrame:
+        return spans.groupBy(key).agg(
+            F.min("inicio").alias("inicio"),
+            F.max("fin").alias("fin"),
+            F.sum("fallos").alias("fallos"),
+            F.min("primer_log_id").alias("primer_log_id"),
+        )
+
 
 def stream_reject_rate(
     spark: SparkSession, data_dir: str, location: str | None = None, days: int = 7

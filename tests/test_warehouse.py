@@ -251,6 +251,8 @@ def test_a_database_gives_back_exactly_what_was_published(spark, model, monkeypa
             database.replace({**model, FACTS: model[FACTS].drop("servicio_nombre")})
         for table, rows in model.items():
             assert tuples(database.read(table)) == tuples(rows)
+        renumbered = model[FACTS].withColumn("capacidad_id", F.col("capacidad_id") + 5)
+        assert database.append(FACTS, renumbered) == 10
 
         monkeypatch.setattr(database, "count", lambda table: 0)
         with pytest.raises(CountMismatch):
