@@ -5,7 +5,7 @@ blocks, themselves a much shorter running total, are joined back. Blocks are fun
 data, not of how it happens to be partitioned, so a task that is run again gives the same rows.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from aforo.functions.columns import ColumnOrName, as_column
 from aforo.operators.sizing import is_small
 
-_BLOCK_BITS = 16
-_SMALL_BLOCK_BITS = 10
-_TRAILING_BLOCK_ROWS = 1024
+# A block of rows spans 2**8 values of the order, and a block of block totals 2**19 blocks.
+_ROW_BLOCK_BITS = 8
+_TOTAL_BLOCK_BITS = 19
 
 
 def preceding_total(
@@ -27,16 +27,13 @@ def preceding_total(
 ) -> DataFrame:
     """Add ``name``: the sum of ``value`` over the earlier rows of the row's partition.
 
-    ``order_by`` are non-null integer columns that together are unique within a partition. They
-    are consumed 16 bits at a time, so no window holds more than 65,536 rows however their values
-    are spread. A small input has few blocks in any case and needs just one level.
+    ``order_by`` are non-null integer columns that together are unique within a partition. Blocks
+    are ranges of their values, so a window's size is bounded however those are spread.
     """
+    shifts = list(_shifts(rows, order_by))
     if is_small(rows):
-        shifts = [_SMALL_BLOCK_BITS]
-    else:
-        types = dict(rows.dtypes)
-        digits = (2 if types[column] == "int" else 4 for column in reversed(order_by))
-        shifts = [shift for count in digits for shift in [_BLOCK_BITS] * (count - 1) + [None]][:-1]
+        # It has so few blocks that their totals need no blocks of their own.
+        del shifts[1:]
     # Inside a struct, a null key equals itself in the joins.
     group = {"_group": F.struct(*partition_by)} if partition_by else {}
     prepared = rows.withColumns({"_amount": as_column(value), **group})
@@ -44,11 +41,20 @@ def preceding_total(
     return totalled.drop("_amount", *group).withColumnRenamed("_earlier", name)
 
 
+def _shifts(rows: DataFrame, order_by: Sequence[str]) -> Iterator[int | None]:
+    """How each level coarsens the order: by some bits of its last column or, None, by all of it."""
+    types = dict(rows.dtypes)
+    used = _ROW_BLOCK_BITS
+    for column in reversed(order_by):
+        yield used or None
+        remaining = (32 if types[column] == "int" else 64) - used
+        yield from [_TOTAL_BLOCK_BITS] * ((remaining - 1) // _TOTAL_BLOCK_BITS)
+        used = 0
+
+
 def _sum_earlier(
     rows: DataFrame, group: list[str], order: list[str], shifts: list[int | None]
 ) -> DataFrame:
-    """Each shift coarsens the last column of the order into blocks; None drops that column."""
-
     def earlier_within(keys: list[str]) -> Column:
         earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
         window = earlier.partitionBy(*keys).orderBy(*order)
@@ -92,7 +98,7 @@ def over_previous_rows(
     A partition is cut into blocks of consecutive rows, and the tail of each block is copied to
     the next, where it is seen by the window and then dropped.
     """
-    size = max(_TRAILING_BLOCK_ROWS, count)
+    size = max(2**_ROW_BLOCK_BITS, count)
     numbered = number_rows(rows, order_by, "_row", start=0, partition_by=partition_by)
     home, reached = F.expr(f"_row DIV {size}"), F.expr(f"(_row + {count}) DIV {size}")
     window = Window.partitionBy(*partition_by, "_block").orderBy("_row").rowsBetween(-count, -1)

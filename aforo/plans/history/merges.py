@@ -78,7 +78,11 @@ def _open_table(location: str | None, name: str, first_version: DataFrame) -> Sn
 
 
 def provider_upsert(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    """Merge the registry into a stored provider dimension, which starts from the last extract."""
+    """Merge the registry into a stored provider dimension, which starts from the last extract.
+
+    Unlike a rebuild, this never changes a surrogate key. ``accion`` is 'NUEVO', 'ACTUALIZADO',
+    'SIN_CAMBIO', or 'AUSENTE' for a provider that has left the registry.
+    """
     start = providers(latest_extract(read_table(spark, data_dir, EXTRACTS)), EXTRACTS.key)
     table = _open_table(location, "dim_prestador_vigente", start)
     table.write(merge_providers(table.read(), read_table(spark, data_dir, REGISTRY)))
@@ -88,7 +92,11 @@ def provider_upsert(spark: SparkSession, data_dir: str, location: str | None = N
 def current_capacity_merge(
     spark: SparkSession, data_dir: str, location: str | None = None
 ) -> DataFrame:
-    """Merge the landed delivery into the stored latest figures, which start from staging."""
+    """Merge the landed delivery into the stored latest figures, which start from staging.
+
+    ``accion`` is 'NUEVO', 'ACTUALIZADO', 'IGNORADO' for a delivered figure that is older than the
+    stored one, or 'SIN_NOVEDAD' for a series that the delivery lacks.
+    """
     incoming = latest_reports(delivered_capacity(spark, data_dir, RUN_TIME), ())
     start = latest_reports(read_table(spark, data_dir, CAPACITY), ()).select(*SERIES, *_FIGURES)
     table = _open_table(location, "capacidad_vigente", start)

@@ -123,7 +123,11 @@ def site_changes(extract: DataFrame, registry: DataFrame) -> DataFrame:
 def provider_history(
     spark: SparkSession, data_dir: str, location: str | None = None, as_of: date = AS_OF
 ) -> DataFrame:
-    """Store the versioned provider dimension, with the dates between which each version held."""
+    """Store the versioned provider dimension, with the dates between which each version held.
+
+    A change of name, class, nature or municipality starts a new version, and so does a return after
+    an absence. ``valido_hasta`` is exclusive, and null for a version that still holds.
+    """
     warehouse = Warehouse.open(spark, location)
     extracts, registry = read_tables(spark, data_dir, EXTRACTS, REGISTRY)
     warehouse.replace(PROVIDER_VERSIONS, provider_versions(extracts, registry, as_of))
@@ -131,12 +135,20 @@ def provider_history(
 
 
 def capacity_as_of_provider(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """Each capacity record with its provider as it was registered on the record's cut-off."""
+    """Each capacity record with its provider as it was registered on the record's cut-off.
+
+    The model describes every fact by today's registry. Here the provider's columns are null if no
+    version of it held on that day.
+    """
     capacity, extracts, registry = read_tables(spark, data_dir, CAPACITY, EXTRACTS, REGISTRY)
     return with_provider_at_cutoff(capacity, provider_versions(extracts, registry, as_of))
 
 
 def registry_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sites that were added, removed or changed since the last extract of the registry."""
+    """The sites that were added, removed or changed since the last extract of the registry.
+
+    ``cambio`` is 'ALTA', 'BAJA' or 'MODIFICACION'; for the last, ``campos`` names the columns that
+    differ.
+    """
     extracts, registry = read_tables(spark, data_dir, EXTRACTS, REGISTRY)
     return site_changes(latest_extract(extracts), registry)

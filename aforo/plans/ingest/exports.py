@@ -31,7 +31,11 @@ def split_lines(lines: DataFrame, columns: tuple[str, ...]) -> tuple[DataFrame,
 
 
 def csv_extract_load(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    """Stage the lines of comma-separated capacity exports, and quarantine the malformed ones."""
+    """Stage the lines of comma-separated capacity exports, and quarantine the malformed ones.
+
+    Returns one row per file and line, read back from both tables. The fields of a line that is not
+    ``valida`` are null; its text is kept in the quarantine.
+    """
     columns = CAPACITY_DATASET.columns
     records, malformed = split_lines(read_table(spark, data_dir, CSV_LINES), columns)
     warehouse = Warehouse.open(spark, location)
@@ -44,7 +48,11 @@ def csv_extract_load(spark: SparkSession, data_dir: str, location: str | None =
 
 
 def audit_log_export(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    """Export the audit log as semicolon-separated text, and return what the files read back as."""
+    """Export the audit log as semicolon-separated text, and return what the files read back as.
+
+    Times are cut to milliseconds, and a message that is empty or 'None' comes back as null.
+    Everything else survives, including separators, quotes and line breaks in messages.
+    """
     folder = location or scratch_path(spark, "export")
     write_export(read_table(spark, data_dir, AUDIT_LOG), folder)
     return read_export(spark, folder)

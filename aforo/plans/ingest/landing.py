@@ -81,28 +81,48 @@ def field_census(responses: DataFrame) -> DataFrame:
 
 
 def paged_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records of all complete downloads in source order, each page counted once."""
+    """The records of all complete downloads in source order, each page counted once.
+
+    ``ordinal`` counts a dataset's records from 1 and becomes their staging id; ``source_offset`` is
+    the place within the download. ``field_count`` and ``nit`` give a first look at each record.
+    """
     return record_overview(read_table(spark, data_dir, RESPONSES))
 
 
 def source_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per dataset, the records that the source announced against those that arrived."""
+    """Per dataset, the records that the source announced against those that arrived.
+
+    Only complete downloads count. ``descuadradas`` is how many of them announced no count or
+    another number than they delivered, which means the source changed while it was being read.
+    """
     return announced_and_received(read_table(spark, data_dir, RESPONSES))
 
 
 def download_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each download's requests, failures and outcome, and the offset at which to resume it."""
+    """Each download's requests, failures and outcome, and the offset at which to resume it.
+
+    ``paginas`` were asked for in ``solicitudes`` requests, of which ``fallidas`` got no usable
+    answer. ``reanudar_en`` is the first unanswered offset, or the one after the last record.
+    """
     return download_outcomes(read_table(spark, data_dir, RESPONSES))
 
 
 def conform_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which expected fields a delivery has or lacks, and which unexpected ones it brings."""
+    """Which expected fields a delivery has or lacks, and which unexpected ones it brings.
+
+    One row per dataset and ``campo``, with the number of records that have that key. A 'FALTANTE'
+    field will stop the staging load; an 'EXTRA' one will be dropped by it.
+    """
     return field_census(read_table(spark, data_dir, RESPONSES))
 
 
 def sample_scan(
     spark: SparkSession, data_dir: str, mode: str = SAMPLE, limit: int = SAMPLE_RECORDS
 ) -> DataFrame:
-    """The first capacity records in source order, as a preview."""
+    """The first capacity records in source order, as a preview.
+
+    This is the start of the dataset, not a random draw. With ``mode`` 'full' all records are
+    returned. No records at all is an error.
+    """
     records = read_table(spark, data_dir, CAPACITY).drop("fecha_carga")
     return extract(records, CAPACITY.key, mode, limit)

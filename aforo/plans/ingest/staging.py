@@ -120,21 +120,33 @@ def _stage_landed(
 def stage_registry(
     spark: SparkSession, data_dir: str, location: str | None = None, run_time: datetime = RUN_TIME
 ) -> DataFrame:
-    """Replace the staged registry with the landed delivery."""
+    """Replace the staged registry with the landed delivery.
+
+    Values are stored as the text they came as, repeats included. A delivery without records, or
+    without one of the source columns, is refused and leaves the table as it was.
+    """
     return _stage_landed(spark, data_dir, REGISTRY_DATASET, location, run_time)
 
 
 def stage_capacity(
     spark: SparkSession, data_dir: str, location: str | None = None, run_time: datetime = RUN_TIME
 ) -> DataFrame:
-    """Replace the staged capacity records with the landed delivery."""
+    """Replace the staged capacity records with the landed delivery.
+
+    Values are stored as the text they came as, repeats included. A delivery without records, or
+    without one of the source columns, is refused and leaves the table as it was.
+    """
     return _stage_landed(spark, data_dir, CAPACITY_DATASET, location, run_time)
 
 
 def load_append(
     spark: SparkSession, data_dir: str, location: str | None = None, run_time: datetime = RUN_TIME
 ) -> DataFrame:
-    """Add the landed capacity delivery, less its exact duplicates, to the staged records."""
+    """Add the landed capacity delivery, less its exact duplicates, to the staged records.
+
+    Duplicates are looked for within the delivery only, not in the table. The numbers of rows left
+    out and stored are logged, and the whole stored table is returned.
+    """
     batch = delivered_capacity(spark, data_dir, run_time)
     warehouse = Warehouse.open(spark, location)
     warehouse.start_from(CAPACITY, read_table(spark, data_dir, CAPACITY))

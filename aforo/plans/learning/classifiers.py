@@ -21,8 +21,10 @@ from aforo.sources.tables import read_table
 
 CARE_LEVELS = ("1", "2", "3")
 
-# A word must occur in this many training names to count; rarer ones are proper names.
+# A word counts if this many training names have it, or 1% of them if that is fewer. Rarer words
+# are proper names.
 _FEWEST_NAMES_PER_WORD = 3
+_VOCABULARY = 20_000
 
 # The registry has a handful of classes. Beyond this many, spellings are slips not worth learning.
 _MOST_CLASSES = 64
@@ -109,7 +111,9 @@ def estimate_provider_classes(dimension: DataFrame) -> DataFrame:
             "label", F.array_position(classes, F.col("clase_declarada")) - 1
         )
         fewest = min(_FEWEST_NAMES_PER_WORD, math.ceil(sum(examples.values()) / 100))
-        counter = CountVectorizer(inputCol="terms", outputCol="features", minDF=fewest, binary=True)
+        counter = CountVectorizer(
+            inputCol="terms", outputCol="features", minDF=fewest, vocabSize=_VOCABULARY, binary=True
+        )
         model = Pipeline(stages=[counter, NaiveBayes(modelType="bernoulli", smoothing=0.1)])
         described = model.fit(labelled.where("label >= 0")).transform(described)
         estimate = classes[F.col("prediction").cast("int")]
@@ -119,10 +123,18 @@ def estimate_provider_classes(dimension: DataFrame) -> DataFrame:
 
 
 def care_level_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate every site's care level from its capacity, beside the level it states, if any."""
+    """Estimate every site's care level from its capacity, beside the level it states, if any.
+
+    A fifth of the labelled sites are held out, with ``conjunto`` 'PRUEBA', so that the result
+    itself shows how often ``nivel_estimado`` is right.
+    """
     return estimate_care_levels(read_table(spark, data_dir, CAPACITY))
 
 
 def provider_class_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate every provider's class from its name and legal nature."""
+    """Estimate every provider's class from its name and legal nature.
+
+    A fifth of the providers with a class are held out, with ``conjunto`` 'PRUEBA', so that the
+    result itself shows how often ``clase_estimada`` is right.
+    """
     return estimate_provider_classes(providers(read_table(spark, data_dir, REGISTRY)))

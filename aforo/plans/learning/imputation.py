@@ -52,5 +52,9 @@ def impute_quantities(capacity: DataFrame) -> DataFrame:
 
 
 def quantity_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate every capacity record's quantity from its site's and its service's other reports."""
+    """Estimate every capacity record's quantity from its site's and its service's other reports.
+
+    ``cantidad`` is null where the text is no number or negative. A fifth of the other records are
+    held out, with ``conjunto`` 'PRUEBA', to measure ``cantidad_estimada`` against.
+    """
     return impute_quantities(read_table(spark, data_dir, CAPACITY))

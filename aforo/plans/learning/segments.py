@@ -71,5 +71,9 @@ def segment_sites(current: DataFrame, k: int) -> DataFrame:
 
 
 def site_segments(spark: SparkSession, data_dir: str, k: int = 6) -> DataFrame:
-    """Cluster sites by their mix of service groups, and say how typical each is of its cluster."""
+    """Cluster sites by their mix of service groups, and say how typical each is of its cluster.
+
+    A site's mix is each group's share of its units, so size plays no part. ``distancia`` is its
+    Euclidean distance from the mean mix of its ``segmento``.
+    """
     return segment_sites(latest_reports(read_table(spark, data_dir, CAPACITY), ()), k)

@@ -85,6 +85,10 @@ def describe_warehouse(warehouse: Warehouse) -> DataFrame:
 
 
 def data_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every column of the core tables and views of an exported catalog, in reading order."""
+    """Every column of the core tables and views of an exported catalog, in reading order.
+
+    Types are printed with their size, and the flags for null, identity, primary and foreign key are
+    0 or 1.
+    """
     tables = read_tables(spark, data_dir, CATALOG_COLUMNS, CATALOG_KEYS, CATALOG_PROPERTIES)
     return describe_catalog(*tables)

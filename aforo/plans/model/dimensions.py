@@ -126,20 +126,36 @@ def sites(
 
 
 def normalize_registry(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every registry record with clean names and categories and its department code."""
+    """Every registry record with clean names and categories and its department code.
+
+    Text is upper-cased and stripped, and accents stay. A provider's missing name, class or nature
+    becomes 'NO REPORTA'; a missing place name stays null.
+    """
     return normalized_records(read_table(spark, data_dir, REGISTRY))
 
 
 def dim_department(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per department code, named by its first registry record."""
+    """One row per department code, named by its first registry record.
+
+    The code is the first two digits of the site's municipality code, after restoring its leading
+    zeros.
+    """
     return departments(read_table(spark, data_dir, REGISTRY))
 
 
 def dim_municipality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per municipality code, with its name and department."""
+    """One row per municipality code, with its name and department.
+
+    Codes are compared as they were received, and the name is that of a code's first registry
+    record.
+    """
     return municipalities(read_table(spark, data_dir, REGISTRY))
 
 
 def dim_provider(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per tax id, with a dense surrogate key."""
+    """One row per tax id, with a dense surrogate key.
+
+    Tax ids are compared exactly, so null and '' are two providers. All values come from a
+    provider's first registry record, and ``prestador_id`` follows the order of those records.
+    """
     return providers(read_table(spark, data_dir, REGISTRY))

@@ -105,7 +105,11 @@ def unregistered(registry: DataFrame, capacity: DataFrame) -> DataFrame:
 
 
 def fact_capacity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fact table: every capacity record of a known provider, typed and numbered."""
+    """The fact table: every capacity record of a known provider, typed and numbered.
+
+    ``capacidad_id`` follows the staging order without gaps. ``servicio_codigo`` holds the name of
+    the service group. Repeated records and negative quantities stay.
+    """
     registry, capacity = read_tables(spark, data_dir, REGISTRY, CAPACITY)
     keys = measured(providers(registry).select(NIT, PROVIDERS.key))
     records = typed_records(spread(capacity, CAPACITY.key))
@@ -119,7 +123,11 @@ def quarantine_rejects(
     location: str | None = None,
     run_time: datetime = RUN_TIME,
 ) -> DataFrame:
-    """Replace the stored reject table with the capacity records that have no known provider."""
+    """Replace the stored reject table with the capacity records that have no known provider.
+
+    Each reject has its reasons and, as ``registro_crudo``, a JSON copy of the typed record from
+    which it can be replayed. A run without rejects leaves the table empty.
+    """
     unmatched = typed_records(unregistered(*read_tables(spark, data_dir, REGISTRY, CAPACITY)))
     warehouse = Warehouse.open(spark, location)
     warehouse.replace(REJECTS, rejects(measured(unmatched), run_time))

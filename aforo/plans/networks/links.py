@@ -106,15 +106,27 @@ def hub_rank(registry: DataFrame) -> DataFrame:
 
 
 def provider_networks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the providers that share a head-office email or phone, directly or through others."""
+    """Group the providers that share a head-office email or phone, directly or through others.
+
+    Such providers are likely run together. A network is named, as ``red``, by its smallest tax id;
+    a provider without links is a network of one.
+    """
     return contact_networks(read_table(spark, data_dir, REGISTRY))
 
 
 def provider_succession(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """Follow each retired tax id through the sites it handed over to whoever held them last."""
+    """Follow each retired tax id through the sites it handed over to whoever held them last.
+
+    ``sucesor`` took over most of its sites, and ``nit_final`` ends the chain after ``saltos``
+    handovers. ``vigente`` says whether that one holds a site today.
+    """
     return successions(*read_tables(spark, data_dir, EXTRACTS, REGISTRY), as_of)
 
 
 def municipality_hub_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank municipalities, by PageRank, as seats from which sites elsewhere are run."""
+    """Rank municipalities, by PageRank, as seats from which sites elsewhere are run.
+
+    ``sedes_externas`` counts the sites elsewhere whose head office is there. ``puntaje`` also
+    weighs how central those places are, and adds up to 1.
+    """
     return hub_rank(read_table(spark, data_dir, REGISTRY))

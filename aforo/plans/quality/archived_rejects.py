@@ -112,11 +112,19 @@ def repeat_offenders(archive: DataFrame) -> DataFrame:
 
 
 def reject_replay(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    """Try archived rejects against today's providers, and load those that match now."""
+    """Try archived rejects against today's providers, and load those that match now.
+
+    Returns each archived capacity reject as 'RECUPERADO', still 'PENDIENTE', or 'ILEGIBLE' if its
+    JSON copy is damaged. Replaying into the same warehouse again adds nothing twice.
+    """
     archive, registry = read_tables(spark, data_dir, REJECT_ARCHIVE, REGISTRY)
     return replay(Warehouse.open(spark, location), archive, providers(registry))
 
 
 def recurring_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The tax ids that were rejected on several days, with their longest run of days."""
+    """The tax ids that were rejected on several days, with their longest run of days.
+
+    These are worth raising with the source, unlike a one-off. ``racha_maxima`` counts consecutive
+    calendar days.
+    """
     return repeat_offenders(read_table(spark, data_dir, REJECT_ARCHIVE))

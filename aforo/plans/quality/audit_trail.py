@@ -101,17 +101,29 @@ def unusual_volumes(log: DataFrame, history: int, tolerance: float) -> DataFrame
 
 
 def run_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per logged run, with its steps, its load counts and whether its rows balance."""
+    """One row per logged run, with its steps, its load counts and whether its rows balance.
+
+    A run is the log's rows up to a closing row; those after the last one are left out.
+    ``cargas_descuadradas`` are steps that inserted another number of rows than they read.
+    """
     return runs(read_table(spark, data_dir, AUDIT_LOG))
 
 
 def quality_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per month, the runs that failed and the post-load checks that did not pass."""
+    """Per month, the runs that failed and the post-load checks that did not pass.
+
+    ``legibles`` runs left a whole quality summary. Among those, ``alertas_1`` to ``alertas_3``
+    count each check's findings, and the last three columns add up the figures they state.
+    """
     return monthly_quality(read_table(spark, data_dir, AUDIT_LOG))
 
 
 def load_volume_anomalies(
     spark: SparkSession, data_dir: str, history: int = 10, tolerance: float = 0.25
 ) -> DataFrame:
-    """The loads whose row count departs sharply from the same table's recent loads."""
+    """The loads whose row count departs sharply from the same table's recent loads.
+
+    A cut extract loads without any error, and only its size gives it away. ``media_previa`` is the
+    mean of the table's ``history`` preceding successful loads.
+    """
     return unusual_volumes(read_table(spark, data_dir, AUDIT_LOG), history, tolerance)

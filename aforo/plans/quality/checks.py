@@ -112,7 +112,12 @@ def source_violations(registry: DataFrame, capacity: DataFrame, extracts: DataFr
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the post-load checks on the model that the staging tables give."""
+    """Run the post-load checks on the model that the staging tables give.
+
+    Checks for facts without a provider, providers without a name, and staged records that are
+    neither facts nor rejects. ``hallazgos`` is the number found, and ``resumen`` the text that a
+    run writes to the audit log.
+    """
     registry, capacity = read_tables(spark, data_dir, REGISTRY, CAPACITY)
     dimension = materialize(providers(registry))
     accepted, unmatched = split_matched(match_providers(typed_records(capacity), dimension))
@@ -121,5 +126,9 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the rows of the raw tables that break each key, not-null and length rule."""
+    """Count the rows of the raw tables that break each key, not-null and length rule.
+
+    A database would enforce these rules on insert, and Parquet does not. One row per ``tabla``,
+    ``regla`` and ``columna``, with its ``violaciones``.
+    """
     return source_violations(*read_tables(spark, data_dir, REGISTRY, CAPACITY, EXTRACTS))

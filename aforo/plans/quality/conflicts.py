@@ -97,22 +97,38 @@ def agreement(registry: DataFrame, capacity: DataFrame) -> DataFrame:
 
 
 def repeated_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records that were staged more than once, each copy of which counts in the model."""
+    """The records that were staged more than once, each copy of which counts in the model.
+
+    One row per set of equal records in either staging table, with its first and last id and its
+    number of ``registros``.
+    """
     return union_batches(
         repeats(read_table(spark, data_dir, dataset.table), dataset) for dataset in DATASETS
     )
 
 
 def dimension_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The providers whose registry records disagree on name, class, nature or municipality."""
+    """The providers whose registry records disagree on name, class, nature or municipality.
+
+    The dimension keeps a provider's first record only. The counts here are the distinct cleaned
+    values that this hides.
+    """
     return provider_conflicts(read_table(spark, data_dir, REGISTRY))
 
 
 def conflicting_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sites that gave different quantities for one service and cut-off."""
+    """The sites that gave different quantities for one service and cut-off.
+
+    The model adds such records up, while the latest figures take the ``vigente`` one as a
+    correction of the others.
+    """
     return report_conflicts(read_table(spark, data_dir, CAPACITY))
 
 
 def source_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per department and attribute, how often capacity records contradict the registry."""
+    """Per department and attribute, how often capacity records contradict the registry.
+
+    Records are paired with their site's first registry entry and compared after cleaning.
+    ``sin_dato`` counts the pairs in which either side is null.
+    """
     return agreement(*read_tables(spark, data_dir, REGISTRY, CAPACITY))

@@ -16,7 +16,10 @@ def _labelled(rows: DataFrame, dataset: Dataset) -> DataFrame:
 
 
 def profile_sources(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
-    """Rows, columns, exact duplicates and the columns with most nulls, for both datasets."""
+    """Rows, columns, exact duplicates and the columns with most nulls, for both datasets.
+
+    Only source columns are looked at. ``puesto`` ranks them by ``nulos``; a blank is not null.
+    """
 
     def of(dataset: Dataset) -> DataFrame:
         rows = read_table(spark, data_dir, dataset.table).drop(dataset.id_column, "fecha_carga")
@@ -26,7 +29,11 @@ def profile_sources(spark: SparkSession, data_dir: str, top: int = 10) -> DataFr
 
 
 def completeness_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nulls, blanks and lengths of each capacity column by load month, to see a source decay."""
+    """Nulls, blanks and lengths of each capacity column by load month, to see a source decay.
+
+    ``vacios`` are values that hold only white space. ``porcentaje_completo`` is the share of the
+    month's rows that are neither null nor blank.
+    """
     capacity = read_table(spark, data_dir, CAPACITY).withColumn("mes", month_start("fecha_carga"))
     return completeness(capacity, CAPACITY_DATASET.columns, ["mes"]).withColumn(
         "porcentaje_completo", percent("filas - nulos - vacios", "filas")
@@ -34,7 +41,10 @@ def completeness_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """About how many distinct values each source column has, which tells keys from categories."""
+    """About how many distinct values each source column has, which tells keys from categories.
+
+    ``no_nulos`` is exact; ``distintos`` has a standard error of under 1%.
+    """
 
     def of(dataset: Dataset) -> DataFrame:
         rows = read_table(spark, data_dir, dataset.table)

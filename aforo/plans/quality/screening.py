@@ -83,7 +83,11 @@ def unreadable_texts(capacity: DataFrame) -> DataFrame:
 
 
 def parse_cutoff_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each capacity record's cut-off as a date, marking the texts that could not be read."""
+    """Each capacity record's cut-off as a date, marking the texts that could not be read.
+
+    The forms are ISO, 'Apr 2 2025 3:07PM', month/day/year and day/month/year, tried in that order.
+    ``ilegible`` is true for a text that is there but fits none, or is no real date.
+    """
     return (
         read_table(spark, data_dir, CAPACITY)
         .withColumn("fecha_corte_capacidad", cutoff_date("fecha_corte"))
@@ -96,7 +100,11 @@ def parse_cutoff_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def coerce_quantity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each capacity record's quantity as an integer, marking the texts that were numbers."""
+    """Each capacity record's quantity as an integer, marking the texts that were numbers.
+
+    Fractions are cut toward zero, and a text that is no number gives 0. A number beyond 32 bits
+    fails the job rather than being stored wrongly.
+    """
     return read_table(spark, data_dir, CAPACITY).select(
         CAPACITY.key,
         quantity(QUANTITY_TEXT).alias("capacidad_cantidad"),
@@ -105,20 +113,36 @@ def coerce_quantity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unreadable_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cut-off and quantity texts that a load turns into null or 0, with their counts."""
+    """The cut-off and quantity texts that a load turns into null or 0, with their counts.
+
+    A load does not reject such records, so a new date format would otherwise go unnoticed.
+    ``primer_id`` is the first record with the text.
+    """
     return unreadable_texts(read_table(spark, data_dir, CAPACITY))
 
 
 def rejection_reason(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw capacity records that have something wrong, with everything that is."""
+    """The raw capacity records that have something wrong, with everything that is.
+
+    ``motivo`` lists a missing tax id, an unregistered one and a quantity that is not plain digits.
+    It is 'OTRO_ERROR' where only the cut-off is unreadable.
+    """
     return screen(*read_tables(spark, data_dir, REGISTRY, CAPACITY))
 
 
 def orphan_sites(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The capacity records whose site is not registered, and whether their provider is."""
+    """The capacity records whose site is not registered, and whether their provider is.
+
+    The model matches on the tax id alone, so a record with ``nit_conocido`` is loaded even though
+    nobody registered its site. A record without a site code is always listed.
+    """
     return unknown_sites(*read_tables(spark, data_dir, REGISTRY, CAPACITY))
 
 
 def quantity_outliers(spark: SparkSession, data_dir: str, k: float = 10) -> DataFrame:
-    """The quantities that lie far from what is usual for their service."""
+    """The quantities that lie far from what is usual for their service.
+
+    A quantity is listed if it is more than ``k`` times ``desviacion``, taken as at least 1, from
+    the service's ``mediana``. Most are typing errors.
+    """
     return outliers(read_table(spark, data_dir, CAPACITY), k)

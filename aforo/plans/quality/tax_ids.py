@@ -78,17 +78,29 @@ def nearest_names(rejected: DataFrame, registry: DataFrame, max_edits: int) -> D
 
 
 def nit_check_digit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each reported tax id agrees with the check digit that came with it."""
+    """Whether each reported tax id agrees with the check digit that came with it.
+
+    One row per tax id and stated digit, with the digit that was ``esperado``. An 'INVALIDO' pair
+    points to a mistyped tax id.
+    """
     return check_digit_verdicts(read_table(spark, data_dir, CAPACITY))
 
 
 def nit_repair(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each rejected record, the provider whose tax id differs from its own only in format."""
+    """For each rejected record, the provider whose tax id differs from its own only in format.
+
+    Ids are compared as ``nit_canonico``, without check digit, punctuation or leading zeros. Of
+    several ``candidatos``, the provider with the lowest key is given.
+    """
     registry, capacity = read_tables(spark, data_dir, REGISTRY, CAPACITY)
     return reformatted_matches(unregistered(registry, capacity), providers(registry))
 
 
 def fuzzy_provider_match(spark: SparkSession, data_dir: str, max_edits: int = 2) -> DataFrame:
-    """Suggest a provider for rejected records by a nearly equal name in the same municipality."""
+    """Suggest a provider for rejected records by a nearly equal name in the same municipality.
+
+    One row per rejected name and municipality. ``distancia`` counts inserted, deleted and replaced
+    characters; without a name within ``max_edits`` there is no suggestion.
+    """
     registry, capacity = read_tables(spark, data_dir, REGISTRY, CAPACITY)
     return nearest_names(unregistered(registry, capacity), registry, max_edits)

@@ -167,7 +167,11 @@ def silent_institutions(registry: DataFrame, capacity: DataFrame) -> DataFrame:
 
 
 def capacity_detail(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    """Store the flat extract for reporting tools, partitioned by department, and read it back."""
+    """Store the flat extract for reporting tools, partitioned by department, and read it back.
+
+    One row per fact with its provider, municipality and department. Facts of a provider without a
+    municipality are left out. An earlier extract at ``location`` is replaced.
+    """
     rows = flat_extract(*read_tables(spark, data_dir, REGISTRY, CAPACITY))
     folder = f"{location or scratch_path(spark, 'extract')}/capacidad_detalle"
     writer = rows.write.partitionBy(DEPARTMENTS.key).option("partitionOverwriteMode", "static")
@@ -177,25 +181,45 @@ def capacity_detail(spark: SparkSession, data_dir: str, location: str | None = N
 
 
 def capacity_by_provider(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each provider's facts, units, services and reporting span per service group."""
+    """Each provider's facts, units, services and reporting span per service group.
+
+    Units are added over all cut-offs, from ``primer_corte`` to ``ultimo_corte``. Groups and
+    services are compared after cleaning.
+    """
     return provider_summary(*read_tables(spark, data_dir, REGISTRY, CAPACITY))
 
 
 def capacity_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Units, providers and municipalities per department, service group and cut-off month."""
+    """Units, providers and municipalities per department, service group and cut-off month.
+
+    A fact counts in its provider's department, so the units add up to those of the municipality
+    summary. Facts without a cut-off have a null ``mes``.
+    """
     return department_summary(*read_tables(spark, data_dir, REGISTRY, CAPACITY))
 
 
 def freshness_by_department(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """Per department, how many providers' latest reports are current, ageing or outdated."""
+    """Per department, how many providers' latest reports are current, ageing or outdated.
+
+    Providers whose reports have no readable date count as current, and are shown apart as
+    ``sin_fecha``.
+    """
     return provider_freshness(*read_tables(spark, data_dir, REGISTRY, CAPACITY), as_of)
 
 
 def capacity_by_site_location(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per municipality, the units that the model books there against those sited there."""
+    """Per municipality, the units that the model books there against those sited there.
+
+    A positive ``diferencia`` is capacity that a municipality has but the model shows elsewhere.
+    Over all rows it adds up to 0.
+    """
     return booked_against_sited(*read_tables(spark, data_dir, REGISTRY, CAPACITY))
 
 
 def providers_without_capacity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The registered care institutions that have never reported capacity."""
+    """The registered care institutions that have never reported capacity.
+
+    Any fact counts as a report, even of 0 units. ``sedes`` is the number of sites the provider has
+    registered.
+    """
     return silent_institutions(*read_tables(spark, data_dir, REGISTRY, CAPACITY))

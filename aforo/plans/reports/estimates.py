@@ -60,15 +60,26 @@ def frequent_nits(capacity: DataFrame, one_in: int) -> DataFrame:
 
 
 def approx_reporting_providers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """About how many distinct providers report per department and month, and over all months."""
+    """About how many distinct providers report per department and month, and over all months.
+
+    Departments are those the records state. ``registros`` is exact; ``prestadores`` has a standard
+    error of under 1%.
+    """
     return reporting_providers(read_table(spark, data_dir, CAPACITY))
 
 
 def approx_quantity_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The approximate median, 90th and 99th percentile of each service's quantities."""
+    """The approximate median, 90th and 99th percentile of each service's quantities.
+
+    Each is a reported quantity whose rank is off by about one in ten thousand at most. Texts that
+    are no number are left out.
+    """
     return quantity_quantiles(read_table(spark, data_dir, CAPACITY))
 
 
 def approx_frequent_nits(spark: SparkSession, data_dir: str, one_in: int = 1000) -> DataFrame:
-    """The tax ids that hold at least one in a thousand capacity records."""
+    """The tax ids that hold at least one in a thousand capacity records.
+
+    These are the keys on which a join or a grouping would be skewed.
+    """
     return frequent_nits(read_table(spark, data_dir, CAPACITY), one_in)

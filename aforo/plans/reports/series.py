@@ -87,5 +87,9 @@ def latest_reports(capacity: DataFrame, labels: tuple[str, ...] = _OWN_LABELS) -
 
 
 def current_capacity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The latest figure that each site reported for each service."""
+    """The latest figure that each site reported for each service.
+
+    Unlike the model's facts, these can be added up without counting a bed once per report. A
+    quantity that is no number is 0.
+    """
     return latest_reports(read_table(spark, data_dir, CAPACITY))

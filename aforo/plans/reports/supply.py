@@ -143,27 +143,46 @@ def _current(spark: SparkSession, data_dir: str, *labels: str) -> DataFrame:
 
 
 def capacity_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current units, sites and providers per service group, for the country and each place."""
+    """Current units, sites and providers per service group, for the country and each place.
+
+    ``nivel`` is 'NACIONAL', 'DEPARTAMENTO' or 'MUNICIPIO'. Sites and providers are counted exactly
+    at each level, so unlike units they do not add up from one level to the next.
+    """
     return territorial_rollup(_current(spark, data_dir, "departamento", "municipio"))
 
 
 def public_private_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each department's current capacity split into public, private, mixed and other."""
+    """Each department's current capacity split into public, private, mixed and other.
+
+    Only positive quantities count. ``porcentaje_publico`` is the public part of all four.
+    """
     dimension = providers_by_nit(read_table(spark, data_dir, REGISTRY))
     return share_by_nature(_current(spark, data_dir, "departamento"), dimension)
 
 
 def top_providers(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    """The ``k`` largest providers of each service group in each department, with their shares."""
+    """The ``k`` largest providers of each service group in each department, with their shares.
+
+    Providers are ranked by their current units, ties by tax id. ``porcentaje`` is the share among
+    all providers there, not only those listed.
+    """
     return largest_providers(_current(spark, data_dir, "departamento"), k)
 
 
 def market_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much each municipality's supply of a service rests on a few providers."""
+    """How much each municipality's supply of a service rests on a few providers.
+
+    ``indice`` is the sum of the providers' squared shares, 1 for a sole provider.
+    ``prestadores_80`` is how few of them hold 80% of the units.
+    """
     return concentration(_current(spark, data_dir, "departamento", "municipio"))
 
 
 def service_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The municipalities in which no registered site currently offers a service group."""
+    """The municipalities in which no registered site currently offers a service group.
+
+    A site lies where the registry puts it. ``alternativas`` counts the municipalities of the same
+    department that do offer the group.
+    """
     registry, capacity = read_tables(spark, data_dir, REGISTRY, CAPACITY)
     return coverage_gaps(latest_reports(capacity, ()), registry)

@@ -125,7 +125,11 @@ def projection(levels: DataFrame, last_month: date, months_ahead: int) -> DataFr
 
 
 def capacity_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Openings, closures, rises and cuts between a site's successive reports of a service."""
+    """Openings, closures, rises and cuts between a site's successive reports of a service.
+
+    One row per report whose quantity differs from the one before, with that earlier cut-off and
+    quantity and the ``tipo`` of change.
+    """
     return changes(series_reports(read_table(spark, data_dir, CAPACITY)))
 
 
@@ -135,20 +139,32 @@ def monthly_capacity(
     first_month: date = FIRST_MONTH,
     last_month: date = LAST_MONTH,
 ) -> DataFrame:
-    """Month-end capacity per department and service group, with last reports carried forward."""
+    """Month-end capacity per department and service group, with last reports carried forward.
+
+    Sites do not report every month, so a report stands for up to 365 days. Of the ``series`` that
+    count at a month's end, ``arrastradas`` were last reported in an earlier month.
+    """
     reports = series_reports(read_table(spark, data_dir, CAPACITY), "departamento")
     return month_end_levels(reports, first_month, last_month)
 
 
 def reporting_gaps(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """The stretches of months in which a site that had started reporting sent nothing."""
+    """The stretches of months in which a site that had started reporting sent nothing.
+
+    A gap runs from month ``desde`` to month ``hasta``. It is ``abierto`` if the site was still
+    silent just before ``as_of``.
+    """
     return silent_months(read_table(spark, data_dir, CAPACITY), as_of)
 
 
 def capacity_forecast(
     spark: SparkSession, data_dir: str, last_month: date = LAST_MONTH, months_ahead: int = 3
 ) -> DataFrame:
-    """Each department's capacity per service group, projected from its last twelve month ends."""
+    """Each department's capacity per service group, projected from its last twelve month ends.
+
+    ``pronostico`` follows the straight line fitted to ``meses`` months, of which there must be
+    three, and does not go below 0.
+    """
     years, month = divmod(last_month.month, 12)
     first_month = date(last_month.year - 1 + years, month + 1, 1)
     levels = monthly_capacity(spark, data_dir, first_month, last_month)

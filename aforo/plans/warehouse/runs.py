@@ -99,7 +99,11 @@ def _open_with_earlier_log(spark: SparkSession, data_dir: str, location: str | N
 
 
 def init_warehouse(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    """Create the schemas, described tables and views, carrying over an existing audit log."""
+    """Create the schemas, described tables and views, carrying over an existing audit log.
+
+    Returns one row per table and view with its numbers of ``columnas`` and ``filas``, as the
+    catalog reports them afterwards. Running it again empties the model and the rejects.
+    """
     return initialize(_open_with_earlier_log(spark, data_dir, location))
 
 
@@ -109,5 +113,10 @@ def full_refresh(
     location: str | None = None,
     run_time: datetime | None = None,
 ) -> DataFrame:
-    """Run everything from the landed pages to the quality checks, and return the audit rows."""
+    """Run everything from the landed pages to the quality checks, and return the audit rows.
+
+    The run logs both staging loads, the facts and the rejects, and closes with a 'PIPELINE_GLOBAL'
+    row: 'EXITOSO', 'CON_ADVERTENCIAS' if a check failed, or 'FALLIDO' with the error. An audit log
+    in the data folder is carried over into a warehouse that has none.
+    """
     return run_refresh(_open_with_earlier_log(spark, data_dir, location), data_dir, run_time)

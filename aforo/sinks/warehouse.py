@@ -87,7 +87,7 @@ class Warehouse:
         self.spark.sql(f"DROP TABLE IF EXISTS {self.schema(table.layer)}.{table.name}")
         self._tables.discard(table)
         if not self.read(table).isEmpty():
-            self.replace(table, self.spark.createDataFrame([], table.schema))
+            self.replace(table, self.spark.createDataFrame([], table.schema).limit(0))
 
     def replace(self, table: Table, rows: DataFrame) -> int:
         """Replace the rows, keep the definition, and return the verified row count."""

@@ -91,12 +91,20 @@ class DistinctRecords(StreamJob):
 def stream_page_ingest(
     spark: SparkSession, data_dir: str, location: str | None = None
 ) -> DataFrame:
-    """Land source pages as they are fetched, and list the stored pages."""
+    """Land source pages as they are fetched, and list the stored pages.
+
+    A download need not be complete. One row per page, with the request whose records are kept and
+    their number.
+    """
     return PageIngest(spark, location).catch_up(stream_table(spark, data_dir, RESPONSES))
 
 
 def stream_dedup_capacity(
     spark: SparkSession, data_dir: str, location: str | None = None
 ) -> DataFrame:
-    """Store arriving capacity records, dropping those sent before, however long ago."""
+    """Store arriving capacity records, dropping those sent before, however long ago.
+
+    Records are the same if all their source columns are. The id that is kept is that of any one
+    copy.
+    """
     return DistinctRecords(spark, location).catch_up(stream_table(spark, data_dir, CAPACITY))

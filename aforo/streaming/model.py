@@ -222,7 +222,10 @@ class LateProviderMatch(StreamJob):
 def stream_fact_routing(
     spark: SparkSession, data_dir: str, location: str | None = None
 ) -> DataFrame:
-    """Clean capacity records as they arrive, and send each to the facts or the quarantine."""
+    """Clean capacity records as they arrive, and send each to the facts or the quarantine.
+
+    Returns both stored tables together, with each record's ``destino``: 'HECHO' or 'RECHAZO'.
+    """
     job = FactRouting(providers(read_table(spark, data_dir, REGISTRY)), location)
     return job.catch_up(stream_table(spark, data_dir, CAPACITY))
 
@@ -230,14 +233,21 @@ def stream_fact_routing(
 def stream_provider_dimension(
     spark: SparkSession, data_dir: str, location: str | None = None
 ) -> DataFrame:
-    """Keep the provider dimension current as registry records arrive, under keys that stay."""
+    """Keep the provider dimension current as registry records arrive, under keys that stay.
+
+    The attributes are those of the provider's lowest record id, whenever that arrives, and
+    ``registros`` counts its records.
+    """
     return ProviderDimension(spark, location).catch_up(stream_table(spark, data_dir, REGISTRY))
 
 
 def stream_capacity_by_municipality(
     spark: SparkSession, data_dir: str, location: str | None = None
 ) -> DataFrame:
-    """Keep the capacity summary per municipality current as capacity records arrive."""
+    """Keep the capacity summary per municipality current as capacity records arrive.
+
+    The stored summary always equals what ``capacity_by_municipality`` gives for the records so far.
+    """
     job = MunicipalitySummary(read_table(spark, data_dir, REGISTRY), location)
     return job.catch_up(stream_table(spark, data_dir, CAPACITY))
 
@@ -245,7 +255,11 @@ def stream_capacity_by_municipality(
 def stream_late_provider_match(
     spark: SparkSession, data_dir: str, location: str | None = None, wait_days: int = 30
 ) -> DataFrame:
-    """Let arriving capacity records wait for a provider that reaches the registry late."""
+    """Let arriving capacity records wait for a provider that reaches the registry late.
+
+    A record is 'INMEDIATO' if its provider was registered by the time it landed, 'TARDIO' if within
+    ``wait_days`` after, and 'RECHAZADO' until either is so.
+    """
     job = LateProviderMatch(spark, location, wait_days)
     registry, capacity = (stream_table(spark, data_dir, table) for table in (REGISTRY, CAPACITY))
     return job.catch_up(job.arrivals(registry, capacity))

@@ -110,7 +110,11 @@ class FailureIncidents(StreamJob):
 def stream_reject_rate(
     spark: SparkSession, data_dir: str, location: str | None = None, days: int = 7
 ) -> DataFrame:
-    """Track the share of arriving capacity records that are rejected, over sliding weeks."""
+    """Track the share of arriving capacity records that are rejected, over sliding weeks.
+
+    One row per window with a record, starting on day ``desde``. A late record counts in the windows
+    of its own landing time.
+    """
     job = RejectRate(read_table(spark, data_dir, REGISTRY), location, days)
     return job.catch_up(stream_table(spark, data_dir, CAPACITY))
 
@@ -118,6 +122,10 @@ def stream_reject_rate(
 def stream_failure_incidents(
     spark: SparkSession, data_dir: str, location: str | None = None, gap_minutes: int = 60
 ) -> DataFrame:
-    """Group the failed runs of the arriving audit log into incidents, for one alert per burst."""
+    """Group the failed runs of the arriving audit log into incidents, for one alert per burst.
+
+    One row per incident, from ``inicio`` to ``fin``, with its number of ``fallos`` and its first
+    log row.
+    """
     job = FailureIncidents(spark, location, gap_minutes)
     return job.catch_up(stream_table(spark, data_dir, AUDIT_LOG))

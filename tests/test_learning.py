@@ -114,6 +114,16 @@ def test_one_training_row_is_enough_and_none_gives_no_estimate(spark, tmp_path,
     )
 
 
+@pytest.mark.parametrize("levels", ["11", "13"])
+def test_only_care_levels_seen_in_training_are_estimated(spark, tmp_path, levels):
+    records = [
+        {**record, "c_digo_sede": str(number), "num_nivel_atencion": level}
+        for number, (record, level) in enumerate(zip(golden.CAPACITY_RECORDS, [*levels, None]))
+    ]
+    result = care_level_model(spark, golden.staged(tmp_path, capacity=records))
+    assert {str(level) for (level,) in tuples(result, "nivel_estimado")} <= set(levels)
+
+
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
 def test_segments_are_tight_and_distances_exact(spark, request, tables):
     folder = request.getfixturevalue(tables)

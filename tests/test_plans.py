@@ -3,11 +3,24 @@
 import re
 
 from aforo.plans.ingest.landing import sample_scan
-from aforo.plans.model.views import capacity_by_municipality, provider_profile
+from aforo.plans.model.views import (
+    PROFILE_VIEW,
+    capacity_by_municipality,
+    create_views,
+    provider_profile,
+)
 from aforo.plans.reports.series import current_capacity
 from aforo.plans.reports.supply import top_providers
 from aforo.plans.reports.trends import capacity_changes
-from tests.support import plan_of
+from aforo.schemas import CORE, FACTS, PROVIDERS
+from aforo.sinks.warehouse import Warehouse
+from tests.support import plan_of, settings
+
+SKEW_AT_TEST_SIZE = {
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+}
 
 
 def count(node: str, plan: str) -> int:
@@ -26,6 +39,20 @@ def test_a_large_dimension_is_salted_instead_of_broadcast(spark, awkward_dir, as
     assert "Broadcast" not in plan
 
 
+def test_the_stored_profile_view_lets_spark_split_a_dominant_provider(spark, as_if_large):
+    warehouse = Warehouse.open(spark)
+    create_views(warehouse)
+    provider = "if(id % 3 = 0, 0, id % 999)"
+    facts = spark.range(90_000).selectExpr("id", provider, "NULL", "md5(string(id))", "1", "NULL")
+    dimension = spark.range(999).selectExpr("id", *["NULL"] * 6)
+    warehouse.replace(FACTS, facts.toDF(*FACTS.columns))
+    warehouse.replace(PROVIDERS, dimension.toDF(*PROVIDERS.columns))
+    with settings(spark, SKEW_AT_TEST_SIZE):
+        view = spark.table(f"{warehouse.schema(CORE)}.{PROFILE_VIEW.name}")
+        assert len(view.collect()) == 90_000
+        assert "skew=true" in plan_of(view)
+
+
 def test_the_latest_figures_take_one_scan_and_one_shuffle(spark, sample_dir, as_if_large):
     plan = plan_of(current_capacity(spark, sample_dir))
     assert (count("Scan", plan), count("Exchange", plan), count("Window", plan)) == (1, 1, 0)
