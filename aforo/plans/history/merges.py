@@ -21,6 +21,7 @@ from aforo.plans.model.dimensions import (
 )
 from aforo.plans.reports.series import SERIES, latest_reports
 from aforo.schemas import CAPACITY, EXTRACTS, PROVIDERS, REGISTRY
+from aforo.session import side_by_side
 from aforo.sinks.restartable import SnapshotTable
 from aforo.sinks.scratch import scratch_path
 from aforo.sources.tables import read_table
@@ -97,8 +98,11 @@ def current_capacity_merge(
     ``accion`` is 'NUEVO', 'ACTUALIZADO', 'IGNORADO' for a delivered figure that is older than the
     stored one, or 'SIN_NOVEDAD' for a series that the delivery lacks.
     """
-    incoming = latest_reports(delivered_capacity(spark, data_dir, RUN_TIME), ())
     start = latest_reports(read_table(spark, data_dir, CAPACITY), ()).select(*SERIES, *_FIGURES)
-    table = _open_table(location, "capacidad_vigente", start)
-    table.write(merge_figures(table.read(), incoming))
+    table, delivered = side_by_side(
+        spark,
+        lambda: _open_table(location, "capacidad_vigente", start),
+        lambda: delivered_capacity(spark, data_dir, RUN_TIME),
+    )
+    table.write(merge_figures(table.read(), latest_reports(delivered, ())))
     return table.read()

@@ -15,6 +15,7 @@ from aforo.operators.dedup import drop_repeats
 from aforo.operators.ordering import highest, number_rows
 from aforo.period import RUN_TIME
 from aforo.schemas import CAPACITY, CAPACITY_DATASET, REGISTRY_DATASET, RESPONSES, Dataset
+from aforo.session import side_by_side
 from aforo.sinks.audit import AuditLog
 from aforo.sinks.scratch import materialize_with
 from aforo.sinks.warehouse import Warehouse
@@ -147,8 +148,11 @@ def load_append(
     Duplicates are looked for within the delivery only, not in the table. The numbers of rows left
     out and stored are logged, and the whole stored table is returned.
     """
-    batch = delivered_capacity(spark, data_dir, run_time)
     warehouse = Warehouse.open(spark, location)
-    warehouse.start_from(CAPACITY, read_table(spark, data_dir, CAPACITY))
+    batch, _ = side_by_side(
+        spark,
+        lambda: delivered_capacity(spark, data_dir, run_time),
+        lambda: warehouse.start_from(CAPACITY, read_table(spark, data_dir, CAPACITY)),
+    )
     append_batch(warehouse, CAPACITY_DATASET, batch, drop_duplicates=True)
     return warehouse.read(CAPACITY)

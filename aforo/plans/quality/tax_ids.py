@@ -12,7 +12,7 @@ from aforo.operators.sizing import measured
 from aforo.plans.model.dimensions import NIT, providers
 from aforo.plans.model.facts import unregistered
 from aforo.schemas import CAPACITY, PROVIDERS, REGISTRY
-from aforo.sinks.scratch import materialize
+from aforo.sinks.scratch import materialize_all
 from aforo.sources.tables import read_table, read_tables
 
 
@@ -46,22 +46,20 @@ def reformatted_matches(rejected: DataFrame, dimension: DataFrame) -> DataFrame:
 def nearest_names(rejected: DataFrame, registry: DataFrame, max_edits: int) -> DataFrame:
     """The closest registered name in the same municipality; ties go to the earliest record."""
     named = ["nombre", "municipio"]
-    reported = materialize(
-        rejected.groupBy(
-            clean_text("nombre_prestador").alias("nombre"),
-            clean_text("municipio").alias("municipio"),
-        ).agg(F.count("*").alias("registros"))
-    ).where("nombre != '' AND municipio != ''")
-    entries = registry.dropna(
-        subset=["nombreprestador", "municipiosededesc", "numeroidentificacion"]
+    names = rejected.select(
+        clean_text("nombre_prestador").alias("nombre"), clean_text("municipio").alias("municipio")
     )
-    entries = entries.select(
+    entries = registry.select(
         REGISTRY.key,
         clean_text("nombreprestador").alias("target"),
         clean_text("municipiosededesc").alias("municipio"),
         F.col("numeroidentificacion").alias("nit_sugerido"),
     )
-    registered = materialize(first_per_key(entries, ["target", "municipio"], REGISTRY.key))
+    counted, registered = materialize_all(
+        names.groupBy(*named).agg(F.count("*").alias("registros")),
+        first_per_key(entries.dropna(), ["target", "municipio"], REGISTRY.key),
+    )
+    reported = counted.where("nombre != '' AND municipio != ''")
 
     pairs = similar_pairs(
         reported.withColumnRenamed("nombre", "text"),

@@ -18,6 +18,7 @@ from aforo.plans.model.facts import (
     typed_records,
 )
 from aforo.schemas import AUDIT_LOG, CAPACITY, CORE, PROVIDERS, REGISTRY, STAGING
+from aforo.session import side_by_side
 from aforo.sinks.audit import AuditLog, utc_now
 from aforo.sinks.restartable import BATCH, BatchTable
 from aforo.sinks.scratch import materialize, materialize_with
@@ -79,8 +80,13 @@ class IncrementalFacts:
         )
         accepted, unmatched = split_matched(matched)
         month = month_start("fecha_corte_capacidad").alias("mes_corte")
-        self.facts.write(accepted.select(CAPACITY.key, PROVIDERS.key, *MEASURES, month), batch)
-        self.rejects.write(unmatched.select(CAPACITY.key, *reject_columns(utc_now())), batch)
+        facts = accepted.select(CAPACITY.key, PROVIDERS.key, *MEASURES, month)
+        rejects = unmatched.select(CAPACITY.key, *reject_columns(utc_now()))
+        side_by_side(
+            self._warehouse.spark,
+            lambda: self.facts.write(facts, batch),
+            lambda: self.rejects.write(rejects, batch),
+        )
         note = f"{BATCH} {batch}: fecha_carga < {landed_before.isoformat()}"
         audit.step(MONTHLY_FACTS, counts["facts"], counts["records"] - counts["facts"], note)
 

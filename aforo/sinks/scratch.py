@@ -1,10 +1,12 @@
 """Intermediate results, kept in the shared folder so that losing an executor loses none."""
 
 import tempfile
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from aforo.session import side_by_side
 from aforo.sinks.files import Location
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -47,6 +49,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def materialize_all(*tables: DataFrame) -> list[DataFrame]:
+    """``materialize`` several results at the same time."""
+    return side_by_side(tables[0].sparkSession, *(partial(materialize, rows) for rows in tables))
+
+
 def materialize_with(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict]:
     """``materialize``, also returning aggregates that were taken during the write."""
     observation = Observation()
