@@ -24,6 +24,8 @@ def fingerprint(names: Sequence[str]) -> dict[str, Column]:
     ``null_bits`` has bit *i* set if column *i* is null, which a hash alone would not tell. The
     other two are 128 bits of hash: among a trillion rows, the odds of any collision are 1e-15.
     """
+    if len(names) > 63:
+        raise ValueError("A fingerprint has null bits for 63 columns at most")
     bits = " + ".join(f"if(`{name}` IS NULL, {1 << i}L, 0L)" for i, name in enumerate(names))
     values = ", ".join(f"`{name}`" for name in names)
     return {

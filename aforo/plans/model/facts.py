@@ -21,6 +21,7 @@ from aforo.operators.sizing import measured, spread
 from aforo.period import RUN_TIME
 from aforo.plans.model.dimensions import NIT, providers, registered_nits
 from aforo.schemas import CAPACITY, FACTS, PROVIDERS, REGISTRY, REJECTS
+from aforo.sinks.scratch import materialize
 from aforo.sinks.warehouse import Warehouse
 from aforo.sources.tables import read_tables
 
@@ -130,5 +131,6 @@ def quarantine_rejects(
     """
     unmatched = typed_records(unregistered(*read_tables(spark, data_dir, REGISTRY, CAPACITY)))
     warehouse = Warehouse.open(spark, location)
-    warehouse.replace(REJECTS, rejects(measured(unmatched), run_time))
+    # Computed first, so that an overflowing quantity fails before the old rejects are gone.
+    warehouse.replace(REJECTS, rejects(materialize(unmatched), run_time))
     return warehouse.read(REJECTS)

@@ -91,7 +91,9 @@ class IncrementalFacts:
         audit.step(MONTHLY_FACTS, counts["facts"], counts["records"] - counts["facts"], note)
 
     def read(self) -> DataFrame:
-        return self.facts.read().select(CAPACITY.key, BATCH, PROVIDERS.key, *MEASURES, "mes_corte")
+        """The facts of the finished loads."""
+        finished = self.facts.read(before=self.progress()[0] + 1)
+        return finished.select(CAPACITY.key, BATCH, PROVIDERS.key, *MEASURES, "mes_corte")
 
 
 def fact_incremental_load(
@@ -102,6 +104,7 @@ def fact_incremental_load(
 ) -> DataFrame:
     """Bring the monthly fact table up to date: one load per ``backfill`` time, then the rest.
 
+    Returns the stored facts, each with the ``lote`` that took it and its ``mes_corte``.
     Before the open-ended load, the last backfill step is run again, as a restart would run it.
     """
     registry, capacity = read_tables(spark, data_dir, REGISTRY, CAPACITY)

@@ -44,7 +44,7 @@ def _count(endpoint: Endpoint, paging: Paging) -> tuple[int, list[Attempt]]:
 def _fetch_pages(
     spark: SparkSession, endpoint: Endpoint, expected: int, to_the_end: bool, paging: Paging
 ) -> DataFrame:
-    """Every attempt at every page. A page that kept failing, or no records at all, is an error."""
+    """Every attempt at every page. A failed page, a gap, or no records at all is an error."""
     ranges = max(1, min(paging.connections, math.ceil(expected / paging.page_size)))
     bounds = [expected * part // ranges for part in range(ranges)]
     bounds.append(None if to_the_end else expected)
@@ -60,12 +60,17 @@ def _fetch_pages(
         spark.range(ranges, numPartitions=ranges).mapInArrow(fetch, _ATTEMPTS),
         records=F.sum("records"),
         failed_offset=F.min(F.when(gave_up, F.col("page_offset"))),
+        first_empty=F.expr("min(if(records = 0, page_offset, NULL))"),
+        reached=F.expr("max(if(records > 0, page_offset + records, NULL))"),
     )
     if outcome["failed_offset"] is not None:
         offset = outcome["failed_offset"]
         raise DownloadFailed(f"The page at offset {offset} failed {paging.attempts} times")
     if not outcome["records"]:
         raise EmptyExtract("The source has no records")
+    if outcome["records"] != outcome["reached"]:
+        offset = outcome["first_empty"]
+        raise DownloadFailed(f"The page at offset {offset} was empty, but later ones were not")
     return attempts
 
 

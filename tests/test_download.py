@@ -57,6 +57,15 @@ def test_a_page_that_fails_three_times_names_its_offset(spark):
         fetch(spark, ListedRecords(RECORDS, failures={4: 3}))
 
 
+def test_an_empty_page_before_the_end_is_not_taken_for_a_whole_download(spark):
+    class WithAGap(ListedRecords):
+        def page(self, limit, offset):
+            return (200, "[]") if offset == 4 else super().page(limit, offset)
+
+    with pytest.raises(DownloadFailed, match="offset 4 was empty"):
+        fetch(spark, WithAGap(RECORDS))
+
+
 @pytest.mark.parametrize("limit", [7, 99])
 def test_a_sample_is_the_start_of_the_dataset(spark, limit):
     assert fetch(spark, ListedRecords(RECORDS), mode="sample", limit=limit) == EXPECTED[:limit]

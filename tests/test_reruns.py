@@ -73,6 +73,7 @@ def test_an_incremental_load_that_stopped_is_simply_run_again(spark, tmp_path, m
         IncrementalFacts(warehouse).load(capacity, dimension, datetime(2026, 1, 8))
 
     table = IncrementalFacts(warehouse)
+    assert tuples(table.read(), "stg_ciips_id") == [(1,)]
     for landed_before in (datetime(2026, 1, 4), datetime(2026, 1, 4), None, None):
         table.load(capacity, dimension, landed_before)
     assert tuples(table.read(), "stg_ciips_id", "lote") == [(1, 1), (2, 2), (3, 2), (4, 3), (5, 3)]

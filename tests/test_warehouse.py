@@ -3,6 +3,7 @@
 from datetime import date, datetime
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from aforo.errors import CountMismatch, EmptyExtract, MissingColumns, RefusedInput
@@ -188,6 +189,14 @@ def test_a_run_without_rejects_clears_the_old_ones(spark, tmp_path, golden_dir,
     assert quarantine_rejects(spark, clean, location).isEmpty()
 
 
+def test_an_overflow_keeps_the_stored_rejects(spark, tmp_path, golden_dir, location):
+    stored = tuples(quarantine_rejects(spark, golden_dir, location))
+    record = {"nit_ips": "999", "num_cantidad_capacidad_instalada": "1e10"}
+    with pytest.raises(SparkRuntimeException, match="32-bit"):
+        quarantine_rejects(spark, golden.staged(tmp_path, capacity=[record]), location)
+    assert tuples(spark.table("staging.stg_rechazos")) == stored
+
+
 def test_setting_up_again_empties_the_model_and_keeps_the_log(spark, tmp_path, location, model):
     add_rows(tmp_path, AUDIT_LOG, [EARLIER_RUN])
     first = tuples(runs.init_warehouse(spark, str(tmp_path), location))
