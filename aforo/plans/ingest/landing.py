@@ -19,9 +19,8 @@ from aforo.sources.tables import SAMPLE, SAMPLE_RECORDS, extract, read_table
 
 def record_overview(responses: DataFrame) -> DataFrame:
     """Each delivered record's place in its dataset, its filled fields and its tax id."""
-    nit_key = F.when(
-        F.col("dataset") == REGISTRY_DATASET.name, REGISTRY_DATASET.nit_column
-    ).otherwise(CAPACITY_DATASET.nit_column)
+    registry = F.col("dataset") == REGISTRY_DATASET.name
+    nit_key = F.when(registry, REGISTRY_DATASET.nit_column).otherwise(CAPACITY_DATASET.nit_column)
     pages = in_source_order(complete_pages(responses))
     return explode_records(with_bodies(pages, responses)).select(
         "dataset",

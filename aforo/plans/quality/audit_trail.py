@@ -22,9 +22,8 @@ _SUMMARY = QUALITY_PREFIX + MESSAGE_SEPARATOR.join(
     [ORPHANS_MESSAGE, NAMES_MESSAGE, BALANCE_MESSAGE]
 )
 _SUMMARY_VALUES = ["status_1", "orphans", "status_2", "status_3", "staged", "facts", "rejects"]
-_SUMMARY_PATTERN = rf"\A\Q{_SUMMARY}\E\z".replace(
-    "%s", rf"\E({PASSED}|{FAILED}|{WARNING})\Q"
-).replace("%d", r"\E([0-9]{1,12})\Q")
+_STATUS, _COUNT = rf"\E({PASSED}|{FAILED}|{WARNING})\Q", r"\E([0-9]{1,12})\Q"
+_SUMMARY_PATTERN = rf"\A\Q{_SUMMARY}\E\z".replace("%s", _STATUS).replace("%d", _COUNT)
 
 
 def runs(log: DataFrame) -> DataFrame:

@@ -39,6 +39,5 @@ def test_a_job_takes_its_parameters_as_options(spark, tmp_path):
     output = str(tmp_path / "result")
     command = ["run", "network_freshness", "--data", golden.staged(tmp_path), "--output", output]
     assert main([*command, "--as-of", "2025-03-02"]) == 0
-    assert set(
-        tuples(spark.read.parquet(output), "semaforo_vigencia")
-    ) == {("Información Vigente",)}
+    labels = tuples(spark.read.parquet(output), "semaforo_vigencia")
+    assert set(labels) == {("Información Vigente",)}

@@ -66,9 +66,8 @@ def test_a_link_has_a_confidence_exactly_when_it_is_suggested(spark, awkward_dir
     sites = {row["c_digo_sede"] for row in expected_rows("cleaned_capacity", awkward_dir)} - {None}
     assert sorted(link["sede"] for link in links) == sorted(sites)
     for link in links:
-        assert (
-            link["puntaje"] is None
-        ) if link["sede_sugerida"] is None else 0 <= link["puntaje"] <= 1
+        assert (link["puntaje"] is None) == (link["sede_sugerida"] is None)
+        assert link["puntaje"] is None or 0 <= link["puntaje"] <= 1
 
 
 def test_held_out_labels_have_no_influence(spark, sample_dir):
@@ -80,9 +79,8 @@ def test_held_out_labels_have_no_influence(spark, sample_dir):
 
     capacity = read_table(spark, sample_dir, CAPACITY)
     test_sites = list(split(estimate_care_levels(capacity))[1].sede)
-    states_level = F.col("c_digo_sede").isin(test_sites) & F.col(
-        "num_nivel_atencion"
-    ).isin("1", "2")
+    lower_level = F.col("num_nivel_atencion").isin("1", "2")
+    states_level = F.col("c_digo_sede").isin(test_sites) & lower_level
     assert_unmoved(estimate_care_levels, capacity, "num_nivel_atencion", "3", states_level)
     assert_unmoved(
         impute_quantities, capacity, QUANTITY_TEXT, "999", F.expr("stg_ciips_id % 5 = 0")

@@ -57,9 +57,8 @@ def test_a_lookup_splits_a_key_that_holds_a_third_of_the_rows(spark, as_if_large
 
 
 def test_only_small_inputs_are_broadcast_or_spread(spark, tmp_path):
-    spark.range(50_000).selectExpr(
-        "xxhash64(id) AS id", "id % 2 AS key"
-    ).write.parquet(f"{tmp_path}/t")
+    rows = spark.range(50_000).selectExpr("xxhash64(id) AS id", "id % 2 AS key")
+    rows.write.parquet(f"{tmp_path}/t")
     large = spark.read.parquet(f"{tmp_path}/t")
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "100k"}):
         assert not is_small(large.groupBy("key").count())
@@ -72,9 +71,8 @@ def test_numbering_follows_sparse_and_negative_ids(spark, either_size):
     ids = {-(2**63), 2**63 - 1, *range(65_530, 65_540), *range(-3, 3)}
     ids |= {draw.randrange(-(2**bits), 2**bits) for bits in range(10, 62) for _ in range(5)}
     rows = frame(spark, "id bigint", [(id_,) for id_ in ids]).repartition(5)
-    assert tuples(
-        number_rows(rows, "id", "n", start=7), "n", "id"
-    ) == list(enumerate(sorted(ids), 7))
+    numbered = number_rows(rows, "id", "n", start=7)
+    assert tuples(numbered, "n", "id") == list(enumerate(sorted(ids), 7))
 
 
 def test_numbering_does_not_gather_the_rows_in_one_task(spark, as_if_large):

@@ -94,9 +94,8 @@ def test_a_full_refresh_gives_the_model_worked_out_by_hand(spark, tmp_path, loca
     ]
     dictionary = describe_warehouse(warehouse)
     assert tuples(dictionary.groupBy("tipo_objeto").count()) == [("USER_TABLE", 18), ("VIEW", 18)]
-    assert tuples(
-        dictionary.selectExpr("sum(es_pk)", "sum(es_fk)", "sum(es_identity)")
-    ) == [(4, 3, 2)]
+    flags = dictionary.selectExpr("sum(es_pk)", "sum(es_fk)", "sum(es_identity)")
+    assert tuples(flags) == [(4, 3, 2)]
     assert warehouse.model_is_complete()
 
 
@@ -230,9 +229,8 @@ def test_a_bad_delivery_leaves_staging_as_it_was(spark, tmp_path, location):
 
 def test_an_append_reports_its_duplicates_and_counts_on(spark, tmp_path):
     folder = golden.staged(tmp_path, capacity=CAPACITY_RECORDS[:2] * 2)
-    batch, warehouse = read_table(spark, folder, CAPACITY).withColumn(
-        "extra", F.lit(1)
-    ), Warehouse.open(spark)
+    batch = read_table(spark, folder, CAPACITY).withColumn("extra", F.lit(1))
+    warehouse = Warehouse.open(spark)
     assert append_batch(warehouse, CAPACITY_DATASET, batch) == (4, 0, 4)
     assert append_batch(warehouse, CAPACITY_DATASET, batch, drop_duplicates=True) == (2, 2, 6)
     stored = tuples(
