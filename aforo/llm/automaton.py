@@ -13,85 +13,135 @@ target of each label and, for each state, the ranges of labels that it lacks.
 
 from array import array
 from bisect import bisect_left, bisect_right
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Sequence
+from typing import NamedTuple
+
+import numpy as np
+import pandas as pd
 
 START = 0
+NONE = -1
 
 
-class MergeAutomaton:
-    def __init__(
-        self, vocabulary: Mapping[str, int], merges: Sequence[Sequence[str]], word_end: str = ""
-    ):
-        """Compile ``merges``, best first. ``word_end`` is the suffix of a word's last symbol."""
-        rules = [(vocabulary[a], vocabulary[b], vocabulary[a + b]) for a, b in merges]
-        size = max(vocabulary.values(), default=-1) + 1
-        _check_order(rules)
-        self._word_end = word_end
-        self._column, lost_until = _order_labels(size, rules)
-        self._gaps: list[array | None] = [array("i")]
-        self._target: list[int | None] = [None] * size
-        for label, token in vocabulary.items():
-            if len(label.removesuffix(word_end)) == 1:
-                self._target[token] = START
-        for rule, until in zip(rules, lost_until):
-            self._apply_gadget(*rule, until)
-
-        reached = {START, *self._target}
-        self._gaps = [gaps if state in reached else None for state, gaps in enumerate(self._gaps)]
-        self._token = {
-            label: token for label, token in vocabulary.items() if self._target[token] is not None
-        }
-        self._longest = max(map(len, self._token), default=0)
-
-    def _apply_gadget(self, left: int, right: int, merged: int, lost_until: int) -> None:
-        between = self._target[left]
-        if between is None or self.step(between, right) is None:
-            return
-        self._target[merged] = self._target[right]
-        self._target[left] = len(self._gaps)
-        self._gaps.append(_with_range(self._gaps[between], self._column[right], lost_until))
-
-    def step(self, state: int, token: int) -> int | None:
-        """The state that the arc labelled ``token`` leads to, or None if there is no such arc."""
-        lacking = bisect_right(self._gaps[state], self._column[token]) % 2
-        return None if lacking else self._target[token]
-
-    def encode(self, word: str) -> list[int]:
-        """The tokens along the one path whose labels spell ``word``.
-
-        Longer labels are tried first. A prefix is spelled by one path at most, so no position is
-        entered twice, and the time is linear in the length of the word.
-        """
-        token_of, size = self._token.get, len(word)
-        tokens, trail = [], []
-        state, start, end = START, 0, min(size, self._longest)
-        while start < size:
-            if end == start:
-                if not trail:
-                    raise ValueError(f"The vocabulary cannot spell {word!r}")
-                tokens.pop()
-                state, start, end = trail.pop()
-                continue
-            token = token_of(word[start:end] if end < size else word[start:] + self._word_end)
-            if token is None or (following := self.step(state, token)) is None:
-                end -= 1
-                continue
-            tokens.append(token)
-            trail.append((state, start, end - 1))
-            state, start, end = following, end, min(size, end + self._longest)
-        return tokens
+class Merge(NamedTuple):
+    left: int
+    right: int
+    merged: int
 
 
-def _check_order(rules: list[tuple[int, int, int]]) -> None:
+class MergeAutomaton:
+    def __init__(self, symbols: Iterable[int], merges: Sequence[Merge]):
+        """Compile ``merges``, best first, over the tokens that are base ``symbols``."""
+        _check_order(merges)
+        spellings = {symbol: (symbol,) for symbol in symbols}
+        self._size = max([*spellings, *map(max, merges)]) + 1
+        column, lost_until = _order_labels(self._size, merges)
+        target = dict.fromkeys(spellings, START)
+        gaps = [array("q")]
+        for (left, right, merged), until in zip(merges, lost_until):
+            if left not in target or right not in target:
+                continue
+            between = gaps[target[left]]
+            if bisect_right(between, column[right]) % 2 == 0:
+                spellings[merged] = spellings[left] + spellings[right]
+                target[merged] = target[right]
+                target[left] = len(gaps)
+                gaps.append(_with_range(between, column[right], until))
+
+        self._column = np.array(column)
+        self._target = np.array([target.get(token, NONE) for token in range(self._size)])
+        reached = sorted(set(target.values()))
+        self._gaps = np.concatenate([np.array(gaps[state]) + state * self._size for state in reached])
+        self._labels = _LabelTrie(spellings, self._size)
+
+    def step(self, states: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+        """Where the arcs labelled ``tokens`` lead from ``states``; NONE where there is no arc."""
+        cells = states * self._size + self._column[tokens]
+        lacking = np.searchsorted(self._gaps, cells, "right") & 1
+        return np.where(lacking, NONE, self._target[tokens])
+
+    def encode(self, symbols: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each word, the tokens along the one path that spells it, and their bounds.
+
+        All words advance together, trying longer labels first and retreating from dead ends. A
+        prefix is spelled by one path at most, so no position is entered twice, and the number of
+        transitions is linear in the length of the word.
+        """
+        labels = self._labels
+        longest = labels.longest_from(symbols, bounds)
+        state = np.full(len(symbols), START)
+        starting, ending = np.full((2, len(symbols)), NONE)
+        words = np.flatnonzero(np.diff(bounds))
+        at, stop = bounds[words], bounds[words + 1]
+        token = longest[at]
+        while len(at):
+            following = self.step(state[at], token)
+            taken = np.flatnonzero(following != NONE)
+            arcs, token = token[taken], labels.shorter[token]
+            starting[at[taken]] = arcs
+            at[taken] += labels.length[arcs]
+            ending[at[taken] - 1] = arcs
+
+            unfinished = at < stop
+            onward = taken[unfinished[taken]]
+            state[at[onward]] = following[onward]
+            token[onward] = longest[at[onward]]
+            at, stop, token = at[unfinished], stop[unfinished], token[unfinished]
+            while len(stuck := np.flatnonzero(token == NONE)):
+                undone = ending[at[stuck] - 1]
+                at[stuck] -= labels.length[undone]
+                starting[at[stuck]] = NONE
+                token[stuck] = labels.shorter[undone]
+        used = np.flatnonzero(starting != NONE)
+        return starting[used].astype(np.int32), np.searchsorted(used, bounds)
+
+
+class _LabelTrie:
+    """Finds the labels that a word goes on with: the longest, and from each the next ``shorter``."""
+
+    def __init__(self, spellings: dict[int, tuple[int, ...]], size: int):
+        self._width = size + 1
+        self.length, self.shorter = np.zeros(size, int), np.full(size, NONE)
+        edges: dict[int, int] = {}
+        # By node, the longest label on the way to it. Edge i leads to node i + 1.
+        longest = [NONE]
+        for token, spelling in sorted(spellings.items(), key=lambda entry: len(entry[1])):
+            node = 0
+            for symbol in spelling:
+                parent, node = node, edges.setdefault(node * self._width + symbol, len(longest))
+                if node == len(longest):
+                    longest.append(longest[parent])
+            self.length[token], self.shorter[token] = len(spelling), longest[node]
+            longest[node] = token
+        self._edges, self._longest = pd.Index(list(edges)), np.array(longest)
+
+    def longest_from(self, symbols: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """The longest label that starts at each position and stays within the word."""
+        no_symbol = self._width - 1
+        spaced = np.insert(symbols.astype(int), bounds[1:], no_symbol)
+        deepest = np.zeros(len(spaced), int)
+        start = positions = np.flatnonzero(spaced != no_symbol)
+        node, depth = deepest[start], 0
+        while len(start):
+            node = self._edges.get_indexer(node * self._width + spaced[start + depth]) + 1
+            alive = np.flatnonzero(node)
+            start, node, depth = start[alive], node[alive], depth + 1
+            deepest[start] = node
+        if not deepest[positions].all():
+            raise ValueError("A word holds a symbol that is not in the automaton's alphabet")
+        return self._longest[deepest[positions]]
+
+
+def _check_order(merges: Sequence[Merge]) -> None:
     mentioned = set()
-    for left, right, merged in rules:
-        if merged in mentioned:
-            raise ValueError(f"Token {merged} is made by two merges, or used before it is made")
-        mentioned.update((left, right, merged))
+    for merge in merges:
+        if merge.merged in mentioned:
+            raise ValueError(f"Token {merge.merged} is made twice, or used before it is made")
+        mentioned.update(merge)
 
 
-def _order_labels(size: int, rules: list[tuple[int, int, int]]) -> tuple[list[int], list[int]]:
-    """Each token's column in the table and, for each rule, where the range that it removes ends.
+def _order_labels(size: int, merges: Sequence[Merge]) -> tuple[list[int], list[int]]:
+    """Each token's column in the table and, for each merge, where the range that it removes ends.
 
     A state that loses the arc ``right`` also misses every shortcut that later gadgets build on
     that arc. Each token is therefore followed by the tokens that extend it to the right, latest
@@ -99,21 +149,21 @@ def _order_labels(size: int, rules: list[tuple[int, int, int]]) -> tuple[list[in
     """
     family = [1] * size
     distances, widths = [], []
-    for left, right, merged in reversed(rules):
+    for left, right, merged in reversed(merges):
         distances.append(family[left])
         family[left] += family[merged]
         widths.append(family[right])
 
     column, free = [0] * size, 0
-    for token in sorted(set(range(size)) - {merged for _, _, merged in rules}):
+    for token in sorted(set(range(size)) - {merge.merged for merge in merges}):
         column[token], free = free, free + family[token]
-    for (left, _, merged), distance in zip(rules, reversed(distances)):
-        column[merged] = column[left] + distance
-    return column, [column[right] + width for (_, right, _), width in zip(rules, reversed(widths))]
+    for merge, distance in zip(merges, reversed(distances)):
+        column[merge.merged] = column[merge.left] + distance
+    return column, [column[merge.right] + width for merge, width in zip(merges, reversed(widths))]
 
 
 def _with_range(edges: array, start: int, end: int) -> array:
     """Add ``[start, end)`` to disjoint ranges that are listed as start, end, start, end..."""
     low, high = bisect_left(edges, start), bisect_right(edges, end)
     new = [edge for edge, index in ((start, low), (end, high)) if index % 2 == 0]
-    return edges[:low] + array("i", new) + edges[high:]
+    return edges[:low] + array("q", new) + edges[high:]

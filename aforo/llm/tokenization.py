@@ -6,8 +6,6 @@ each distinct word of a batch once and spread its ids by array operations. There
 
 import json
 import os
-import re
-from array import array
 from functools import lru_cache
 from pathlib import Path
 
@@ -19,66 +17,58 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from aforo.llm.arrays import as_lists, from_lists, text_bytes
-from aforo.llm.automaton import MergeAutomaton
+from aforo.llm.automaton import Merge, MergeAutomaton
 from aforo.llm.batches import add_columns, named, text_of
 from aforo.llm.tables import read_corpus_table
+from aforo.llm.word_splitting import WordSplitter
 
 TOKENIZER_FILE = "word_bpe_49k.json"
-ENCODING_SLICE_BYTES = 4 << 20
+ENCODING_SLICE_BYTES = 8 << 20
 
-_REMEMBERED_WORDS = 400_000
-_LONGEST_REMEMBERED_WORD = 64
+_WORDS_AT_ONCE = 16_384
+# The bytes that a byte-level vocabulary writes as themselves. The others follow from U+0100 on.
+_PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 
 
 class Encoder:
-    """Texts to ids. The file's own rules normalise and split a text; the automaton does the rest."""
+    """Texts to ids. The file's rules split a text into words, and the automaton encodes these."""
 
     def __init__(self, settings: dict):
+        self._splitter = WordSplitter(settings)
         model = settings["model"]
-        merges = [rule.split(" ") if isinstance(rule, str) else rule for rule in model["merges"]]
-        self._automaton = MergeAutomaton(model["vocab"], merges, model["end_of_word_suffix"] or "")
-        self._special = {added["content"]: added["id"] for added in settings["added_tokens"]}
-        longest_first = sorted(self._special, key=len, reverse=True)
-        self._at_special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
-        no_model = {"model": {"type": "BPE", "vocab": {}, "merges": []}, "added_tokens": []}
-        splitter = Tokenizer.from_str(json.dumps(settings | no_model))
-        self._normalizer, self._splitter = splitter.normalizer, splitter.pre_tokenizer
-        self._remembered: dict[str, bytes] = {}
-        if self._splitter is None or self._split("a b\nc") != ["a", "b", "c"]:
-            raise ValueError("Only tokenizers that split at white space and drop it are supported")
+        token, word_end = model["vocab"], model["end_of_word_suffix"] or ""
+        stand_ins = iter(range(0x100, 0x200))
+        letters = [chr(b if b in _PRINTABLE_BYTES else next(stand_ins)) for b in range(256)]
+        self._inner_symbols = np.array([token[letter] for letter in letters])
+        self._last_symbols = np.array([token[letter + word_end] for letter in letters])
+        pairs = (rule.split(" ") if isinstance(rule, str) else rule for rule in model["merges"])
+        self._automaton = MergeAutomaton(
+            [*self._inner_symbols.tolist(), *self._last_symbols.tolist()],
+            [Merge(token[left], token[right], token[left + right]) for left, right in pairs],
+        )
+        fixed = {"": [], **{added["content"]: [added["id"]] for added in settings["added_tokens"]}}
+        self._fixed_runs = pa.array(list(fixed))
+        self._fixed_ids = pa.array(list(fixed.values()), pa.list_(pa.int32()))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of non-null ``texts`` end to end, and the bounds that cut them into texts."""
-        runs = pc.ascii_split_whitespace(texts)
-        coded = runs.flatten().dictionary_encode()
-        recall = self._remembered.get
-        packed = [recall(run) or self._encode_run(run) for run in coded.dictionary.to_numpy(False)]
-        content, byte_bounds = text_bytes(pa.array(packed, pa.binary()))
-        ids, run_bounds = from_lists(
-            as_lists(content.view(np.int32), byte_bounds // 4).take(coded.indices)
-        )
-        return ids, run_bounds[runs.offsets.to_numpy()]
-
-    def _encode_run(self, run: str) -> bytes:
-        """The packed ids of some text without white space."""
-        ids = array("i")
-        for part in self._at_special.split(run):
-            if part in self._special:
-                ids.append(self._special[part])
-            else:
-                for word in self._split(part):
-                    ids.extend(self._automaton.encode(word))
-        packed = ids.tobytes()
-        if len(self._remembered) >= _REMEMBERED_WORDS:
-            self._remembered.clear()
-        if len(run) <= _LONGEST_REMEMBERED_WORD:
-            self._remembered[run] = packed
-        return packed
-
-    def _split(self, text: str) -> list[str]:
-        if self._normalizer is not None:
-            text = self._normalizer.normalize_str(text)
-        return [word for word, _ in self._splitter.pre_tokenize_str(text)]
+        runs, fixed = self._splitter.runs(texts.cast(pa.string())), len(self._fixed_runs)
+        coded = pa.concat_arrays([self._fixed_runs, runs.flatten()]).dictionary_encode()
+        words, word_bounds = self._splitter.words(coded.dictionary[fixed:].to_numpy(False).tolist())
+        ids, bounds = self._encode_words(words)
+        by_run = pa.concat_arrays([self._fixed_ids, as_lists(ids, bounds[word_bounds])])
+        ids, bounds = from_lists(by_run.take(coded.indices[fixed:]))
+        return ids, bounds[runs.offsets.to_numpy()]
+
+    def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        coded = words.dictionary_encode()
+        encoded = [self._fixed_ids[:0]]
+        for start in range(0, len(coded.dictionary), _WORDS_AT_ONCE):
+            content, bounds = text_bytes(coded.dictionary.slice(start, _WORDS_AT_ONCE))
+            symbols, last = self._inner_symbols[content], bounds[1:] - 1
+            symbols[last] = self._last_symbols[content[last]]
+            encoded.append(as_lists(*self._automaton.encode(symbols, bounds)))
+        return from_lists(pa.concat_arrays(encoded).take(coded.indices))
 
 
 class Decoder:
@@ -92,7 +82,8 @@ class Decoder:
     def decode(self, id_lists: pa.Array) -> pa.Array:
         ids, bounds = from_lists(id_lists)
         no_label = len(self._labels) - 1
-        labels = self._labels.take(np.where((ids >= 0) & (ids < no_label), ids, no_label).astype(int))
+        known = (ids >= 0) & (ids < no_label)
+        labels = self._labels.take(np.where(known, ids, no_label).astype(np.int32))
         if labels.null_count:
             bounds = np.searchsorted(np.flatnonzero(labels.is_valid()), bounds)
             labels = labels.drop_null()
@@ -102,8 +93,8 @@ class Decoder:
 class Codec:
     """A tokenizer file in the JSON format of the ``tokenizers`` library, compiled.
 
-    It must be plain BPE that drops white space, with a symbol for every character that its
-    splitter can give, and without a decoder of its own.
+    It must be plain BPE over the bytes of words, which drops white space and has no decoder of its
+    own. Any other file is refused.
     """
 
     def __init__(self, settings: dict):
