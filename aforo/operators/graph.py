@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aforo.operators.joins import lookup
-from aforo.sinks.scratch import materialize, materialize_with
+from aforo.sinks.scratch import discard, materialize, materialize_with
 
 MAX_LOCAL_LINKS = 1_000_000
 
@@ -31,7 +31,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
         .distinct()
     )
     while True:
-        stars, counts = materialize_with(_contract(stars), moved=F.count_if("moved"))
+        before = stars
+        stars, counts = materialize_with(_contract(before), moved=F.count_if("moved"))
+        discard(before)
         if not counts["moved"]:
             return stars.select("node", "root")
 
@@ -66,9 +68,11 @@ def follow_chains(links: DataFrame) -> DataFrame:
         "if(next IS NULL, 0, 1) AS hops",
         "next IS NULL AS ended",
     )
-    unfinished = None
+    before, unfinished = reach, None
     while True:
         reach, counts = materialize_with(reach, unfinished=F.count_if(~F.col("ended")))
+        discard(before)
+        before = reach
         if not counts["unfinished"]:
             return reach.drop("ended")
         if counts["unfinished"] == unfinished:

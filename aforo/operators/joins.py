@@ -1,14 +1,17 @@
 """Equi-joins in which null is a key like any other, and one key may hold most of the rows."""
 
+import math
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aforo.operators.sizing import is_small, shuffle_partitions
+from aforo.operators.sizing import is_small, shuffle_partitions, will_be_broadcast
 
 _SAMPLED_FRACTION = 0.02
-_HOT_SHARE = 0.005
+# A key is hot if it would fill more than this part of a shuffle partition.
+_HOT_LOAD = 0.5
 _SALT = "_salt"
 
 
@@ -39,22 +42,21 @@ def lookup(
 ) -> DataFrame:
     """Join many ``rows`` to a ``table`` with one or a few rows per key.
 
-    A small table is broadcast. Otherwise the rows of each hot key are dealt out to all partitions
-    by a hash of ``spread_by``, columns that vary within a key, and the table's rows for that key
-    are copied to each. Being a hash of the data, the salt is the same when a task is run again.
-    Finding the hot keys takes one more pass over the key columns of ``rows``.
+    No broadcast is forced. Unless Spark plans one itself, or the rows are few, the rows of each hot
+    key are dealt out by a hash of ``spread_by``, columns that vary within a key, and the table's
+    rows for that key are copied to each part. Being a hash of the data, the salt is the same when
+    a task is run again. Finding the hot keys takes one more pass over the key columns of ``rows``.
 
     ``how`` is 'left', 'inner', 'left_semi' or 'left_anti'.
     """
     if not nulls_match:
         table = table.dropna(subset=list(keys))
-    if is_small(table):
-        return join_on(rows, F.broadcast(table), keys, how, conditions)
-    hot = _hot_key_hashes(rows, keys)
+    hot = {} if is_small(rows) or will_be_broadcast(table) else _hot_keys(rows, keys)
     if not hot:
         return join_on(rows, table, keys, how, conditions)
     key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
-    salts = F.when(key_hash.isin(hot), shuffle_partitions(rows)).otherwise(1)
+    tiers = (F.when(key_hash.isin(hashes), parts) for parts, hashes in hot.items())
+    salts = F.coalesce(*tiers, F.lit(1))
     salted = rows.withColumn(_SALT, F.pmod(F.hash(*spread_by), salts))
     copies = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
     return join_on(salted, copies, [*keys, _SALT], how, conditions).drop(_SALT)
@@ -79,10 +81,17 @@ def orphans(rows: DataFrame, parents: DataFrame, spread_by: Sequence[str]) -> Da
     return lookup(rows, parents.distinct(), keys, spread_by, "left_anti", nulls_match=False)
 
 
-def _hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """Hashes of the keys that dominate a sample. They steer the salting, never the result."""
+def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, list[int]]:
+    """Hashes of the hot keys in a sample, by the number of parts that each is to be cut into.
+
+    They steer the salting, never the result, and are at most twice as many as the partitions.
+    """
+    most = math.ceil(shuffle_partitions(rows) / _HOT_LOAD)
     sample = rows.select(F.xxhash64(*keys).alias("key_hash")).sample(_SAMPLED_FRACTION, seed=1)
-    counts = sample.rollup("key_hash").count()
-    largest = dict(counts.orderBy(F.desc("count")).take(int(1 / _HOT_SHARE) + 1))
-    sampled = largest.pop(None, 0)
-    return [key for key, count in largest.items() if count > max(1, sampled * _HOT_SHARE)]
+    largest = dict(sample.rollup("key_hash").count().orderBy(F.desc("count")).take(most + 1))
+    limit = max(1, largest.pop(None, 0) / most)
+    hot = defaultdict(list)
+    for key_hash, count in largest.items():
+        if count > limit:
+            hot[2 ** math.ceil(1 + math.log2(count / limit))].append(key_hash)
+    return hot

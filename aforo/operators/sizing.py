@@ -1,4 +1,4 @@
-"""The one size check behind every broadcast in the library."""
+"""Size estimates that spare small tables needless steps. None of them forces a broadcast."""
 
 from pyspark.sql import DataFrame
 
@@ -10,7 +10,7 @@ _MOST_TASKS_FOR_A_SMALL_TABLE = 8
 def is_small(rows: DataFrame) -> bool:
     """Whether each table that ``rows`` is computed from is under the broadcast threshold.
 
-    This bounds any result that filters, aggregates or looks up those tables, and runs no job.
+    It goes by the size of the files and runs no job, so it is an estimate, not a bound on memory.
     With ``spark.sql.autoBroadcastJoinThreshold`` at -1 nothing is small.
     """
     limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
@@ -19,6 +19,12 @@ def is_small(rows: DataFrame) -> bool:
     return all(int(str(size)) <= limit for size in sizes)
 
 
+def will_be_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark's own estimate of the result is under its broadcast threshold."""
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(estimate)) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def measured(rows: DataFrame) -> DataFrame:
     """Store a result of a large table, so that it is computed once and judged by its own size."""
     return rows if is_small(rows) else materialize(rows)

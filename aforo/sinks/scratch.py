@@ -1,8 +1,13 @@
 """Intermediate results, kept in the shared folder so that losing an executor loses none."""
 
 import tempfile
+from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import partial
+from threading import Lock
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -11,7 +16,12 @@ from aforo.sinks.files import Location
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-_materialized: list[str] = []
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+_written: set[str] = set()
+_path_of: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_writers: Counter[SparkSession] = Counter()
+_writers_lock = Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -43,10 +53,14 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     Unlike a checkpoint, it can be read column by column and tells the optimizer its true size.
     """
-    path = scratch_path(rows.sparkSession, "rows")
-    rows.write.parquet(path)
-    _materialized.append(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    spark = rows.sparkSession
+    path = scratch_path(spark, "rows")
+    _written.add(path)
+    with _freeing_shuffles(spark):
+        rows.write.parquet(path)
+    stored = spark.read.schema(rows.schema).parquet(path)
+    _path_of[stored] = path
+    return stored
 
 
 def materialize_all(*tables: DataFrame) -> list[DataFrame]:
@@ -61,7 +75,40 @@ def materialize_with(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dic
     return materialize(rows.observe(observation, *named)), observation.get
 
 
+def discard(*tables: DataFrame) -> None:
+    """Remove tables as ``materialize`` returned them, once nothing will read them again.
+
+    Any other DataFrame is left alone.
+    """
+    for table in tables:
+        if (path := _path_of.pop(table, None)) in _written:
+            _written.remove(path)
+            Location(table.sparkSession, path).remove()
+
+
 def discard_materialized(spark: SparkSession) -> None:
     """Remove the tables that ``materialize`` wrote in this process, once no result needs them."""
-    while _materialized:
-        Location(spark, _materialized.pop()).remove()
+    while _written:
+        Location(spark, _written.pop()).remove()
+
+
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop a query's shuffle files as it ends, unless the session says otherwise.
+
+    They would stay until a garbage collection, although the stored result makes them useless.
+    """
+    with _writers_lock:
+        ours = spark in _writers or spark.conf.get(_SHUFFLE_CLEANUP_SETTING, None) is None
+        if ours:
+            _writers[spark] += 1
+            spark.conf.set(_SHUFFLE_CLEANUP_SETTING, True)
+    try:
+        yield
+    finally:
+        with _writers_lock:
+            if ours:
+                _writers[spark] -= 1
+                if not _writers[spark]:
+                    del _writers[spark]
+                    spark.conf.unset(_SHUFFLE_CLEANUP_SETTING)
