@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import date
+from uuid import uuid4
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ _STRICT = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "corrupt",
 }
+_SEAL = uuid4().hex
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
 _REPRINTED_NUMBER = r":(?<!\d:)\s*+(?:-0|-?\d++[.eE])"
@@ -25,14 +27,16 @@ def parse_whole(text: ColumnOrName, schema: str) -> Column:
     """Parse text that is exactly one JSON value of the given type; otherwise null.
 
     ``from_json`` alone ignores whatever follows the first value, takes a lone object for an array
-    and returns partial results. Inside an envelope, each of these shows.
+    and returns partial results. Inside an envelope, each of these shows. A text that breaks out of
+    the envelope adds a key to it or ends it early, and cannot know the seal that has to come last.
     """
-    envelope = F.concat(F.lit('{"items":['), text, F.lit('],"envelope_closed":true}'))
-    layout = f"items array<{schema}>, envelope_closed boolean, corrupt string"
+    envelope = F.concat(F.lit('{"parts":{"items":['), text, F.lit(f'],"{_SEAL}":[]}}}}'))
+    layout = f"parts map<string, array<{schema}>>, corrupt string"
 
     def only_item(parsed: Column) -> Column:
-        whole = parsed.envelope_closed & parsed.corrupt.isNull() & (F.size(parsed["items"]) == 1)
-        return F.when(whole, F.get(parsed["items"], 0))
+        items = parsed.parts["items"]
+        sealed = (F.map_keys(parsed.parts) == F.lit(["items", _SEAL])) & parsed.corrupt.isNull()
+        return F.when(sealed & (F.size(items) == 1), F.get(items, 0))
 
     # Passing the result through a lambda lets it be inspected without being parsed again.
     return F.get(F.transform(F.array(F.from_json(envelope, layout, _STRICT)), only_item), 0)

@@ -7,6 +7,7 @@ from aforo.functions.columns import ColumnOrName, as_column
 
 # Stricter than Spark's cast to double, which also accepts '5d', 'NaN' and hexadecimal.
 _NUMBER = r"\A\s*+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\s*+\z"
+_PARTS = r"\A\s*+([+-]?)(\d*+)\.?(\d*+)[eE]?([+-]?\d*+)"
 _DIGITS_EXACT_IN_A_DOUBLE = 15
 
 
@@ -38,12 +39,19 @@ def quantity(text: ColumnOrName) -> Column:
 
 
 def _truncated(number: Column) -> Column:
-    # A long fraction goes first, or 2.99999999999999999 would be read as 3.
-    whole = F.regexp_replace(number, r"\.\d++\s*+\z", ".0")
-    exact = F.when(F.octet_length(number) > _DIGITS_EXACT_IN_A_DOUBLE, whole).otherwise(number)
+    is_long = F.octet_length(number) > _DIGITS_EXACT_IN_A_DOUBLE
+    exact = F.when(is_long, _without_fraction(number)).otherwise(number)
     return exact.try_cast("double").try_cast("int")
 
 
+def _without_fraction(number: Column) -> Column:
+    """The text less the digits behind its shifted point; a double would round 2.99...9 up to 3."""
+    sign, whole, fraction, power = (F.regexp_extract(number, _PARTS, n) for n in range(1, 5))
+    exponent = F.coalesce(power.try_cast("double"), F.lit(0))
+    point = F.least(F.greatest(F.length(whole) + exponent, F.lit(0)), F.lit(2**30)).cast("int")
+    return F.format_string("%s0.%s0e%d", sign, F.left(F.concat(whole, fraction), point), point)
+
+
 def percent_sql(part: str, whole: str) -> str:
     """SQL for 100 * part / whole as decimal(5,2), half up, in exact integer arithmetic."""
     hundredths = f"(20000BD * ({part}) + ({whole})) DIV (2BD * ({whole}))"

@@ -50,6 +50,13 @@ def test_quantities_are_truncated_and_default_to_zero(check):
         "-2147483648.9": -(2**31),
         "2." + "9" * 30: 2,
         "1e-999": 0,
+        "2.99999999999999999e0": 2,
+        "2147483647.9999999999e0": 2**31 - 1,
+        "-0.0299999999999999999999E+3": -29,
+        "299999999999999999999e-20": 2,
+        "0" * 20 + "12e3": 12_000,
+        "0.0e" + "9" * 30: 0,
+        "7e-" + "9" * 30: 0,
     }
     other = dict.fromkeys(
         [None, "", "1,5", "5d", "NaN", "Infinity", "0x1p3", ".", "1e", "1.2.3", "٣"], 0
@@ -58,7 +65,7 @@ def test_quantities_are_truncated_and_default_to_zero(check):
     check(numbers.is_numeric, dict.fromkeys(numeric, True) | dict.fromkeys(other, False))
 
 
-@pytest.mark.parametrize("value", ["2147483648", "-2147483649", "1e999"])
+@pytest.mark.parametrize("value", ["2147483648", "-2147483649", "1e999", "1e" + "9" * 30])
 def test_an_overflowing_quantity_fails(check, value):
     check(numbers.try_quantity, {value: None})
     with pytest.raises(SparkRuntimeException, match="32-bit"):
@@ -119,6 +126,7 @@ def test_only_a_whole_array_of_objects_gives_records(check):
         "[{},]",
     ]
     broken += ["[{'a':1}]", '[{"a":NaN}]', '[{"a":01}]']
+    broken += ['[{"a":"1"}]],"x":[1', '[]],"x":[', '[]],"items":[[]', '[]]},"x":{"y":[', "[]]}}"]
     good = {" [ ] ": [], '[{"a":"","A":null},{}]': [{"a": "", "A": None}, {}]}
     check(json_text.parse_records, good | dict.fromkeys(broken))
 
