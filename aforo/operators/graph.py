@@ -4,17 +4,12 @@ Every pass is written to the shared folder, which cuts its lineage and survives
 Loops run until the result stands, never for a fixed number of passes.
 """
 
-import math
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aforo.operators.joins import lookup
-from aforo.sinks.scratch import discard, materialize, materialize_with
-
-MAX_LOCAL_LINKS = 1_000_000
+from aforo.functions.columns import total
+from aforo.operators.joins import hot_keys, lookup, salted_join
+from aforo.sinks.scratch import discard, materialize, materialize_all, materialize_with
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -86,60 +81,34 @@ def follow_chains(links: DataFrame) -> DataFrame:
 
 
 def page_rank(
-    links: DataFrame,
-    damping: float = 0.85,
-    tolerance: float = 1e-12,
-    max_local_links: int = MAX_LOCAL_LINKS,
+    links: DataFrame, damping: float = 0.85, tolerance: float = 1e-12, steps_per_pass: int = 6
 ) -> DataFrame:
     """The ``score`` of each ``node`` under weighted ``source``, ``target``, ``weight`` links.
 
     A link of weight 0 only declares its nodes. A node without outgoing weight shares its score
     with all nodes, which amounts to letting that score leak and rescaling to 1 at the end.
 
-    Convergence can take over a hundred passes. Up to ``max_local_links`` links, counted first,
-    they are done on arrays in the application; a larger graph is iterated by joins.
+    A pass is one query of ``steps_per_pass`` iterations, which all reuse one shuffle of the links.
+    The unscaled scores only grow, so the growth of their sum bounds the error that remains.
     """
-    links, size = materialize_with(links, links=F.count("*"))
-    if 0 < size["links"] <= max_local_links:
-        return _rank_on_arrays(links, damping, tolerance)
-    return _rank_by_joins(links, damping, tolerance)
-
-
-def _rank_on_arrays(links: DataFrame, damping: float, tolerance: float) -> DataFrame:
-    table = links.toArrow()
-    ends = pa.concat_arrays([*table["source"].chunks, *table["target"].chunks]).dictionary_encode()
-    nodes = ends.dictionary
-    source, target = np.split(ends.indices.to_numpy(), 2)
-    weight = table["weight"].to_numpy().astype(float)
-    outgoing = np.bincount(source, weight)[source]
-    passed_on = damping * np.divide(weight, outgoing, out=np.zeros_like(weight), where=weight > 0)
-
-    score = np.ones(len(nodes))
-    for _ in range(math.ceil(math.log(tolerance, damping))):
-        score = 1 + np.bincount(target, passed_on * score[source], len(nodes))
-    ranks = pa.table({"node": nodes, "score": score / score.sum()})
-    return links.sparkSession.createDataFrame(ranks)
-
-
-def _rank_by_joins(links: DataFrame, damping: float, tolerance: float) -> DataFrame:
-    """A score sums what reaches its node in every pass; ``moving`` is what came in the last."""
     weighted = links.where("weight > 0")
     outgoing = weighted.groupBy("source").agg(F.sum("weight").alias("outgoing"))
-    shares = materialize(lookup(weighted, outgoing, ["source"], ["target"]))
-    nodes = links.select(F.explode(F.array("source", "target")).alias("node")).distinct()
-    state = nodes.withColumns({"score": F.lit(1.0), "moving": F.lit(1.0)})
+    share = (damping * F.col("weight") / F.col("outgoing")).alias("share")
+    nodes = links.select(F.explode(F.array("source", "target")).alias("source")).distinct()
+    shares, own = materialize_all(
+        lookup(weighted, outgoing, ["source"], ["target"]).select("source", "target", share),
+        nodes.withColumn("score", F.lit(1.0)),
+    )
+    hot, fading = hot_keys(shares, ["source"]), damping**steps_per_pass
+    scores, stored, reached = own, [], 0.0
     while True:
-        state, sums = materialize_with(state, score=F.sum("score"), moving=F.sum("moving"))
-        if not sums["moving"] or sums["moving"] <= tolerance * sums["score"]:
-            return state.select("node", (F.col("score") / (sums["score"] or 1.0)).alias("score"))
-        senders = state.where("moving > 0").selectExpr("node AS source", "moving")
-        received = (
-            lookup(shares, senders, ["source"], ["target"], "inner")
-            .groupBy(F.col("target").alias("node"))
-            .agg(F.sum(damping * F.expr("moving * weight / outgoing")).alias("received"))
-        )
-        state = (
-            state.join(received, "node", "left")
-            .fillna(0.0, ["received"])
-            .selectExpr("node", "score + received AS score", "received AS moving")
-        )
+        for _ in range(steps_per_pass):
+            sent = salted_join(shares, scores, ["source"], ["target"], hot, "inner")
+            arriving = own.union(sent.selectExpr("target", "share * score"))
+            scores = arriving.groupBy("source").agg(F.sum("score").alias("score"))
+        scores, sums = materialize_with(scores, score=total("score"))
+        discard(*stored)
+        stored, growth, reached = [scores], sums["score"] - reached, sums["score"]
+        if growth * fading / (1 - fading) <= tolerance * reached:
+            discard(shares, own)
+            return scores.select("source", F.col("score") / (reached or 1.0)).toDF("node", "score")

@@ -2,17 +2,20 @@
 
 import math
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from aforo.functions.columns import total
 from aforo.operators.sizing import is_small, shuffle_partitions, will_be_broadcast
+from aforo.sinks.scratch import materialize_with
 
 _SAMPLED_FRACTION = 0.02
 # A key is hot if it would fill more than this part of a shuffle partition.
 _HOT_LOAD = 0.5
 _SALT = "_salt"
+_LIST_BYTES = 1 << 20
 
 
 def join_on(
@@ -51,7 +54,20 @@ def lookup(
     """
     if not nulls_match:
         table = table.dropna(subset=list(keys))
-    hot = {} if is_small(rows) or will_be_broadcast(table) else _hot_keys(rows, keys)
+    hot = {} if will_be_broadcast(table) else hot_keys(rows, keys)
+    return salted_join(rows, table, keys, spread_by, hot, how, conditions)
+
+
+def salted_join(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    hot: Mapping[int, list[int]],
+    how: str,
+    conditions: Sequence[Column] = (),
+) -> DataFrame:
+    """``lookup`` with the ``hot_keys`` already known, for rows that are joined again and again."""
     if not hot:
         return join_on(rows, table, keys, how, conditions)
     key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
@@ -62,6 +78,25 @@ def lookup(
     return join_on(salted, copies, [*keys, _SALT], how, conditions).drop(_SALT)
 
 
+def every_combination(rows: DataFrame, values: DataFrame) -> DataFrame:
+    """Each row with each of the one-column text ``values``, where that product is the result itself.
+
+    The values are measured first. Up to a mebibyte of them travel with the tasks as one list. More
+    are cut into lists of about that size, and the rows are copied to each list.
+    """
+    [name] = values.columns
+    stored, seen = materialize_with(values, size=total(F.octet_length(name)) + 16 * F.count("*"))
+    lists, listed = math.ceil(seen["size"] / _LIST_BYTES), F.collect_list(F.struct(name))
+    if lists <= 1:
+        paired = rows.withColumn("_values", stored.agg(listed).scalar())
+    else:
+        number = F.pmod(F.hash(name), lists).alias("_list")
+        parts = stored.groupBy(number).agg(listed.alias("_values"))
+        copies = rows.withColumn("_list", F.explode(F.sequence(F.lit(0), F.lit(lists - 1))))
+        paired = lookup(copies, parts, ["_list"], rows.columns)
+    return paired.select(*rows.columns, F.inline("_values"))
+
+
 def flag_known(
     rows: DataFrame,
     known: DataFrame,
@@ -81,11 +116,13 @@ def orphans(rows: DataFrame, parents: DataFrame, spread_by: Sequence[str]) -> Da
     return lookup(rows, parents.distinct(), keys, spread_by, "left_anti", nulls_match=False)
 
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, list[int]]:
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, list[int]]:
     """Hashes of the hot keys in a sample, by the number of parts that each is to be cut into.
 
     They steer the salting, never the result, and are at most twice as many as the partitions.
     """
+    if is_small(rows):
+        return {}
     most = math.ceil(shuffle_partitions(rows) / _HOT_LOAD)
     sample = rows.select(F.xxhash64(*keys).alias("key_hash")).sample(_SAMPLED_FRACTION, seed=1)
     largest = dict(sample.rollup("key_hash").count().orderBy(F.desc("count")).take(most + 1))

@@ -5,17 +5,18 @@ blocks, themselves a much shorter running total, are joined back. Blocks are fun
 data, not of how it happens to be partitioned, so a task that is run again gives the same rows.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from aforo.functions.columns import ColumnOrName, as_column
-from aforo.operators.sizing import is_small
+from aforo.operators.sizing import is_small, shuffle_partitions
 
-# A block of rows spans 2**8 values of the order, and a block of block totals 2**19 blocks.
-_ROW_BLOCK_BITS = 8
-_TOTAL_BLOCK_BITS = 19
+# No window spans more than 2**20 values of the order. Rows get smaller blocks, down to 2**8, where
+# that is needed to give each shuffle partition several.
+_LARGEST_BLOCK_BITS, _SMALLEST_BLOCK_BITS = 20, 8
+_BLOCKS_PER_PARTITION = 16
 
 
 def preceding_total(
@@ -28,12 +29,11 @@ def preceding_total(
     """Add ``name``: the sum of ``value`` over the earlier rows of the row's partition.
 
     ``order_by`` are non-null integer columns that together are unique within a partition. Blocks
-    are ranges of their values, so a window's size is bounded however those are spread.
+    are ranges of their values, so a window's size is bounded however those are spread. The order
+    of a large table is read three times, so store ``rows`` first if they are costly to compute.
     """
-    shifts = list(_shifts(rows, order_by))
-    if is_small(rows):
-        # It has so few blocks that their totals need no blocks of their own.
-        del shifts[1:]
+    # A small table has so few blocks that their totals need no blocks of their own.
+    shifts = [_SMALLEST_BLOCK_BITS] if is_small(rows) else _shifts(rows, order_by)
     # Inside a struct, a null key equals itself in the joins.
     group = {"_group": F.struct(*partition_by)} if partition_by else {}
     prepared = rows.withColumns({"_amount": as_column(value), **group})
@@ -41,15 +41,24 @@ def preceding_total(
     return totalled.drop("_amount", *group).withColumnRenamed("_earlier", name)
 
 
-def _shifts(rows: DataFrame, order_by: Sequence[str]) -> Iterator[int | None]:
-    """How each level coarsens the order: by some bits of its last column or, None, by all of it."""
-    types = dict(rows.dtypes)
-    used = _ROW_BLOCK_BITS
-    for column in reversed(order_by):
-        yield used or None
-        remaining = (32 if types[column] == "int" else 64) - used
-        yield from [_TOTAL_BLOCK_BITS] * ((remaining - 1) // _TOTAL_BLOCK_BITS)
-        used = 0
+def _shifts(rows: DataFrame, order_by: Sequence[str]) -> list[int | None]:
+    """How each level coarsens the order: by some bits of its last column or, None, by all of it.
+
+    There are only as many levels as the ranges of the values call for, usually one or two.
+    """
+    ranges = rows.agg(*(F.struct(F.min(name), F.max(name)) for name in order_by)).first()
+    widths = [((high or 0) - (low or 0)).bit_length() for low, high in ranges]
+    wanted = widths[-1] - (shuffle_partitions(rows) * _BLOCKS_PER_PARTITION).bit_length()
+    shifts = [min(max(wanted, _SMALLEST_BLOCK_BITS), _LARGEST_BLOCK_BITS)]
+    widths[-1] = max(widths[-1] - shifts[0], 0)
+    while sum(widths) > _LARGEST_BLOCK_BITS:
+        if widths[-1] > _LARGEST_BLOCK_BITS:
+            shifts.append(_LARGEST_BLOCK_BITS)
+            widths[-1] -= _LARGEST_BLOCK_BITS
+        else:
+            shifts.append(None)
+            widths.pop()
+    return shifts
 
 
 def _sum_earlier(
@@ -98,7 +107,7 @@ def over_previous_rows(
     A partition is cut into blocks of consecutive rows, and the tail of each block is copied to
     the next, where it is seen by the window and then dropped.
     """
-    size = max(2**_ROW_BLOCK_BITS, count)
+    size = max(2**_SMALLEST_BLOCK_BITS, count)
     numbered = number_rows(rows, order_by, "_row", start=0, partition_by=partition_by)
     home, reached = F.expr(f"_row DIV {size}"), F.expr(f"(_row + {count}) DIV {size}")
     window = Window.partitionBy(*partition_by, "_block").orderBy("_row").rowsBetween(-count, -1)

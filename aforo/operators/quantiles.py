@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from aforo.operators.joins import lookup
 from aforo.operators.ordering import preceding_total
+from aforo.operators.sizing import measured
 
 
 def median_of_histogram(
@@ -17,6 +18,7 @@ def median_of_histogram(
     ``histogram`` has one row per key and value. Spark's exact percentile would gather all of a
     group's values in one buffer; here the median is where the running weight crosses one half.
     """
+    histogram = measured(histogram)
     sizes = histogram.groupBy(*keys).agg(F.sum(weight).alias("_size"))
     running = preceding_total(histogram, weight, [value], "_before", keys)
     return (

@@ -39,12 +39,12 @@ def all_snapshots(extracts: DataFrame, registry: DataFrame, as_of: date) -> Data
 def with_next_snapshot(rows: DataFrame, extracts: DataFrame, as_of: date) -> DataFrame:
     """Add ``next_date``, the snapshot after each row's ``extract_date``; null for the last.
 
-    The table that is sorted and broadcast here has one row per calendar day at most.
+    The table that is sorted here has one row per calendar day at most.
     """
     dates = extracts.where(F.col("extract_date") < as_of).select("extract_date").distinct()
     following = F.lead("extract_date").over(Window.orderBy("extract_date"))
     calendar = dates.withColumn("next_date", F.coalesce(following, F.lit(as_of)))
-    return rows.join(F.broadcast(calendar), "extract_date", "left")
+    return lookup(rows, measured(calendar), ["extract_date"], rows.columns)
 
 
 def latest_extract(extracts: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from aforo.functions.codes import department_code
 from aforo.functions.text import clean_or_default, clean_text
 from aforo.operators.dedup import first_per_key
 from aforo.operators.ordering import number_rows
+from aforo.operators.sizing import measured
 from aforo.schemas import PROVIDERS, REGISTRY
 from aforo.sources.tables import read_table
 
@@ -103,7 +104,7 @@ def providers_by_nit(
 
 def providers(registry: DataFrame, order: str = REGISTRY.key) -> DataFrame:
     """The provider dimension, numbered from 1 in order of first appearance."""
-    numbered = number_rows(providers_by_nit(registry, order), FIRST_SEEN, PROVIDERS.key)
+    numbered = number_rows(measured(providers_by_nit(registry, order)), FIRST_SEEN, PROVIDERS.key)
     return numbered.select(*PROVIDERS.columns)
 
 

@@ -115,7 +115,7 @@ def fact_capacity(spark: SparkSession, data_dir: str) -> DataFrame:
     keys = measured(providers(registry).select(NIT, PROVIDERS.key))
     records = typed_records(spread(capacity, CAPACITY.key))
     accepted, _ = split_matched(match_providers(records, keys))
-    return facts(accepted)
+    return facts(materialize(accepted.drop(NIT)))
 
 
 def quarantine_rejects(

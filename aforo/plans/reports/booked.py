@@ -64,7 +64,7 @@ def flat_extract(registry: DataFrame, capacity: DataFrame) -> DataFrame:
     )
     # Numbered before the filter, so that the ids are those of the fact table.
     return (
-        number_rows(matched, CAPACITY.key, FACTS.key)
+        number_rows(measured(matched), CAPACITY.key, FACTS.key)
         .where(F.col(MUNICIPALITIES.key).isNotNull())
         .select(FACTS.key, *described, *MEASURES)
     )

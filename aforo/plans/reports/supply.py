@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from aforo.functions.codes import department_code, padded_municipality
 from aforo.functions.columns import total
 from aforo.functions.numbers import percent
-from aforo.operators.joins import join_on
-from aforo.operators.sizing import shuffle_partitions
+from aforo.operators.joins import every_combination, join_on
 from aforo.plans.model.dimensions import NIT, providers_by_nit, sites
 from aforo.plans.reports.series import SERVICE, latest_reports
 from aforo.schemas import CAPACITY, REGISTRY
@@ -123,13 +122,8 @@ def coverage_gaps(current: DataFrame, registry: DataFrame) -> DataFrame:
     alternatives = covered.groupBy(department, "grupo").agg(F.count("*").alias("alternativas"))
 
     # Each place is asked about each group, and nearly every such question is a row of the result.
-    # Places are dealt to shards and the groups copied to each, so neither list has to fit a task.
-    shards = shuffle_partitions(registry)
-    places = registry.select(place).dropna().distinct()
-    groups = offers.select("grupo").distinct()
-    asked = places.select("*", department, F.pmod(F.hash("*"), shards).alias("shard")).join(
-        groups.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))), "shard"
-    )
+    places = registry.select(place).dropna().distinct().select("*", department)
+    asked = every_combination(places, offers.select("grupo").distinct())
     return (
         asked.join(covered, ["municipio_codigo", "grupo"], "left_anti")
         .join(alternatives, ["departamento_codigo", "grupo"], "left")

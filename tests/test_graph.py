@@ -1,11 +1,14 @@
 import random
 from collections import Counter
+from pathlib import Path
+from urllib.parse import urlsplit
 
 import numpy as np
 import pytest
 
 from aforo.operators.graph import connected_components, follow_chains, page_rank
 from aforo.plans.networks.links import municipality_hub_rank
+from aforo.sinks.scratch import scratch_path
 from tests.support import duckdb_rows, frame, tuples
 
 
@@ -46,11 +49,10 @@ def test_a_cycle_is_an_error(spark):
         follow_chains(frame(spark, "node int, next int", [(1, 2), (2, 1), (3, None)]))
 
 
-@pytest.mark.parametrize("max_local_links", [100, 0])
-def test_both_ways_to_rank_solve_the_same_system(spark, max_local_links):
+def test_ranks_solve_the_linear_system(spark, either_size):
     links = [("a", "b", 3), ("a", "c", 1), ("b", "a", 1), ("d", "c", 2), ("e", "e", 0)]
     rows = frame(spark, "source string, target string, weight bigint", links)
-    ranks = page_rank(rows, damping=0.3, tolerance=1e-5, max_local_links=max_local_links)
+    ranks = page_rank(rows, damping=0.3, tolerance=1e-5)
     assert dict(tuples(ranks)) == pytest.approx(solved_ranks(links, 0.3), abs=1e-5)
 
 
@@ -67,3 +69,17 @@ def test_hub_rank(spark, request, tables):
     found = tuples(municipality_hub_rank(spark, folder))
     assert {row[0]: row[2] for row in found} == pytest.approx(solved_ranks(links, 0.85), rel=1e-10)
     assert all(external == incoming[code] for code, external, _ in found)
+
+
+def test_loops_leave_only_their_last_pass(spark):
+    chain = [(n, n + 1) for n in range(9)]
+    links = frame(spark, "source int, target int", chain)
+    for loop in (
+        lambda: connected_components(links),
+        lambda: follow_chains(frame(spark, "node int, next int", [*chain, (9, None)])),
+        lambda: page_rank(links.selectExpr("*", "1 AS weight"), steps_per_pass=3),
+    ):
+        folder = Path(urlsplit(scratch_path(spark, "any")).path).parent
+        before = set(folder.glob("rows-*"))
+        assert loop().count() >= 9
+        assert len(set(folder.glob("rows-*")) - before) == 1

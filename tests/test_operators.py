@@ -11,12 +11,12 @@ from aforo.errors import MissingColumns
 from aforo.operators.conform import conform, union_batches
 from aforo.operators.constraints import Constraints, violations
 from aforo.operators.dedup import drop_repeats, first_per_key, last_per_key
-from aforo.operators.joins import flag_known, join_on, lookup, orphans
+from aforo.operators.joins import every_combination, flag_known, hot_keys, join_on, lookup, orphans
 from aforo.operators.ordering import number_rows, over_previous_rows, preceding_total
 from aforo.operators.profile import profile
 from aforo.operators.quantiles import median_of_histogram
 from aforo.operators.sizing import is_small, measured, spread
-from tests.support import frame, settings, tuples
+from tests.support import frame, plan_of, settings, tuples
 
 NO_COALESCING = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -56,6 +56,40 @@ def test_a_lookup_splits_a_key_that_holds_a_third_of_the_rows(spark, as_if_large
         assert largest_partition(joined) < 20_000
 
 
+def test_the_share_that_makes_a_key_hot_follows_the_partitions(spark, as_if_large):
+    rows = spark.range(500_000).selectExpr("if(id % 250 = 0, -1, id) AS key")
+    assert not hot_keys(rows, ["key"])
+    with settings(spark, {"spark.sql.shuffle.partitions": "500"}):
+        assert [len(keys) for keys in hot_keys(rows, ["key"]).values()] == [1]
+
+
+def test_a_small_file_that_blows_up_is_not_forced_into_a_broadcast(spark):
+    table = spark.range(50_000).selectExpr("id AS key", "repeat(string(id), 20) AS wide")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "500k"}):
+        assert is_small(table)
+        assert "Broadcast" not in plan_of(lookup(spark.range(10**6).toDF("key"), table, ["key"], ["key"]))
+
+
+@pytest.mark.parametrize("list_bytes", [20, 1000])
+def test_every_combination_comes_once_however_the_values_are_cut(spark, monkeypatch, list_bytes):
+    monkeypatch.setattr("aforo.operators.joins._LIST_BYTES", list_bytes)
+    names = [None, "", "a", "bb"]
+    values = frame(spark, "name string", [(name,) for name in names])
+    expected = [(number, name) for number in range(3) for name in names]
+    assert tuples(every_combination(spark.range(3), values)) == expected
+
+
+def test_a_running_total_has_only_the_levels_that_its_values_need(spark, as_if_large):
+    def totals(major: str, minor: str):
+        rows = spark.range(1000).selectExpr("id", f"{major} AS a", f"{minor} AS b")
+        return preceding_total(rows, F.lit(1), ["a", "b"], "before")
+
+    narrow = totals("id DIV 10", "id % 10 * 5000")
+    wide = totals("shiftleft(id DIV 10, 50)", "shiftleft(id % 10 - 5, 45)")
+    assert plan_of(narrow).count(") Window") == 2
+    assert narrow.union(wide).where("before = id").count() == 2000
+
+
 def test_only_small_inputs_are_broadcast_or_spread(spark, tmp_path):
     rows = spark.range(50_000).selectExpr("xxhash64(id) AS id", "id % 2 AS key")
     rows.write.parquet(f"{tmp_path}/t")
