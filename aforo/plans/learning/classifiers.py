@@ -1,14 +1,10 @@
 """Classifiers for two labels that the sources often leave out: care level and provider class."""
 
-import math
-
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aforo.functions.text import NOT_REPORTED, fold_text
+from aforo.operators.dedup import last_per_key
 from aforo.operators.joins import lookup
 from aforo.operators.sizing import measured
 from aforo.plans.learning.holdout import holdout, in_training
@@ -21,13 +17,8 @@ from aforo.sources.tables import read_table
 
 CARE_LEVELS = ("1", "2", "3")
 
-# A word counts if this many training names have it, or 1% of them if that is fewer. Rarer words
-# are proper names.
-_FEWEST_NAMES_PER_WORD = 3
-_VOCABULARY = 20_000
-
-# The registry has a handful of classes. Beyond this many, spellings are slips not worth learning.
-_MOST_CLASSES = 64
+# Each term starts as if so many names of typical classes had it, which keeps rare words quiet.
+_PRIOR_NAMES_PER_TERM = 5
 
 
 def _declared_levels(capacity: DataFrame) -> DataFrame:
@@ -84,41 +75,63 @@ def estimate_care_levels(capacity: DataFrame) -> DataFrame:
     )
 
 
-def estimate_provider_classes(dimension: DataFrame) -> DataFrame:
-    """Naive Bayes over the common words of a provider's name, its length and its legal nature."""
-    stated = F.col("clase_prestador")
-    words = F.regexp_extract_all(fold_text("prestador_nombre"), F.lit(r"[\p{L}.]+"), 0)
+def _name_terms() -> Column:
+    """The distinct words of a provider's name, their number and the provider's legal nature."""
+    words = F.regexp_extract_all(fold_text("prestador_nombre"), F.lit(r"[\p{L}\p{N}.]+"), 0)
+    words = F.coalesce(words, F.array())
     marks = F.array(
-        F.concat(F.lit("nature="), fold_text("naturaleza_juridica")),
-        F.concat(F.lit("words="), F.size("words").cast("string")),
+        F.format_string("nature=%s", fold_text("naturaleza_juridica")),
+        F.format_string("words=%d", F.size(words)),
     )
-    described = checkpoint(
-        dimension.withColumns(
-            {"clase_declarada": F.when(~stated.isin(NOT_REPORTED, ""), stated), "words": words}
-        ).select(
-            PROVIDERS.key,
-            "clase_declarada",
-            holdout("clase_declarada", PROVIDERS.key),
-            F.concat("words", marks).alias("terms"),
-        )
+    return F.array_union(words, marks)
+
+
+def _class_evidence(training: DataFrame, priors: DataFrame) -> DataFrame:
+    """What each ``term`` adds to the log-odds of each class that it was seen with.
+
+    A term's classes are smoothed towards the priors. That lowers all the classes it was not seen
+    with alike, so these need no rows.
+    """
+    counts = (
+        training.select("clase_declarada", F.explode(_name_terms()).alias("term"))
+        .groupBy("term", "clase_declarada")
+        .count()
+    )
+    return lookup(counts, priors, ["clase_declarada"], ["term"]).selectExpr(
+        "term",
+        "clase_declarada AS clase_estimada",
+        "prior",
+        f"ln(1 + count / ({_PRIOR_NAMES_PER_TERM} * prior)) AS evidence",
+    )
+
+
+def estimate_provider_classes(dimension: DataFrame) -> DataFrame:
+    """Naive Bayes over the words of a provider's name, their number and its legal nature.
+
+    The model is a table of counts by term and class that is joined to the terms, so it takes any
+    number of either. A name without a known term gets the commonest class.
+    """
+    inputs, stated = ["prestador_nombre", "naturaleza_juridica"], F.col("clase_prestador")
+    described = materialize(
+        dimension.withColumn("clase_declarada", F.when(~stated.isin(NOT_REPORTED, ""), stated))
+        .select(PROVIDERS.key, *inputs, "clase_declarada")
+        .select("*", holdout("clase_declarada", PROVIDERS.key))
     )
     training = described.where(in_training())
-    estimate = F.lit(None).cast("string")
-    sizes = training.groupBy("clase_declarada").count().orderBy(F.desc("count"), "clase_declarada")
-    if examples := dict(sizes.take(_MOST_CLASSES)):
-        classes = F.lit(list(examples))
-        labelled = training.withColumn(
-            "label", F.array_position(classes, F.col("clase_declarada")) - 1
-        )
-        fewest = min(_FEWEST_NAMES_PER_WORD, math.ceil(sum(examples.values()) / 100))
-        counter = CountVectorizer(
-            inputCol="terms", outputCol="features", minDF=fewest, vocabSize=_VOCABULARY, binary=True
-        )
-        model = Pipeline(stages=[counter, NaiveBayes(modelType="bernoulli", smoothing=0.1)])
-        described = model.fit(labelled.where("label >= 0")).transform(described)
-        estimate = classes[F.col("prediction").cast("int")]
-    return described.select(
-        PROVIDERS.key, "clase_declarada", "conjunto", estimate.alias("clase_estimada")
+    prior = F.count("*") / training.agg(F.count("*")).scalar()
+    priors = materialize(training.groupBy("clase_declarada").agg(prior.alias("prior")))
+    names = described.select(*inputs).distinct()
+    terms = names.withColumn("term", F.explode(_name_terms()))
+    odds = (
+        lookup(terms, materialize(_class_evidence(training, priors)), ["term"], inputs, "inner")
+        .groupBy(*inputs, "clase_estimada")
+        .agg(F.expr("round(ln(max(prior)) + sum(evidence), 9) AS odds"))
+    )
+    best = last_per_key(odds, inputs, "odds", "clase_estimada")
+    commonest = priors.agg(F.expr("max(struct(prior, clase_declarada)).clase_declarada")).scalar()
+    estimate = F.coalesce("clase_estimada", commonest).alias("clase_estimada")
+    return lookup(described, best, inputs, [PROVIDERS.key]).select(
+        PROVIDERS.key, "clase_declarada", "conjunto", estimate
     )
 
 

@@ -1,19 +1,19 @@
 """Peer groups of sites, by their mix of service groups."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from aforo.operators.joins import lookup
+from aforo.operators.ordering import number_rows
 from aforo.operators.sizing import measured
 from aforo.plans.reports.series import latest_reports
 from aforo.schemas import CAPACITY
-from aforo.sinks.scratch import checkpoint, materialize
+from aforo.sinks.scratch import checkpoint, materialize, materialize_with
 from aforo.sources.tables import read_table
 
-_DIMENSIONS = 64
-
 
 def _profiles(current: DataFrame) -> DataFrame:
     """One row per site and group that it offers, with the group's ``share`` of the site's units."""
@@ -23,30 +23,29 @@ def _profiles(current: DataFrame) -> DataFrame:
     return per_group.join(per_site, "sede").withColumn("share", F.expr("units / unidades"))
 
 
-def _cluster(profiles: DataFrame, k: int) -> DataFrame:
-    """Each site's ``segmento`` by k-means.
+def _vectors(profiles: DataFrame) -> DataFrame:
+    """Each site's profile as a sparse vector, ``features``, in which every group has a dimension."""
+    names = profiles.select("grupo").distinct().withColumn("order", F.xxhash64("grupo"))
+    groups, seen = materialize_with(number_rows(names, "order", "dimension", 0), n=F.count("*"))
+    entries = F.sort_array(F.collect_list(F.struct("dimension", "share"))).alias("entries")
+    # Spark has no function that makes a sparse vector, but it reads one from its stored form.
+    stored_form = F.expr(
+        f"named_struct('features', named_struct('type', 0, 'size', {seen['n']}, "
+        "'indices', entries.dimension, 'values', entries.share))"
+    )
+    parsed = F.from_json(F.to_json(stored_form), StructType().add("features", VectorUDT()))
+    sites = lookup(profiles, groups, ["grupo"], ["sede"]).groupBy("sede").agg(entries)
+    return sites.select("sede", parsed["features"].alias("features"))
 
-    Group names are typed by hand and have no bound. The weightiest get a dimension each, and any
-    others share the remaining ones by hash.
-    """
-    weights = profiles.groupBy("grupo").agg(F.sum("share").alias("weight"))
-    main = [row.grupo for row in weights.orderBy(F.desc("weight"), "grupo").take(_DIMENSIONS // 2)]
-    if not main:
+
+def _cluster(profiles: DataFrame, k: int) -> DataFrame:
+    """Each site's ``segmento`` by k-means."""
+    if profiles.isEmpty():
         return profiles.select("sede", F.lit(0).alias("segmento"))
-    own = F.array_position(F.lit(main), F.col("grupo")).cast("int")
-    dimension = F.when(own > 0, own).otherwise(len(main) + 1 + F.pmod(F.hash("grupo"), len(main)))
-    vectors = checkpoint(
-        profiles.groupBy("sede", "unidades", dimension.alias("dimension"))
-        .agg(F.expr("sum(units) / unidades AS share"))
-        .groupBy("sede")
-        .agg(F.expr("map_from_entries(collect_list(struct(dimension, share))) AS shares"))
-        .selectExpr(
-            "sede", f"transform(sequence(1, {2 * len(main)}), d -> nvl(shares[d], 0)) AS mix"
-        )
-        .select("sede", array_to_vector("mix").alias("features"))
-    )
-    model = KMeans(k=k, seed=1, tol=1e-3, predictionCol="segmento").fit(vectors)
-    return model.transform(vectors).drop("features")
+    vectors = checkpoint(_vectors(profiles))
+    # The block solver fails when there are fewer distinct profiles than segments.
+    means = KMeans(k=k, seed=1, tol=1e-3, solver="row", predictionCol="segmento")
+    return means.fit(vectors).transform(vectors).drop("features")
 
 
 def segment_sites(current: DataFrame, k: int) -> DataFrame:

@@ -1,5 +1,7 @@
 """The models beat a constant answer on held-out rows, and never see those rows' labels."""
 
+import random
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -13,14 +15,14 @@ from aforo.plans.learning.classifiers import (
 )
 from aforo.plans.learning.holdout import TEST, TRAINING, UNLABELLED
 from aforo.plans.learning.imputation import impute_quantities, quantity_imputation
-from aforo.plans.learning.linkage import site_linkage_model
-from aforo.plans.learning.segments import site_segments
+from aforo.plans.learning.linkage import FIELDS, site_linkage_model
+from aforo.plans.learning.segments import segment_sites, site_segments
 from aforo.plans.model.dimensions import dim_provider
 from aforo.plans.model.facts import QUANTITY_TEXT
 from aforo.schemas import CAPACITY
 from aforo.sources.tables import read_table
 from tests import golden
-from tests.support import data_folder, expected_rows, rows_of, tuples
+from tests.support import data_folder, expected_rows, frame, rows_of, tuples
 
 ESTIMATES = {
     care_level_model: "nivel_estimado",
@@ -135,3 +137,50 @@ def test_segments_are_tight_and_distances_exact(spark, request, tables):
     offsets = profiles - profiles.groupby(found.segmento).transform("mean")
     assert np.allclose(found.distancia, np.linalg.norm(offsets, axis=1), atol=1e-7)
     assert (found.distancia**2).sum() <= ((profiles - profiles.mean()) ** 2).to_numpy().sum() / 2
+
+
+def made_up_word(draw: random.Random) -> str:
+    return "".join(draw.choices("ABCDEFGHILMNOPRSTUV", k=7))
+
+
+def test_any_number_of_classes_and_words_is_learnt(spark):
+    draw = random.Random(1)
+    marks = [made_up_word(draw) for _ in range(199)]
+    rows = [
+        (n, " ".join([marks[n % 199], *(made_up_word(draw) for _ in range(8))]), "X", f"C{n % 199}")
+        for n in range(4000)
+    ]
+    columns = "prestador_nombre string, naturaleza_juridica string, clase_prestador string"
+    _, test = split(estimate_provider_classes(frame(spark, f"prestador_id long, {columns}", rows)))
+    assert (test.clase_declarada == test.clase_estimada).all()
+
+
+@pytest.mark.parametrize(("groups", "profiles"), [(20, 3), (120, 6)])
+def test_every_group_counts_in_a_segment_however_many_or_light(spark, groups, profiles):
+    rows = [
+        (f"S{site}", f"G{group}", 1 if group < profiles else 50)
+        for site in range(30)
+        for group in (site % profiles, *range(profiles, groups))
+    ]
+    found = segment_sites(frame(spark, "sede string, grupo string, cantidad int", rows), 6)
+    segments, distances = zip(*tuples(found, "segmento", "distancia"))
+    assert len(set(segments)) == profiles and max(distances) < 1e-6
+
+
+def test_sites_of_one_provider_and_town_are_told_apart_despite_misspellings(spark, tmp_path):
+    draw = random.Random(2)
+    words = [made_up_word(draw) for _ in range(25)]
+
+    def abbreviated(text: str) -> str:
+        chosen = draw.choice(text.split())
+        return text.replace(chosen, f"{chosen[:3]}.")
+
+    registry, capacity, (reported, registered) = [], [], zip(*FIELDS.values())
+    for n in range(600):
+        name, address = (" ".join(draw.sample(words, count)) for count in (2, 3))
+        values = [f"S{n}", f"PROVIDER {n // 6}", name, "TOWN", address]
+        registry.append(dict(zip(["codigohabilitacionsede", *registered], values)))
+        values[2], values[4] = abbreviated(name), abbreviated(address)
+        capacity.append(dict(zip(["c_digo_sede", *reported], values)))
+    _, test = split(site_linkage_model(spark, golden.staged(tmp_path, registry, capacity)))
+    assert len(test) == 120 and (test.sede == test.sede_sugerida).mean() >= 0.95
