@@ -30,3 +30,10 @@ class CountMismatch(LoadError):
 
 class DownloadFailed(LoadError):
     """A request kept failing."""
+
+
+class IncompleteTable(LoadError):
+    """The last load of a table failed halfway, or is still running."""
+
+    def __init__(self, table: str):
+        super().__init__(f"The last load of {table} has not finished; load the table again")

@@ -5,15 +5,7 @@ from pyspark.sql import functions as F
 
 from aforo.functions.columns import total
 from aforo.schemas import CAPACITY, CAPACITY_DATASET, DATASETS, REGISTRY_DATASET, RESPONSES
-from aforo.sources.pages import (
-    ORDINAL,
-    complete_pages,
-    downloads,
-    explode_records,
-    in_source_order,
-    page_index,
-    with_bodies,
-)
+from aforo.sources.pages import PAGE_KEY, CompletePages, downloads, page_index, parse_responses
 from aforo.sources.tables import SAMPLE, SAMPLE_RECORDS, extract, read_table
 
 
@@ -21,10 +13,10 @@ def record_overview(responses: DataFrame) -> DataFrame:
     """Each delivered record's place in its dataset, its filled fields and its tax id."""
     registry = F.col("dataset") == REGISTRY_DATASET.name
     nit_key = F.when(registry, REGISTRY_DATASET.nit_column).otherwise(CAPACITY_DATASET.nit_column)
-    pages = in_source_order(complete_pages(responses))
-    return explode_records(with_bodies(pages, responses)).select(
+    records = CompletePages.of(responses).records(*PAGE_KEY)
+    return records.select(
         "dataset",
-        F.expr(f"{ORDINAL} AS ordinal"),
+        "ordinal",
         "download_id",
         F.expr("page_offset + position AS source_offset"),
         F.size(F.array_compact(F.map_values("record"))).alias("field_count"),
@@ -33,7 +25,7 @@ def record_overview(responses: DataFrame) -> DataFrame:
 
 
 def announced_and_received(responses: DataFrame) -> DataFrame:
-    complete = downloads(page_index(responses)).where("complete")
+    complete = downloads(page_index(parse_responses(responses))).where("complete")
     return complete.groupBy("dataset").agg(
         F.count("*").alias("descargas"),
         total("announced").alias("anunciados"),
@@ -47,7 +39,7 @@ def download_outcomes(responses: DataFrame) -> DataFrame:
     complete, failed = F.col("complete"), F.col("failed_offset").isNotNull()
     outcome = F.when(complete, "COMPLETA").when(failed, "FALLIDA").otherwise("INTERRUMPIDA")
     resume_at = F.coalesce("failed_offset", "next_offset", F.lit(0))
-    return downloads(page_index(responses)).select(
+    return downloads(page_index(parse_responses(responses))).select(
         "dataset",
         "download_id",
         F.col("pages").alias("paginas"),
@@ -62,7 +54,8 @@ def download_outcomes(responses: DataFrame) -> DataFrame:
 def field_census(responses: DataFrame) -> DataFrame:
     """How many delivered records have each key, set against the columns that staging expects."""
     known = responses.where(F.col("dataset").isin([dataset.name for dataset in DATASETS]))
-    arrived = explode_records(with_bodies(complete_pages(known), known)).select(
+    records = CompletePages.of(known).records("dataset")
+    arrived = records.select(
         "dataset",
         F.explode(F.array_distinct(F.map_keys("record"))).alias("campo"),
         F.lit(False).alias("expected"),

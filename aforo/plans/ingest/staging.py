@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aforo.errors import CountMismatch, EmptyExtract, MissingColumns
+from aforo.errors import EmptyExtract, MissingColumns
 from aforo.functions.dates import timestamp_literal
 from aforo.operators.conform import conform
 from aforo.operators.dedup import drop_repeats
@@ -19,13 +19,7 @@ from aforo.session import side_by_side
 from aforo.sinks.audit import AuditLog
 from aforo.sinks.scratch import materialize_with
 from aforo.sinks.warehouse import Warehouse
-from aforo.sources.pages import (
-    ORDINAL,
-    complete_pages,
-    explode_records,
-    in_source_order,
-    with_bodies,
-)
+from aforo.sources.pages import CompletePages, record_columns
 from aforo.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -39,13 +33,12 @@ class Delivery:
     """
 
     def __init__(self, responses: DataFrame, datasets: Sequence[Dataset]):
-        self._responses = responses
         names = [dataset.name for dataset in datasets]
-        self._pages = complete_pages(responses.where(F.col("dataset").isin(names)))
+        self._pages = CompletePages.of(responses.where(F.col("dataset").isin(names)))
         # A total for each declared column that some page has, and one under null for all pages.
         declared = ", ".join(f"'{name}'" for dataset in datasets for name in dataset.columns)
         column = f"explode(array_append(array_intersect(fields, array({declared})), NULL)) AS name"
-        offered = self._pages.selectExpr("dataset", column, "records")
+        offered = self._pages.index.selectExpr("dataset", column, "records")
         totals = offered.groupBy("dataset", "name").sum("records").collect()
         self._records = {(dataset, name): records for dataset, name, records in totals}
 
@@ -60,13 +53,9 @@ class Delivery:
         self.size(dataset)
         if missing := [c for c in dataset.columns if (dataset.name, c) not in self._records]:
             raise MissingColumns(dataset.table_name, missing)
-        own = F.col("dataset") == dataset.name
-        pages = with_bodies(in_source_order(self._pages.where(own)), self._responses.where(own))
-        return explode_records(pages, dataset.columns).select(
-            F.expr(ORDINAL).alias(dataset.id_column),
-            "record.*",
-            timestamp_literal(run_time).alias("fecha_carga"),
-        )
+        records = self._pages.of_dataset(dataset.name).records()
+        typed = records.selectExpr(f"ordinal AS {dataset.id_column}", *record_columns(dataset.columns))
+        return typed.withColumn("fecha_carga", timestamp_literal(run_time))
 
 
 class AppendReport(NamedTuple):
@@ -79,10 +68,8 @@ def stage(
     warehouse: Warehouse, audit: AuditLog, delivery: Delivery, dataset: Dataset, run_time: datetime
 ) -> None:
     """Replace a dataset's staging table with the delivery, verify it and log the step."""
-    stored = warehouse.replace(dataset.table, delivery.rows(dataset, run_time))
-    if stored != delivery.size(dataset):
-        raise CountMismatch(dataset.table_name, delivery.size(dataset), stored)
-    audit.step(dataset.table_name, stored)
+    rows = delivery.rows(dataset, run_time)
+    audit.step(dataset.table_name, warehouse.replace(dataset.table, rows, delivery.size(dataset)))
 
 
 def append_batch(

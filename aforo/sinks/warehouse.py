@@ -16,7 +16,7 @@ from aforo.schemas import CORE, Table
 from aforo.session import side_by_side
 from aforo.sinks.files import Location
 from aforo.sinks.scratch import scratch_path
-from aforo.sources.tables import table_path
+from aforo.sources.tables import LoadMark, table_path
 
 log = logging.getLogger(__name__)
 
@@ -53,7 +53,7 @@ class Warehouse:
 
     def schema(self, layer: str) -> str:
         """The catalog name of a layer, which is created if it is absent."""
-        name, folder = f"{self.prefix}{layer}", f"{self.location}/{layer}"
+        name, folder = f"{self.prefix}{layer}", self.folder(layer)
         if layer not in self._layers:
             if not self.spark.catalog.databaseExists(name):
                 self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION {_quoted(folder)}")
@@ -66,7 +66,7 @@ class Warehouse:
         """The catalog name of a table, which is created, typed and described, if it is absent."""
         name = f"{self.schema(table.layer)}.{table.name}"
         if table not in self._tables:
-            folder = table_path(f"{self.location}/{table.layer}", table)
+            folder = table_path(self.folder(table.layer), table)
             Location(self.spark, folder).make_folder()
             columns = ", ".join(
                 f"{field.name} {field.sql_type}{_comment(field.description)}"
@@ -79,22 +79,36 @@ class Warehouse:
             self._tables.add(table)
         return name
 
+    def folder(self, layer: str) -> str:
+        return f"{self.location}/{layer}"
+
+    def mark(self, table: Table) -> LoadMark:
+        return LoadMark(self.spark, self.folder(table.layer), table)
+
     def read(self, table: Table) -> DataFrame:
-        return self.spark.table(self.name(table))
+        """The stored rows. A table whose last load did not finish is refused."""
+        self.mark(table).last_load()
+        return self._stored(table)
 
     def recreate(self, table: Table) -> None:
         """Give the table its declared definition again, and no rows."""
         self.spark.sql(f"DROP TABLE IF EXISTS {self.schema(table.layer)}.{table.name}")
         self._tables.discard(table)
-        if not self.read(table).isEmpty():
+        if not (self._stored(table).isEmpty() and self.mark(table).is_whole()):
             self.replace(table, self.spark.createDataFrame([], table.schema).limit(0))
 
-    def replace(self, table: Table, rows: DataFrame) -> int:
-        """Replace the rows, keep the definition, and return the verified row count."""
-        written = self.insert(table, rows, overwrite=True)
-        stored = self.read(table).count()
-        if stored != written:
-            raise CountMismatch(table.name, written, stored)
+    def replace(self, table: Table, rows: DataFrame, expected: int | None = None) -> int:
+        """Replace the rows, keep the definition, and return the verified row count.
+
+        The table is unreadable until it holds as many rows as were written, and as ``expected``.
+        """
+        fitted, mark = conform(rows, table.name, table.columns), self.mark(table)
+        mark.begin()
+        written = self.insert(table, fitted, overwrite=True)
+        stored = self._stored(table).count()
+        if missed := {written, expected} - {None, stored}:
+            raise CountMismatch(table.name, missed.pop(), stored)
+        mark.finish()
         log.info("Replaced %s with %d rows", table.name, stored)
         return stored
 
@@ -107,7 +121,10 @@ class Warehouse:
 
     def append(self, table: Table, rows: DataFrame) -> Appended:
         """Add the rows, and count the table afterwards."""
-        result = Appended(self.insert(table, rows), self.read(table).count())
+        mark = self.mark(table)
+        mark.last_load()
+        result = Appended(self.insert(table, rows), self._stored(table).count())
+        mark.finish()
         log.info("Added %d rows to %s, which now has %d", result.added, table.name, result.stored)
         return result
 
@@ -130,6 +147,9 @@ class Warehouse:
         """Whether the last refresh stored all its tables. Readers should wait until it has."""
         return self._model_state().read_text() == _COMPLETE
 
+    def _stored(self, table: Table) -> DataFrame:
+        return self.spark.table(self.name(table))
+
     def _model_state(self) -> Location:
         return Location(self.spark, f"{self.location}/{CORE}/{_MODEL_STATE_FILE}")
 

@@ -1,4 +1,7 @@
-"""Downloading a paged dataset from the executors, several ranges of offsets at a time.
+"""Downloading a paged dataset from the executors, in ranges of offsets of bounded size.
+
+As many ranges as there are connections are fetched at a time and landed together, failed attempts
+included. A download that failed or was stopped goes on with just the offsets that are missing.
 
 The announced count only divides the work. The last range reads on until a page is empty, so a
 dataset that has grown or shrunk since it was counted still arrives whole. Responses are stored
@@ -7,71 +10,152 @@ as they came and parsed by Spark afterwards, so no later step asks the source ag
 
 import json
 import math
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
+from itertools import batched, chain, pairwise
 
 import pyarrow as pa
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructField, StructType
 
 from aforo.errors import DownloadFailed, EmptyExtract
-from aforo.operators.conform import union_batches
-from aforo.schemas import INT, RESPONSES, Dataset
-from aforo.sinks.scratch import materialize_with
-from aforo.sources import endpoint as executor_side
+from aforo.functions.json_text import quote_numbers
+from aforo.schemas import INT, RESPONSES, TEXT, Dataset
+from aforo.shipping import ship_library
+from aforo.sinks.files import Location
+from aforo.sinks.scratch import scratch_path
 from aforo.sources.endpoint import Attempt, Endpoint, Paging, read_range, with_retries
-from aforo.sources.pages import COUNT, PAGE, explode_records
+from aforo.sources.pages import COUNT, PAGE
 from aforo.sources.tables import FULL, SAMPLE, SAMPLE_RECORDS, check_mode, table_path
 
-cloudpickle.register_pickle_by_value(executor_side)
-
 DEFAULT_PAGING = Paging()
 
-_LANDED_FIELDS = [RESPONSES.schema[name] for name in Attempt._fields if name in RESPONSES.columns]
-_ATTEMPTS = StructType(_LANDED_FIELDS).add("records", INT)
-_REQUEST_IDS_PER_DOWNLOAD = 10**15
-
-
-def _count(endpoint: Endpoint, paging: Paging) -> tuple[int, list[Attempt]]:
-    attempts = with_retries(endpoint.count, None, 1, paging)
-    if not attempts[-1].records:
-        raise DownloadFailed(f"The source gave no record count in {len(attempts)} attempts")
-    return int(json.loads(attempts[-1].response_body)[0][COUNT]), attempts
+# Beside the declared columns, a landed response has its number of records if it is good.
+_LANDED = StructType(list(RESPONSES.schema)).add("records", INT)
+_ATTEMPTS = StructType([_LANDED[name] for name in Attempt._fields])
+
+Range = tuple[int, int | None]
+
+
+class _Download:
+    """One dataset's way into a landing table, which may hold an earlier part of it."""
+
+    def __init__(
+        self, spark: SparkSession, path: str, dataset: str, endpoint: Endpoint, paging: Paging
+    ):
+        self._spark, self._path, self._dataset = spark, path, dataset
+        self._endpoint, self._paging = endpoint, paging
+        self._download_id, self._first_request = 1, 0
+
+    def landed(self) -> DataFrame:
+        return self._all_landed().where(F.col("download_id") == self._download_id)
+
+    def fetch_all(self) -> None:
+        """Go on with the last download, unless the source now announces another count."""
+        counts = with_retries(self._endpoint.count, None, 1, self._paging)
+        if not counts[-1].records:
+            raise DownloadFailed(f"The source gave no record count in {len(counts)} attempts")
+        if missing := self._resume(counts[-1].response_body):
+            self._land_json([json.dumps([count._asdict() for count in counts], default=str)])
+            self.fetch(missing, int(json.loads(counts[-1].response_body)[0][COUNT]))
+
+    def fetch(self, missing: Sequence[Range], expected: int) -> None:
+        """Land the ``missing`` offsets. A failed page, a gap, or no records at all is an error.
+
+        An empty page marks a download as complete, so those are landed last.
+        """
+        reached, empty_at, empty_pages = missing[-1][0], math.inf, []
+        for ranges in batched(self._ranges(missing, expected), self._paging.connections):
+            outcome = self._land_ranges(ranges)
+            if outcome["failed_at"] is not None:
+                offset, times = outcome["failed_at"], self._paging.attempts
+                raise DownloadFailed(f"{self._dataset}: offset {offset} failed {times} times")
+            reached = max(reached, outcome["reached"] or 0)
+            if outcome["empty_at"] is not None:
+                empty_at = min(empty_at, outcome["empty_at"])
+                empty_pages.append(outcome["empty_pages"])
+            if empty_at < reached:
+                raise DownloadFailed(f"{self._dataset}: offset {empty_at} was empty before the end")
+        if not reached:
+            raise EmptyExtract(f"The source has no records of {self._dataset}")
+        self._land_json(empty_pages)
+
+    def _all_landed(self) -> DataFrame:
+        return self._spark.read.schema(_LANDED).parquet(self._path)
+
+    def _resume(self, announcement: str) -> list[Range]:
+        """Take up the dataset's last download or start a new one; return what it lacks."""
+        if not Location(self._spark, self._path).exists():
+            return [(0, None)]
+        counted = f"dataset = '{self._dataset}' AND request_kind = '{COUNT}' AND records = 1"
+        last_request, last_download, own = (
+            self._all_landed()
+            .selectExpr(
+                "coalesce(max(request_id), 0)",
+                "coalesce(max(download_id), 0)",
+                f"max(request_id) FILTER (WHERE {counted})",
+            )
+            .first()
+        )
+        self._first_request, self._download_id = last_request, last_download + 1
+        earlier = own and self._all_landed().where(F.col("request_id") == own).first()
+        if not earlier or earlier.response_body != announcement:
+            return [(0, None)]
+        self._download_id = earlier.download_id
+        return self._gaps() if self.landed().where("records = 0").isEmpty() else []
+
+    def _gaps(self) -> list[Range]:
+        """Where pages adjoin, their edges cancel. A stop leaves at most one gap per connection."""
+        pages = self.landed().where("records > 0")
+        edges = pages.selectExpr("explode(array(page_offset, page_offset + records)) AS edge")
+        loose = {edge for edge, _ in edges.groupBy("edge").count().where("count = 1").collect()}
+        return list(batched([*sorted(loose ^ {0}), None], 2))
+
+    def _ranges(self, missing: Sequence[Range], expected: int) -> Iterator[Range]:
+        paging = self._paging
+        even_share = math.ceil(expected / paging.connections)
+        size = min(max(even_share, paging.page_size), paging.page_size * paging.range_pages)
+        for start, stop in missing:
+            cuts = range(start + size, expected if stop is None else stop, size)
+            yield from pairwise(chain([start], cuts, [stop]))
+
+    def _land_ranges(self, ranges: Sequence[Range]) -> dict:
+        endpoint, paging, layout = self._endpoint, self._paging, to_arrow_schema(_ATTEMPTS)
+
+        def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for part in (part for batch in batches for part in batch["id"].to_pylist()):
+                for attempt in read_range(endpoint, *ranges[part], paging):
+                    yield pa.RecordBatch.from_pylist([attempt._asdict()], layout)
+
+        ship_library(self._spark)
+        outcome, gave_up = Observation(), f"records IS NULL AND attempt = {paging.attempts}"
+        empty_page = F.when(F.col("records") == 0, F.struct(*Attempt._fields))
+        tasks = self._spark.range(len(ranges), numPartitions=len(ranges))
+        attempts = tasks.mapInArrow(fetch, _ATTEMPTS).observe(
+            outcome,
+            F.expr(f"min(if({gave_up}, page_offset, NULL)) AS failed_at"),
+            F.expr("max(if(records > 0, page_offset + records, NULL)) AS reached"),
+            F.expr("min(if(records = 0, page_offset, NULL)) AS empty_at"),
+            F.to_json(F.collect_list(empty_page)).alias("empty_pages"),
+        )
+        self._land(attempts.where("records IS DISTINCT FROM 0"))
+        return outcome.get
 
+    def _land_json(self, lists: list[str]) -> None:
+        if lists:
+            texts = self._spark.range(1, numPartitions=1).select(F.explode(F.lit(lists)))
+            self._land(texts.select(F.inline(F.from_json("col", ArrayType(_ATTEMPTS)))))
 
-def _fetch_pages(
-    spark: SparkSession, endpoint: Endpoint, expected: int, to_the_end: bool, paging: Paging
-) -> DataFrame:
-    """Every attempt at every page. A failed page, a gap, or no records at all is an error."""
-    ranges = max(1, min(paging.connections, math.ceil(expected / paging.page_size)))
-    bounds = [expected * part // ranges for part in range(ranges)]
-    bounds.append(None if to_the_end else expected)
-    layout = to_arrow_schema(_ATTEMPTS)
-
-    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in (part for batch in batches for part in batch["id"].to_pylist()):
-            for attempt in read_range(endpoint, bounds[part], bounds[part + 1], paging):
-                yield pa.RecordBatch.from_pylist([attempt._asdict()], layout)
-
-    gave_up = F.col("records").isNull() & (F.col("attempt") == paging.attempts)
-    attempts, outcome = materialize_with(
-        spark.range(ranges, numPartitions=ranges).mapInArrow(fetch, _ATTEMPTS),
-        records=F.sum("records"),
-        failed_offset=F.min(F.when(gave_up, F.col("page_offset"))),
-        first_empty=F.expr("min(if(records = 0, page_offset, NULL))"),
-        reached=F.expr("max(if(records > 0, page_offset + records, NULL))"),
-    )
-    if outcome["failed_offset"] is not None:
-        offset = outcome["failed_offset"]
-        raise DownloadFailed(f"The page at offset {offset} failed {paging.attempts} times")
-    if not outcome["records"]:
-        raise EmptyExtract("The source has no records")
-    if outcome["records"] != outcome["reached"]:
-        offset = outcome["first_empty"]
-        raise DownloadFailed(f"The page at offset {offset} was empty, but later ones were not")
-    return attempts
+    def _land(self, attempts: DataFrame) -> None:
+        place = f"coalesce(page_offset + 1, 0) * {self._paging.attempts} + attempt"
+        attempts.selectExpr(
+            f"{self._first_request} + {place} AS request_id",
+            f"{self._download_id}L AS download_id",
+            f"'{self._dataset}' AS dataset",
+            f"if(page_offset IS NULL, '{COUNT}', '{PAGE}') AS request_kind",
+            "*",
+        ).write.parquet(self._path, "append")
 
 
 def download(
@@ -84,13 +168,23 @@ def download(
 ) -> DataFrame:
     """The whole dataset or, in sample mode, its first ``limit`` records, as text ``columns``.
 
-    ``ordinal`` is each record's position at the source, from 1.
+    ``ordinal`` is each record's position at the source, from 1. An absent key is null; other keys,
+    also those that differ only in case, are skipped unread.
     """
     check_mode(mode)
-    expected = limit if mode == SAMPLE else _count(endpoint, paging)[0]
-    pages = _fetch_pages(spark, endpoint, expected, mode == FULL, paging).where("records > 0")
-    records = explode_records(pages, columns)
-    return records.selectExpr("page_offset + position + 1 AS ordinal", "record.*")
+    fetched = _Download(spark, scratch_path(spark, "pages"), "the dataset", endpoint, paging)
+    if mode == SAMPLE:
+        fetched.fetch([(0, limit)], limit)
+    else:
+        fetched.fetch_all()
+    layout = ArrayType(StructType([StructField(name, TEXT) for name in columns]))
+    records = F.posexplode(F.from_json(quote_numbers("response_body"), layout))
+    return (
+        fetched.landed()
+        .where(f"request_kind = '{PAGE}' AND records > 0")
+        .select("page_offset", records.alias("position", "record"))
+        .selectExpr("page_offset + position + 1 AS ordinal", "record.*")
+    )
 
 
 def land_delivery(
@@ -99,25 +193,11 @@ def land_delivery(
     data_dir: str,
     paging: Paging = DEFAULT_PAGING,
 ) -> None:
-    """Download datasets into the landing table of a new delivery folder, ready for a refresh."""
-
-    def responses(download_id: int, dataset: Dataset) -> DataFrame:
-        expected, counts = _count(endpoints[dataset], paging)
-        pages = _fetch_pages(spark, endpoints[dataset], expected, True, paging)
-        position = f"coalesce(page_offset + 1, 0) * {paging.attempts} + attempt"
-        return (
-            spark.createDataFrame(counts, _ATTEMPTS)
-            .union(pages)
-            .selectExpr(
-                f"{download_id * _REQUEST_IDS_PER_DOWNLOAD} + {position} AS request_id",
-                f"{download_id}L AS download_id",
-                f"'{dataset.name}' AS dataset",
-                f"if(page_offset IS NULL, '{COUNT}', '{PAGE}') AS request_kind",
-                "* EXCEPT (records)",
-            )
-        )
+    """Download datasets in turn into the landing table of a delivery folder, ready for a refresh.
 
-    landed = union_batches(
-        responses(number, dataset) for number, dataset in enumerate(endpoints, 1)
-    )
-    landed.write.parquet(table_path(data_dir, RESPONSES))
+    What arrives is kept even if the download then fails. Called again on the same folder, it
+    fetches only what is missing.
+    """
+    path = table_path(data_dir, RESPONSES)
+    for dataset, endpoint in endpoints.items():
+        _Download(spark, path, dataset.name, endpoint, paging).fetch_all()

@@ -1,6 +1,6 @@
 """Requests to a source that serves JSON records by limit and offset.
 
-This is the only Python that runs on executors. It imports nothing from the rest of the package,
+This runs on executors. It imports nothing from the rest of the package,
 so that it can travel with the tasks.
 """
 
@@ -57,13 +57,17 @@ class HttpEndpoint(Endpoint):
 
 
 class Paging(NamedTuple):
-    """How hard a source may be pressed. Pauses are in seconds and apply to each connection."""
+    """How hard a source may be pressed. Pauses are in seconds and apply to each connection.
+
+    A task asks for at most ``range_pages`` full pages, which bounds what a lost one costs.
+    """
 
     page_size: int = 5000
     attempts: int = 3
     failure_pause: float = 1.0
     page_pause: float = 0.2
     connections: int = 8
+    range_pages: int = 50
 
 
 class Attempt(NamedTuple):

@@ -1,22 +1,22 @@
 """Landed responses of a paged source, turned back into the datasets they carry.
 
 The landing table has a row for every request, including retries, repeated fetches and downloads
-that stopped. All decisions are taken on an index with one narrow row per page. The bodies, which
-are nearly all of the bytes, are only scanned and joined once on their unique request id.
+that stopped. Each body is parsed once and stored parsed. All decisions are then taken on an index
+with one narrow row per page, and the records, which are nearly all of the bytes, are only joined
+to that index on their unique request id.
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StructField, StructType
 
 from aforo.functions.columns import total
 from aforo.functions.json_text import parse_records, quote_numbers
 from aforo.operators.joins import lookup
 from aforo.operators.ordering import preceding_total
-from aforo.operators.sizing import is_small, spread
-from aforo.schemas import TEXT
+from aforo.operators.sizing import measured, spread
 from aforo.sinks.scratch import materialize
 
 COUNT, PAGE = "count", "page"
@@ -24,42 +24,47 @@ HTTP_OK = 200
 DOWNLOAD_KEY = ["dataset", "download_id"]
 PAGE_KEY = [*DOWNLOAD_KEY, "page_offset"]
 
-# A record's place in its dataset, from 1, once its page is in source order and exploded.
-ORDINAL = "records_before + position + 1"
-
 
 def is_page() -> Column:
     return (F.col("request_kind") == PAGE) & F.col("page_offset").isNotNull()
 
 
-def response_records() -> Column:
-    """The records of a good response, one with status 200 and an array of objects; else null."""
-    return F.when(F.col("http_status") == HTTP_OK, parse_records("response_body"))
+def parse_responses(responses: DataFrame) -> DataFrame:
+    """Each response with its ``parsed`` records, their number, ``records``, and their ``fields``.
+
+    These are null unless the response is good: an array of objects, under status 200.
+    """
+    records = parse_records(quote_numbers("response_body"))
+    parsed = F.when(F.col("http_status") == HTTP_OK, records)
+    return (
+        spread(responses, "request_id")
+        .withColumn("parsed", parsed)
+        .select(
+            *DOWNLOAD_KEY,
+            "request_id",
+            "request_kind",
+            "parsed",
+            F.when(is_page(), F.col("page_offset")).alias("page_offset"),
+            F.array_size("parsed").alias("records"),
+            F.array_distinct(F.flatten(F.transform("parsed", F.map_keys))).alias("fields"),
+            F.get("parsed", 0)[COUNT].alias("count_text"),
+        )
+    )
 
 
 def page_index(responses: DataFrame) -> DataFrame:
-    """One row per page, describing its earliest good response.
+    """One row per page of ``parse_responses``, describing its earliest good response.
 
     ``request_id``, ``records`` and ``fields`` are null for a page without one. The requests of a
     download that are no page share one more row, with a null ``page_offset``, which carries the
     record count that the source ``announced``.
     """
-    parsed = spread(responses, "request_id").withColumn("parsed", response_records())
-    described = parsed.select(
-        *DOWNLOAD_KEY,
-        "request_id",
-        "request_kind",
-        F.when(is_page(), F.col("page_offset")).alias("page_offset"),
-        F.array_size("parsed").alias("records"),
-        F.array_distinct(F.flatten(F.transform("parsed", F.map_keys))).alias("fields"),
-        F.get("parsed", 0)[COUNT].alias("count_text"),
-    )
     good = F.col("records").isNotNull()
     good_page = F.when(good & F.col("page_offset").isNotNull(), F.col("request_id"))
     good_count = F.when(good & (F.col("request_kind") == COUNT), F.col("request_id"))
     count = F.col("count_text")
     announced = F.when(count.rlike(r"\A[0-9]{1,12}\z"), count.try_cast("bigint"))
-    return described.groupBy(*PAGE_KEY).agg(
+    return responses.groupBy(*PAGE_KEY).agg(
         F.count("*").alias("requests"),
         F.count_if(~good).alias("failures"),
         F.min(good_page).alias("request_id"),
@@ -85,33 +90,40 @@ def downloads(index: DataFrame) -> DataFrame:
     return summary.withColumn("complete", F.col("ended") & F.col("failed_offset").isNull())
 
 
-def complete_pages(responses: DataFrame) -> DataFrame:
-    """The index of the non-empty pages of complete downloads."""
-    index = materialize(page_index(responses.where(is_page())))
-    complete = downloads(index).where("complete").select(*DOWNLOAD_KEY)
-    pages = index.where("records > 0").select(*PAGE_KEY, "request_id", "records", "fields")
-    return lookup(pages, complete, DOWNLOAD_KEY, ["request_id"], "left_semi")
+class CompletePages(NamedTuple):
+    """The non-empty pages of complete downloads: their ``index``, and the stored ``responses``."""
 
+    index: DataFrame
+    responses: DataFrame
 
-def in_source_order(pages: DataFrame) -> DataFrame:
-    """Add ``records_before``: those of the dataset's earlier downloads and pages."""
-    order = ["download_id", "page_offset"]
-    return preceding_total(pages, "records", order, "records_before", ["dataset"])
+    @classmethod
+    def of(cls, responses: DataFrame) -> "CompletePages":
+        parsed = materialize(parse_responses(responses.where(is_page())))
+        index = page_index(parsed)
+        complete = measured(downloads(index).where("complete").select(*DOWNLOAD_KEY))
+        pages = index.where("records > 0").select(*PAGE_KEY, "request_id", "records", "fields")
+        kept = lookup(pages, complete, DOWNLOAD_KEY, ["request_id"], "left_semi")
+        return cls(materialize(kept), parsed)
 
+    def of_dataset(self, name: str) -> "CompletePages":
+        return CompletePages(*(rows.where(F.col("dataset") == name) for rows in self))
 
-def with_bodies(pages: DataFrame, responses: DataFrame) -> DataFrame:
-    """Add each page's ``response_body``. Request ids are unique, so this join has no hot key."""
-    bodies = spread(responses.select("request_id", "response_body"), "request_id")
-    return bodies.join(F.broadcast(pages) if is_small(pages) else pages, "request_id")
+    def records(self, *columns: str) -> DataFrame:
+        """One row per ``record``, a map, with its ``ordinal`` in its dataset and page ``columns``.
 
+        ``position`` is its place in the page, from 0. Ordinals count from 1.
+        """
+        order = ["download_id", "page_offset"]
+        placed = preceding_total(self.index, "records", order, "records_before", ["dataset"])
+        pages = measured(placed.select("request_id", "records_before", *columns))
+        return (
+            self.responses.select("request_id", "parsed")
+            .join(pages, "request_id")
+            .selectExpr("records_before", *columns, "posexplode(parsed) AS (position, record)")
+            .selectExpr("records_before + position + 1 AS ordinal", *columns, "position", "record")
+        )
 
-def explode_records(pages: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
-    """Replace good bodies by one row per ``record``, with its ``position`` in its page.
 
-    A record is a map of all its keys or, given ``columns``, a struct of those: an absent key is
-    null, and other keys, also those that differ only in case, are skipped unread.
-    """
-    fields = [StructField(name, TEXT) for name in columns]
-    layout = ArrayType(StructType(fields) if fields else MapType(TEXT, TEXT))
-    records = F.posexplode(F.from_json(quote_numbers("response_body"), layout))
-    return pages.select("*", records.alias("position", "record")).drop("response_body")
+def record_columns(names: Sequence[str]) -> list[str]:
+    """SQL for the values of a ``record`` under exactly these keys; null for an absent one."""
+    return [f"record['{name}'] AS `{name}`" for name in names]

@@ -1,20 +1,56 @@
 """Tables kept as ``<data_dir>/<name>.parquet``, each a file or a folder of files."""
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 
-from aforo.errors import EmptyExtract
+from aforo.errors import EmptyExtract, IncompleteTable
 from aforo.schemas import Table
+from aforo.sinks.files import Location
 
 FULL, SAMPLE = "full", "sample"
 SAMPLE_RECORDS = 1000
 
+# By default, a file stream skips files that are a week older than the newest it has seen.
+_ANY_AGE = "365000d"
+
 
 def table_path(data_dir: str, table: Table) -> str:
     return f"{str(data_dir).rstrip('/')}/{table.name}.parquet"
 
 
+class LoadMark:
+    """A file beside a table that names its last load, or says that a load has not finished.
+
+    Parquet cannot replace a table in one step, so a write that fails leaves it empty or partial.
+    The mark keeps such a table from being taken for a whole one.
+    """
+
+    _UNFINISHED = "unfinished"
+
+    def __init__(self, spark: SparkSession, data_dir: str, table: Table):
+        self._table = table
+        self._file = Location(spark, f"{str(data_dir).rstrip('/')}/_{table.name}.load")
+
+    def begin(self) -> None:
+        self._file.write_text(self._UNFINISHED)
+
+    def finish(self) -> None:
+        self._file.write_text(uuid4().hex)
+
+    def is_whole(self) -> bool:
+        return self._file.read_text() != self._UNFINISHED
+
+    def last_load(self) -> str:
+        """A name that changes with the table's content; '' if it was never loaded here."""
+        if (name := self._file.read_text()) == self._UNFINISHED:
+            raise IncompleteTable(self._table.name)
+        return name
+
+
 def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    """Read a table with its declared schema, which also spares Spark a job to infer it."""
+    """Read a whole table with its declared schema, which also spares Spark a job to infer it."""
+    LoadMark(spark, data_dir, table).last_load()
     return spark.read.schema(table.schema).parquet(table_path(data_dir, table))
 
 
@@ -25,11 +61,11 @@ def read_tables(spark: SparkSession, data_dir: str, *tables: Table) -> list[Data
 def stream_table(
     spark: SparkSession, data_dir: str, table: Table, files_per_batch: int = 10_000
 ) -> DataFrame:
-    """Read a table as a stream of the files that it has and gets."""
+    """Read a table as a stream of the files that it has and gets, however old they are."""
     # The file source takes only folders and patterns; as a pattern, the name fits a lone file too.
     pattern = f"{str(data_dir).rstrip('/')}/{{{table.name}.parquet}}"
-    reader = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(pattern)
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE)
+    return reader.schema(table.schema).parquet(pattern)
 
 
 def check_mode(mode: str) -> None:

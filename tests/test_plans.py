@@ -2,7 +2,10 @@
 
 import re
 
+from aforo.period import RUN_TIME
 from aforo.plans.ingest.landing import sample_scan
+from aforo.plans.ingest.staging import delivered_capacity
+from aforo.plans.model.facts import fact_capacity
 from aforo.plans.model.views import (
     PROFILE_VIEW,
     capacity_by_municipality,
@@ -58,6 +61,14 @@ def test_the_latest_figures_take_one_scan_and_one_shuffle(spark, sample_dir, as_
     assert (count("Scan", plan), count("Exchange", plan), count("Window", plan)) == (1, 1, 0)
 
 
+def test_facts_are_numbered_from_one_stored_join(spark, sample_dir, as_if_large):
+    assert "nit_ips" not in plan_of(fact_capacity(spark, sample_dir))
+
+
+def test_staged_pages_are_not_parsed_again(spark, sample_dir, as_if_large):
+    assert "response_body" not in plan_of(delivered_capacity(spark, sample_dir, RUN_TIME))
+
+
 def test_cutoffs_are_parsed_once(spark, sample_dir):
     assert plan_of(capacity_changes(spark, sample_dir)).count("find_in_set") == 1
 
