@@ -37,9 +37,6 @@ class BatchTable:
         rows = self._spark.read.schema(f"{self._schema}, {BATCH} int").parquet(self._path)
         return rows if before is None else rows.where(F.col(BATCH) < before)
 
-    def read_batch(self, batch: int) -> DataFrame:
-        return self._spark.read.schema(self._schema).parquet(self._folder(batch))
-
     def latest(self, keys: Sequence[str]) -> DataFrame:
         """Each key's row from the last batch that has one, for batches that hold upserts."""
         return last_per_key(self.read(), keys, BATCH).drop(BATCH)

@@ -5,13 +5,12 @@ from pyspark.sql import functions as F
 
 from aforo.functions.columns import fingerprint
 from aforo.functions.json_text import parse_records, quote_numbers
-from aforo.operators.dedup import first_per_key, last_per_key
-from aforo.operators.sizing import spread
+from aforo.operators.dedup import last_per_key
 from aforo.schemas import CAPACITY, CAPACITY_DATASET, RESPONSES
 from aforo.sinks.restartable import BATCH, BatchTable
 from aforo.sources.pages import HTTP_OK, PAGE_KEY, is_page
 from aforo.sources.tables import stream_table
-from aforo.streaming.job import StreamJob
+from aforo.streaming.job import StreamJob, cached, with_running_totals
 
 # Part of the state's key: changing it needs a new checkpoint.
 _COPY_SALTS = 1024
@@ -20,10 +19,12 @@ _COPY_SALTS = 1024
 class PageIngest(StreamJob):
     """Stores each page with the records of its earliest good response.
 
-    A repeated fetch is not written. Only a response that precedes the stored one is, and it then
-    supersedes it.
+    Spark's state holds each page's earliest request id. A repeated fetch is not written. Only a
+    response that precedes the stored one is, and it then supersedes it.
     """
 
+    output_mode = "update"
+
     def __init__(self, spark: SparkSession, location: str | None = None):
         super().__init__(spark, location)
         self._pages = BatchTable(
@@ -33,21 +34,19 @@ class PageIngest(StreamJob):
             "fetched_at timestamp_ntz, records array<map<string,string>>, registros bigint",
         )
 
+    def prepare(self, arrivals: DataFrame) -> DataFrame:
+        answered = arrivals.where(is_page() & (F.col("http_status") == HTTP_OK))
+        # Exploding, unlike filtering, drops the broken bodies without parsing the others again.
+        good = F.explode(F.array_compact(F.array(parse_records(quote_numbers("response_body")))))
+        responses = answered.select(*PAGE_KEY, "request_id", "fetched_at", good.alias("records"))
+        return with_running_totals(responses, PAGE_KEY, earliest=F.min("request_id"))
+
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        answered = batch.where(is_page() & (F.col("http_status") == HTTP_OK))
-        parsed = spread(answered, "request_id").select(
-            *PAGE_KEY,
-            "request_id",
-            "fetched_at",
-            parse_records(quote_numbers("response_body")).alias("records"),
-        )
-        ranked = parsed.withColumn("broken", F.col("records").isNull())
-        earliest = first_per_key(ranked, PAGE_KEY, "broken", "request_id").where("NOT broken")
-        stored = self._pages.read(before=batch_id)
-        held = [earliest[key] == stored[key] for key in PAGE_KEY]
-        news = earliest.join(stored, [*held, stored.request_id <= earliest.request_id], "left_anti")
-        counted = news.withColumn("registros", F.size("records").cast("bigint"))
-        self._pages.write(counted.drop("broken"), batch_id)
+        with cached(batch) as rows:
+            standing = rows.selectExpr("earliest AS request_id").dropna()
+            news = rows.drop("earliest").join(standing, "request_id", "left_semi")
+            counted = news.withColumn("registros", F.size("records").cast("bigint"))
+            self._pages.write(counted, batch_id)
 
     def result(self) -> DataFrame:
         return last_per_key(self._pages.read().drop("records"), PAGE_KEY, BATCH).drop(BATCH)

@@ -5,10 +5,10 @@ would leave the stored tables different from what a batch run gives.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from aforo.sinks.scratch import scratch_path
@@ -67,6 +67,16 @@ class StreamJob(ABC):
         return self.result()
 
 
+def with_running_totals(arrivals: DataFrame, keys: Sequence[str], **totals: Column) -> DataFrame:
+    """The arriving rows and, in update mode, a row of ``totals`` for each key that a batch touches.
+
+    The totals cover all batches so far and come from Spark's state, so a batch learns what it needs
+    of the past without reading any stored table. Rows are combined before they reach the state.
+    """
+    running = arrivals.groupBy(*keys).agg(*(total.alias(name) for name, total in totals.items()))
+    return arrivals.unionByName(running, allowMissingColumns=True)
+
+
 @contextmanager
 def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """Apply the settings that the session leaves unset. A query copies them when it starts."""
@@ -82,8 +92,9 @@ def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep a batch's rows for as long as several writes need them."""
+    """Compute a batch's rows once and in full, and keep them as long as several steps need them."""
     try:
-        yield rows.persist()
+        rows.persist().count()
+        yield rows
     finally:
         rows.unpersist()

@@ -1,6 +1,6 @@
 """Keeping the model current as registry and capacity records arrive."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aforo.operators.conform import union_batches
@@ -27,10 +27,10 @@ from aforo.plans.model.facts import (
 from aforo.plans.model.views import SERVICE_KEY
 from aforo.schemas import CAPACITY, DEPARTMENTS, MUNICIPALITIES, PROVIDERS, REGISTRY
 from aforo.sinks.audit import utc_now
-from aforo.sinks.restartable import BatchTable, SnapshotTable
+from aforo.sinks.restartable import BATCH, BatchTable, SnapshotTable
 from aforo.sinks.scratch import materialize
 from aforo.sources.tables import read_table, stream_table
-from aforo.streaming.job import StreamJob, cached
+from aforo.streaming.job import StreamJob, cached, with_running_totals
 
 
 class FactRouting(StreamJob):
@@ -77,7 +77,7 @@ class ProviderDimension(StreamJob):
     def __init__(self, spark: SparkSession, location: str | None = None):
         super().__init__(spark, location)
         attributes = ", ".join(f"{name} string" for name in PROVIDER_ATTRIBUTES)
-        schema = f"{NIT} string, {PROVIDERS.key} bigint, {attributes}, registros bigint"
+        schema = f"{NIT} string, {REGISTRY.key} bigint, {attributes}, registros bigint"
         self._upserts = BatchTable(spark, f"{self.location}/providers", schema)
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
@@ -90,23 +90,24 @@ class ProviderDimension(StreamJob):
         )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        given = self._upserts.read(before=batch_id).select(NIT, PROVIDERS.key).distinct()
-        keyed = join_on(batch, given, [NIT], "left").withColumn(
-            PROVIDERS.key, F.coalesce(PROVIDERS.key, REGISTRY.key)
-        )
-        self._upserts.write(keyed.drop(REGISTRY.key), batch_id)
+        self._upserts.write(batch, batch_id)
 
     def result(self) -> DataFrame:
-        return self._upserts.latest([NIT])
+        latest = F.max_by(F.struct(*PROVIDER_ATTRIBUTES, "registros"), BATCH).alias("latest")
+        key = F.min_by(REGISTRY.key, BATCH).alias(PROVIDERS.key)
+        merged = self._upserts.read().groupBy(NIT).agg(key, latest)
+        return merged.select(NIT, PROVIDERS.key, "latest.*")
 
 
 class MunicipalitySummary(StreamJob):
     """Adds each batch to the stored totals per place and service.
 
-    A distinct count cannot be added up, so the pairs of provider and service that were counted
-    are kept, and a batch counts only those that are new.
+    A distinct count cannot be added up. So Spark's state counts the records of each provider and
+    service, and such a pair is new to the totals if all of its records are in the batch.
     """
 
+    output_mode = "update"
+
     _GROUP = ["departamento", "municipio", "service"]
 
     def __init__(self, registry: DataFrame, location: str | None = None):
@@ -118,9 +119,6 @@ class MunicipalitySummary(StreamJob):
                 NIT, "departamento_nombre AS departamento", "municipio_nombre AS municipio"
             )
         )
-        self._counted = BatchTable(
-            self.spark, f"{self.location}/counted", f"{NIT} string, service string"
-        )
         self._totals = SnapshotTable(
             self.spark,
             f"{self.location}/summary",
@@ -128,24 +126,23 @@ class MunicipalitySummary(StreamJob):
             "total_unidades_disponibles bigint, numero_ips_reportando bigint",
         )
 
+    def prepare(self, arrivals: DataFrame) -> DataFrame:
+        records = typed_records(arrivals).select(
+            NIT, F.expr(SERVICE_KEY).alias("service"), "servicio_nombre", "capacidad_cantidad"
+        )
+        return with_running_totals(records, [NIT, "service"], records_ever=F.count("*"))
+
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        supply = (
-            typed_records(spread(batch, CAPACITY.key))
-            .groupBy(NIT, F.expr(SERVICE_KEY).alias("service"))
-            .agg(
-                F.min("servicio_nombre").alias("spelling"),
-                F.sum("capacidad_cantidad").alias("units"),
-            )
+        supply = batch.groupBy(NIT, "service").agg(
+            F.min("servicio_nombre").alias("spelling"),
+            F.sum("capacidad_cantidad").alias("units"),
+            F.expr("bigint(count_if(records_ever IS NULL) = max(records_ever)) AS is_new"),
         )
-        earlier = self._counted.read(before=batch_id).selectExpr(NIT, "service", "true AS counted")
-        with cached(join_on(supply, earlier, [NIT, "service"], "left")) as marked:
-            self._counted.write(marked.where("counted IS NULL").select(NIT, "service"), batch_id)
-            additions = join_on(marked, self._places, [NIT]).selectExpr(
-                *self._GROUP, "spelling", "units", "bigint(counted IS NULL)"
-            )
+        with cached(supply) as pairs:
+            placed = join_on(pairs, self._places, [NIT])
             totals = (
                 self._totals.read()
-                .union(additions)
+                .union(placed.select(*self._GROUP, "spelling", "units", "is_new"))
                 .groupBy(*self._GROUP)
                 .agg(
                     F.min("tipo_servicio").alias("tipo_servicio"),
@@ -162,22 +159,29 @@ class MunicipalitySummary(StreamJob):
 class LateProviderMatch(StreamJob):
     """Matches capacity records with providers that are registered up to ``wait_days`` later.
 
-    All that matters about a provider is its earliest registration, so records are looked up in
-    one row per NIT instead of being paired with every registry row. Each record gets its outcome
-    at once, and gets it anew whenever its provider's earliest registration moves back.
+    All that matters about a provider is its earliest registration, which Spark's state holds. Each
+    record gets its outcome at once. 'INMEDIATO' is final; the other records are also filed in
+    buckets by NIT, and a bucket is read again only when a registration in it moves back.
     """
 
+    output_mode = "update"
+
+    # Part of the stored layout: changing it needs a new location.
+    _BUCKETS = 32
+
     def __init__(self, spark: SparkSession, location: str | None = None, wait_days: int = 30):
         super().__init__(spark, location)
         self._wait_days = wait_days
+        record = f"{CAPACITY.key} bigint, nit string"
         self._registrations = BatchTable(
             spark, f"{self.location}/registrations", "nit string, registered timestamp_ntz"
         )
-        self._outcomes = BatchTable(
+        self._outcomes = BatchTable(spark, f"{self.location}/outcomes", f"{record}, estado string")
+        self._waiting = BatchTable(
             spark,
-            f"{self.location}/outcomes",
-            f"{CAPACITY.key} bigint, nit string, fecha_carga timestamp_ntz, "
-            "registrado_en timestamp_ntz, estado string",
+            f"{self.location}/waiting",
+            f"{record}, fecha_carga timestamp_ntz, bucket int",
+            partition_by=["bucket"],
         )
 
     @staticmethod
@@ -188,35 +192,49 @@ class LateProviderMatch(StreamJob):
             [records, registry.selectExpr("numeroidentificacion AS nit", "fecha_carga")]
         )
 
-    def store(self, batch: DataFrame, batch_id: int) -> None:
-        is_record = F.col(CAPACITY.key).isNotNull()
-        arrived = batch.where(~is_record).groupBy("nit").agg(F.min("fecha_carga").alias("arrived"))
-        compared = join_on(arrived, self._earliest(before=batch_id), ["nit"], "left")
-        improved = compared.where("registered IS NULL OR arrived < registered")
-        self._registrations.write(improved.selectExpr("nit", "arrived AS registered"), batch_id)
-
-        judged_before = self._outcomes.read(before=batch_id).select(*batch.columns)
-        moved = self._registrations.read_batch(batch_id).select("nit")
-        affected = lookup(judged_before, moved, ["nit"], [CAPACITY.key], "left_semi").distinct()
-        records = batch.where(is_record).union(affected)
-        in_time = f"registered <= fecha_carga + INTERVAL {24 * self._wait_days} HOURS"
-        outcomes = lookup(records, self._earliest(before=batch_id + 1), ["nit"], [CAPACITY.key])
-        self._outcomes.write(
-            outcomes.selectExpr(
-                *batch.columns,
-                f"if({in_time}, registered, NULL) AS registrado_en",
-                "CASE WHEN registered <= fecha_carga THEN 'INMEDIATO' "
-                f"WHEN {in_time} THEN 'TARDIO' ELSE 'RECHAZADO' END AS estado",
-            ),
-            batch_id,
+    def prepare(self, arrivals: DataFrame) -> DataFrame:
+        return with_running_totals(
+            arrivals, ["nit"], registered=self._registration(), records_ever=F.count(CAPACITY.key)
         )
 
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        bucket = F.pmod(F.hash("nit"), self._BUCKETS).alias("bucket")
+        with cached(batch) as rows:
+            summary = rows.groupBy("nit").agg(
+                F.max("registered").alias("registered"),
+                (self._registration() == F.max("registered")).alias("moved"),
+                (F.count(CAPACITY.key) < F.max("records_ever")).alias("had_records"),
+            )
+            self._registrations.write(summary.where("moved").select("nit", "registered"), batch_id)
+            records = rows.dropna(subset=CAPACITY.key).select(CAPACITY.key, "nit", "fecha_carga")
+            outcomes = self._judge(records, summary)
+            waiting = outcomes.where("estado != 'INMEDIATO'").select(*records.columns, bucket)
+            self._waiting.write(waiting, batch_id)
+
+            revised = summary.where("moved AND had_records")
+            if buckets := revised.agg(F.collect_set(bucket)).first()[0]:
+                filed = self._waiting.read(before=batch_id).where(F.col("bucket").isin(buckets))
+                outcomes = outcomes.union(self._judge(filed.select(*records.columns), revised))
+            self._outcomes.write(outcomes.drop("fecha_carga"), batch_id)
+
     def result(self) -> DataFrame:
-        return self._outcomes.latest([CAPACITY.key]).drop("nit", "fecha_carga")
+        earliest = self._registrations.latest(["nit"])
+        outcomes = self._outcomes.latest([CAPACITY.key])
+        return lookup(outcomes, earliest, ["nit"], [CAPACITY.key]).selectExpr(
+            CAPACITY.key, "if(estado = 'RECHAZADO', NULL, registered) AS registrado_en", "estado"
+        )
 
-    def _earliest(self, before: int) -> DataFrame:
-        known = self._registrations.read(before)
-        return known.groupBy("nit").agg(F.min("registered").alias("registered"))
+    @staticmethod
+    def _registration() -> Column:
+        return F.min(F.when(F.col(CAPACITY.key).isNull(), F.col("fecha_carga")))
+
+    def _judge(self, records: DataFrame, registrations: DataFrame) -> DataFrame:
+        deadline = f"fecha_carga + INTERVAL {24 * self._wait_days} HOURS"
+        return lookup(records, registrations, ["nit"], [CAPACITY.key], "inner").selectExpr(
+            *records.columns,
+            "CASE WHEN registered <= fecha_carga THEN 'INMEDIATO' "
+            f"WHEN registered <= {deadline} THEN 'TARDIO' ELSE 'RECHAZADO' END AS estado",
+        )
 
 
 def stream_fact_routing(

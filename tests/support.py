@@ -57,10 +57,11 @@ def add_rows(folder: Path, table: Table, records: Iterable[Mapping]) -> None:
     add_file(folder, table, pa.Table.from_pylist(filled, to_arrow_schema(table.schema)))
 
 
-def add_file(folder: Path, table: Table, content: pa.Table) -> None:
-    target = folder / f"{table.name}.parquet"
-    target.mkdir(parents=True, exist_ok=True)
-    pq.write_table(content, target / f"{uuid4().hex}.parquet")
+def add_file(folder: Path, table: Table, content: pa.Table) -> Path:
+    target = folder / f"{table.name}.parquet" / f"{uuid4().hex}.parquet"
+    target.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(content, target)
+    return target
 
 
 def rows_of(result: DataFrame) -> list[dict]:

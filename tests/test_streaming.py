@@ -1,5 +1,9 @@
-"""Each stream gets three unordered batches, and dies once before a batch is committed."""
+"""Each stream gets three unordered batches, and dies once before a batch is committed.
 
+The files of each batch are dated a year before those of the last, as in a backfill.
+"""
+
+import os
 from datetime import datetime
 
 import pyarrow.parquet as pq
@@ -8,6 +12,7 @@ from pyspark.errors import StreamingQueryException
 
 from aforo.plans.model.dimensions import providers
 from aforo.schemas import AUDIT_LOG, CAPACITY, REGISTRY, RESPONSES
+from aforo.sinks.restartable import BatchTable, SnapshotTable
 from aforo.sources.tables import read_table, stream_table, table_path
 from aforo.streaming.ingest import DistinctRecords, PageIngest, stream_dedup_capacity
 from aforo.streaming.model import (
@@ -18,7 +23,18 @@ from aforo.streaming.model import (
     stream_provider_dimension,
 )
 from aforo.streaming.monitors import FailureIncidents, RejectRate, stream_failure_incidents
-from tests.support import add_file, add_rows, assert_same_rows, expected_rows, rows_of, tuples
+from tests import golden
+from tests.support import (
+    add_file,
+    add_rows,
+    assert_same_rows,
+    expected_rows,
+    rows_of,
+    settings,
+    tuples,
+)
+
+YEAR_IN_SECONDS = 365 * 24 * 3600
 
 
 @pytest.fixture
@@ -43,7 +59,8 @@ def feed(spark, awkward_dir, tmp_path):
         for part in range(3):
             for table in tables:
                 content = pq.read_table(table_path(awkward_dir, table))
-                add_file(inbox, table, content.take(list(range(part, len(content), 3))))
+                file = add_file(inbox, table, content.take(list(range(part, len(content), 3))))
+                os.utime(file, (file.stat().st_mtime - part * YEAR_IN_SECONDS,) * 2)
             arrivals = combine(*(stream_table(spark, inbox, table) for table in tables))
             if part == 1:
                 with pytest.raises(StreamingQueryException, match="planned stop"):
@@ -137,3 +154,41 @@ def test_a_late_failure_unites_two_incidents(spark, tmp_path):
 def test_on_the_sample_tables(spark, sample_dir, job, open_column, statement):
     found = without(open_column, rows_of(job(spark, sample_dir)))
     assert_same_rows(found, expected_rows(statement, sample_dir))
+
+
+def test_a_batch_reads_no_more_stored_rows_as_history_grows(spark, tmp_path, monkeypatch):
+    for n in range(20):
+        site = {**golden.REGISTRY_RECORDS[0], REGISTRY.key: n, "numeroidentificacion": str(n)}
+        add_rows(tmp_path, REGISTRY, [site])
+        add_rows(tmp_path, CAPACITY, [{CAPACITY.key: n, "nit_ips": str(n)}])
+        page = {"request_kind": "page", "page_offset": n, "http_status": 200, "response_body": "[]"}
+        add_rows(tmp_path, RESPONSES, [{"request_id": n, **page}])
+    registry, capacity, responses = (
+        stream_table(spark, tmp_path, table, 1) for table in (REGISTRY, CAPACITY, RESPONSES)
+    )
+    registered_at_once = stream_table(spark, tmp_path, REGISTRY)
+    jobs = {
+        PageIngest(spark): responses,
+        ProviderDimension(spark): registry,
+        MunicipalitySummary(read_table(spark, tmp_path, REGISTRY)): capacity,
+        LateProviderMatch(spark): LateProviderMatch.arrivals(registered_at_once, capacity),
+    }
+    sizes = []
+
+    def counted(read):
+        def read_and_count(*arguments, **options):
+            rows = read(*arguments, **options)
+            sizes.append(rows.count())
+            return rows
+
+        return read_and_count
+
+    with monkeypatch.context() as patch, settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        for table in (BatchTable, SnapshotTable):
+            patch.setattr(table, "read", counted(table.read))
+        queries = [job.start(arrivals) for job, arrivals in jobs.items()]
+        for query in queries:
+            query.awaitTermination()
+            assert query.lastProgress["batchId"] == 19
+    assert max(sizes) == 1
+    assert [job.result().count() for job in jobs] == [20, 20, 1, 20]
