@@ -21,20 +21,25 @@ from aforo.schemas import AUDIT_LOG, CAPACITY, CORE, PROVIDERS, REGISTRY, STAGIN
 from aforo.session import side_by_side
 from aforo.sinks.audit import AuditLog, utc_now
 from aforo.sinks.restartable import BATCH, BatchTable
-from aforo.sinks.scratch import materialize, materialize_with
+from aforo.sinks.scratch import discard, materialize, materialize_with
 from aforo.sinks.warehouse import Warehouse
 from aforo.sources.tables import read_tables
 
 MONTHLY_FACTS = "fact_capacidad_por_mes"
 YEARLY_LOADS = (datetime(2025, 1, 1), datetime(2026, 1, 1))
 
+# What identifies a staged record. Ids alone start again when staging is replaced.
+_RECORD = [CAPACITY.key, "fecha_carga"]
+
 
 class IncrementalFacts:
     """A fact table partitioned by load and cut-off month.
 
-    A late record adds a file to its old month; nothing stored is rewritten. The audit row of a
-    load is written last and says how far it reached. Until that row exists, running the load
-    again overwrites the same partitions; once it does, there is nothing left to take.
+    A late record adds a file to its old month; nothing stored is rewritten. Each load lists the
+    records that it took, so one that appears later with an old landing time is still found.
+
+    The audit row of a load is written last. Until that row exists, running the load again
+    overwrites the same partitions; once it does, there is nothing left to take.
     """
 
     def __init__(self, warehouse: Warehouse):
@@ -51,9 +56,14 @@ class IncrementalFacts:
             "stg_ciips_id bigint, motivo_rechazo string, tabla_origen string, "
             "registro_crudo string, fecha_rechazo timestamp_ntz",
         )
+        self._taken = BatchTable(
+            warehouse.spark,
+            f"{warehouse.location}/{STAGING}/stg_cargados_por_lote",
+            "stg_ciips_id bigint, fecha_carga timestamp_ntz",
+        )
 
     def progress(self) -> tuple[int, datetime | None]:
-        """The number of finished loads, and the landing time before which they took everything."""
+        """The number of finished loads, and the landing time up to which they have looked."""
         loads = self._warehouse.read(AUDIT_LOG).where(F.col("tabla_destino") == MONTHLY_FACTS)
         count, note = loads.agg(F.count("*"), F.max_by("mensaje_resultado", AUDIT_LOG.key)).first()
         return count, datetime.fromisoformat(note.rpartition(" ")[2]) if note else None
@@ -61,18 +71,23 @@ class IncrementalFacts:
     def load(
         self, capacity: DataFrame, dimension: DataFrame, landed_before: datetime | None = None
     ) -> None:
-        """Take what landed since the last load, and before ``landed_before`` if that is given."""
+        """Take all that no finished load took, or only what landed before ``landed_before``."""
         finished, reached = self.progress()
-        if landed_before is None:
-            newest = capacity.agg(F.max("fecha_carga")).first()[0]
-            landed_before = newest and newest + timedelta(microseconds=1)
-        if landed_before is None or (reached is not None and landed_before <= reached):
+        offered = capacity
+        if landed_before is not None:
+            offered = capacity.where(F.col("fecha_carga") < timestamp_literal(landed_before))
+        taken = self._taken.read(before=finished + 1)
+        new = materialize(offered.select(*_RECORD).join(taken, _RECORD, "left_anti"))
+        oldest, newest = new.agg(F.min("fecha_carga"), F.max("fecha_carga")).first()
+        landed_before = landed_before or (newest and newest + timedelta(microseconds=1))
+        reach = max(filter(None, (reached, landed_before)), default=None)
+        if oldest is None and reach == reached:
+            discard(new)
             return
 
         audit, batch = AuditLog(self._warehouse), finished + 1
-        landed = capacity.where(F.col("fecha_carga") < timestamp_literal(landed_before))
-        if reached is not None:
-            landed = landed.where(F.col("fecha_carga") >= timestamp_literal(reached))
+        recent = offered.where(F.col("fecha_carga") >= timestamp_literal(oldest or reach))
+        landed = recent.join(new, _RECORD, "left_semi")
         matched, counts = materialize_with(
             match_providers(typed_records(spread(landed, CAPACITY.key)), dimension),
             records=F.count("*"),
@@ -86,8 +101,10 @@ class IncrementalFacts:
             self._warehouse.spark,
             lambda: self.facts.write(facts, batch),
             lambda: self.rejects.write(rejects, batch),
+            lambda: self._taken.write(new, batch),
         )
-        note = f"{BATCH} {batch}: fecha_carga < {landed_before.isoformat()}"
+        discard(new, matched)
+        note = f"{BATCH} {batch}: fecha_carga < {reach.isoformat()}"
         audit.step(MONTHLY_FACTS, counts["facts"], counts["records"] - counts["facts"], note)
 
     def read(self) -> DataFrame:

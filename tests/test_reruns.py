@@ -19,7 +19,7 @@ from aforo.sinks.restartable import SnapshotTable
 from aforo.sinks.warehouse import Warehouse
 from aforo.sources.tables import read_table, read_tables
 from tests import golden
-from tests.support import tuples
+from tests.support import LANDED, add_rows, tuples
 
 
 def test_a_failed_write_leaves_the_current_version(spark, tmp_path):
@@ -84,6 +84,21 @@ def test_an_incremental_load_that_stopped_is_simply_run_again(spark, tmp_path, m
     assert logged == [(1, 1, 0), (2, 2, 0), (3, 2, 4)]
 
 
+@pytest.mark.parametrize("landed", [LANDED, datetime(2020, 1, 1)])
+def test_a_delivery_with_an_old_landing_time_is_loaded_once(spark, tmp_path, landed):
+    folder, table = golden.staged(tmp_path), IncrementalFacts(Warehouse.open(spark))
+    dimension = providers(read_table(spark, folder, REGISTRY))
+    table.load(read_table(spark, folder, CAPACITY), dimension)
+    again = enumerate(golden.CAPACITY_RECORDS, -20)
+    add_rows(tmp_path, CAPACITY, [{**row, CAPACITY.key: n, "fecha_carga": landed} for n, row in again])
+    capacity = read_table(spark, folder, CAPACITY)
+    for _ in range(2):
+        table.load(capacity, dimension)
+    facts, rejects = (tuples(rows, CAPACITY.key) for rows in (table.read(), table.rejects.read()))
+    assert len(facts) == 10 and sorted(facts + rejects) == tuples(capacity, CAPACITY.key)
+    assert table.progress()[0] == 2
+
+
 def test_an_extract_replaces_the_last_and_can_be_read_by_department(spark, sample_dir, tmp_path):
     capacity_detail(spark, sample_dir, str(tmp_path))
     extract = capacity_detail(spark, golden.staged(tmp_path), str(tmp_path))
