@@ -1,29 +1,31 @@
-"""The command line: download a delivery, refresh a warehouse, or run any single job."""
+"""The command line: download a delivery, refresh or audit a warehouse, or run any single job."""
 
 import argparse
 import inspect
 import logging
 import os
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from datetime import date, datetime
 from types import UnionType
 from typing import get_args
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from aforo.catalog import Job, find_jobs, summary
 from aforo.errors import LoadError
 from aforo.plans.model.dictionary import describe_warehouse
 from aforo.plans.model.views import create_views
+from aforo.plans.quality.integrity import audit_warehouse
 from aforo.plans.warehouse.core import core_refresh, publish_model_to_database
-from aforo.plans.warehouse.runs import full_refresh
-from aforo.schemas import CAPACITY_DATASET, REGISTRY_DATASET
+from aforo.plans.warehouse.runs import full_refresh, refresh_from_source
+from aforo.schemas import CAPACITY_DATASET, REGISTRY_DATASET, Dataset
 from aforo.session import open_session
 from aforo.sinks.audit import ABORTED
 from aforo.sinks.scratch import discard_materialized
 from aforo.sinks.warehouse import Warehouse
 from aforo.sources.download import DEFAULT_PAGING, land_delivery
-from aforo.sources.endpoint import HttpEndpoint, Paging
+from aforo.sources.endpoint import Endpoint, HttpEndpoint, Paging
 
 log = logging.getLogger(__name__)
 
@@ -41,7 +43,7 @@ _OPTION_READERS = {
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command. The exit status is 1 if its load failed or was refused."""
+    """Run one command. The exit status is 1 if its load or audit failed."""
     options = vars(_parser().parse_args(arguments))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("aforo").setLevel(logging.INFO)
@@ -52,15 +54,33 @@ def main(arguments: Sequence[str] | None = None) -> int:
         return 1
 
 
-def _download(data: str, registry_url: str, capacity_url: str, **paging: float) -> int:
+def _endpoints(registry_url: str, capacity_url: str) -> dict[Dataset, Endpoint]:
     token = os.environ.get(TOKEN_VARIABLE)
     headers = {"X-App-Token": token} if token else {}
     urls = {REGISTRY_DATASET: registry_url, CAPACITY_DATASET: capacity_url}
-    endpoints = {dataset: HttpEndpoint(url, headers) for dataset, url in urls.items()}
-    land_delivery(open_session(), endpoints, data, Paging(**paging))
+    return {dataset: HttpEndpoint(url, headers) for dataset, url in urls.items()}
+
+
+def _download(data: str, registry_url: str, capacity_url: str, **paging: float) -> int:
+    land_delivery(open_session(), _endpoints(registry_url, capacity_url), data, Paging(**paging))
     return 0
 
 
+def _sync(warehouse: str, registry_url: str, capacity_url: str, **paging: float) -> int:
+    with _tidy_session() as spark:
+        endpoints = _endpoints(registry_url, capacity_url)
+        rows = refresh_from_source(Warehouse(spark, warehouse), endpoints, Paging(**paging))
+        _deliver(rows, None)
+        return int(_aborted(rows))
+
+
+def _audit(warehouse: str, output: str | None) -> int:
+    with _tidy_session() as spark:
+        findings, passed = audit_warehouse(spark, warehouse)
+        _deliver(findings, output)
+        return int(not passed)
+
+
 def _refresh(data: str, warehouse: str) -> int:
     return _run(full_refresh, data, output=None, location=warehouse)
 
@@ -73,15 +93,25 @@ def _dictionary(warehouse: str, output: str | None) -> int:
 
 
 def _run(job: Job, data: str, output: str | None, **parameters: object) -> int:
-    spark = open_session()
-    try:
+    with _tidy_session() as spark:
         rows = job(spark, data, **parameters)
         _deliver(rows, output)
-        return int(job in _REPORT_THEIR_FAILURE and rows.where(rows.estado == ABORTED).count() > 0)
+        return int(job in _REPORT_THEIR_FAILURE and _aborted(rows))
+
+
+@contextmanager
+def _tidy_session() -> Iterator[SparkSession]:
+    spark = open_session()
+    try:
+        yield spark
     finally:
         discard_materialized(spark)
 
 
+def _aborted(rows: DataFrame) -> bool:
+    return not rows.where(rows.estado == ABORTED).isEmpty()
+
+
 def _deliver(rows: DataFrame, output: str | None) -> None:
     if output:
         rows.write.parquet(output)
@@ -98,17 +128,24 @@ def _parser() -> argparse.ArgumentParser:
     output.add_argument(
         "--output", help="new Parquet folder for the result; else 50 rows are shown"
     )
+    source = argparse.ArgumentParser(add_help=False)
+    source.add_argument("--registry-url", required=True)
+    source.add_argument("--capacity-url", required=True)
+    for name, default in DEFAULT_PAGING._asdict().items():
+        _add_option(source, name, type(default), default)
 
     parser = argparse.ArgumentParser(prog="aforo", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    download = commands.add_parser("download", parents=[data], help="land both datasets in --data")
-    download.set_defaults(command=_download)
-    download.add_argument("--registry-url", required=True)
-    download.add_argument("--capacity-url", required=True)
-    for name, default in DEFAULT_PAGING._asdict().items():
-        _add_option(download, name, type(default), default)
-
+    commands.add_parser(
+        "sync", parents=[source, warehouse], help="download and refresh in one audited run"
+    ).set_defaults(command=_sync)
+    commands.add_parser(
+        "download", parents=[source, data], help="land both datasets in --data, or finish doing so"
+    ).set_defaults(command=_download)
+    commands.add_parser(
+        "audit", parents=[warehouse, output], help="list what is wrong with a stored warehouse"
+    ).set_defaults(command=_audit)
     commands.add_parser(
         "refresh", parents=[data, warehouse], help="load a landed delivery into a warehouse"
     ).set_defaults(command=_refresh)

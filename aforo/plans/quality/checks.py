@@ -3,15 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aforo.functions.columns import total
 from aforo.operators.conform import union_batches
 from aforo.operators.constraints import FAILED, PASSED, WARNING, Constraints, violations
-from aforo.period import RUN_TIME
-from aforo.plans.model.dimensions import providers
-from aforo.plans.model.facts import match_providers, reject_columns, split_matched, typed_records
-from aforo.schemas import CAPACITY, EXTRACTS, PROVIDERS, REGISTRY
-from aforo.sinks.scratch import materialize
-from aforo.sources.tables import read_tables
+from aforo.plans.model.dimensions import NIT, providers_by_nit
+from aforo.plans.model.facts import match_providers, split_matched
+from aforo.schemas import CAPACITY, EXTRACTS, FACTS, PROVIDERS, REGISTRY, REJECTS, Table
+from aforo.sources.tables import read_table, read_tables
 
 # The wording of the three checks in the audit log. Each takes its status, then its counts.
 ORPHANS_MESSAGE = "Test 1 - Integridad Referencial (0 huérfanos): %s (%d detectados)"
@@ -32,25 +29,31 @@ REGISTRY_LENGTHS = {
 }
 CAPACITY_LENGTHS = {"nom_grupo_capacidad": 100, "nom_descripcion_capacidad": 500}
 
-
-def _model_counts(
-    staged: DataFrame, dimension: DataFrame, facts: DataFrame, rejects: DataFrame
-) -> DataFrame:
-    """One row of counts. Facts are counted per provider first, so they are scanned just once."""
-    known = dimension.select(PROVIDERS.key).distinct().withColumn("known", F.lit(True))
-    per_provider = facts.groupBy(PROVIDERS.key).count().join(known, PROVIDERS.key, "left")
-    counts = union_batches(
-        [
-            per_provider.agg(
-                total("count").alias("facts"),
-                total("count", F.col("known").isNull()).alias("orphans"),
-            ),
-            dimension.agg(F.count_if(F.col("prestador_nombre").isNull()).alias("nameless")),
-            staged.agg(F.count("*").alias("staged")),
-            rejects.agg(F.count_if(F.col("tabla_origen") == CAPACITY.name).alias("rejects")),
-        ]
+# The four tables become one list of tallies, so that a single shuffle by provider counts them all.
+_COUNTS = f"""
+    SELECT coalesce(sum(facts), 0) AS facts,
+           coalesce(sum(facts) FILTER (WHERE providers = 0 OR prestador_id IS NULL), 0) AS orphans,
+           coalesce(sum(nameless), 0) AS nameless,
+           coalesce(sum(staged), 0) AS staged,
+           coalesce(sum(rejects), 0) AS rejects
+    FROM (
+        SELECT prestador_id, sum(facts) AS facts, sum(providers) AS providers,
+               sum(nameless) AS nameless, sum(staged) AS staged, sum(rejects) AS rejects
+        FROM (
+            SELECT prestador_id, 1, 0, 0, 0, 0 FROM {{facts}}
+            UNION ALL SELECT prestador_id, 0, 1, int(prestador_nombre IS NULL), 0, 0 FROM {{providers}}
+            UNION ALL SELECT NULL, 0, 0, 0, 1, 0 FROM {{staged}}
+            UNION ALL SELECT NULL, 0, 0, 0, 0, 1 FROM {{rejects}} WHERE tabla_origen = '{CAPACITY.name}'
+        ) AS tallies (prestador_id, facts, providers, nameless, staged, rejects)
+        GROUP BY prestador_id
     )
-    return counts.selectExpr(*(f"sum({name}) AS {name}" for name in counts.columns))
+"""
+# Of each check: what it finds, its status if that is not 0, its message and the counts shown there.
+_CHECKS = (
+    ("orphans", FAILED, ORPHANS_MESSAGE, ["orphans"]),
+    ("nameless", FAILED, NAMES_MESSAGE, []),
+    ("staged - facts - rejects", WARNING, BALANCE_MESSAGE, ["staged", "facts", "rejects"]),
+)
 
 
 def post_load_checks(
@@ -61,31 +64,26 @@ def post_load_checks(
     Facts without a provider and providers without a name fail the load. Staged records that are
     neither facts nor rejects only earn a warning.
     """
-    definitions = [
-        ("orphans", FAILED, ORPHANS_MESSAGE, ["orphans"]),
-        ("nameless", FAILED, NAMES_MESSAGE, []),
-        ("staged - facts - rejects", WARNING, BALANCE_MESSAGE, ["staged", "facts", "rejects"]),
-    ]
     checks = []
-    for number, (findings, severity, message, shown) in enumerate(definitions, 1):
-        status = F.when(F.expr(findings) == 0, PASSED).otherwise(severity)
+    for number, (findings, severity, message, shown) in enumerate(_CHECKS, 1):
+        status = f"if({findings} = 0, '{PASSED}', '{severity}')"
         checks.append(
-            F.struct(
-                F.lit(number).alias("prueba"),
-                F.expr(findings).alias("hallazgos"),
-                status.alias("estado"),
-                F.format_string(message, status, *shown).alias("mensaje"),
-            )
+            f"struct({number} AS prueba, {findings} AS hallazgos, {status} AS estado, "
+            f"format_string('{message}', {', '.join([status, *shown])}) AS mensaje)"
         )
-    return (
-        _model_counts(staged, dimension, facts, rejects)
-        .select(F.array(*checks).alias("checks"))
-        .select(
-            F.inline("checks"),
-            (~F.array_contains("checks.estado", FAILED)).alias("aprobado"),
-            F.array_join("checks.mensaje", MESSAGE_SEPARATOR).alias("resumen"),
-        )
-    )
+    report = f"""
+        SELECT inline(checks),
+               NOT array_contains(checks.estado, '{FAILED}') AS aprobado,
+               array_join(checks.mensaje, '{MESSAGE_SEPARATOR}') AS resumen
+        FROM (SELECT array({", ".join(checks)}) AS checks FROM ({_COUNTS}))
+    """
+    tables = {"staged": staged, "providers": dimension, "facts": facts, "rejects": rejects}
+    return staged.sparkSession.sql(report, **tables)
+
+
+def read_stored(spark: SparkSession, location: str, *tables: Table) -> list[DataFrame]:
+    """Tables of the warehouse at ``location``, straight from their files. Nothing is created."""
+    return [read_table(spark, f"{location}/{table.layer}", table) for table in tables]
 
 
 def source_violations(registry: DataFrame, capacity: DataFrame, extracts: DataFrame) -> DataFrame:
@@ -111,17 +109,23 @@ def source_violations(registry: DataFrame, capacity: DataFrame, extracts: DataFr
     )
 
 
-def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the post-load checks on the model that the staging tables give.
+def quality_report(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Run the post-load checks on a stored model, or on the one that staging would give.
 
     Checks for facts without a provider, providers without a name, and staged records that are
-    neither facts nor rejects. ``hallazgos`` is the number found, and ``resumen`` the text that a
-    run writes to the audit log.
+    neither facts nor rejects. With a ``location``, the model is read from that warehouse as it
+    stands. ``hallazgos`` is the number found, and ``resumen`` the text that a run writes to the
+    audit log.
     """
-    registry, capacity = read_tables(spark, data_dir, REGISTRY, CAPACITY)
-    dimension = materialize(providers(registry))
-    accepted, unmatched = split_matched(match_providers(typed_records(capacity), dimension))
-    rejects = unmatched.select(*reject_columns(RUN_TIME))
+    capacity = read_table(spark, data_dir, CAPACITY)
+    if location is not None:
+        return post_load_checks(capacity, *read_stored(spark, location, PROVIDERS, FACTS, REJECTS))
+    # Counting needs no numbering, so the NIT stands in for the key; in a struct it is never null.
+    by_nit = providers_by_nit(read_table(spark, data_dir, REGISTRY))
+    dimension = by_nit.withColumn(PROVIDERS.key, F.struct(NIT))
+    matched = match_providers(capacity.withColumnRenamed("nit_ips", NIT), dimension)
+    accepted, unmatched = split_matched(matched)
+    rejects = unmatched.select(F.lit(CAPACITY.name).alias("tabla_origen"))
     return post_load_checks(capacity, dimension, accepted, rejects)
 
 

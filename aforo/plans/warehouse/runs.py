@@ -1,6 +1,7 @@
 """Setting up a warehouse, and the whole run from landed pages to the audit log."""
 
 import logging
+from collections.abc import Callable, Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,7 @@ from aforo.plans.ingest.staging import Delivery, stage
 from aforo.plans.model.dictionary import TABLE_KIND, VIEW_KIND
 from aforo.plans.model.views import create_views
 from aforo.plans.quality.checks import post_load_checks
+from aforo.plans.warehouse.archive import archive_outgoing
 from aforo.plans.warehouse.core import build_model, store_model
 from aforo.schemas import (
     AUDIT_LOG,
@@ -21,15 +23,20 @@ from aforo.schemas import (
     REGISTRY,
     REJECTS,
     RESPONSES,
+    Dataset,
     Table,
 )
 from aforo.sinks.audit import ABORTED, QUALITY_PREFIX, SUCCEEDED, WITH_WARNINGS, AuditLog, utc_now
 from aforo.sinks.files import Location
 from aforo.sinks.warehouse import Warehouse
+from aforo.sources.download import DEFAULT_PAGING, land_delivery
+from aforo.sources.endpoint import Endpoint, Paging
 from aforo.sources.tables import read_table, table_path
 
 log = logging.getLogger(__name__)
 
+_LANDING = "landing"
+
 
 def initialize(warehouse: Warehouse) -> DataFrame:
     """Create all tables and views, and list them as the catalog now has them.
@@ -55,14 +62,17 @@ def initialize(warehouse: Warehouse) -> DataFrame:
     return union_batches(entry(name) for name in [*tables, *views])
 
 
-def run_refresh(warehouse: Warehouse, data_dir: str, run_time: datetime | None = None) -> DataFrame:
-    """Stage the landed delivery, rebuild the model and check it; return the run's audit rows.
+def run_refresh(
+    warehouse: Warehouse, deliver: Callable[[], str], run_time: datetime | None = None
+) -> DataFrame:
+    """Stage a delivery, rebuild the model and check it; return the run's audit rows.
 
-    The last row holds the outcome. A failure is logged there and ends the run.
+    ``deliver`` gives the folder in which the delivery has landed. The last row holds the outcome. A
+    failure, also of ``deliver``, is logged there and ends the run.
     """
     audit = AuditLog(warehouse)
     try:
-        _load(warehouse, audit, data_dir, run_time or utc_now())
+        _load(warehouse, audit, deliver(), run_time or utc_now())
         stored = (warehouse.read(table) for table in (CAPACITY, PROVIDERS, FACTS, REJECTS))
         verdict = post_load_checks(*stored).first()
     except Exception as error:
@@ -74,6 +84,30 @@ def run_refresh(warehouse: Warehouse, data_dir: str, run_time: datetime | None =
     return audit.rows()
 
 
+def refresh_from_source(
+    warehouse: Warehouse,
+    endpoints: Mapping[Dataset, Endpoint],
+    paging: Paging = DEFAULT_PAGING,
+    run_time: datetime | None = None,
+) -> DataFrame:
+    """One audited run from the paged source to the checked model; return its audit rows.
+
+    Deliveries land in numbered folders under the warehouse's ``landing``. No table is touched until
+    both datasets are there. If the download fails, the next run continues it in the same folder.
+    """
+    landing = Location(warehouse.spark, warehouse.folder(_LANDING))
+    counter = landing / "_DELIVERY"
+    number = int(counter.read_text() or 1)
+
+    def deliver() -> str:
+        folder = str(landing / str(number))
+        land_delivery(warehouse.spark, endpoints, folder, paging)
+        counter.write_text(str(number + 1))
+        return folder
+
+    return run_refresh(warehouse, deliver, run_time)
+
+
 def _load(warehouse: Warehouse, audit: AuditLog, data_dir: str, run_time: datetime) -> None:
     def log_step(table: Table, stored: int) -> None:
         if table in (FACTS, REJECTS):
@@ -85,13 +119,15 @@ def _load(warehouse: Warehouse, audit: AuditLog, data_dir: str, run_time: dateti
     log.info(
         "Delivered records: %s", {dataset.name: delivery.size(dataset) for dataset in DATASETS}
     )
+    archive_outgoing(warehouse, run_time.date())
     for dataset in DATASETS:
         stage(warehouse, audit, delivery, dataset, run_time)
     model = build_model(warehouse.read(REGISTRY), warehouse.read(CAPACITY), run_time)
     store_model(warehouse, model, log_step)
 
 
-def _open_with_earlier_log(spark: SparkSession, data_dir: str, location: str | None) -> Warehouse:
+def open_with_earlier_log(spark: SparkSession, data_dir: str, location: str | None) -> Warehouse:
+    """Open a warehouse, and give it the data folder's audit log unless it has its own."""
     warehouse = Warehouse.open(spark, location)
     if Location(spark, table_path(data_dir, AUDIT_LOG)).exists():
         warehouse.start_from(AUDIT_LOG, read_table(spark, data_dir, AUDIT_LOG))
@@ -104,7 +140,7 @@ def init_warehouse(spark: SparkSession, data_dir: str, location: str | None = No
     Returns one row per table and view with its numbers of ``columnas`` and ``filas``, as the
     catalog reports them afterwards. Running it again empties the model and the rejects.
     """
-    return initialize(_open_with_earlier_log(spark, data_dir, location))
+    return initialize(open_with_earlier_log(spark, data_dir, location))
 
 
 def full_refresh(
@@ -117,6 +153,8 @@ def full_refresh(
 
     The run logs both staging loads, the facts and the rejects, and closes with a 'PIPELINE_GLOBAL'
     row: 'EXITOSO', 'CON_ADVERTENCIAS' if a check failed, or 'FALLIDO' with the error. An audit log
-    in the data folder is carried over into a warehouse that has none.
+    in the data folder is carried over into a warehouse that has none. The registry and rejects
+    that the run replaces are archived first.
     """
-    return run_refresh(_open_with_earlier_log(spark, data_dir, location), data_dir, run_time)
+    warehouse = open_with_earlier_log(spark, data_dir, location)
+    return run_refresh(warehouse, lambda: data_dir, run_time)

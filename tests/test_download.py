@@ -7,11 +7,22 @@ from urllib.parse import parse_qs, urlsplit
 import pytest
 from pyspark import cloudpickle
 
+from aforo.cli import main
 from aforo.errors import DownloadFailed, EmptyExtract
 from aforo.plans.ingest.landing import download_audit, paged_scan, sample_scan, source_count
-from aforo.schemas import CAPACITY_DATASET, REGISTRY_DATASET
+from aforo.schemas import (
+    AUDIT_LOG,
+    CAPACITY,
+    CAPACITY_DATASET,
+    DATASETS,
+    FACTS,
+    REGISTRY_DATASET,
+    RESPONSES,
+)
+from aforo.sinks.warehouse import Warehouse
 from aforo.sources.download import download, land_delivery
 from aforo.sources.endpoint import Endpoint, HttpEndpoint, Paging, read_range
+from aforo.sources.tables import read_table
 from tests import golden
 from tests.support import tuples
 
@@ -106,6 +117,55 @@ def test_a_landed_delivery_is_what_the_ingest_jobs_read(spark, tmp_path):
     ]
 
 
+def test_a_failed_download_is_landed_and_resumed_where_pages_are_missing(spark, tmp_path):
+    def land(**failing):
+        endpoints = {CAPACITY_DATASET: ListedRecords(RECORDS, **failing)}
+        land_delivery(spark, endpoints, str(tmp_path), BRISK._replace(range_pages=1))
+
+    with pytest.raises(DownloadFailed, match="offset 0 "):
+        land(failures={0: 3, 9: 3})
+    assert tuples(download_audit(spark, str(tmp_path)), "estado", "reanudar_en") == [("FALLIDA", 0)]
+    assert paged_scan(spark, str(tmp_path)).isEmpty()
+
+    land(failures=dict.fromkeys([5, 10, 14], 3))
+    land(failures=dict.fromkeys(range(24), 3))
+    assert tuples(paged_scan(spark, str(tmp_path)), "ordinal", "nit") == [r[:2] for r in EXPECTED]
+    requests = tuples(read_table(spark, str(tmp_path), RESPONSES), "request_id")
+    assert len(set(requests)) == len(requests)
+
+
+def test_a_source_that_changed_since_the_failure_is_downloaded_afresh(spark, tmp_path):
+    failing, changed = ListedRecords(RECORDS[3:], failures={4: 3}), ListedRecords(RECORDS)
+    with pytest.raises(DownloadFailed):
+        land_delivery(spark, {CAPACITY_DATASET: failing}, str(tmp_path), BRISK)
+    land_delivery(spark, {CAPACITY_DATASET: changed}, str(tmp_path), BRISK)
+    assert tuples(paged_scan(spark, str(tmp_path)), "ordinal", "nit") == [r[:2] for r in EXPECTED]
+
+
+def test_a_run_logs_its_failed_download_and_the_next_finishes_it(spark, location, monkeypatch):
+    def sync(capacity, registry_failures=None, capacity_failures=None) -> int:
+        offered = (golden.REGISTRY_RECORDS, registry_failures), (capacity, capacity_failures)
+        endpoints = {
+            dataset: ListedRecords([dict.fromkeys(dataset.columns) | r for r in rows], None, failures)
+            for dataset, (rows, failures) in zip(DATASETS, offered)
+        }
+        monkeypatch.setattr("aforo.cli._endpoints", lambda *_: endpoints)
+        options = "--registry-url - --capacity-url - --failure-pause 0 --page-pause 0"
+        return main(["sync", "--warehouse", location, *options.split()])
+
+    monkeypatch.setattr("aforo.cli.open_session", lambda: spark)
+    warehouse = Warehouse(spark, location)
+    assert sync(golden.CAPACITY_RECORDS[:2]) == 0
+    assert sync(golden.CAPACITY_RECORDS, capacity_failures={8: 3}) == 1
+    assert warehouse.read(CAPACITY).count() == warehouse.read(FACTS).count() == 2
+    status, message = tuples(warehouse.read(AUDIT_LOG))[5][-2:]
+    assert status == "FALLIDO" and "offset 8" in message
+
+    assert sync(golden.CAPACITY_RECORDS, {0: 3}, {0: 3, 4: 3}) == 0
+    assert (warehouse.read(CAPACITY).count(), warehouse.read(FACTS).count()) == (9, 5)
+    assert warehouse.read(AUDIT_LOG).count() == 11
+
+
 def test_http_requests_carry_order_and_headers(monkeypatch):
     requests = []
 

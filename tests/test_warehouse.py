@@ -3,18 +3,19 @@
 from datetime import date, datetime
 
 import pytest
-from pyspark.errors import SparkRuntimeException
+from pyspark.errors import PySparkException, SparkRuntimeException
 from pyspark.sql import functions as F
 
-from aforo.errors import CountMismatch, EmptyExtract, MissingColumns, RefusedInput
+from aforo.errors import CountMismatch, EmptyExtract, IncompleteTable, MissingColumns, RefusedInput
 from aforo.period import AS_OF, RUN_TIME
-from aforo.plans.ingest.staging import append_batch, stage_capacity
+from aforo.plans.ingest.staging import append_batch, delivered_capacity, stage_capacity
 from aforo.plans.model.dictionary import describe_warehouse
 from aforo.plans.model.facts import quarantine_rejects
 from aforo.plans.model.views import create_views
 from aforo.plans.quality.checks import post_load_checks
 from aforo.plans.warehouse import runs
 from aforo.plans.warehouse.core import build_model, core_refresh, store_model
+from aforo.plans.warehouse.database_views import create_database_views
 from aforo.schemas import (
     AUDIT_LOG,
     CAPACITY,
@@ -31,7 +32,7 @@ from aforo.sinks.warehouse import Warehouse
 from aforo.sources.tables import read_table, read_tables
 from tests import golden
 from tests.golden import CAPACITY_RECORDS, REGISTRY_RECORDS
-from tests.support import add_rows, tuples
+from tests.support import add_rows, assert_same_rows, rows_of, tuples
 
 EARLIER_RUN = {"log_id": 40, "tabla_destino": "PIPELINE_GLOBAL", "estado": "EXITOSO"}
 
@@ -243,7 +244,7 @@ def test_an_append_reports_its_duplicates_and_counts_on(spark, tmp_path):
 
 def test_a_table_that_lost_rows_fails_its_load(spark, model, monkeypatch):
     warehouse = Warehouse.open(spark)
-    monkeypatch.setattr(warehouse, "read", lambda table: model[table].limit(1))
+    monkeypatch.setattr(warehouse, "_stored", lambda table: model[table].limit(1))
     with pytest.raises(CountMismatch):
         warehouse.replace(DEPARTMENTS, model[DEPARTMENTS])
 
@@ -264,3 +265,30 @@ def test_a_database_gives_back_exactly_what_was_published(spark, model, monkeypa
         monkeypatch.setattr(database, "count", lambda table: 0)
         with pytest.raises(CountMismatch):
             database.replace(model)
+
+
+def test_a_half_written_staging_table_is_refused_until_it_is_loaded_again(spark, tmp_path, location):
+    landed, warehouse = golden.landed(tmp_path), Warehouse(spark, location)
+    runs.full_refresh(spark, landed, location)
+    rows = delivered_capacity(spark, landed, RUN_TIME)
+    with pytest.raises(PySparkException, match="planned stop"):
+        warehouse.replace(CAPACITY, rows.withColumn("email", F.raise_error("planned stop")))
+    with pytest.raises(IncompleteTable):
+        core_refresh(spark, f"{location}/staging", location)
+    with pytest.raises(IncompleteTable):
+        append_batch(warehouse, CAPACITY_DATASET, rows)
+    assert warehouse.read(FACTS).count() == 5
+    assert stage_capacity(spark, landed, location).count() == 9
+
+
+def test_the_database_views_equal_the_warehouse_views_after_a_later_load(spark, model):
+    warehouse = Warehouse.open(spark)
+    store_model(warehouse, model)
+    with embedded_database(spark, MODEL_TABLES) as database:
+        for as_of in (AS_OF, None):
+            create_views(warehouse, as_of)
+            views = create_database_views(database, as_of)
+            database.replace(model)
+            for view in views:
+                expected = spark.table(f"{warehouse.schema(view.layer)}.{view.name}")
+                assert_same_rows(rows_of(database.read(view)), rows_of(expected))
