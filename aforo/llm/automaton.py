@@ -51,7 +51,9 @@ class MergeAutomaton:
         self._column = np.array(column)
         self._target = np.array([target.get(token, NONE) for token in range(self._size)])
         reached = sorted(set(target.values()))
-        self._gaps = np.concatenate([np.array(gaps[state]) + state * self._size for state in reached])
+        self._gaps = np.concatenate(
+            [np.array(gaps[state]) + state * self._size for state in reached]
+        )
         self._labels = _LabelTrie(spellings, self._size)
 
     def step(self, states: np.ndarray, tokens: np.ndarray) -> np.ndarray:
@@ -97,7 +99,7 @@ class MergeAutomaton:
 
 
 class _LabelTrie:
-    """Finds the labels that a word goes on with: the longest, and from each the next ``shorter``."""
+    """Finds the labels that a word goes on with: the longest, and from each a ``shorter`` one."""
 
     def __init__(self, spellings: dict[int, tuple[int, ...]], size: int):
         self._width = size + 1

@@ -193,7 +193,7 @@ def recognize_layouts(
 def canonical_turns(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
     """A row per turn: ``conv_id``, ``turn``, ``step``, ``role`` and ``text``.
 
-    ``records`` have a ``conv_id`` and a JSON ``record``. Where a conversation is spread over several
+    ``records`` have a ``conv_id`` and a JSON ``record``. If a conversation is spread over several
     records, their integer ``turn`` orders them; ``step`` counts the turns within one. A null record
     has no turns. Any other that ``recognize_layouts`` cannot read fails the job, rather than leave
     a gap in its conversation.

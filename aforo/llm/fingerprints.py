@@ -68,7 +68,9 @@ def _uniform(bits: np.ndarray, field: int) -> np.ndarray:
     return (chosen.astype(np.float32) + 0.5) * (1 / steps)
 
 
-def text_signatures(texts: pa.Array, samples: int, term_words: int = 1, seed: int = 0) -> np.ndarray:
+def text_signatures(
+    texts: pa.Array, samples: int, term_words: int = 1, seed: int = 0
+) -> np.ndarray:
     """``weighted_samples`` of each text's lower-cased runs of ``term_words`` words."""
     terms, counts, bounds = distinct_in_runs(*Words(pc.utf8_lower(texts)).shingles(term_words))
     return weighted_samples(terms, counts, bounds, samples, seed)

@@ -126,7 +126,7 @@ def _score(
 
 
 def _score_by_shards(extension: Extension, counts: NgramCounts, score: Callable) -> DataFrame:
-    """Rows are stored in numbered parcels, so that the answers find their way back after a retry."""
+    """Rows are stored in numbered parcels, so that answers find their way back after a retry."""
     numbered = StructType([StructField("parcel", LongType()), *extension.inputs.schema])
     parcels = materialize(map_batches(extension.inputs, _number_parcels, numbered))
     questions = map_batches(

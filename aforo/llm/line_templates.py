@@ -66,7 +66,7 @@ def drop_recurring_lines(
     With ``keep_first``, a template stays in the text that has the smallest integer ``key``. Equal
     texts count as one document and are treated alike, so exact copies do not erase each other.
 
-    Lines end at line feeds; those that stay, blank ones included, are not altered. A null text stays
+    Lines end at line feeds; those that stay, blank ones too, are not altered. A null text stays
     null. Every row is kept, also with a null or repeated key, and so are the other columns, but for
     an older one named like the count.
     """
@@ -76,10 +76,11 @@ def drop_recurring_lines(
         unused_name(docs, name) for name in (*_DOCUMENT, "dropped", "lines")
     )
     found = _recurring_lines(rows, tree, keep_first).toDF(id_, version, dropped)
+    same_document = [identity[0].eqNullSafe(F.col(id_)), identity[1] == F.col(version)]
     staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), dropped)
     shortened = F.array_join(F.transform(staying, lambda line: F.col(lines)[line]), "\n")
     return (
-        docs.join(found, [identity[0].eqNullSafe(F.col(id_)), identity[1] == F.col(version)], "left")
+        docs.join(found, same_document, "left")
         .withColumn(lines, F.when(F.col(dropped).isNotNull(), F.split(named(text), "\n")))
         .withColumn(text, F.when(F.col(dropped).isNull(), named(text)).otherwise(shortened))
         .withColumn(count_as, F.coalesce(F.array_size(dropped), F.lit(0)).cast("long"))
@@ -163,7 +164,8 @@ def _generalise(lines: DataFrame, tree: TemplateTree) -> DataFrame:
         F.greatest(constants.cast("int"), F.lit(tree.depth + 1)).alias("constants"),
         F.explode("fields").alias("field"),
     ).selectExpr("shape", "constants", "xxhash64(leaf, field) AS field")
-    votes = materialize(ballots.groupBy("field").agg(F.count("*").alias("votes")).where("votes > 1"))
+    tally = ballots.groupBy("field").agg(F.count("*").alias("votes"))
+    votes = materialize(tally.where("votes > 1"))
     constant = "filter(shared, entry -> entry.votes >= shared[constants - 1].votes).field"
     general = materialize(
         lookup(ballots, votes, ["field"], ["shape"], "inner")

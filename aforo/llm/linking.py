@@ -128,7 +128,7 @@ def link_items(
 
 
 def classify_members(members: DataFrame, items: DataFrame, linked: DataFrame) -> DataFrame:
-    """For each member: ``id``, ``version``, ``n_links`` and the smallest id it reaches, ``class``."""
+    """Each member's ``id``, ``version``, ``n_links`` and the smallest id it reaches, ``class``."""
     related = materialize(
         items.join(linked, "item", "left")
         .selectExpr(
@@ -176,7 +176,7 @@ def _lay_out(attendance: DataFrame) -> DataFrame:
             F.sum("load").alias("load"),
         )
         .where("origin = meeting OR from_origin < load")
-        .withColumn("settled", F.expr(f"if(origin < meeting AND load > {_BLOCK_BYTES}, origin, NULL)"))
+        .selectExpr("*", f"if(origin < meeting AND load > {_BLOCK_BYTES}, origin, NULL) AS settled")
         .withColumn("resting", F.expr("if(settled IS NULL, 0, from_origin)"))
         .withColumn("fresh", F.expr(f"ceil((load - resting) / {_BLOCK_BYTES})"))
         .withColumn("blocks", F.expr(f"fresh + ceil(resting / {_BLOCK_BYTES})"))
@@ -208,7 +208,9 @@ def _compare_tiles(compare: Compare, batches: Batches) -> Batches:
         yield pa.record_batch(list(np.concatenate(some, axis=1)), ["item", "links", "root"])
 
 
-def _report(tile: pa.RecordBatch, linked: np.ndarray, meeting: int, low: int, high: int) -> np.ndarray:
+def _report(
+    tile: pa.RecordBatch, linked: np.ndarray, meeting: int, low: int, high: int
+) -> np.ndarray:
     """Rows of the linked items, their links, and the smallest item each reaches in the tile."""
     item, copies, block = (tile[name].to_numpy() for name in ("item", "copies", "block"))
     side = item if low == high else block

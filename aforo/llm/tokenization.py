@@ -14,7 +14,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from aforo.llm.arrays import as_lists, from_lists, text_bytes
 from aforo.llm.automaton import Merge, MergeAutomaton

@@ -24,7 +24,7 @@ TURNS = "conv_id long, turn long, role string, text string"
 EXCHANGE = [("user", "Hi"), ("assistant", "Ho")]
 RECORDS = [
     ("messages", {"messages": [{"role": role, "content": text} for role, text in EXCHANGE]}),
-    ("messages", {"messages": [{"role": r, "content": [{"text": t}]} for r, t in EXCHANGE], "id": 1}),
+    ("messages", {"messages": [{"role": r, "content": [{"text": t}]} for r, t in EXCHANGE]}),
     (
         "speakers",
         {"conversations": [{"from": "human", "value": "Hi"}, {"from": "gpt", "value": "Ho"}]},

@@ -57,7 +57,8 @@ def test_likeness_estimates_the_similarity_of_two_columns(spark):
 
 def test_odd_rows_all_get_a_fingerprint(spark):
     docs = odd_documents(spark, "fingerprint")
-    rows = rows_of(fingerprint_texts(docs, samples=4).withColumn("hex", fingerprint_hex("fingerprint")))
+    signed = fingerprint_texts(docs, samples=4)
+    rows = rows_of(signed.withColumn("hex", fingerprint_hex("fingerprint")))
     assert len(rows) == docs.count() and {row["a.b"] for row in rows} == {"old"}
     for row in rows:
         assert any(row["fingerprint"]) == bool((row["text"] or "").strip())

@@ -13,7 +13,8 @@ from tests.support import frame, rows_of, tuples
 def labelled(spark, seed: int, count: int):
     draw = random.Random(seed)
     languages = draw.choices(list(SYLLABLES), [10, 3, 1], k=count)
-    return frame(spark, "text string, lang string", [(prose(draw, 2, name), name) for name in languages])
+    rows = [(prose(draw, 2, name), name) for name in languages]
+    return frame(spark, "text string, lang string", rows)
 
 
 @pytest.fixture(scope="module")

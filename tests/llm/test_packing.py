@@ -11,7 +11,7 @@ from tests.support import rows_of, tuples
 
 
 def lengths_packed(rule: BestFit, lengths: list[int]) -> list[tuple[list[int], bool]]:
-    pieces = (Piece(n, 0, length, memoryview(bytes(4 * length))) for n, length in enumerate(lengths))
+    pieces = (Piece(None, 0, length, memoryview(bytes(4 * length))) for length in lengths)
     return [([p.length for p in window.pieces], is_open) for window, is_open in rule.pack(pieces)]
 
 
@@ -72,4 +72,5 @@ def test_odd_rows_are_all_packed(spark, codec, library):
 def test_sequences_are_padded_except_at_a_power_of_two(spark, codec, library, words, padding):
     pieces = pack_documents(documents(spark, ["a " * words, ""]).coalesce(1), codec, 1, BestFit(16))
     [sequence] = rows_of(assemble_sequences(pieces, 16, padding=7))
-    assert ids_of(sequence["ids"]) == [library.token_to_id("a</w>")] * words + [1, 1] + [7] * padding
+    tokens = [library.token_to_id("a</w>")] * words + [1, 1]
+    assert ids_of(sequence["ids"]) == tokens + [7] * padding
