@@ -79,7 +79,7 @@ def salted_join(
 
 
 def every_combination(rows: DataFrame, values: DataFrame) -> DataFrame:
-    """Each row with each of the one-column text ``values``, where that product is the result itself.
+    """Each row with each of the one-column text ``values``, for results that are that product.
 
     The values are measured first. Up to a mebibyte of them travel with the tasks as one list. More
     are cut into lists of about that size, and the rows are copied to each list.

@@ -54,7 +54,8 @@ class Delivery:
         if missing := [c for c in dataset.columns if (dataset.name, c) not in self._records]:
             raise MissingColumns(dataset.table_name, missing)
         records = self._pages.of_dataset(dataset.name).records()
-        typed = records.selectExpr(f"ordinal AS {dataset.id_column}", *record_columns(dataset.columns))
+        values = record_columns(dataset.columns)
+        typed = records.selectExpr(f"ordinal AS {dataset.id_column}", *values)
         return typed.withColumn("fecha_carga", timestamp_literal(run_time))
 
 

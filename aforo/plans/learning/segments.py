@@ -24,7 +24,7 @@ def _profiles(current: DataFrame) -> DataFrame:
 
 
 def _vectors(profiles: DataFrame) -> DataFrame:
-    """Each site's profile as a sparse vector, ``features``, in which every group has a dimension."""
+    """Each site's profile as a sparse vector, ``features``, with a dimension for every group."""
     names = profiles.select("grupo").distinct().withColumn("order", F.xxhash64("grupo"))
     groups, seen = materialize_with(number_rows(names, "order", "dimension", 0), n=F.count("*"))
     entries = F.sort_array(F.collect_list(F.struct("dimension", "share"))).alias("entries")

@@ -41,9 +41,11 @@ _COUNTS = f"""
                sum(nameless) AS nameless, sum(staged) AS staged, sum(rejects) AS rejects
         FROM (
             SELECT prestador_id, 1, 0, 0, 0, 0 FROM {{facts}}
-            UNION ALL SELECT prestador_id, 0, 1, int(prestador_nombre IS NULL), 0, 0 FROM {{providers}}
+            UNION ALL SELECT prestador_id, 0, 1, int(prestador_nombre IS NULL), 0, 0
+                FROM {{providers}}
             UNION ALL SELECT NULL, 0, 0, 0, 1, 0 FROM {{staged}}
-            UNION ALL SELECT NULL, 0, 0, 0, 0, 1 FROM {{rejects}} WHERE tabla_origen = '{CAPACITY.name}'
+            UNION ALL SELECT NULL, 0, 0, 0, 0, 1
+                FROM {{rejects}} WHERE tabla_origen = '{CAPACITY.name}'
         ) AS tallies (prestador_id, facts, providers, nameless, staged, rejects)
         GROUP BY prestador_id
     )

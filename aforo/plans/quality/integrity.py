@@ -42,7 +42,8 @@ def audit_warehouse(spark: SparkSession, location: str) -> Audit:
             used = stored[table].groupBy(field.name).count()
             parents = stored[field.parent].select(F.col(field.parent.key).alias(field.name))
             found.append(_findings(table, ORPHAN, used.join(parents, field.name, "left_anti")))
-    findings, seen = materialize_with(union_batches(found), bad=F.count_if(F.col("estado") == FAILED))
+    faults = F.count_if(F.col("estado") == FAILED)
+    findings, seen = materialize_with(union_batches(found), bad=faults)
     log.info("%s has %d faulty keys: %s", location, seen["bad"], FAILED if seen["bad"] else PASSED)
     return Audit(findings, passed=not seen["bad"])
 

@@ -44,7 +44,8 @@ def _archive(warehouse: Warehouse, table: Table, extract_date: date) -> None:
         note.write_text(" ".join(noted))
     first_id, day = int(noted[1]), date.fromisoformat(noted[2])
 
-    ordered = outgoing.withColumnRenamed(table.key, "ordinal").withColumn("extract_date", F.lit(day))
+    ordered = outgoing.withColumns({"ordinal": F.col(table.key), "extract_date": F.lit(day)})
+    ordered = ordered.drop(table.key)
     numbered = number_rows(ordered, "ordinal", history.key, first_id).select(*history.columns)
     present = warehouse.read(history).where(F.col(history.key) >= first_id)
     warehouse.insert(history, numbered.join(present, history.key, "left_anti"))

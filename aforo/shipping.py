@@ -17,7 +17,7 @@ _lock = Lock()
 
 
 def ship_library(spark: SparkSession) -> None:
-    """Send the package's sources to the executors by way of the shared folder, once per application.
+    """Send the package's sources to the executors through the shared folder, once per application.
 
     A package that runs from an archive came by ``--py-files`` and is there already.
     """
@@ -28,7 +28,8 @@ def ship_library(spark: SparkSession) -> None:
         content = io.BytesIO()
         with zipfile.ZipFile(content, "w") as archive:
             for source in _PACKAGE.rglob("*.py"):
-                archive.writestr(source.relative_to(_PACKAGE.parent).as_posix(), source.read_bytes())
+                name = source.relative_to(_PACKAGE.parent).as_posix()
+                archive.writestr(name, source.read_bytes())
         target = Location(spark, f"{scratch_path(spark, 'sources')}.zip")
         target.write_bytes(content.getvalue())
         context.addPyFile(str(target))

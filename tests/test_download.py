@@ -146,7 +146,9 @@ def test_a_run_logs_its_failed_download_and_the_next_finishes_it(spark, location
     def sync(capacity, registry_failures=None, capacity_failures=None) -> int:
         offered = (golden.REGISTRY_RECORDS, registry_failures), (capacity, capacity_failures)
         endpoints = {
-            dataset: ListedRecords([dict.fromkeys(dataset.columns) | r for r in rows], None, failures)
+            dataset: ListedRecords(
+                [dict.fromkeys(dataset.columns) | row for row in rows], failures=failures
+            )
             for dataset, (rows, failures) in zip(DATASETS, offered)
         }
         monkeypatch.setattr("aforo.cli._endpoints", lambda *_: endpoints)

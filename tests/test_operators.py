@@ -67,7 +67,8 @@ def test_a_small_file_that_blows_up_is_not_forced_into_a_broadcast(spark):
     table = spark.range(50_000).selectExpr("id AS key", "repeat(string(id), 20) AS wide")
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "500k"}):
         assert is_small(table)
-        assert "Broadcast" not in plan_of(lookup(spark.range(10**6).toDF("key"), table, ["key"], ["key"]))
+        joined = lookup(spark.range(10**6).toDF("key"), table, ["key"], ["key"])
+        assert "Broadcast" not in plan_of(joined)
 
 
 @pytest.mark.parametrize("list_bytes", [20, 1000])

@@ -90,7 +90,8 @@ def test_a_delivery_with_an_old_landing_time_is_loaded_once(spark, tmp_path, lan
     dimension = providers(read_table(spark, folder, REGISTRY))
     table.load(read_table(spark, folder, CAPACITY), dimension)
     again = enumerate(golden.CAPACITY_RECORDS, -20)
-    add_rows(tmp_path, CAPACITY, [{**row, CAPACITY.key: n, "fecha_carga": landed} for n, row in again])
+    delivery = [{**row, CAPACITY.key: n, "fecha_carga": landed} for n, row in again]
+    add_rows(tmp_path, CAPACITY, delivery)
     capacity = read_table(spark, folder, CAPACITY)
     for _ in range(2):
         table.load(capacity, dimension)

@@ -34,7 +34,8 @@ def test_damage_to_a_stored_warehouse_is_found_and_named(spark, tmp_path, locati
     fact = materialize(warehouse.read(FACTS).where("capacidad_id = 1"))
     warehouse.append(FACTS, fact.replace(1, 99, "capacidad_id"))
     findings, passed = audit_warehouse(spark, location)
-    assert passed and tuples(findings, "regla", "hallazgos", "estado") == [("BALANCE", -1, "WARNING")]
+    assert passed
+    assert tuples(findings, "regla", "hallazgos", "estado") == [("BALANCE", -1, "WARNING")]
 
     warehouse.append(FACTS, fact)
     fewer = warehouse.read(PROVIDERS).where("prestador_id != 3")
@@ -53,7 +54,7 @@ def test_damage_to_a_stored_warehouse_is_found_and_named(spark, tmp_path, locati
 
 def test_the_history_jobs_run_on_a_warehouse_that_was_refreshed_twice(spark, tmp_path, location):
     def refresh(name: str, run_time: datetime) -> None:
-        site = {**golden.REGISTRY_RECORDS[0], "codigohabilitacionsede": "S1", "nombreprestador": name}
+        site = dict(golden.REGISTRY_RECORDS[0], codigohabilitacionsede="S1", nombreprestador=name)
         full_refresh(spark, golden.landed(tmp_path / name, [site]), location, run_time)
 
     refresh("Old", datetime(2025, 6, 1))
@@ -62,13 +63,14 @@ def test_the_history_jobs_run_on_a_warehouse_that_was_refreshed_twice(spark, tmp
     def run(job: str) -> list[tuple]:
         return tuples(find_jobs()[job](spark, f"{location}/staging"))
 
-    found = dict(zip(HISTORY_JOBS, side_by_side(spark, *(partial(run, job) for job in HISTORY_JOBS))))
+    results = side_by_side(spark, *(partial(run, job) for job in HISTORY_JOBS))
+    found = dict(zip(HISTORY_JOBS, results))
     versions = [(row[2], row[-2]) for row in found["provider_history"]]
     assert versions == [("OLD", date(2025, 9, 1)), ("NEW", date(2026, 3, 1))]
     assert sum(row[2] for row in found["rejection_summary"]) == 7
 
 
-def test_an_archiving_that_stopped_halfway_is_completed_without_doubles(spark, tmp_path, monkeypatch):
+def test_archiving_that_stopped_halfway_is_completed_without_doubles(spark, tmp_path, monkeypatch):
     warehouse = Warehouse.open(spark)
     registry = read_table(spark, golden.staged(tmp_path), REGISTRY)
     warehouse.replace(REGISTRY, registry)
@@ -83,6 +85,6 @@ def test_an_archiving_that_stopped_halfway_is_completed_without_doubles(spark, t
     archive_outgoing(warehouse, date(2025, 1, 2))
     warehouse.replace(REGISTRY, registry.limit(1))
     archive_outgoing(warehouse, date(2025, 1, 3))
-    days = [(n, day.day) for n, day in tuples(warehouse.read(EXTRACTS), EXTRACTS.key, "extract_date")]
+    days = tuples(warehouse.read(EXTRACTS).selectExpr(EXTRACTS.key, "day(extract_date)"))
     assert days == [(1, 1), (2, 1), (3, 1), (4, 1), (5, 3)]
     assert warehouse.read(REJECT_ARCHIVE).isEmpty()

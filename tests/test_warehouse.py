@@ -267,7 +267,7 @@ def test_a_database_gives_back_exactly_what_was_published(spark, model, monkeypa
             database.replace(model)
 
 
-def test_a_half_written_staging_table_is_refused_until_it_is_loaded_again(spark, tmp_path, location):
+def test_a_half_written_table_is_refused_until_it_is_loaded_again(spark, tmp_path, location):
     landed, warehouse = golden.landed(tmp_path), Warehouse(spark, location)
     runs.full_refresh(spark, landed, location)
     rows = delivered_capacity(spark, landed, RUN_TIME)

@@ -19,7 +19,7 @@ from tests.support import add_rows, tuples
 EXTRACT_DATES = FIRST, SECOND, THIRD = date(2024, 6, 1), date(2025, 1, 1), date(2025, 6, 1)
 
 
-def report(site="S", cutoff="2026-01-01", units="1", nit="N", service="beds", place="north") -> dict:
+def report(site="S", cutoff="2026-01-01", units="1", nit="N", service="beds", place="x") -> dict:
     return {
         "c_digo_sede": site,
         "fecha_corte": cutoff,
@@ -47,7 +47,8 @@ def run_on_snapshots(run, tmp_path):
         columns = ["codigohabilitacionsede", "numeroidentificacion", "nombreprestador"]
         *earlier, registry = ([dict(zip(columns, s.split())) for s in sites] for sites in snapshots)
         dated = zip(EXTRACT_DATES, earlier, strict=True)
-        add_rows(tmp_path, EXTRACTS, [{**s, "extract_date": day} for day, sites in dated for s in sites])
+        extracts = [{**site, "extract_date": day} for day, sites in dated for site in sites]
+        add_rows(tmp_path, EXTRACTS, extracts)
         return run(job, registry=registry)
 
     return on_snapshots
@@ -63,7 +64,7 @@ def test_a_report_is_carried_forward_for_365_days_and_not_a_day_longer(run):
         report("C", "2026-03-01", "99", place="c"),
     ]
     months = run(monthly_capacity, records)
-    by_place = {place: [(r[0], *r[3:]) for r in months if r[1] == place] for place in (*"ABC", None)}
+    by_place = {name: [(r[0], *r[3:]) for r in months if r[1] == name] for name in (*"ABC", None)}
     assert (len(by_place["A"]), len(by_place["B"])) == (13, 12)
     assert by_place["A"][::12] == [(date(2024, 3, 31), 1, 5, 0), (date(2025, 3, 31), 1, 5, 1)]
     assert by_place["C"] == [(date(2026, 1, 31), 1, -2, 0)]
@@ -78,7 +79,8 @@ def test_exactly_eighty_percent_is_enough_for_a_market(run):
         for n, units in enumerate(of_providers)
     ]
     records += [report(site, nit="N", service="SOLE") for site in "AB"]
-    records += [report("C", nit="", service="SOLE"), report("D", units="0", nit="M", service="SOLE")]
+    records.append(report("C", nit="", service="SOLE"))
+    records.append(report("D", units="0", nit="M", service="SOLE"))
     assert [row[3:] for row in run(market_concentration, records)] == [
         ("EXACT", 10, 3, pytest.approx(0.66), 1),
         ("SHORT", 100, 2, pytest.approx(0.6682), 2),
@@ -99,7 +101,8 @@ def test_gaps_run_from_the_first_report_to_the_last_whole_month(run):
 def test_an_outlier_lies_strictly_beyond_ten_deviations_from_the_lower_median(run):
     values = {"EVEN": [10, 12, 14, 16, 34, 35], "FLAT": [5, 5, 5, 5, 15, -6, "N/D", "N/D"]}
     records = [report(units=str(n), service=service) for service in values for n in values[service]]
-    assert run(quantity_outliers, records) == [(6, "G", "EVEN", 35, 14, 2), (12, "G", "FLAT", -6, 5, 0)]
+    outliers = [(6, "G", "EVEN", 35, 14, 2), (12, "G", "FLAT", -6, 5, 0)]
+    assert run(quantity_outliers, records) == outliers
 
 
 def test_succession_follows_most_sites_and_breaks_ties_by_the_smaller_id(run_on_snapshots):
@@ -137,7 +140,8 @@ def test_an_absence_or_a_return_to_old_values_starts_a_new_version(run_on_snapsh
 def test_a_run_takes_the_steps_since_the_last_closing_row(run, tmp_path):
     closing = ("PIPELINE_GLOBAL", 0, 0)
     steps = [
-        *[(CAPACITY.name, 9, 8), (CAPACITY.name, 5, 5), (FACTS.name, None, 4), (REJECTS.name, 1, 1)],
+        (CAPACITY.name, 9, 8),
+        *[(CAPACITY.name, 5, 5), (FACTS.name, None, 4), (REJECTS.name, 1, 1)],
         *[closing, closing],
         *[(CAPACITY.name, 5, 5), (FACTS.name, 3, 3), (REJECTS.name, 1, 1), closing],
         (FACTS.name, 1, 1),
@@ -163,7 +167,8 @@ def test_unreadable_values_are_listed_but_missing_ones_are_not(run):
 
 def test_records_repeat_only_if_equal_in_every_source_column(run):
     later = {"fecha_carga": datetime(2026, 2, 2)}
-    capacity = [{"email": "a"}, {"gerente": "a"}, {"email": "a", "fuente": ""}, {"email": "a", **later}]
+    first = {"email": "a"}
+    capacity = [first, {"gerente": "a"}, {**first, "fuente": ""}, {**first, **later}]
     assert run(repeated_records, capacity, [{"numeroidentificacion": "7"}] * 3) == [
         (CAPACITY.name, 1, 4, 2, None),
         (REGISTRY.name, 1, 3, 3, "7"),
