@@ -4,8 +4,9 @@ Each set is represented by a sketch of min-wise sampled tokens. A run starts wit
 bucket and splits it recursively: a bucket samples on average ``1 / threshold`` positions of the
 sketch, and the sets that share the token at such a position go on together. A pair at the
 threshold thus keeps one common path on average, while less similar pairs soon lose all theirs.
-Buckets that have become small are compared by brute force on the full sets, so no link is false.
-Runs are repeated until a pair at the threshold is found with the target recall.
+Buckets that have become small, or whose sets are all much alike, are compared by brute force on
+the full sets, so no link is false. Runs are repeated until a pair at the threshold is found with
+the target recall.
 """
 
 import math
@@ -15,7 +16,7 @@ from functools import partial, reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aforo.llm import linking
@@ -32,9 +33,11 @@ from aforo.llm.arrays import (
 )
 from aforo.llm.batches import add_columns, named, text_of, unused_name
 from aforo.llm.tables import read_corpus_table
+from aforo.operators.joins import lookup
 from aforo.sinks.scratch import discard, materialize, materialize_with
 
 _LEVELS_PER_PASS = 3
+_DENSE_SHARE_OF_THRESHOLD = 0.9
 _LOTS = 1 << 20
 
 
@@ -123,7 +126,7 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return jaccard_classes(read_corpus_table(spark, data_dir, "documents"))
 
 
-def _identity(text: str, key: str) -> list:
+def _identity(text: str, key: str) -> list[Column]:
     return [named(key).cast("long"), F.xxhash64(text_of(text))]
 
 
@@ -148,10 +151,11 @@ def _classify(docs: DataFrame, join: ChosenPath, text: str, key: str) -> DataFra
             ["text"],
         )
 
-    seats, stored = _split_until_small(sketches, join)
+    seats = _split_recursively(sketches, join)
+    discard(sketches)
     compare = partial(_similar, join.threshold)
     linked = linking.link_items(items, seats, with_sets, compare, join.block_items)
-    discard(*stored)
+    discard(seats)
     return linking.classify_members(members, items, linked)
 
 
@@ -171,29 +175,59 @@ def _summarize(join: ChosenPath, texts: pa.Array) -> list[pa.Array | np.ndarray]
     return [*(pa.array(digest, mask=sizes == 0) for digest in digests), sizes * 8, sketches]
 
 
-def _split_until_small(sketches: DataFrame, join: ChosenPath) -> tuple[DataFrame, list[DataFrame]]:
-    """The seats in the final buckets of all runs, and the stored tables that hold them.
+def _split_recursively(sketches: DataFrame, join: ChosenPath) -> DataFrame:
+    """The stored seats, ``item`` and ``meeting``, in the final buckets of all runs.
 
-    All runs advance in the same passes. Only the sets in crowded buckets take part in the next.
+    All runs advance in the same passes. Only the sets in crowded, loose buckets go on to the next.
     """
     roots = hash_seeds(join.runs(), join.seed).view(np.int64).tolist()
     paths = sketches.withColumn("buckets", F.lit(roots))
     seats, stored = [], []
-    while True:
+    for passes_left in reversed(range(join.passes)):
         entries = paths.select("item", "sketch", F.explode("buckets").alias("bucket"))
         for _ in range(_LEVELS_PER_PASS):
             entries = _split(entries, join)
-        stored.append(shared := linking.shared_buckets(entries.select("item", "bucket")))
-        crowded = (F.col("size") > join.small_bucket) & F.lit(len(stored) < join.passes)
-        seats.append(shared.where(~crowded))
-        onward = shared.where(crowded).groupBy("item").agg(F.collect_list("bucket").alias("buckets"))
-        paths, seen = materialize_with(
-            onward.join(sketches.select("item", "sketch"), "item"), sets=F.count("*")
+        shared = linking.shared_buckets(entries.select("item", "bucket"))
+        is_crowded = (F.col("size") > join.small_bucket) & F.lit(passes_left > 0)
+        crowded, seen = materialize_with(
+            shared.where(is_crowded)
+            .groupBy("item", "meeting")
+            .agg(F.collect_list("bucket").alias("buckets"))
+            .join(sketches, "item"),
+            sets=F.count("*"),
         )
-        discard(sketches)
-        sketches = paths
+        seats.append(shared.where(~is_crowded))
+        stored += [shared, crowded]
         if not seen["sets"]:
-            return reduce(DataFrame.union, seats), [*stored, paths]
+            break
+        stored.append(judged := _flag_dense(crowded, join))
+        seats.append(judged.where("dense"))
+        paths = judged.where("NOT dense")
+        sketches = paths.select("item", "sketch").dropDuplicates(["item"])
+    narrow = (rows.select("item", "meeting") for rows in seats)
+    final = materialize(reduce(DataFrame.union, narrow).distinct())
+    discard(*stored)
+    return final
+
+
+def _flag_dense(crowded: DataFrame, join: ChosenPath) -> DataFrame:
+    """Store ``dense``: whether the sets of a meeting are on average about as alike as a link.
+
+    Splitting such a meeting would multiply its paths faster than it separates its sets. The
+    average is taken on the sketches, against that of the meeting's smallest item.
+    """
+    pivots = crowded.where("item = meeting").selectExpr("meeting", "sketch AS pivot")
+    agreeing = F.expr("size(filter(zip_with(sketch, pivot, (a, b) -> a = b), same -> same))")
+    dense = materialize(
+        lookup(crowded, pivots, ["meeting"], ["item"])
+        .groupBy("meeting")
+        .agg((F.avg(agreeing) / join.sketch_size).alias("similarity"))
+        .where(F.col("similarity") >= _DENSE_SHARE_OF_THRESHOLD * join.threshold)
+        .selectExpr("meeting", "true AS dense")
+    )
+    judged = materialize(lookup(crowded, dense, ["meeting"], ["item"]).fillna(False))
+    discard(dense)
+    return judged
 
 
 def _split(entries: DataFrame, join: ChosenPath) -> DataFrame:
