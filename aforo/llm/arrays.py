@@ -91,6 +91,12 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(content or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
+def from_binaries(binaries: pa.Array, dtype: type) -> tuple[np.ndarray, np.ndarray]:
+    """The values and bounds that went into ``as_binaries``."""
+    content, bounds = text_bytes(binaries)
+    return content.view(dtype), bounds // np.dtype(dtype).itemsize
+
+
 @dataclass(frozen=True)
 class Lines:
     """The lines that hold a word. A line ends at a line feed."""

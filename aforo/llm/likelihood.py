@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from aforo.llm.arrays import as_binaries, equal_runs, run_sums, text_bytes
+from aforo.llm.arrays import as_binaries, equal_runs, from_binaries, run_sums
 from aforo.llm.batches import (
     Batches,
     Extension,
@@ -147,8 +147,8 @@ def _score_by_shards(extension: Extension, counts: NgramCounts, score: Callable)
     )
 
     def score_parcel(rows: pa.Table, answered: pa.Table) -> pa.Table:
-        keys = text_bytes(answered["keys"].combine_chunks())[0].view(np.uint64)
-        found = text_bytes(answered["counts"].combine_chunks())[0].view(float)
+        keys = from_binaries(answered["keys"].combine_chunks(), np.uint64)[0]
+        found = from_binaries(answered["counts"].combine_chunks(), float)[0]
         order = np.argsort(keys)
         batch = pa.concat_batches(rows.drop_columns("parcel").to_batches())
         scores = score(lambda asked: found[order][keys[order].searchsorted(asked)], batch["source"])
@@ -180,6 +180,5 @@ def _answer(bloom: LogFrequencyFilter, shards: int, batches: Batches) -> Batches
         for _, rows in parts:
             shard = shard or Shards.single(bloom, shards, rows[:1].to_pylist()[0])
             questions = rows.select(["parcel", "keys"]).drop_null()
-            content, bounds = text_bytes(questions["keys"])
-            found = shard.counts(content.view(np.uint64))
-            yield questions.append_column("counts", as_binaries(found, bounds // 8))
+            keys, bounds = from_binaries(questions["keys"], np.uint64)
+            yield questions.append_column("counts", as_binaries(shard.counts(keys), bounds))

@@ -22,10 +22,10 @@ from aforo.llm.arrays import (
     as_binaries,
     as_lists,
     combine,
+    from_binaries,
     run_numbers,
     run_positions,
     run_sums,
-    text_bytes,
 )
 from aforo.llm.batches import Batches, add_columns, map_batches, named, slices, text_of, unused_name
 from aforo.llm.tables import read_corpus_table
@@ -179,5 +179,4 @@ def _generalise(lines: DataFrame, tree: TemplateTree) -> DataFrame:
 
 
 def _unpack(fields: pa.Array) -> list[pa.Array]:
-    content, bounds = text_bytes(fields)
-    return [as_lists(content.view(np.int32), bounds // 4)]
+    return [as_lists(*from_binaries(fields, np.int32))]

@@ -26,9 +26,9 @@ from aforo.llm.arrays import (
     bounds_of,
     combine,
     equal_runs,
+    from_binaries,
     run_positions,
     run_sums,
-    text_bytes,
 )
 from aforo.llm.batches import Batches, map_batches, slices, sorted_groups, text_of
 from aforo.llm.bloom import LogFrequencyFilter
@@ -189,8 +189,8 @@ def _add_up(parts: Batches) -> tuple[np.ndarray, np.ndarray]:
     """The sorted keys of a shard and their total counts, holding one batch of parts at a time."""
     keys, counts = np.empty((2, 0), np.uint64)
     for part in parts:
-        keys = np.append(keys, text_bytes(part["keys"])[0].view(np.uint64))
-        counts = np.append(counts, text_bytes(part["counts"])[0].view(np.uint32))
+        keys = np.append(keys, from_binaries(part["keys"], np.uint64)[0])
+        counts = np.append(counts, from_binaries(part["counts"], np.uint32)[0])
         order = np.argsort(keys)
         repeats = equal_runs(keys[order])
         keys, counts = keys[order[repeats[:-1]]], run_sums(counts[order], repeats)
