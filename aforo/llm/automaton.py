@@ -14,14 +14,19 @@ target of each label and, for each state, the ranges of labels that it lacks.
 from array import array
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterable, Sequence
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 
+from aforo.llm.arrays import run_positions
+
 START = 0
 NONE = -1
 
+_STRETCH = 256
+
 
 class Merge(NamedTuple):
     left: int
@@ -65,6 +70,28 @@ class MergeAutomaton:
     def encode(self, symbols: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For each word, the tokens along the one path that spells it, and their bounds.
 
+        A very long word is walked in stretches, side by side. They are cut where a trial walk put
+        a token boundary, and a cut is given up unless the automaton has an arc across it.
+        """
+        within = run_positions(bounds)
+        cuts = np.flatnonzero((within > 0) & (within % _STRETCH == 0))
+        if len(cuts):
+            boundaries = np.flatnonzero(self._walk(symbols, np.union1d(bounds, cuts))[0] != NONE)
+            cuts = boundaries[np.searchsorted(boundaries, cuts - _STRETCH // 2)]
+        for attempt in count():
+            starting, ending = self._walk(symbols, np.sort(np.append(bounds, cuts)))
+            refused = self.step(self._target[ending[cuts - 1]], starting[cuts]) == NONE
+            if not refused.any():
+                used = np.flatnonzero(starting != NONE)
+                return starting[used].astype(np.int32), np.searchsorted(used, bounds)
+            # In periodic text one wrong cut puts the next out of step, so ever more go with it.
+            number = np.arange(len(cuts))
+            last_refused = np.maximum.accumulate(np.where(refused, number, -np.inf))
+            cuts = cuts[number - last_refused >= 4**attempt]
+
+    def _walk(self, symbols: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The token that starts at each position or NONE, and the last one seen to end there.
+
         All words advance together, trying longer labels first and retreating from dead ends. A
         prefix is spelled by one path at most, so no position is entered twice, and the number of
         transitions is linear in the length of the word.
@@ -94,8 +121,7 @@ class MergeAutomaton:
                 at[stuck] -= labels.length[undone]
                 starting[at[stuck]] = NONE
                 token[stuck] = labels.shorter[undone]
-        used = np.flatnonzero(starting != NONE)
-        return starting[used].astype(np.int32), np.searchsorted(used, bounds)
+        return starting, ending
 
 
 class _LabelTrie:

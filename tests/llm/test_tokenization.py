@@ -34,7 +34,8 @@ def merge_one_by_one(symbols: tuple, merges: list[Merge]) -> list[int]:
 
 
 @pytest.mark.parametrize("seed", range(12))
-def test_the_automaton_accepts_and_finds_exactly_what_merging_gives(seed):
+def test_the_automaton_accepts_and_finds_exactly_what_merging_gives(seed, monkeypatch):
+    monkeypatch.setattr("aforo.llm.automaton._STRETCH", seed + 2)
     merges = random_merges(seed)
     automaton = MergeAutomaton([0, 1], merges)
     words = [word for length in range(10) for word in product((0, 1), repeat=length)]
@@ -65,8 +66,8 @@ def test_tricky_texts_are_coded_like_the_library(codec, library):
         "a<|endoftext|>́b<|startoftext|><|endoftext|> <|ENDOFTEXT|> <|endoftext",
         "a\x1cb\x85c d​e　́f᠎g﻿",
         "ΟΔΟΣ İstanbul ǅ ﬁ Å 한국어 한 日本語",
-        "a" * 3001,
-        "".join(random.Random(1).choices("theinr", k=5000)),
+        *("a" * 300_001, "b" + "a" * 20_000, "the" * 5000, "-" * 4097),
+        "".join(random.Random(1).choices("theinr", k=300_000)),
         *(prose(random.Random(1), 20, language) for language in SYLLABLES),
     ]
     assert_like_library(codec, library, texts)
