@@ -27,9 +27,9 @@ from aforo.llm.arrays import (
     run_positions,
     run_sums,
 )
-from aforo.llm.batches import Batches, add_columns, map_batches, named, slices, text_of, unused_name
-from aforo.llm.tables import read_corpus_table
-from aforo.operators.joins import lookup
+from aforo.llm.batches import Batches, add_columns, map_batches, named, slices, unused_name
+from aforo.llm.tables import document_identity, identified_texts, read_corpus_table
+from aforo.operators.joins import join_on, lookup
 from aforo.sinks.scratch import discard, materialize
 
 _DOCUMENT = ["id", "version"]
@@ -70,8 +70,7 @@ def drop_recurring_lines(
     null. Every row is kept, also with a null or repeated key, and so are the other columns, but for
     an older one named like the count.
     """
-    identity = [named(key).cast("long"), F.xxhash64(text_of(text))]
-    rows = docs.select(*identity, text_of(text)).toDF(*_DOCUMENT, "text")
+    identity, rows = document_identity(text, key), identified_texts(docs, text, key)
     id_, version, dropped, lines = (
         unused_name(docs, name) for name in (*_DOCUMENT, "dropped", "lines")
     )
@@ -88,6 +87,35 @@ def drop_recurring_lines(
     )
 
 
+def recurring_templates(
+    docs: DataFrame, tree: TemplateTree = TemplateTree(), text: str = "text", key: str = "doc_id"
+) -> DataFrame:
+    """What ``drop_recurring_lines`` removes: each ``template``, and its number of ``texts``.
+
+    A template is written with one space between its fields, and ``<*>`` for the variable ones.
+    """
+    rows = identified_texts(docs, text, key)
+    templated, general = _assign_templates(rows, tree)
+    recurring = _recurring(templated, tree)
+    discard(templated)
+    constants = general.select("template", "positions").dropDuplicates(["template"])
+    line = F.split_part("text", F.lit("\n"), F.col("line") + 1)
+    variable = """
+        NOT array_contains(positions, position)
+        OR (token RLIKE '[0-9]' AND 2 * numeric <= size(tokens))
+    """
+    fields = F.expr(f"transform(tokens, (token, position) -> if({variable}, '<*>', token))")
+    return (
+        join_on(recurring, rows, _DOCUMENT)
+        .withColumn("tokens", F.regexp_extract_all(line, F.lit(r"\S+"), 0))
+        .select("template", "texts", "tokens")
+        .dropDuplicates(["template"])
+        .join(constants, "template", "left")
+        .withColumn("numeric", F.expr("size(filter(tokens, token -> token RLIKE '[0-9]'))"))
+        .select(F.array_join(fields, " ").alias("template"), "texts")
+    )
+
+
 def documents_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines whose template is found in five or more different texts.
 
@@ -99,28 +127,42 @@ def documents_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFra
 
 def _recurring_lines(rows: DataFrame, tree: TemplateTree, keep_first: bool) -> DataFrame:
     """The stored numbers of the lines to drop, for each document that has any."""
+    templated, general = _assign_templates(rows, tree)
+    recurring = _recurring(templated, tree)
+    firsts = recurring.selectExpr("template", "version AS first")
+    unwanted = lookup(templated, firsts, ["template"], ["id", "line"], "inner")
+    if keep_first:
+        unwanted = unwanted.where("version != first")
+    found = materialize(unwanted.groupBy(*_DOCUMENT).agg(F.collect_set("line").alias("dropped")))
+    discard(templated, general, recurring)
+    return found
+
+
+def _assign_templates(rows: DataFrame, tree: TemplateTree) -> tuple[DataFrame, DataFrame]:
+    """The stored ``template`` of each line, and the result of ``_generalise``."""
     lines = materialize(map_batches(rows, partial(_descend, tree), _LINES))
     general = _generalise(lines, tree)
+    by_shape = general.select("shape", "template")
     templated = materialize(
-        lookup(lines.drop("leaf", "fields"), general, ["shape"], ["id", "line"]).selectExpr(
+        lookup(lines.drop("leaf", "fields"), by_shape, ["shape"], ["id", "line"]).selectExpr(
             *_DOCUMENT, "line", "coalesce(template, shape) AS template"
         )
     )
-    discard(lines, general)
-    recurring = materialize(
+    discard(lines)
+    return templated, general
+
+
+def _recurring(templated: DataFrame, tree: TemplateTree) -> DataFrame:
+    """The stored recurring templates, with their number of ``texts`` and their first line."""
+    first = F.expr("min(struct(id IS NULL AS unnamed, id, version, line)) AS first")
+    return materialize(
         templated.groupBy("template", "version")
-        .agg(F.min("id").alias("id"))
+        .agg(F.min("id").alias("id"), F.min("line").alias("line"))
         .groupBy("template")
-        .agg(F.count("*").alias("texts"), F.expr("min(struct(id IS NULL, id, version)) AS first"))
+        .agg(F.count("*").alias("texts"), first)
         .where(F.col("texts") >= tree.min_documents)
-        .selectExpr("template", "first.version AS first")
+        .select("template", "texts", "first.id", "first.version", "first.line")
     )
-    unwanted = lookup(templated, recurring, ["template"], ["id", "line"], "inner")
-    if keep_first:
-        unwanted = unwanted.where("version != first")
-    found = materialize(unwanted.groupBy(*_DOCUMENT).agg(F.collect_set("line").alias("dropped")))
-    discard(templated, recurring)
-    return found
 
 
 def _descend(tree: TemplateTree, batches: Batches) -> Batches:
@@ -162,17 +204,21 @@ def _generalise(lines: DataFrame, tree: TemplateTree) -> DataFrame:
         "leaf",
         "shape",
         F.greatest(constants.cast("int"), F.lit(tree.depth + 1)).alias("constants"),
-        F.explode("fields").alias("field"),
-    ).selectExpr("shape", "constants", "xxhash64(leaf, field) AS field")
+        F.posexplode("fields").alias("position", "field"),
+    ).selectExpr("shape", "constants", "position", "xxhash64(leaf, field) AS field")
     tally = ballots.groupBy("field").agg(F.count("*").alias("votes"))
     votes = materialize(tally.where("votes > 1"))
-    constant = "filter(shared, entry -> entry.votes >= shared[constants - 1].votes).field"
+    constant = "filter(shared, entry -> entry.votes >= shared[constants - 1].votes)"
+    by_votes = F.sort_array(F.collect_list(F.struct("votes", "field", "position")), asc=False)
     general = materialize(
         lookup(ballots, votes, ["field"], ["shape"], "inner")
         .groupBy("shape", "constants")
-        .agg(F.sort_array(F.collect_list(F.struct("votes", "field")), asc=False).alias("shared"))
+        .agg(by_votes.alias("shared"))
         .where("size(shared) >= constants")
-        .selectExpr("shape", f"xxhash64(sort_array({constant})) AS template")
+        .selectExpr("shape", f"{constant} AS kept")
+        .selectExpr(
+            "shape", "xxhash64(sort_array(kept.field)) AS template", "kept.position AS positions"
+        )
     )
     discard(mixed_leaves, shapes, votes)
     return general

@@ -1,8 +1,10 @@
-"""The corpus tables of a data folder, and the folds that keep rows out of training."""
+"""The corpus tables of a data folder, how their rows are told apart, and which are held out."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aforo.llm.batches import named, text_of
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``documents``, ``labels``, ``embeddings`` or ``conversations``."""
@@ -13,3 +15,13 @@ def in_fold(fold: int, folds: int) -> Column:
     """Whether the CRC-32 of ``doc_id``, written as text, leaves this remainder. Null is in none."""
     checksum = F.crc32(F.col("doc_id").cast("string").cast("binary"))
     return (checksum % folds).eqNullSafe(fold)
+
+
+def document_identity(text: str, key: str) -> list[Column]:
+    """The integer key, and a hash of the text that tells apart different rows under one key."""
+    return [named(key).cast("long").alias("id"), F.xxhash64(text_of(text)).alias("version")]
+
+
+def identified_texts(docs: DataFrame, text: str, key: str) -> DataFrame:
+    """Just ``id``, ``version`` and ``text``, which is never null."""
+    return docs.select(*document_identity(text, key), text_of(text).alias("text"))

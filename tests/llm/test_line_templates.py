@@ -1,6 +1,6 @@
 import random
 
-from aforo.llm.line_templates import TemplateTree, drop_recurring_lines
+from aforo.llm.line_templates import TemplateTree, drop_recurring_lines, recurring_templates
 from tests.llm.corpus import LONG_TEXT, documents, odd_documents, sentence, word
 from tests.support import tuples
 
@@ -22,6 +22,11 @@ def test_templates_go_whatever_their_variable_fields_hold(spark, either_size):
         texts.append("\n".join(lines))
         expected.append((n, "\n".join(own), 3))
     assert tuples(drop_recurring_lines(documents(spark, texts))) == expected
+    assert tuples(recurring_templates(documents(spark, texts))) == [
+        ("<*> readers liked this on <*>", 60),
+        ("Posted by <*> on <*> in the <*> discussion forum", 60),
+        ("Share this", 60),
+    ]
 
 
 def test_only_different_texts_make_a_template_recur(spark):
