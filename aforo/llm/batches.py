@@ -36,8 +36,8 @@ def unused_name(rows: DataFrame, name: str) -> str:
 
 
 def text_of(name: str) -> Column:
-    """A text column in which null is the empty text."""
-    return F.coalesce(named(name).cast("string"), F.lit(""))
+    """A text column in which null is the empty text, and bytes that are no UTF-8 are U+FFFD."""
+    return F.coalesce(F.make_valid_utf8(named(name).cast("string")), F.lit(""))
 
 
 def map_batches(

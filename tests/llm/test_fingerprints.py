@@ -64,3 +64,9 @@ def test_odd_rows_all_get_a_fingerprint(spark):
         assert any(row["fingerprint"]) == bool((row["text"] or "").strip())
         assert row["hex"] == np.array(row["fingerprint"], ">i4").tobytes().hex()
     assert rows_of(fingerprint_texts(docs.limit(0))) == []
+
+
+def test_bytes_that_are_no_utf8_count_as_the_replacement_character(spark):
+    # The corrupted text is made up for the test.
+    docs = spark.sql("SELECT string(X'61FF62') AS text UNION ALL SELECT 'a\ufffdb'")
+    assert fingerprint_texts(docs).select("fingerprint").distinct().count() == 1
