@@ -64,8 +64,11 @@ class MergeAutomaton:
     def step(self, states: np.ndarray, tokens: np.ndarray) -> np.ndarray:
         """Where the arcs labelled ``tokens`` lead from ``states``; NONE where there is no arc."""
         cells = states * self._size + self._column[tokens]
-        lacking = np.searchsorted(self._gaps, cells, "right") & 1
-        return np.where(lacking, NONE, self._target[tokens])
+        # In ascending order, each search finds most of its way still in the processor's cache.
+        order, following = np.argsort(cells), self._target[tokens]
+        lacking = np.searchsorted(self._gaps, cells[order], "right") & 1
+        following[order[lacking == 1]] = NONE
+        return following
 
     def encode(self, symbols: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For each word, the tokens along the one path that spells it, and their bounds.

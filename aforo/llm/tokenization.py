@@ -53,9 +53,9 @@ class Encoder:
         """The ids of non-null ``texts`` end to end, and the bounds that cut them into texts."""
         runs, fixed = self._splitter.runs(texts.cast(pa.string())), len(self._fixed_runs)
         coded = pa.concat_arrays([self._fixed_runs, runs.flatten()]).dictionary_encode()
-        words, word_bounds = self._splitter.words(coded.dictionary[fixed:].to_numpy(False).tolist())
-        ids, bounds = self._encode_words(words)
-        by_run = pa.concat_arrays([self._fixed_ids, as_lists(ids, bounds[word_bounds])])
+        words = self._splitter.words(coded.dictionary[fixed:])
+        ids, bounds = self._encode_words(words.flatten())
+        by_run = pa.concat_arrays([self._fixed_ids, as_lists(ids, bounds[words.offsets])])
         ids, bounds = from_lists(by_run.take(coded.indices[fixed:]))
         return ids, bounds[runs.offsets.to_numpy()]
 

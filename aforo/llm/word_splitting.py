@@ -1,71 +1,103 @@
-"""Cutting texts into the words within which a tokenizer merges, by the rules of its file."""
+"""Cutting texts into the words within which a tokenizer merges, by the rules of its file.
+
+The rules are run by the ``tokenizers`` library, which takes microseconds per word. But most
+characters simply stand for one other character and are a letter, a symbol or a word of their own.
+Each character is tried out on the library when it is first seen, and text that has only such
+simple ones is then cut by table lookups.
+"""
 
 import json
-from itertools import batched
+import unicodedata
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from tokenizers import Regex, Tokenizer, pre_tokenizers
 
+from aforo.llm.arrays import as_binaries, as_lists, bounds_of, text_bytes
+
 # White space beyond ASCII, as an RE2 class.
 _WIDE_SPACE = r"[\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
-_RUNS_AT_ONCE = 256
+# Marks and these Korean letters combine with their neighbours, which no trial would show.
+_CONJOINING_JAMO = range(0x1100, 0x1200)
 
+_INTRICATE, _LETTER, _SYMBOL, _ALONE = range(4)
+_TRIAL = "a{0}{0}a !{0}{0}! a{0} {0}s"
+_TRIAL_WORDS = {
+    _LETTER: "a{0}{0}a ! {0}{0} ! a{0} {0}s",
+    _SYMBOL: "a {0}{0} a !{0}{0}! a {0} {0} s",
+    _ALONE: "a {0} {0} a ! {0} {0} ! a {0} {0} s",
+}
 
-class WordSplitter:
-    """Texts are first cut into runs without white space, since most of these repeat."""
 
+class WordSplitter:
     def __init__(self, settings: dict):
-        steps = (settings["pre_tokenizer"] or {}).get("pretokenizers", [])
-        match steps:
+        match (settings["pre_tokenizer"] or {}).get("pretokenizers"):
             case [
                 {"pattern": {"Regex": pattern}, "behavior": "Removed", "invert": True},
                 {"type": "ByteLevel", "add_prefix_space": False, "use_regex": False},
-            ] if regex.findall(pattern, "a b\n! ") == ["a", "b", "!"]:
-                word_or_space = f"{pattern}| "
+            ]:
+                self._pattern = pre_tokenizers.Split(Regex(pattern), "removed", invert=True)
             case _:
-                raise ValueError("The tokenizer must drop white space and spell words in bytes")
-        self._quick = regex.compile(word_or_space)
-        self._exact = pre_tokenizers.Split(Regex(word_or_space), "removed", invert=True)
-        self._undisputed: set[str] = set()
+                raise ValueError("The tokenizer must split by a pattern and spell words in bytes")
         bare = {"model": {"type": "BPE", "vocab": {}, "merges": []}, "added_tokens": []}
         self._normalizer = Tokenizer.from_str(json.dumps(settings | bare)).normalizer
+        if self._by_the_rules("a b\n! ") != ["a", "b", "!"]:
+            raise ValueError("The tokenizer must split at white space and drop it")
         self._special = [added["content"] for added in settings["added_tokens"]]
+        self._tried: dict[int, tuple[int, int]] = {}
 
     def runs(self, texts: pa.Array) -> pa.ListArray:
-        """Each text's runs. A special token is a run of its own, and a run may be empty."""
+        """Each text's runs without white space. A special token is one, and some are empty."""
         spaced = pc.replace_substring_regex(texts, _WIDE_SPACE, " ")
         for content in self._special:
             spaced = pc.replace_substring(spaced, content, f" {content} ")
         return pc.ascii_split_whitespace(spaced)
 
-    def words(self, runs: list[str]) -> tuple[pa.Array, np.ndarray]:
-        """The normalised words of non-empty ``runs``, and the bounds that cut them into runs."""
-        found = []
-        for some in batched(runs, _RUNS_AT_ONCE):
-            text = " ".join(some) + " "
-            found += self._find(self._normalizer.normalize_str(text) if self._normalizer else text)
-        words = pa.array(found, pa.string())
-        is_word = pc.not_equal(words, " ")
-        spaces = np.flatnonzero(~is_word.to_numpy(zero_copy_only=False))
-        if len(spaces) != len(runs):
-            raise ValueError("The tokenizer's normaliser must neither add nor remove white space")
-        return words.filter(is_word), np.append(0, spaces - np.arange(len(spaces)))
-
-    def _find(self, text: str) -> list[str]:
-        """By the ``regex`` module, which is four times as fast, wherever it gives the same words.
-
-        It may know another version of Unicode than the tokenizer's own engine, so each character
-        is tried out with both when it is first seen.
-        """
-        for character in set(text) - self._undisputed:
-            trial = f"a{character}a 1{character}1 !{character}!"
-            if self._quick.findall(trial) != self._find_exactly(trial):
-                return self._find_exactly(text)
-            self._undisputed.add(character)
-        return self._quick.findall(text)
-
-    def _find_exactly(self, text: str) -> list[str]:
-        return [word for word, _ in self._exact.pre_tokenize_str(text)]
+    def words(self, runs: pa.Array) -> pa.ListArray:
+        """The normalised words, as UTF-8 bytes, of each of some non-empty ``runs``."""
+        text = text_bytes(runs)[0].tobytes().decode()
+        points = np.frombuffer(text.encode("utf-32-le"), "<u4").astype(np.intp)
+        bounds = bounds_of(pc.utf8_length(runs).to_numpy())
+        kinds, normal = self._look_up(points)
+
+        starts_word = np.ones(len(points) + 1, bool)
+        starts_word[1:-1] = (kinds[1:] != kinds[:-1]) | (kinds[1:] == _ALONE)
+        starts_word[bounds] = True
+        word_bounds = np.flatnonzero(starts_word)
+        spelled = np.frombuffer(normal.tobytes().decode("utf-32-le").encode() + b" ", np.uint8)
+        first_bytes = np.flatnonzero(spelled & 0xC0 != 0x80)
+        words = as_binaries(spelled, first_bytes[word_bounds])
+        by_table = as_lists(words, np.searchsorted(word_bounds, bounds))
+
+        intricate = np.unique(bounds.searchsorted(np.flatnonzero(kinds == _INTRICATE), "right") - 1)
+        redone = [self._by_the_rules(run) for run in runs.take(intricate).to_pylist()]
+        source = np.arange(len(runs))
+        source[intricate] = len(runs) + np.arange(len(intricate))
+        return pa.concat_arrays([by_table, pa.array(redone, by_table.type)]).take(source)
+
+    def _look_up(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The kind of each code point, and the one that it is normalised to."""
+        counts = np.bincount(points)
+        kinds, normal = np.zeros(len(counts), np.uint8), np.zeros(len(counts), "<u4")
+        for point in np.flatnonzero(counts).tolist():
+            if point not in self._tried:
+                self._tried[point] = self._try_out(point)
+            kinds[point], normal[point] = self._tried[point]
+        return kinds[points], normal[points]
+
+    def _try_out(self, point: int) -> tuple[int, int]:
+        character = chr(point)
+        normal, category = self._normalize(character), unicodedata.category(character)
+        if len(normal) == 1 and not (category.startswith(("M", "Cn")) or point in _CONJOINING_JAMO):
+            found = " ".join(self._by_the_rules(_TRIAL.format(character)))
+            for kind, expected in _TRIAL_WORDS.items():
+                if found == expected.format(normal):
+                    return kind, ord(normal)
+        return _INTRICATE, point
+
+    def _normalize(self, text: str) -> str:
+        return self._normalizer.normalize_str(text) if self._normalizer else text
+
+    def _by_the_rules(self, text: str) -> list[str]:
+        return [word for word, _ in self._pattern.pre_tokenize_str(self._normalize(text))]

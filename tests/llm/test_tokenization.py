@@ -45,11 +45,12 @@ def test_the_automaton_accepts_and_finds_exactly_what_merging_gives(seed, monkey
     spellings = [(0,), (1,)]
     for left, right, _ in merges:
         spellings.append(spellings[left] + spellings[right])
-    for first, second in product(range(len(spellings)), repeat=2):
-        state = automaton.step(START, first)
-        accepted = state != NONE and automaton.step(state, second) != NONE
-        merged = merge_one_by_one(spellings[first] + spellings[second], merges)
-        assert accepted == (merged == [first, second])
+    pairs = list(product(range(len(spellings)), repeat=2))
+    firsts, seconds = np.array(pairs).T
+    states = automaton.step(START, firsts)
+    accepted = (states != NONE) & (automaton.step(states, seconds) != NONE)
+    merged = (merge_one_by_one(spellings[a] + spellings[b], merges) for a, b in pairs)
+    assert accepted.tolist() == [tuple(tokens) == pair for tokens, pair in zip(merged, pairs)]
 
 
 def assert_like_library(codec, library, texts: list[str]) -> None:
@@ -78,6 +79,13 @@ def test_characters_from_all_over_unicode_are_coded_like_the_library(codec, libr
     assert_like_library(codec, library, [f"a{chr(point)}1{chr(point)}" for point in points])
 
 
+def test_random_mixtures_of_characters_are_coded_like_the_library(codec, library):
+    draw = random.Random(2)
+    alphabet = "aAsStrevmld'’.!=<1½ Σςİẞé\u0301\u0338\u0b47\u0b3e\u1100\u1161\u11a8가か\u3099"
+    texts = ["".join(draw.choices(alphabet, k=4)) for _ in range(20_000)]
+    assert_like_library(codec, library, texts)
+
+
 def test_odd_rows_are_coded_like_the_library(spark, codec, library):
     docs = odd_documents(spark, "ids", "decoded").selectExpr("*", "text AS original")
     rows = rows_of(decode_ids(encode_texts(docs, codec), codec))
