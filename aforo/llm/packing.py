@@ -28,7 +28,7 @@ from aforo.llm.tokenization import ENCODING_SLICE_BYTES, Codec, load_codec
 from aforo.sinks.scratch import materialize_with
 
 _ID_BYTES = 4
-_TASKS_PER_MERGE = 64
+_TASKS_PER_MERGE = 8
 _PIECES_PER_BATCH = 1024
 # A sequence id is made of the pass, the task and the task's count of sequences.
 _TASK_BITS, _COUNT_BITS = 26, 32
