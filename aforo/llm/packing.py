@@ -3,7 +3,8 @@
 Each task streams through its documents with a fixed number of open windows. A piece goes to the
 window that it fills best; if it fits none, the fullest window is emitted to make room for a new
 one. Only the windows that are still open at the end are shuffled. They are packed again, those of
-a bounded number of tasks at a time, until one task is left.
+a bounded number of tasks at a time, until one task is left, which pours its emptiest windows into
+the others.
 """
 
 from bisect import bisect_left, insort
@@ -72,6 +73,13 @@ class Window:
         self.pieces.append(piece)
         self.room -= piece.length
 
+    def take_back(self, most: int) -> Piece:
+        """Remove the last piece or, if it is longer than ``most``, the start of it."""
+        head, rest = self.pieces.pop().cut(most)
+        self.pieces += [rest] if rest.length else []
+        self.room += head.length
+        return head
+
 
 @dataclass(frozen=True)
 class BestFit:
@@ -90,8 +98,8 @@ class BestFit:
         if self.capacity < 1 or self.open_windows < 1 or self.max_padding < 0:
             raise ValueError(f"Cannot pack with {self}")
 
-    def pack(self, pieces: Iterable[Piece]) -> Iterator[tuple[Window, bool]]:
-        """Yield each window, and whether it was still open when the pieces ran out."""
+    def pack(self, pieces: Iterable[Piece], last: bool = False) -> Iterator[tuple[Window, bool]]:
+        """Yield each window, and whether it is left open. The ``last`` task leaves none open."""
         fullest_first: list[Window] = []
         for piece in pieces:
             while piece.length >= self.capacity:
@@ -99,7 +107,13 @@ class BestFit:
                 yield Window(0, [head]), False
             if piece.length:
                 yield from ((window, False) for window in self._place(piece, fullest_first))
-        yield from ((window, True) for window in fullest_first)
+        while fullest_first:
+            window = fullest_first.pop(0)
+            while last and fullest_first and window.room > self.max_padding:
+                window.add(fullest_first[-1].take_back(window.room))
+                if not fullest_first[-1].pieces:
+                    fullest_first.pop()
+            yield window, not last
 
     def _place(self, piece: Piece, windows: list[Window]) -> Iterator[Window]:
         if len(windows) == self.open_windows and windows[-1].room < piece.length:
@@ -138,13 +152,13 @@ def pack_documents(
     encoder = docs.sparkSession.sparkContext.broadcast(codec.encoder)
     rows = docs.select(named(key).cast("long").alias("doc_id"), text_of(text).alias("text"))
     read = partial(_whole_documents, encoder, separator)
-    finished = []
+    finished, merges = [], None
     while True:
-        place = partial(_place_pieces, read, rule, len(finished))
+        place = partial(_place_pieces, read, partial(rule.pack, last=merges == 1), len(finished))
         placed, seen = materialize_with(
             map_batches(rows, place, from_arrow_schema(_PLACED)), last_task=F.max("left_by")
         )
-        if not seen["last_task"]:
+        if seen["last_task"] is None:
             return reduce(DataFrame.union, [*finished, placed]).drop("left_by")
         finished.append(placed.where("left_by IS NULL"))
         merges = seen["last_task"] // _TASKS_PER_MERGE + 1
@@ -201,14 +215,17 @@ def _stored_pieces(batches: Batches) -> Iterator[Piece]:
 
 
 def _place_pieces(
-    read: Callable[[Batches], Iterator[Piece]], rule: BestFit, pass_number: int, batches: Batches
+    read: Callable[[Batches], Iterator[Piece]],
+    pack: Callable[[Iterator[Piece]], Iterator[tuple[Window, bool]]],
+    pass_number: int,
+    batches: Batches,
 ) -> Batches:
     """Pack one task's pieces. ``left_by`` names the task in the windows that it left open."""
     task = TaskContext.get().partitionId()
     first_id = (pass_number << _TASK_BITS | task) << _COUNT_BITS
 
     def rows() -> Iterator[tuple]:
-        for sequence_id, (window, left_open) in enumerate(rule.pack(read(batches)), first_id):
+        for sequence_id, (window, left_open) in enumerate(pack(read(batches)), first_id):
             offset, left_by = 0, task if left_open else None
             for piece in window.pieces:
                 yield *piece[:-1], bytes(piece.ids), piece.length, sequence_id, offset, left_by

@@ -55,7 +55,7 @@ def test_every_id_lies_in_one_piece_after_several_merges(spark, codec, library,
     assert rebuilt == {n: [*coded.ids, 1] for n, coded in enumerate(encoded)}
     assert all(piece["doc_tokens"] == len(rebuilt[piece["doc_id"]]) for piece in pieces)
     lengths = sequence_lengths(pieces)
-    assert max(lengths) <= 256 and sum(length < 252 for length in lengths) <= 8
+    assert max(lengths) <= 256 and sum(length < 252 for length in lengths) <= 1
 
 
 def test_odd_rows_are_all_packed(spark, codec, library):
