@@ -1,6 +1,7 @@
 """Running array code over a DataFrame in Arrow batches of bounded size."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -52,7 +53,13 @@ def map_batches(
     ship_library(spark)
     if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
         spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
-    return rows.mapInArrow(function, schema)
+    return rows.mapInArrow(partial(_then_release_memory, function), schema)
+
+
+def _then_release_memory(function: Callable[[Batches], Batches], batches: Batches) -> Batches:
+    """Workers outlive their tasks, and would otherwise sit on the most that any of them needed."""
+    yield from function(batches)
+    pa.default_memory_pool().release_unused()
 
 
 def slices(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> Batches:

@@ -116,7 +116,8 @@ class NgramCounts:
         for row in self.table.select("shard", "filter_words", "vocabulary").collect():
             lengths[:, row.shard] = row.filter_words, row.vocabulary, row.vocabulary
         bounds = [bounds_of(of_part) for of_part in lengths]
-        parts = [np.empty(of_part[-1], np.uint64) for of_part in bounds]
+        types = (np.uint64, np.uint64, np.min_scalar_type(self.tokens))
+        parts = [np.empty(cuts[-1], dtype) for cuts, dtype in zip(bounds, types)]
         for row in self.table.select("shard", *SHARD_PARTS).toLocalIterator():
             for name, part, cuts in zip(SHARD_PARTS, parts, bounds):
                 part[cuts[row.shard] : cuts[row.shard + 1]] = np.frombuffer(row[name], np.uint64)
