@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from aforo.operators.joins import join_on
 from aforo.operators.ordering import highest, number_rows
+from aforo.operators.sizing import measured
 from aforo.period import RUN_TIME
 from aforo.plans.history.snapshots import latest_extract
 from aforo.plans.ingest.staging import delivered_capacity
@@ -44,7 +45,7 @@ def merge_providers(stored: DataFrame, registry: DataFrame) -> DataFrame:
     )
     known = compared.withColumns({"standing": F.coalesce(new, old), "accion": action})
 
-    unseen = join_on(incoming, stored.select(NIT), [NIT], "left_anti")
+    unseen = measured(join_on(incoming, stored.select(NIT), [NIT], "left_anti"))
     numbered = number_rows(unseen, FIRST_SEEN, PROVIDERS.key, highest(stored, PROVIDERS.key) + 1)
     added = numbered.select(*PROVIDERS.columns, F.lit(NEW).alias("accion"))
     return added.unionByName(known.select(PROVIDERS.key, NIT, "standing.*", "accion"))

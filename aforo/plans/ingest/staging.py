@@ -34,24 +34,29 @@ class Delivery:
 
     def __init__(self, responses: DataFrame, datasets: Sequence[Dataset]):
         names = [dataset.name for dataset in datasets]
-        self._pages = CompletePages.of(responses.where(F.col("dataset").isin(names)))
-        # A total for each declared column that some page has, and one under null for all pages.
-        declared = ", ".join(f"'{name}'" for dataset in datasets for name in dataset.columns)
-        column = f"explode(array_append(array_intersect(fields, array({declared})), NULL)) AS name"
-        offered = self._pages.index.selectExpr("dataset", column, "records")
-        totals = offered.groupBy("dataset", "name").sum("records").collect()
-        self._records = {(dataset, name): records for dataset, name, records in totals}
+        # Totals by dataset, taken while the index is written. Bit i stands for its column i.
+        totals = {}
+        for dataset in datasets:
+            own = f"dataset = '{dataset.name}'"
+            bits = " + ".join(
+                f"if(array_contains(fields, '{name}'), {1 << bit}L, 0L)"
+                for bit, name in enumerate(dataset.columns)
+            )
+            totals[f"{dataset.name}_records"] = F.expr(f"sum(if({own}, records, 0))")
+            totals[f"{dataset.name}_columns"] = F.expr(f"bit_or(if({own}, {bits}, 0))")
+        self._pages = CompletePages.of(responses.where(F.col("dataset").isin(names)), **totals)
 
     def size(self, dataset: Dataset) -> int:
         """The number of records. An empty dataset is an error."""
-        if (dataset.name, None) not in self._records:
+        if not (records := self._pages.totals[f"{dataset.name}_records"]):
             raise EmptyExtract(f"No complete download of dataset '{dataset.name}' has records")
-        return self._records[dataset.name, None]
+        return records
 
     def rows(self, dataset: Dataset, run_time: datetime) -> DataFrame:
         """The dataset in the shape of its staging table. A column no record has is an error."""
         self.size(dataset)
-        if missing := [c for c in dataset.columns if (dataset.name, c) not in self._records]:
+        present = self._pages.totals[f"{dataset.name}_columns"]
+        if missing := [name for bit, name in enumerate(dataset.columns) if not present >> bit & 1]:
             raise MissingColumns(dataset.table_name, missing)
         records = self._pages.of_dataset(dataset.name).records()
         values = record_columns(dataset.columns)
@@ -100,8 +105,11 @@ def _stage_landed(
     spark: SparkSession, data_dir: str, dataset: Dataset, location: str | None, run_time: datetime
 ) -> DataFrame:
     warehouse = Warehouse.open(spark, location)
-    audit = AuditLog(warehouse)
-    delivery = Delivery(read_table(spark, data_dir, RESPONSES), [dataset])
+    audit, delivery = side_by_side(
+        spark,
+        lambda: AuditLog(warehouse),
+        lambda: Delivery(read_table(spark, data_dir, RESPONSES), [dataset]),
+    )
     stage(warehouse, audit, delivery, dataset, run_time)
     return warehouse.read(dataset.table)
 

@@ -17,7 +17,7 @@ from aforo.functions.json_text import parse_records, quote_numbers
 from aforo.operators.joins import lookup
 from aforo.operators.ordering import preceding_total
 from aforo.operators.sizing import measured, spread
-from aforo.sinks.scratch import materialize
+from aforo.sinks.scratch import materialize, materialize_with
 
 COUNT, PAGE = "count", "page"
 HTTP_OK = 200
@@ -95,18 +95,22 @@ class CompletePages(NamedTuple):
 
     index: DataFrame
     responses: DataFrame
+    totals: dict
 
     @classmethod
-    def of(cls, responses: DataFrame) -> "CompletePages":
+    def of(cls, responses: DataFrame, **totals: Column) -> "CompletePages":
+        """``totals`` are aggregates of the index, which cost nothing while it is being stored."""
         parsed = materialize(parse_responses(responses.where(is_page())))
         index = page_index(parsed)
         complete = measured(downloads(index).where("complete").select(*DOWNLOAD_KEY))
         pages = index.where("records > 0").select(*PAGE_KEY, "request_id", "records", "fields")
         kept = lookup(pages, complete, DOWNLOAD_KEY, ["request_id"], "left_semi")
-        return cls(materialize(kept), parsed)
+        stored, seen = materialize_with(kept, pages=F.count("*"), **totals)
+        return cls(stored, parsed, seen)
 
     def of_dataset(self, name: str) -> "CompletePages":
-        return CompletePages(*(rows.where(F.col("dataset") == name) for rows in self))
+        own = F.col("dataset") == name
+        return self._replace(index=self.index.where(own), responses=self.responses.where(own))
 
     def records(self, *columns: str) -> DataFrame:
         """One row per ``record``, a map, with its ``ordinal`` in its dataset and page ``columns``.
