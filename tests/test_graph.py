@@ -1,14 +1,11 @@
 import random
 from collections import Counter
-from pathlib import Path
-from urllib.parse import urlsplit
 
 import numpy as np
 import pytest
 
 from aforo.operators.graph import connected_components, follow_chains, page_rank
 from aforo.plans.networks.links import municipality_hub_rank
-from aforo.sinks.scratch import scratch_path
 from tests.support import duckdb_rows, frame, tuples
 
 
@@ -71,7 +68,8 @@ def test_hub_rank(spark, request, tables):
     assert all(external == incoming[code] for code, external, _ in found)
 
 
-def test_loops_leave_only_their_last_pass(spark):
+def test_loops_leave_only_their_last_pass(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("aforo.sinks.scratch.shared_folder", lambda _: str(tmp_path))
     chain = [(n, n + 1) for n in range(9)]
     links = frame(spark, "source int, target int", chain)
     for loop in (
@@ -79,7 +77,6 @@ def test_loops_leave_only_their_last_pass(spark):
         lambda: follow_chains(frame(spark, "node int, next int", [*chain, (9, None)])),
         lambda: page_rank(links.selectExpr("*", "1 AS weight"), steps_per_pass=3),
     ):
-        folder = Path(urlsplit(scratch_path(spark, "any")).path).parent
-        before = set(folder.glob("rows-*"))
+        before = set(tmp_path.glob("*/rows-*"))
         assert loop().count() >= 9
-        assert len(set(folder.glob("rows-*")) - before) == 1
+        assert len(set(tmp_path.glob("*/rows-*")) - before) == 1

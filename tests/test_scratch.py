@@ -34,7 +34,7 @@ def test_only_tables_written_by_this_process_are_discarded(spark, monkeypatch):
         return [Path(urlsplit(file).path) for file in scratch.materialize(rows).inputFiles()]
 
     foreign = files(spark.range(1))
-    monkeypatch.setattr(scratch, "_materialized", [])
+    monkeypatch.setattr(scratch, "_written", set())
     own = files(spark.range(1))
     scratch.discard_materialized(spark)
     assert own and not any(file.exists() for file in own)
