@@ -16,7 +16,7 @@ from functools import partial, reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aforo.llm import linking
@@ -25,14 +25,14 @@ from aforo.llm.arrays import (
     as_binaries,
     as_lists,
     distinct_in_runs,
+    from_binaries,
     hash_seeds,
     mix,
     run_numbers,
     run_sums,
-    text_bytes,
 )
-from aforo.llm.batches import add_columns, named, text_of, unused_name
-from aforo.llm.tables import read_corpus_table
+from aforo.llm.batches import add_columns, named, unused_name
+from aforo.llm.tables import document_identity, identified_texts, read_corpus_table
 from aforo.operators.joins import lookup
 from aforo.sinks.scratch import discard, materialize, materialize_with
 
@@ -89,6 +89,33 @@ class ChosenPath:
         return tokens, bounds
 
 
+@dataclass(frozen=True)
+class Jaccard:
+    """The exact similarity of sets that are stored as the bytes of their 64-bit tokens."""
+
+    threshold: float
+
+    def links(self, sets: pa.Array) -> np.ndarray:
+        tokens, bounds = from_binaries(sets, np.uint64)
+        sizes = np.diff(bounds)
+        shared = linking.overlaps(tokens, run_numbers(bounds), len(sizes))
+        return shared / (sizes[:, None] + sizes - shared) >= self.threshold
+
+    def core(self, sets: pa.Array, examples: pa.Array) -> np.ndarray:
+        """The centre holds the tokens of most examples.
+
+        Two sets share all of it but what either lacks, and together have only their extra tokens
+        beyond it. So they are linked if each uses less than half of the slack under the threshold.
+        """
+        seen, holders = np.unique(from_binaries(examples, np.uint64)[0], return_counts=True)
+        centre = seen[2 * holders > len(examples)]
+        tokens, bounds = from_binaries(sets, np.uint64)
+        shared = run_sums(np.isin(tokens, centre), bounds, int)
+        lacking, extra = len(centre) - shared, np.diff(bounds) - shared
+        slack = (1 - self.threshold - linking.MARGIN) * len(centre)
+        return lacking + self.threshold * extra < slack / 2
+
+
 def jaccard_classes(
     docs: DataFrame, join: ChosenPath = ChosenPath(), text: str = "text", key: str = "doc_id"
 ) -> DataFrame:
@@ -116,7 +143,7 @@ def drop_near_duplicates(
     """
     identity = [unused_name(docs, name) for name in ("id", "version")]
     kept = _classify(docs, join, text, key).where("id = class").select("id", "version")
-    known = docs.withColumns(dict(zip(identity, _identity(text, key))))
+    known = docs.withColumns(dict(zip(identity, document_identity(text, key))))
     firsts = known.join(kept.toDF(*identity), identity, "left_semi").dropDuplicates(identity)
     return firsts.drop(*identity).union(docs.where(named(key).isNull()))
 
@@ -126,13 +153,8 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return jaccard_classes(read_corpus_table(spark, data_dir, "documents"))
 
 
-def _identity(text: str, key: str) -> list[Column]:
-    return [named(key).cast("long"), F.xxhash64(text_of(text))]
-
-
 def _classify(docs: DataFrame, join: ChosenPath, text: str, key: str) -> DataFrame:
-    rows = docs.select(*_identity(text, key), text_of(text)).toDF("id", "version", "text")
-    rows = rows.where("id IS NOT NULL")
+    rows = identified_texts(docs, text, key).where("id IS NOT NULL")
     summary = "digest_a long, digest_b long, bytes long, sketch array<short>"
     sketched = materialize(
         add_columns(rows, F.col("text"), summary, partial(_summarize, join), ["text"])
@@ -153,8 +175,7 @@ def _classify(docs: DataFrame, join: ChosenPath, text: str, key: str) -> DataFra
 
     seats = _split_recursively(sketches, join)
     discard(sketches)
-    compare = partial(_similar, join.threshold)
-    linked = linking.link_items(items, seats, with_sets, compare, join.block_items)
+    linked = linking.link_items(items, seats, with_sets, Jaccard(join.threshold), join.block_items)
     discard(seats)
     return linking.classify_members(members, items, linked)
 
@@ -237,11 +258,3 @@ def _split(entries: DataFrame, join: ChosenPath) -> DataFrame:
     token = f"sketch[int(pmod(xxhash64(bucket, branch), {join.sketch_size}))]"
     branched = entries.withColumn("branch", F.expr(f"explode(sequence(1, {count}))"))
     return branched.selectExpr("item", "sketch", f"xxhash64(bucket, branch, {token}) AS bucket")
-
-
-def _similar(threshold: float, sets: pa.Array) -> np.ndarray:
-    content, bounds = text_bytes(sets)
-    bounds //= 8
-    sizes = np.diff(bounds)
-    shared = linking.overlaps(content.view(np.uint64), run_numbers(bounds), len(sizes))
-    return shared / (sizes[:, None] + sizes - shared) >= threshold

@@ -4,6 +4,8 @@ Only ids and bucket hashes are shuffled to find the candidates. A vector is then
 meetings in which it has somebody to be compared with.
 """
 
+from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -25,6 +27,40 @@ _USABLE = """
 """
 
 
+@dataclass(frozen=True)
+class Cosine:
+    """The exact similarity of vectors, each stored with its kind: a hash of label and dimension.
+
+    Different kinds meet only where bucket hashes collide, and are never linked.
+    """
+
+    threshold: float
+
+    def links(self, vectors: pa.StructArray) -> np.ndarray:
+        linked = np.zeros((len(vectors), len(vectors)), bool)
+        for _, rows, units in self._by_kind(vectors):
+            linked[np.ix_(rows, rows)] = units @ units.T >= self.threshold
+        return linked & linked.T
+
+    def core(self, vectors: pa.StructArray, examples: pa.StructArray) -> np.ndarray:
+        """Those within half the threshold's angle of the examples' mean direction."""
+        wanted, _, typical = next(self._by_kind(examples))
+        centre = typical.sum(axis=0)
+        least = (((1 + self.threshold) / 2) ** 0.5 + linking.MARGIN) * np.linalg.norm(centre)
+        inside = np.zeros(len(vectors), bool)
+        for kind, rows, units in self._by_kind(vectors):
+            inside[rows] = kind == wanted and units @ centre > least
+        return inside
+
+    @staticmethod
+    def _by_kind(vectors: pa.StructArray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        kinds, lists = vectors.flatten()
+        kinds, (values, bounds) = kinds.to_numpy(), from_lists(lists)
+        for kind in np.unique(kinds):
+            rows = np.flatnonzero(kinds == kind)
+            yield kind, rows, _units(values, bounds, rows)
+
+
 def cosine_components(
     vectors: DataFrame,
     hashing: LatticeHash = LatticeHash(),
@@ -78,7 +114,7 @@ def cosine_components(
         items,
         seats,
         partial(linking.attach_content, rows=comparable),
-        partial(_similar, hashing.threshold),
+        Cosine(hashing.threshold),
         block_items,
     )
     discard(hashed, seats)
@@ -110,15 +146,3 @@ def _cells(hashing: LatticeHash, tables: int, vectors: pa.Array) -> list[pa.Arra
         for some in np.split(alike, range(_VECTORS_AT_ONCE, len(alike), _VECTORS_AT_ONCE)):
             cells[some] = hashing.buckets(_units(values, bounds, some), tables)
     return [as_lists(cells.view(np.int64).ravel(), np.arange(len(bounds)) * cells.shape[1])]
-
-
-def _similar(threshold: float, tile: pa.StructArray) -> np.ndarray:
-    """Vectors of different kinds meet only where bucket hashes collide, and are never linked."""
-    kinds, vectors = tile.flatten()
-    kinds, (values, bounds) = kinds.to_numpy(), from_lists(vectors)
-    linked = np.zeros((len(kinds), len(kinds)), bool)
-    for kind in np.unique(kinds):
-        alike = np.flatnonzero(kinds == kind)
-        units = _units(values, bounds, alike)
-        linked[np.ix_(alike, alike)] = units @ units.T >= threshold
-    return linked & linked.T

@@ -6,22 +6,26 @@ Similarity joins put each *item* into several buckets. This module does the rest
 2. Buckets with the same smallest item are merged into a *meeting*. A group of near copies fills
    many buckets but few meetings, so its contents are shuffled about once.
 3. A pair belongs to the first meeting that both attend, so every link is counted exactly once.
-4. A meeting is cut into blocks of bounded size, and each pair of blocks is a *tile*. A task
-   compares one tile at a time. However large a group is, no pair of it is skipped.
-5. A tile reports, per member, its links and the smallest member it is connected to.
-
-Exact counts make the work within one group of different near copies quadratic, but it is spread
-over all executors. Exact copies cost nothing.
+4. In a large meeting, those who lie close to its centre form its *core*. By the triangle
+   inequality they are all linked with each other, so their links are counted, not compared.
+5. For all other pairs, a meeting is cut into blocks of bounded size, and each pair of blocks is a
+   *tile*. A task compares one tile at a time. However large a group is, no pair of it is skipped.
+6. A tile reports, per member, its links and the smallest member it is connected to.
+
+Exact copies and tight groups of near copies thus take linear work. A group that is spread around
+the threshold takes quadratic work, since exact counts need every pair, on all executors at once.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from functools import partial
 from itertools import batched, groupby
 from operator import itemgetter
+from typing import Protocol
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,13 +38,24 @@ from aforo.sinks.scratch import discard, materialize
 
 DIGEST = ["digest_a", "digest_b"]
 BLOCK_ITEMS = 256
+# Keeps rounding from letting into a core a content that is only just outside it.
+MARGIN = 1e-9
 
 _BLOCK_BYTES = 4 << 20
 _TILE = ["meeting", "low", "high"]
+_CORE = ["item", "meeting", "copies"]
 _TILES_PER_BATCH = 256
 _TOKENS_AT_ONCE = 4096
 
-Compare = Callable[[pa.Array], np.ndarray]
+
+class Similarity(Protocol):
+    """When two contents are linked. Contents come as an Arrow column."""
+
+    def links(self, contents: pa.Array) -> np.ndarray:
+        """The symmetric matrix of which are linked."""
+
+    def core(self, contents: pa.Array, examples: pa.Array) -> np.ndarray:
+        """Which lie so close to the centre of ``examples`` that any two such are surely linked."""
 
 
 def collapse_copies(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -93,36 +108,33 @@ def link_items(
     items: DataFrame,
     seats: DataFrame,
     with_content: Callable[[DataFrame], DataFrame],
-    compare: Compare,
+    similarity: Similarity,
     block_items: int = BLOCK_ITEMS,
 ) -> DataFrame:
     """For each ``item`` with a link: its ``links``, counting copies, and the ``root`` of its class.
 
     ``seats`` say which ``item`` attends which ``meeting``. ``with_content`` adds ``content`` to a
-    table of items, and ``compare`` turns that column of a tile into a symmetric matrix of links.
+    table of items.
     """
     meetings = F.sort_array(F.collect_set("meeting")).alias("meetings")
-    agendas = materialize(seats.groupBy("item").agg(meetings).join(items.drop(*DIGEST), "item"))
-    attendance = agendas.select(
-        "item",
-        F.greatest("bytes", F.lit(_BLOCK_BYTES // block_items)).cast("long").alias("load"),
-        F.col("meetings")[0].alias("first"),
-        F.explode("meetings").alias("meeting"),
+    load = F.greatest("bytes", F.lit(_BLOCK_BYTES // block_items)).cast("long")
+    invited = seats.groupBy("item").agg(meetings).join(items.drop(*DIGEST), "item")
+    agendas = materialize(
+        with_content(invited.withColumns({"load": load, "first": F.col("meetings")[0]}))
     )
-    layouts = materialize(_lay_out(attendance))
-    tiles = (
-        with_content(agendas.join(_places(attendance, layouts), "item"))
-        .select("item", "copies", "meetings", "content", F.inline("places"))
-        .withColumn("other", F.expr("explode(sequence(0L, partners - 1))"))
-        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-        .select(*_TILE, "block", "item", "copies", "meetings", "content")
-        .repartition(shuffle_partitions(items), *_TILE)
-        .sortWithinPartitions(*_TILE)
+    cores = _find_cores(agendas, similarity)
+    attendance = (
+        agendas.join(cores.selectExpr("item", "1 AS in_core"), "item", "left")
+        .select("*", F.posexplode("meetings").alias("before", "meeting"))
+        .withColumn("done", F.expr("slice(meetings, 1, greatest(before, in_core))"))
+        .select("item", "copies", "load", "meeting", "done", "content")
     )
-    reports = materialize(
-        map_batches(tiles, partial(_compare_tiles, compare), "item long, links long, root long")
+    layouts = materialize(_lay_out(attendance))
+    compared = _per_tile(
+        _seat(attendance, layouts), partial(_report, similarity), ["item", "links", "root"]
     )
-    discard(agendas, layouts)
+    reports = materialize(compared.union(_links_within_cores(cores)))
+    discard(agendas, cores, layouts)
     roots = connected_components(reports.select("item", "root")).toDF("item", "root")
     return reports.groupBy("item").agg(F.sum("links").alias("links")).join(roots, "item", "left")
 
@@ -161,63 +173,100 @@ def overlaps(tokens: np.ndarray, owners: np.ndarray, sets: int) -> np.ndarray:
     return shared
 
 
+def _find_cores(agendas: DataFrame, similarity: Similarity) -> DataFrame:
+    """The stored ``item``, ``meeting`` and ``copies`` of those in the core of their first meeting.
+
+    Only meetings of several blocks are looked at. The first block is copied to each of the others,
+    so that they all measure from the same centre.
+    """
+    blocks = F.ceil(F.sum("load") / _BLOCK_BYTES).alias("blocks")
+    large = materialize(agendas.groupBy("first").agg(blocks).where("blocks > 1"))
+    rows = (
+        lookup(agendas, large, ["first"], ["item"], "inner")
+        .withColumn("block", F.expr("pmod(xxhash64(item), blocks)"))
+        .withColumn("high", F.expr("explode(sequence(block, if(block = 0, blocks - 1, block)))"))
+        .selectExpr("first AS meeting", "0L AS low", "high", "block", "item", "copies", "content")
+    )
+
+    def close_to_centre(tile: pa.RecordBatch) -> np.ndarray:
+        examples = tile.filter(pc.equal(tile["block"], 0)).sort_by("item")["content"]
+        own = tile.filter(pc.equal(tile["block"], tile["high"]))
+        inside = similarity.core(own["content"], examples) if len(examples) else []
+        return np.stack([own[name] for name in _CORE])[:, inside]
+
+    cores = materialize(_per_tile(rows, close_to_centre, _CORE))
+    discard(large)
+    return cores
+
+
+def _links_within_cores(cores: DataFrame) -> DataFrame:
+    totals = cores.groupBy("meeting").agg(
+        F.sum("copies").alias("members"), F.min("item").alias("root")
+    )
+    counted = lookup(cores, totals, ["meeting"], ["item"])
+    return counted.selectExpr("item", "members - copies AS links", "root").where("links > 0")
+
+
 def _lay_out(attendance: DataFrame) -> DataFrame:
     """The ``blocks`` of each meeting, of which the first ``fresh`` have to meet all the others.
 
-    The rest hold those who all come from one earlier meeting, ``settled``, and so are done with
-    each other. A meeting of such items alone is dropped.
+    The rest hold the largest party that is ``done`` with each other, in an earlier meeting or as
+    this one's core; ``settled`` names it. A meeting of one such party alone is dropped.
     """
-    by_origin = attendance.groupBy("meeting", "first").agg(F.sum("load").alias("load"))
+    parties = attendance.groupBy("meeting", F.get("done", 0).alias("party")).agg(
+        F.sum("load").alias("load")
+    )
     return (
-        by_origin.groupBy("meeting")
+        parties.groupBy("meeting")
         .agg(
-            F.min("first").alias("origin"),
-            F.min_by("load", "first").alias("from_origin"),
             F.sum("load").alias("load"),
+            F.expr("max(struct(load, party)) FILTER (WHERE party IS NOT NULL) AS largest"),
         )
-        .where("origin = meeting OR from_origin < load")
-        .selectExpr("*", f"if(origin < meeting AND load > {_BLOCK_BYTES}, origin, NULL) AS settled")
-        .withColumn("resting", F.expr("if(settled IS NULL, 0, from_origin)"))
+        .where("largest IS NULL OR largest.load < load")
+        .withColumn("settled", F.expr(f"if(load > {_BLOCK_BYTES}, largest.party, NULL)"))
+        .withColumn("resting", F.expr("if(settled IS NULL, 0, largest.load)"))
         .withColumn("fresh", F.expr(f"ceil((load - resting) / {_BLOCK_BYTES})"))
         .withColumn("blocks", F.expr(f"fresh + ceil(resting / {_BLOCK_BYTES})"))
         .select("meeting", "settled", "fresh", "blocks")
     )
 
 
-def _places(attendance: DataFrame, layouts: DataFrame) -> DataFrame:
-    """Each item's ``places``: its block in a meeting, and with how many blocks that is paired."""
-    lot = "xxhash64(item, meeting)"
-    seated = lookup(attendance, layouts, ["meeting"], ["item"], "inner").selectExpr(
-        "item",
-        "meeting",
-        f"if(first = settled, fresh + pmod({lot}, blocks - fresh), pmod({lot}, fresh)) AS block",
-        "if(first = settled, fresh, blocks) AS partners",
+def _seat(attendance: DataFrame, layouts: DataFrame) -> DataFrame:
+    """A row for each item and tile that it is in."""
+    resting, lot = "get(done, 0) = settled", "xxhash64(item, meeting)"
+    block = f"if({resting}, fresh + pmod({lot}, blocks - fresh), pmod({lot}, fresh))"
+    return (
+        lookup(attendance, layouts, ["meeting"], ["item"], "inner")
+        .withColumn("block", F.expr(block))
+        .withColumn("other", F.expr(f"explode(sequence(0L, if({resting}, fresh, blocks) - 1))"))
+        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+        .select(*_TILE, "block", "item", "copies", "done", "content")
     )
-    places = F.collect_list(F.struct("meeting", "block", "partners"))
-    return seated.groupBy("item").agg(places.alias("places"))
 
 
-def _compare_tiles(compare: Compare, batches: Batches) -> Batches:
-    def reports() -> Iterator[np.ndarray]:
-        for key, parts in groupby(sorted_groups(batches, _TILE), itemgetter(0)):
-            tile = pa.concat_batches([part for _, part in parts])
-            if len(tile) > 1:
-                yield _report(tile, compare(tile["content"]), *key)
+def _per_tile(
+    rows: DataFrame, work: Callable[[pa.RecordBatch], np.ndarray], columns: list[str]
+) -> DataFrame:
+    """Give each tile to ``work``, which returns one row of integers for each of ``columns``."""
+
+    def run(batches: Batches) -> Batches:
+        tiles = groupby(sorted_groups(batches, _TILE), itemgetter(0))
+        results = (work(pa.concat_batches([part for _, part in parts])) for _, parts in tiles)
+        for some in batched(results, _TILES_PER_BATCH):
+            yield pa.record_batch(list(np.concatenate(some, axis=1)), columns)
 
-    for some in batched(reports(), _TILES_PER_BATCH):
-        yield pa.record_batch(list(np.concatenate(some, axis=1)), ["item", "links", "root"])
+    together = rows.repartition(shuffle_partitions(rows), *_TILE).sortWithinPartitions(*_TILE)
+    return map_batches(together, run, ", ".join(f"{name} long" for name in columns))
 
 
-def _report(
-    tile: pa.RecordBatch, linked: np.ndarray, meeting: int, low: int, high: int
-) -> np.ndarray:
+def _report(similarity: Similarity, tile: pa.RecordBatch) -> np.ndarray:
     """Rows of the linked items, their links, and the smallest item each reaches in the tile."""
     item, copies, block = (tile[name].to_numpy() for name in ("item", "copies", "block"))
-    side = item if low == high else block
-    linked &= side[:, None] != side
-    meetings, bounds = from_lists(tile["meetings"])
-    if (earlier := meetings < meeting).any():
-        linked &= overlaps(meetings[earlier], run_numbers(bounds)[earlier], len(item)) == 0
+    side = item if tile["low"][0] == tile["high"][0] else block
+    linked = similarity.links(tile["content"]) & (side[:, None] != side)
+    done, bounds = from_lists(tile["done"])
+    if len(done):
+        linked &= overlaps(done, run_numbers(bounds), len(item)) == 0
 
     root, before = item, None
     while not np.array_equal(root, before):

@@ -1,8 +1,11 @@
 import random
 
+import pyarrow as pa
 import pytest
 
-from aforo.llm.chosen_path import ChosenPath, drop_near_duplicates, jaccard_classes
+from aforo.llm import linking
+from aforo.llm.arrays import as_binaries
+from aforo.llm.chosen_path import ChosenPath, Jaccard, drop_near_duplicates, jaccard_classes
 from tests.llm.corpus import (
     LONG_TEXT,
     brute_force_classes,
@@ -62,6 +65,24 @@ def test_crowded_buckets_are_split_and_tiled_without_losing_or_doubling_links(sp
     assert tuples(classes, "doc_id", "n_links", "class_id") == expected_classes(texts, 0.7, 3)
 
 
+def test_sets_in_a_core_are_all_linked():
+    draw = random.Random(4)
+    original = sentence(draw, 110)
+    texts = [edited(draw, original, 1 + n % 3) for n in range(300)]
+    sets = as_binaries(*ChosenPath().sets(pa.array(texts)))
+    core = Jaccard(0.8).core(sets, sets[:20])
+    assert core[::3].all() and not core.all()
+    assert Jaccard(0.8).links(sets.filter(core)).all()
+
+
+def test_a_tight_group_of_most_rows_is_counted_without_comparing_its_pairs(spark, monkeypatch):
+    text = sentence(random.Random(5), 60)
+    docs = spark.range(20_000).selectExpr("id AS doc_id", f"concat('{text} ', id DIV 2) AS text")
+    monkeypatch.setattr(linking, "_report", lambda *_: pytest.fail("A tile was compared"))
+    classes = jaccard_classes(docs).groupBy("class_id", "n_links").count()
+    assert tuples(classes) == [(0, 19_999, 20_000)]
+
+
 def test_one_row_of_each_class_stays_among_odd_rows(spark):
     docs = odd_documents(spark, "id", "_id", "version", "class")
     later_copies = docs.withColumn("doc_id", docs.doc_id + 100)

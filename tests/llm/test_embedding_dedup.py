@@ -40,7 +40,8 @@ def test_probing_saves_tables():
 
 def test_links_and_components_equal_brute_force(spark, as_if_large):
     random = np.random.default_rng(2)
-    crowd = random.normal(size=16) + random.normal(0, 0.12, (120, 16))
+    spreads = np.linspace(0.02, 0.2, 120)[:, None]
+    crowd = random.normal(size=16) + spreads * random.normal(size=(120, 16))
     angles = np.arange(20) * 0.15
     chain = np.pad(np.column_stack([np.cos(angles), np.sin(angles)]), [(0, 0), (0, 14)])
     vectors = np.vstack([crowd, crowd[:5].repeat(8, axis=0), 3 * crowd[:5], chain])
