@@ -25,12 +25,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
         .where("node != root")
         .distinct()
     )
-    while True:
-        before = stars
-        stars, counts = materialize_with(_contract(before), moved=F.count_if("moved"))
+    while not _only_stars(stars):
+        before, stars = stars, materialize(_contract(stars))
         discard(before)
-        if not counts["moved"]:
-            return stars.select("node", "root")
+    return stars
+
+
+def _only_stars(edges: DataFrame) -> bool:
+    """Whether each node that points to a root has no other edge."""
+    ends = edges.selectExpr("posexplode(array(root, node)) AS (points, end)")
+    tangled = ends.groupBy("end").agg(F.expr("max(points) = 1 AND count(*) > 1 AS tangled"))
+    return not tangled.where("tangled").count()
 
 
 def _contract(edges: DataFrame) -> DataFrame:
@@ -38,17 +43,16 @@ def _contract(edges: DataFrame) -> DataFrame:
 
     def with_smallest_neighbour(current: DataFrame, end: str) -> DataFrame:
         smallest = current.groupBy("node").agg(F.min("root")).toDF(end, "smallest")
-        return lookup(current, smallest, [end], ["node", "root"])
+        hot = hot_keys(edges, [end])
+        return salted_join(current, smallest, [end], ["node", "root"], hot, "left")
 
     lowered = with_smallest_neighbour(edges, "root").selectExpr(
-        "node", "coalesce(smallest, root) AS root", "smallest IS NOT NULL AS moved"
+        "node", "coalesce(smallest, root) AS root"
     )
     joined = with_smallest_neighbour(lowered, "node").selectExpr(
-        "if(root = smallest, node, root) AS node",
-        "smallest AS root",
-        "moved OR root != smallest AS moved",
+        "if(root = smallest, node, root) AS node", "smallest AS root"
     )
-    return joined.groupBy("node", "root").agg(F.bool_or("moved").alias("moved"))
+    return joined.distinct()
 
 
 def follow_chains(links: DataFrame) -> DataFrame:

@@ -126,9 +126,20 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, list[int]]:
     most = math.ceil(shuffle_partitions(rows) / _HOT_LOAD)
     sample = rows.select(F.xxhash64(*keys).alias("key_hash")).sample(_SAMPLED_FRACTION, seed=1)
     largest = dict(sample.rollup("key_hash").count().orderBy(F.desc("count")).take(most + 1))
-    limit = max(1, largest.pop(None, 0) / most)
+    return _by_parts(largest, max(1, largest.pop(None, 0) / most))
+
+
+def counted_hot_keys(counts: DataFrame, rows: int) -> dict[int, list[int]]:
+    """``hot_keys`` of so many ``rows``, from a stored table of keys followed by their counts."""
+    *keys, count = counts.columns
+    limit = max(1, rows * _HOT_LOAD / shuffle_partitions(counts))
+    hot = counts.where(F.col(count) > limit).select(F.xxhash64(*keys), count)
+    return _by_parts(dict(hot.collect()), limit)
+
+
+def _by_parts(counts: Mapping[int, int], limit: float) -> dict[int, list[int]]:
     hot = defaultdict(list)
-    for key_hash, count in largest.items():
+    for key_hash, count in counts.items():
         if count > limit:
             hot[2 ** math.ceil(1 + math.log2(count / limit))].append(key_hash)
     return hot
