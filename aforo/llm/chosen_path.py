@@ -160,8 +160,7 @@ def _classify(docs: DataFrame, join: ChosenPath, text: str, key: str) -> DataFra
         add_columns(rows, F.col("text"), summary, partial(_summarize, join), ["text"])
     )
     members, items = linking.collapse_copies(sketched)
-    sketches = linking.attach_content(items.select("item", "version"), sketched)
-    sketches = materialize(sketches.select("item", "sketch"))
+    items = materialize(items)
     discard(sketched)
 
     def with_sets(candidates: DataFrame) -> DataFrame:
@@ -173,10 +172,9 @@ def _classify(docs: DataFrame, join: ChosenPath, text: str, key: str) -> DataFra
             ["text"],
         )
 
-    seats = _split_recursively(sketches, join)
-    discard(sketches)
+    seats, stored = _split_recursively(items.select("item", "sketch"), join)
     linked = linking.link_items(items, seats, with_sets, Jaccard(join.threshold), join.block_items)
-    discard(seats)
+    discard(*stored)
     return linking.classify_members(members, items, linked)
 
 
@@ -196,8 +194,8 @@ def _summarize(join: ChosenPath, texts: pa.Array) -> list[pa.Array | np.ndarray]
     return [*(pa.array(digest, mask=sizes == 0) for digest in digests), sizes * 8, sketches]
 
 
-def _split_recursively(sketches: DataFrame, join: ChosenPath) -> DataFrame:
-    """The stored seats, ``item`` and ``meeting``, in the final buckets of all runs.
+def _split_recursively(sketches: DataFrame, join: ChosenPath) -> tuple[DataFrame, list[DataFrame]]:
+    """The seats in the final buckets of all runs, and the stored tables that hold them.
 
     All runs advance in the same passes. Only the sets in crowded, loose buckets go on to the next.
     """
@@ -221,34 +219,29 @@ def _split_recursively(sketches: DataFrame, join: ChosenPath) -> DataFrame:
         stored += [shared, crowded]
         if not seen["sets"]:
             break
-        stored.append(judged := _flag_dense(crowded, join))
+        stored.append(dense := _dense_meetings(crowded, join))
+        judged = lookup(crowded, dense, ["meeting"], ["item"])
         seats.append(judged.where("dense"))
-        paths = judged.where("NOT dense")
+        paths = judged.where("dense IS NULL")
         sketches = paths.select("item", "sketch").dropDuplicates(["item"])
-    narrow = (rows.select("item", "meeting") for rows in seats)
-    final = materialize(reduce(DataFrame.union, narrow).distinct())
-    discard(*stored)
-    return final
+    return reduce(DataFrame.union, (rows.select("item", "meeting") for rows in seats)), stored
 
 
-def _flag_dense(crowded: DataFrame, join: ChosenPath) -> DataFrame:
-    """Store ``dense``: whether the sets of a meeting are on average about as alike as a link.
+def _dense_meetings(crowded: DataFrame, join: ChosenPath) -> DataFrame:
+    """The stored meetings whose sets are on average about as alike as a link asks for.
 
     Splitting such a meeting would multiply its paths faster than it separates its sets. The
     average is taken on the sketches, against that of the meeting's smallest item.
     """
     pivots = crowded.where("item = meeting").selectExpr("meeting", "sketch AS pivot")
     agreeing = F.expr("size(filter(zip_with(sketch, pivot, (a, b) -> a = b), same -> same))")
-    dense = materialize(
+    return materialize(
         lookup(crowded, pivots, ["meeting"], ["item"])
         .groupBy("meeting")
         .agg((F.avg(agreeing) / join.sketch_size).alias("similarity"))
         .where(F.col("similarity") >= _DENSE_SHARE_OF_THRESHOLD * join.threshold)
         .selectExpr("meeting", "true AS dense")
     )
-    judged = materialize(lookup(crowded, dense, ["meeting"], ["item"]).fillna(False))
-    discard(dense)
-    return judged
 
 
 def _split(entries: DataFrame, join: ChosenPath) -> DataFrame:

@@ -96,16 +96,11 @@ def cosine_components(
     members, items = linking.collapse_copies(
         rows.withColumns({**digests, "bytes": 8 * F.size("content")})
     )
-    hashed = materialize(
-        add_columns(
-            linking.attach_content(items.select("item", "version"), rows),
-            F.col("content"),
-            "cells array<long>",
-            partial(_cells, hashing, hashing.tables()),
-            ["content", "version"],
-        )
+    cells = partial(_cells, hashing, hashing.tables())
+    items = materialize(
+        add_columns(items, F.col("content"), "cells array<long>", cells, drop=["content"])
     )
-    entries = hashed.select("item", "label", F.explode("cells").alias("cell"))
+    entries = items.select("item", "label", F.explode("cells").alias("cell"))
     seats = linking.shared_buckets(entries.selectExpr("item", "xxhash64(cell, label) AS bucket"))
     comparable = rows.selectExpr(
         "id", "version", "struct(xxhash64(label, size(content)) AS kind, content) AS content"
@@ -117,7 +112,7 @@ def cosine_components(
         Cosine(hashing.threshold),
         block_items,
     )
-    discard(hashed, seats)
+    discard(seats)
     return linking.classify_members(members, items, linked).selectExpr(
         "id AS vec_id", "n_links", "class AS component_id", "id = class AS kept"
     )

@@ -29,12 +29,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aforo.functions.columns import total
 from aforo.llm.arrays import from_lists, run_numbers
 from aforo.llm.batches import Batches, map_batches, sorted_groups
 from aforo.operators.graph import connected_components
-from aforo.operators.joins import lookup
+from aforo.operators.joins import counted_hot_keys, lookup, salted_join
 from aforo.operators.sizing import shuffle_partitions
-from aforo.sinks.scratch import discard, materialize
+from aforo.sinks.scratch import discard, materialize, materialize_with
 
 DIGEST = ["digest_a", "digest_b"]
 BLOCK_ITEMS = 256
@@ -59,29 +60,28 @@ class Similarity(Protocol):
 
 
 def collapse_copies(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The stored *members*, one per ``id``, and *items*, one per non-null ``DIGEST``.
+    """The stored *members*, one per ``id``, and the *items*, one per non-null ``DIGEST``.
 
     ``rows`` have ``id``, ``version``, the ``DIGEST`` of their content and its ``bytes``. Of rows
     with one id, that of the lowest version counts. An item is named for its smallest id, and has
-    that member's ``version`` and ``bytes`` and the number of ``copies``.
+    all columns of that member and the number of ``copies``.
     """
-    content = [*DIGEST, "bytes"]
     members = materialize(
         rows.groupBy("id").agg(
             F.min("version").alias("version"),
-            *(F.min_by(name, "version").alias(name) for name in content),
+            *(F.min_by(name, "version").alias(name) for name in DIGEST),
         )
     )
     items = (
         members.dropna(subset=DIGEST)
-        .groupBy(*content)
+        .groupBy(*DIGEST)
         .agg(
             F.min("id").alias("item"),
             F.min_by("version", "id").alias("version"),
             F.count("*").alias("copies"),
         )
     )
-    return members, materialize(items)
+    return members, attach_content(items.drop(*DIGEST), rows)
 
 
 def attach_content(items: DataFrame, rows: DataFrame) -> DataFrame:
@@ -98,8 +98,9 @@ def shared_buckets(entries: DataFrame) -> DataFrame:
     census = entries.groupBy("bucket").agg(
         F.count("*").alias("size"), F.min("item").alias("meeting")
     )
-    shared = materialize(census.where("size > 1"))
-    seats = materialize(lookup(entries, shared, ["bucket"], ["item"], "inner"))
+    shared, seen = materialize_with(census.where("size > 1"), entries=total("size"))
+    hot = counted_hot_keys(shared.select("bucket", "size"), seen["entries"])
+    seats = materialize(salted_join(entries, shared, ["bucket"], ["item"], hot, "inner"))
     discard(shared)
     return seats
 
@@ -118,7 +119,8 @@ def link_items(
     """
     meetings = F.sort_array(F.collect_set("meeting")).alias("meetings")
     load = F.greatest("bytes", F.lit(_BLOCK_BYTES // block_items)).cast("long")
-    invited = seats.groupBy("item").agg(meetings).join(items.drop(*DIGEST), "item")
+    sizes = items.select("item", "version", "copies", "bytes")
+    invited = seats.groupBy("item").agg(meetings).join(sizes, "item")
     agendas = materialize(
         with_content(invited.withColumns({"load": load, "first": F.col("meetings")[0]}))
     )
@@ -141,7 +143,7 @@ def link_items(
 
 def classify_members(members: DataFrame, items: DataFrame, linked: DataFrame) -> DataFrame:
     """Each member's ``id``, ``version``, ``n_links`` and the smallest id it reaches, ``class``."""
-    related = materialize(
+    related = (
         items.join(linked, "item", "left")
         .selectExpr(
             *DIGEST, "coalesce(links, 0) + copies - 1 AS n_links", "coalesce(root, item) AS class"
