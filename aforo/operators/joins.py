@@ -14,6 +14,7 @@ from aforo.sinks.scratch import materialize_with
 _SAMPLED_FRACTION = 0.02
 # A key is hot if it would fill more than this part of a shuffle partition.
 _HOT_LOAD = 0.5
+_ROWS_ANY_TASK_BEARS = 10_000
 _SALT = "_salt"
 _LIST_BYTES = 1 << 20
 
@@ -132,7 +133,7 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, list[int]]:
 def counted_hot_keys(counts: DataFrame, rows: int) -> dict[int, list[int]]:
     """``hot_keys`` of so many ``rows``, from a stored table of keys followed by their counts."""
     *keys, count = counts.columns
-    limit = max(1, rows * _HOT_LOAD / shuffle_partitions(counts))
+    limit = max(_ROWS_ANY_TASK_BEARS, rows * _HOT_LOAD / shuffle_partitions(counts))
     hot = counts.where(F.col(count) > limit).select(F.xxhash64(*keys), count)
     return _by_parts(dict(hot.collect()), limit)
 

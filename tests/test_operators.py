@@ -11,7 +11,16 @@ from aforo.errors import MissingColumns
 from aforo.operators.conform import conform, union_batches
 from aforo.operators.constraints import Constraints, violations
 from aforo.operators.dedup import drop_repeats, first_per_key, last_per_key
-from aforo.operators.joins import every_combination, flag_known, hot_keys, join_on, lookup, orphans
+from aforo.operators.joins import (
+    counted_hot_keys,
+    every_combination,
+    flag_known,
+    hot_keys,
+    join_on,
+    lookup,
+    orphans,
+    salted_join,
+)
 from aforo.operators.ordering import number_rows, over_previous_rows, preceding_total
 from aforo.operators.profile import profile
 from aforo.operators.quantiles import median_of_histogram
@@ -63,6 +72,16 @@ def test_the_share_that_makes_a_key_hot_follows_the_partitions(spark, as_if_larg
         assert [len(keys) for keys in hot_keys(rows, ["key"]).values()] == [1]
 
 
+def test_keys_that_are_already_counted_are_salted_without_a_sample(spark, as_if_large):
+    rows = spark.range(90_000).selectExpr("id", "if(id % 3 = 0, 0, id % 1000) AS key")
+    counts = rows.groupBy("key").count()
+    assert not counted_hot_keys(rows.limit(300).groupBy("key").count(), 300)
+    with settings(spark, NO_COALESCING):
+        hot = counted_hot_keys(counts, 90_000)
+        joined = salted_join(rows, counts, ["key"], ["id"], hot, "inner")
+        assert joined.count() == 90_000 and largest_partition(joined) < 20_000
+
+
 def test_a_small_file_that_blows_up_is_not_forced_into_a_broadcast(spark):
     table = spark.range(50_000).selectExpr("id AS key", "repeat(string(id), 20) AS wide")
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "500k"}):
