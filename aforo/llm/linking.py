@@ -26,7 +26,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from aforo.functions.columns import total
@@ -35,7 +35,7 @@ from aforo.llm.batches import Batches, map_batches, sorted_groups
 from aforo.operators.graph import connected_components
 from aforo.operators.joins import counted_hot_keys, lookup, salted_join
 from aforo.operators.sizing import shuffle_partitions
-from aforo.sinks.scratch import discard, materialize, materialize_with
+from aforo.sinks.scratch import discard, materialize
 
 DIGEST = ["digest_a", "digest_b"]
 BLOCK_ITEMS = 256
@@ -98,8 +98,9 @@ def shared_buckets(entries: DataFrame) -> DataFrame:
     census = entries.groupBy("bucket").agg(
         F.count("*").alias("size"), F.min("item").alias("meeting")
     )
-    shared, seen = materialize_with(census.where("size > 1"), entries=total("size"))
-    hot = counted_hot_keys(shared.select("bucket", "size"), seen["entries"])
+    seen = Observation()
+    shared = materialize(census.observe(seen, total("size").alias("entries")).where("size > 1"))
+    hot = counted_hot_keys(shared.select("bucket", "size"), seen.get["entries"])
     seats = materialize(salted_join(entries, shared, ["bucket"], ["item"], hot, "inner"))
     discard(shared)
     return seats
@@ -257,7 +258,10 @@ def _per_tile(
         for some in batched(results, _TILES_PER_BATCH):
             yield pa.record_batch(list(np.concatenate(some, axis=1)), columns)
 
-    together = rows.repartition(shuffle_partitions(rows), *_TILE).sortWithinPartitions(*_TILE)
+    # A meeting's tiles are dealt out in turn; by their hashes, several would meet in one task.
+    tasks = shuffle_partitions(rows)
+    task = F.expr(f"int(pmod(hash(meeting) + high * (high + 1) DIV 2 + low, {tasks}))")
+    together = rows.repartitionById(tasks, task).sortWithinPartitions(*_TILE)
     return map_batches(together, run, ", ".join(f"{name} long" for name in columns))
 
 
