@@ -146,15 +146,26 @@ def decode_ids(rows: DataFrame, codec: Codec, ids: str = "ids") -> DataFrame:
     )
 
 
+def round_trip(docs: DataFrame, codec: Codec, text: str = "text") -> DataFrame:
+    """``encode_texts`` and then ``decode_ids``, in one Python worker instead of two."""
+    shared = docs.sparkSession.sparkContext.broadcast(codec)
+
+    def columns(texts: pa.Array) -> list[pa.Array]:
+        id_lists = as_lists(*shared.value.encoder.encode(texts))
+        return [id_lists, shared.value.decoder.decode(id_lists)]
+
+    added = "ids array<int>, decoded string"
+    return add_columns(docs, text_of(text), added, columns, [text], ENCODING_SLICE_BYTES)
+
+
 def token_digests(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
     """Encode and decode every document, and give checksums by which to compare tokenizations.
 
     Columns: ``doc_id``, ``n_tokens``, ``ids_sha256`` of the ids written with a space between them,
     and ``decoded_sha256``.
     """
-    codec = load_codec(tokenizer)
     docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
-    return decode_ids(encode_texts(docs, codec), codec).select(
+    return round_trip(docs, load_codec(tokenizer)).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),

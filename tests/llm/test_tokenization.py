@@ -9,7 +9,7 @@ import pytest
 
 from aforo.llm.arrays import as_lists, bounds_of
 from aforo.llm.automaton import NONE, START, Merge, MergeAutomaton
-from aforo.llm.tokenization import decode_ids, encode_texts, load_codec
+from aforo.llm.tokenization import decode_ids, encode_texts, load_codec, round_trip
 from tests.llm.corpus import SYLLABLES, odd_documents, prose
 from tests.support import frame, rows_of, tuples
 
@@ -89,7 +89,7 @@ def test_random_mixtures_of_characters_are_coded_like_the_library(codec, library
 def test_odd_rows_are_coded_like_the_library(spark, codec, library):
     docs = odd_documents(spark, "ids", "decoded").selectExpr("*", "text AS original")
     rows = rows_of(decode_ids(encode_texts(docs, codec), codec))
-    assert len(rows) == docs.count()
+    assert len(rows) == docs.count() and rows_of(round_trip(docs, codec)) == rows
     for row in rows:
         assert row["ids"] == library.encode(row["original"] or "", add_special_tokens=False).ids
         assert row["decoded"] == library.decode(row["ids"], skip_special_tokens=False)
