@@ -1,12 +1,10 @@
 """The checks that follow a load, and the constraint check of the raw tables."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from aforo.operators.conform import union_batches
 from aforo.operators.constraints import FAILED, PASSED, WARNING, Constraints, violations
-from aforo.plans.model.dimensions import NIT, providers_by_nit
-from aforo.plans.model.facts import match_providers, split_matched
+from aforo.plans.model.dimensions import FIRST_SEEN, NIT, providers_by_nit
 from aforo.schemas import CAPACITY, EXTRACTS, FACTS, PROVIDERS, REGISTRY, REJECTS, Table
 from aforo.sources.tables import read_table, read_tables
 
@@ -29,26 +27,37 @@ REGISTRY_LENGTHS = {
 }
 CAPACITY_LENGTHS = {"nom_grupo_capacidad": 100, "nom_descripcion_capacidad": 500}
 
-# The four tables become one list of tallies, so that a single shuffle by provider counts them all.
-_COUNTS = f"""
-    SELECT coalesce(sum(facts), 0) AS facts,
-           coalesce(sum(facts) FILTER (WHERE providers = 0 OR prestador_id IS NULL), 0) AS orphans,
-           coalesce(sum(nameless), 0) AS nameless,
-           coalesce(sum(staged), 0) AS staged,
-           coalesce(sum(rejects), 0) AS rejects
+# The checks are made from tallies with one row per provider key. Four stored tables become one list
+# of tallies, so that a single shuffle counts them all.
+_STORED_TALLIES = f"""
+    SELECT prestador_id, sum(facts) AS facts, sum(providers) AS providers,
+           sum(nameless) AS nameless, sum(staged) AS staged, sum(rejects) AS rejects
     FROM (
-        SELECT prestador_id, sum(facts) AS facts, sum(providers) AS providers,
-               sum(nameless) AS nameless, sum(staged) AS staged, sum(rejects) AS rejects
-        FROM (
-            SELECT prestador_id, 1, 0, 0, 0, 0 FROM {{facts}}
-            UNION ALL SELECT prestador_id, 0, 1, int(prestador_nombre IS NULL), 0, 0
-                FROM {{providers}}
-            UNION ALL SELECT NULL, 0, 0, 0, 1, 0 FROM {{staged}}
-            UNION ALL SELECT NULL, 0, 0, 0, 0, 1
-                FROM {{rejects}} WHERE tabla_origen = '{CAPACITY.name}'
-        ) AS tallies (prestador_id, facts, providers, nameless, staged, rejects)
-        GROUP BY prestador_id
-    )
+        SELECT prestador_id, 1, 0, 0, 0, 0 FROM {{facts}}
+        UNION ALL SELECT prestador_id, 0, 1, int(prestador_nombre IS NULL), 0, 0 FROM {{providers}}
+        UNION ALL SELECT NULL, 0, 0, 0, 1, 0 FROM {{staged}}
+        UNION ALL SELECT NULL, 0, 0, 0, 0, 1 FROM {{rejects}} WHERE tabla_origen = '{CAPACITY.name}'
+    ) AS tallies (prestador_id, facts, providers, nameless, staged, rejects)
+    GROUP BY prestador_id
+"""
+# Without a stored model, records are counted per NIT before they meet the providers. Counting needs
+# no numbering, so the id of a provider's first record stands in for its key.
+_STAGED_TALLIES = f"""
+    SELECT {FIRST_SEEN} AS prestador_id,
+           if(prestador_id IS NULL, 0, staged) AS facts,
+           int(prestador_id IS NOT NULL) AS providers,
+           int(prestador_id IS NOT NULL AND prestador_nombre IS NULL) AS nameless,
+           staged,
+           if(prestador_id IS NULL, staged, 0) AS rejects
+    FROM (SELECT nit_ips, count(*) AS staged FROM {{staged}} GROUP BY nit_ips)
+    FULL JOIN {{providers}} ON nit_ips <=> {NIT}
+"""
+_TOTALS = """
+    coalesce(sum(facts), 0) AS facts,
+    coalesce(sum(facts) FILTER (WHERE providers = 0 OR prestador_id IS NULL), 0) AS orphans,
+    coalesce(sum(nameless), 0) AS nameless,
+    coalesce(sum(staged), 0) AS staged,
+    coalesce(sum(rejects), 0) AS rejects
 """
 # Of each check: what it finds, its status if that is not 0, its message and the counts shown there.
 _CHECKS = (
@@ -66,6 +75,10 @@ def post_load_checks(
     Facts without a provider and providers without a name fail the load. Staged records that are
     neither facts nor rejects only earn a warning.
     """
+    return _report(_STORED_TALLIES, staged, providers=dimension, facts=facts, rejects=rejects)
+
+
+def _report(tallies: str, staged: DataFrame, **tables: DataFrame) -> DataFrame:
     checks = []
     for number, (findings, severity, message, shown) in enumerate(_CHECKS, 1):
         status = f"if({findings} = 0, '{PASSED}', '{severity}')"
@@ -77,10 +90,9 @@ def post_load_checks(
         SELECT inline(checks),
                NOT array_contains(checks.estado, '{FAILED}') AS aprobado,
                array_join(checks.mensaje, '{MESSAGE_SEPARATOR}') AS resumen
-        FROM (SELECT array({", ".join(checks)}) AS checks FROM ({_COUNTS}))
+        FROM (SELECT array({", ".join(checks)}) AS checks FROM (SELECT {_TOTALS} FROM ({tallies})))
     """
-    tables = {"staged": staged, "providers": dimension, "facts": facts, "rejects": rejects}
-    return staged.sparkSession.sql(report, **tables)
+    return staged.sparkSession.sql(report, staged=staged, **tables)
 
 
 def read_stored(spark: SparkSession, location: str, *tables: Table) -> list[DataFrame]:
@@ -122,13 +134,8 @@ def quality_report(spark: SparkSession, data_dir: str, location: str | None = No
     capacity = read_table(spark, data_dir, CAPACITY)
     if location is not None:
         return post_load_checks(capacity, *read_stored(spark, location, PROVIDERS, FACTS, REJECTS))
-    # Counting needs no numbering, so the NIT stands in for the key; in a struct it is never null.
-    by_nit = providers_by_nit(read_table(spark, data_dir, REGISTRY))
-    dimension = by_nit.withColumn(PROVIDERS.key, F.struct(NIT))
-    matched = match_providers(capacity.withColumnRenamed("nit_ips", NIT), dimension)
-    accepted, unmatched = split_matched(matched)
-    rejects = unmatched.select(F.lit(CAPACITY.name).alias("tabla_origen"))
-    return post_load_checks(capacity, dimension, accepted, rejects)
+    dimension = providers_by_nit(read_table(spark, data_dir, REGISTRY))
+    return _report(_STAGED_TALLIES, capacity, providers=dimension)
 
 
 def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
