@@ -14,7 +14,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aforo.llm.arrays import (
@@ -71,19 +71,21 @@ def drop_recurring_lines(
     an older one named like the count.
     """
     identity, rows = document_identity(text, key), identified_texts(docs, text, key)
-    id_, version, dropped, lines = (
-        unused_name(docs, name) for name in (*_DOCUMENT, "dropped", "lines")
-    )
+    id_, version, dropped = (unused_name(docs, name) for name in (*_DOCUMENT, "dropped"))
     found = _recurring_lines(rows, tree, keep_first).toDF(id_, version, dropped)
     same_document = [identity[0].eqNullSafe(F.col(id_)), identity[1] == F.col(version)]
-    staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), dropped)
-    shortened = F.array_join(F.transform(staying, lambda line: F.col(lines)[line]), "\n")
+
+    def without_dropped(lines: Column) -> Column:
+        staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), dropped)
+        return F.array_join(F.transform(staying, lambda line: lines[line]), "\n")
+
+    # As a lambda's argument the text is split once, even where a later filter is pushed down.
+    shortened = F.transform(F.array(F.split(named(text), "\n")), without_dropped)[0]
     return (
         docs.join(found, same_document, "left")
-        .withColumn(lines, F.when(F.col(dropped).isNotNull(), F.split(named(text), "\n")))
         .withColumn(text, F.when(F.col(dropped).isNull(), named(text)).otherwise(shortened))
         .withColumn(count_as, F.coalesce(F.array_size(dropped), F.lit(0)).cast("long"))
-        .drop(id_, version, dropped, lines)
+        .drop(id_, version, dropped)
     )
 
 
