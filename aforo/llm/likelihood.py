@@ -35,6 +35,7 @@ from aforo.llm.ngram_counts import (
     SHARD_PARTS,
     NgramCounts,
     Shards,
+    by_shard,
     count_ngrams,
     cut_by_shard,
     ngram_keys,
@@ -134,14 +135,10 @@ def _score_by_shards(extension: Extension, counts: NgramCounts, score: Callable)
         partial(_ask, counts.order, counts.shards),
         "shard long, parcel long, keys binary",
     )
-    shard_first = (
-        counts.table.select("shard", *SHARD_PARTS)
-        .unionByName(questions, allowMissingColumns=True)
-        .repartition("shard")
-        .sortWithinPartitions("shard", F.asc_nulls_first("parcel"))
-    )
+    stored = counts.table.select("shard", *SHARD_PARTS)
+    mixed = stored.unionByName(questions, allowMissingColumns=True)
     answers = map_batches(
-        shard_first,
+        by_shard(mixed, counts.shards, F.asc_nulls_first("parcel")),
         partial(_answer, counts.bloom, counts.shards),
         "parcel long, keys binary, counts binary",
     )

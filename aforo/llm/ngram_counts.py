@@ -15,7 +15,7 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aforo.functions.columns import total
@@ -40,6 +40,8 @@ COUNTING_SLICE_BYTES = 4 << 20
 BOUNDARY = GOLDEN & ~np.uint64(1)
 SHARD_PARTS = ("filter", "words", "word_counts")
 
+_SHARDS_PER_TASK = 4
+
 
 def ngram_keys(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
     """``[n - 1, token]``: the n-gram that ends at each token; and the texts' bounds among tokens.
@@ -69,6 +71,13 @@ def cut_by_shard(keys: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]
     return shard[bounds[:-1]], bounds
 
 
+def by_shard(rows: DataFrame, shards: int, *then_by: Column) -> DataFrame:
+    """Shuffle and sort ``rows`` by ``shard``, with a few shards to a task however many exist."""
+    tasks = max(shuffle_partitions(rows), math.ceil(shards / _SHARDS_PER_TASK))
+    dealt = rows.repartitionById(tasks, F.expr(f"int(shard % {tasks})"))
+    return dealt.sortWithinPartitions("shard", *then_by)
+
+
 @dataclass(frozen=True)
 class Shards:
     """Consecutive shards in memory, from number ``first`` of ``total`` on."""
@@ -144,7 +153,7 @@ def count_ngrams(
     )
     table, totals = materialize_with(
         map_batches(
-            partial_counts.repartition("shard").sortWithinPartitions("shard"),
+            by_shard(partial_counts, shards),
             partial(_build_shards, bloom),
             "shard long, tokens long, vocabulary long, filter_words long, "
             + ", ".join(f"{name} binary" for name in SHARD_PARTS),
