@@ -11,7 +11,7 @@ as they came and parsed by Spark afterwards, so no later step asks the source ag
 import json
 import math
 from collections.abc import Iterator, Mapping, Sequence
-from itertools import batched, chain, pairwise
+from itertools import batched, pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -47,6 +47,7 @@ class _Download:
         self._spark, self._path, self._dataset = spark, path, dataset
         self._endpoint, self._paging = endpoint, paging
         self._download_id, self._first_request = 1, 0
+        self._unanswered: list[int] = []
 
     def landed(self) -> DataFrame:
         return self._all_landed().where(F.col("download_id") == self._download_id)
@@ -103,6 +104,8 @@ class _Download:
         if not earlier or earlier.response_body != announcement:
             return [(0, None)]
         self._download_id = earlier.download_id
+        answers = self.landed().groupBy("page_offset").agg(F.count("records").alias("good"))
+        self._unanswered = [offset for offset, _ in answers.where("good = 0").collect()]
         return self._gaps() if self.landed().where("records = 0").isEmpty() else []
 
     def _gaps(self) -> list[Range]:
@@ -113,12 +116,14 @@ class _Download:
         return list(batched([*sorted(loose ^ {0}), None], 2))
 
     def _ranges(self, missing: Sequence[Range], expected: int) -> Iterator[Range]:
+        """Each page that failed earlier opens a range, since every page has to be answered."""
         paging = self._paging
         even_share = math.ceil(expected / paging.connections)
         size = min(max(even_share, paging.page_size), paging.page_size * paging.range_pages)
         for start, stop in missing:
             cuts = range(start + size, expected if stop is None else stop, size)
-            yield from pairwise(chain([start], cuts, [stop]))
+            retried = (offset for offset in self._unanswered if start < offset < (stop or math.inf))
+            yield from pairwise([*sorted({start, *cuts, *retried}), stop])
 
     def _land_ranges(self, ranges: Sequence[Range]) -> dict:
         endpoint, paging, layout = self._endpoint, self._paging, to_arrow_schema(_ATTEMPTS)

@@ -134,6 +134,15 @@ def test_a_failed_download_is_landed_and_resumed_where_pages_are_missing(spark,
     assert len(set(requests)) == len(requests)
 
 
+def test_neighbouring_ranges_that_failed_together_are_both_answered_later(spark, tmp_path):
+    outage = ListedRecords(RECORDS, failures={4: 3, 8: 3, 16: 3})
+    with pytest.raises(DownloadFailed):
+        land_delivery(spark, {CAPACITY_DATASET: outage}, str(tmp_path), BRISK)
+    smaller_pages = BRISK._replace(page_size=3)
+    land_delivery(spark, {CAPACITY_DATASET: ListedRecords(RECORDS)}, str(tmp_path), smaller_pages)
+    assert tuples(paged_scan(spark, str(tmp_path)), "ordinal", "nit") == [r[:2] for r in EXPECTED]
+
+
 def test_a_source_that_changed_since_the_failure_is_downloaded_afresh(spark, tmp_path):
     failing, changed = ListedRecords(RECORDS[3:], failures={4: 3}), ListedRecords(RECORDS)
     with pytest.raises(DownloadFailed):
