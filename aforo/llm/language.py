@@ -4,6 +4,7 @@ The network is fitted on a bounded sample and travels with the tasks. It labels
 every text; a document's probabilities are the mean over its bytes. Prediction needs no shuffle.
 """
 
+from collections.abc import Collection
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,6 +18,7 @@ from aforo.llm.batches import add_columns, keep_rows, named, text_of
 from aforo.llm.optimizer import descend
 from aforo.llm.recurrent import PADDING, ByteNetwork
 from aforo.llm.tables import in_fold, read_corpus_table
+from aforo.sinks.scratch import discard, materialize
 
 UNDETERMINED = "und"
 
@@ -68,9 +70,10 @@ def fit_language_model(
 ) -> LanguageModel:
     """Fit the network on one excerpt each of at most ``sample_size`` documents.
 
-    The languages share the sample equally. Documents and excerpts are chosen by a hash of the
-    text, so the model depends neither on ids nor on partitioning. Rows with a null language, or
-    without a letter, teach nothing; with no other rows the model knows no language.
+    The languages share the sample equally, and none is left out. Copies of a text count once.
+    Documents and excerpts are chosen by a hash of the text, so the model depends neither on ids nor
+    on partitioning. Rows with a null language, or without a letter, teach nothing; with no other
+    rows the model knows no language.
     """
     rows = labelled.select(
         text_of(text).alias("text"), named(language).cast("string").alias("language")
@@ -103,18 +106,26 @@ def identify_language(docs: DataFrame, model: LanguageModel, text: str = "text")
 
 
 def keep_identified(
-    docs: DataFrame, model: LanguageModel, min_score: float = 0.5, text: str = "text"
+    docs: DataFrame,
+    model: LanguageModel,
+    min_score: float = 0.5,
+    text: str = "text",
+    languages: Collection[str] | None = None,
 ) -> DataFrame:
-    """The rows, unchanged, whose text is in a known language with at least ``min_score``.
+    """The rows, unchanged, whose text is in one of ``languages`` with at least ``min_score``.
 
-    Null and letterless texts go. A model that knows no language has no grounds to reject any row.
+    By default these are all that the model knows; to ask for another is an error. Null and
+    letterless texts go. A model that knows no language has no grounds to reject any row.
     """
+    wanted = sorted(model.languages if languages is None else languages)
+    if unknown := [name for name in wanted if name not in model.languages]:
+        raise ValueError(f"The model was not fitted on {', '.join(unknown)}")
     if not model.languages:
         return docs
 
     def accepted(texts: pa.Array) -> np.ndarray:
-        _, score = model.predict(texts)
-        return (score > 0) & (score >= min_score)
+        predicted, score = model.predict(texts)
+        return np.isin(predicted.to_pylist(), wanted) & (score > 0) & (score >= min_score)
 
     return keep_rows(docs, text_of(text), accepted)
 
@@ -132,20 +143,31 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _sample_excerpts(rows: DataFrame, size: int, seed: int) -> list[tuple[str, bytes]]:
-    counts = rows.groupBy("language").count().take(size + 1)
-    if len(counts) > size:
-        raise ValueError(f"A sample of {size} documents cannot cover so many languages")
-    if not counts:
-        return []
-    documents = F.create_map(*(F.lit(value) for row in counts for value in row))
-    # About the document's rank in its language, were these put in the order of their hashes.
-    rank = F.pmod(F.xxhash64("text", F.lit(seed)), 2**52) / 2**52 * documents[F.col("language")]
+    """The texts are read once; only a hash and an excerpt of each are shuffled."""
+    lot = F.pmod(F.xxhash64("text", F.lit(seed)), 2**52) / 2**52
     starts = F.greatest(F.octet_length("text") - _EXCERPT_BYTES + 1, F.lit(1))
     start = F.pmod(F.hash("text", F.lit(seed)), starts) + 1
     excerpt = F.substring(F.col("text").cast("binary"), start, _EXCERPT_BYTES)
-    ranked = rows.select(rank.alias("rank"), "language", excerpt.alias("excerpt"))
-    chosen = ranked.where(F.col("rank") < size / len(counts)).orderBy(*ranked.columns).take(size)
-    return [(row.language, row.excerpt) for row in chosen]
+    drawn = materialize(
+        rows.select("language", lot.alias("lot"), excerpt.alias("excerpt")).distinct()
+    )
+    try:
+        census = drawn.groupBy("language").agg(F.count("*"), F.min("lot")).take(size + 1)
+        if len(census) > size:
+            raise ValueError(f"A sample of {size} documents cannot cover so many languages")
+        if not census:
+            return []
+        languages = rows.sparkSession.createDataFrame(
+            pa.table(list(map(list, zip(*census))), ["language", "texts", "lowest"])
+        )
+        # About the text's rank in its language by the order of the lots, and 0 for the first.
+        ranked = drawn.join(F.broadcast(languages), "language").selectExpr(
+            "(lot - lowest) * texts AS rank", "language", "excerpt"
+        )
+        chosen = ranked.where(F.col("rank") < size / len(census)).orderBy(*ranked.columns)
+        return [(row.language, row.excerpt) for row in chosen.take(size)]
+    finally:
+        discard(drawn)
 
 
 def _cut_into_windows(

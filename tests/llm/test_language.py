@@ -3,6 +3,7 @@ import random
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from aforo.llm.language import fit_language_model, identify_language, keep_identified
 from aforo.llm.recurrent import PADDING, ByteNetwork
@@ -86,6 +87,30 @@ def test_the_model_does_not_depend_on_partitioning(spark):
     assert all(map(np.array_equal, a.network.weights, b.network.weights))
 
 
+def test_a_large_group_of_copies_does_not_crowd_out_the_sample(spark):
+    docs = labelled(spark, 4, 300)
+    first_chosen = docs.orderBy(F.pmod(F.xxhash64("text", F.lit(0)), 2**52)).first()
+    copies = frame(spark, "text string, lang string", [tuple(first_chosen)] * 150)
+    model = fit_language_model(docs.union(copies), sample_size=150, steps=60)
+    rows = rows_of(identify_language(labelled(spark, 2, 100), model))
+    assert all(row["lang_pred"] == row["lang"] for row in rows)
+
+
+def test_a_language_of_copies_alone_is_learnt(spark):
+    copies = [(prose(random.Random(seed), 2, "mi"), f"m{seed}") for seed in range(3)] * 500
+    docs = labelled(spark, 4, 60).union(frame(spark, "text string, lang string", copies))
+    model = fit_language_model(docs, sample_size=30, steps=1)
+    assert model.languages == ("ka", "lo", "m0", "m1", "m2", "mi")
+
+
+def test_only_the_wanted_languages_are_kept(spark, model):
+    docs = labelled(spark, 2, 50)
+    kept = keep_identified(docs, model, languages=["lo", "mi"])
+    assert tuples(kept) == tuples(docs.where("lang != 'ka'"))
+    with pytest.raises(ValueError, match="xx"):
+        keep_identified(docs, model, languages=["lo", "xx"])
+
+
 def test_with_no_language_or_one_there_is_nothing_to_tell_apart(spark):
     docs, train = documents(spark, ["ka"]), labelled(spark, 3, 20)
     blank, single = (fit_language_model(train.where(f"lang = '{name}'")) for name in ("no", "ka"))
