@@ -19,7 +19,7 @@ from aforo.llm.arrays import as_lists, from_lists, text_bytes
 from aforo.llm.automaton import Merge, MergeAutomaton
 from aforo.llm.batches import add_columns, named, text_of
 from aforo.llm.tables import read_corpus_table
-from aforo.llm.word_splitting import WordSplitter
+from aforo.llm.word_splitting import word_splitter
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 ENCODING_SLICE_BYTES = 8 << 20
@@ -29,15 +29,19 @@ _WORDS_AT_ONCE = 16_384
 _PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 
 
+def _byte_letters() -> list[str]:
+    stand_ins = iter(range(0x100, 0x200))
+    return [chr(byte if byte in _PRINTABLE_BYTES else next(stand_ins)) for byte in range(256)]
+
+
 class Encoder:
     """Texts to ids. The file's rules split a text into words, and the automaton encodes these."""
 
     def __init__(self, settings: dict):
-        self._splitter = WordSplitter(settings)
+        self._splitter = word_splitter(settings)
         model = settings["model"]
         token, word_end = model["vocab"], model["end_of_word_suffix"] or ""
-        stand_ins = iter(range(0x100, 0x200))
-        letters = [chr(b if b in _PRINTABLE_BYTES else next(stand_ins)) for b in range(256)]
+        letters = _byte_letters()
         self._inner_symbols = np.array([token[letter] for letter in letters])
         self._last_symbols = np.array([token[letter + word_end] for letter in letters])
         pairs = (rule.split(" ") if isinstance(rule, str) else rule for rule in model["merges"])
@@ -71,12 +75,22 @@ class Encoder:
 
 
 class Decoder:
-    """Ids to texts: the labels of their arcs, with a space between them."""
+    """Ids to texts, by emitting the labels of their arcs.
+
+    Under a byte-level decoder these are the bytes of the text. Without one they are written as the
+    vocabulary has them, with a space between them.
+    """
 
     def __init__(self, settings: dict):
         labels = {token: label for label, token in settings["model"]["vocab"].items()}
         labels |= {added["id"]: added["content"] for added in settings["added_tokens"]}
-        self._labels = pa.array([labels.get(token) for token in range(max(labels) + 2)])
+        byte_of = dict(zip(_byte_letters(), range(256))) if settings.get("decoder") else {}
+        emitted = {
+            token: bytes(map(byte_of.get, label)) if set(label) <= byte_of.keys() else label
+            for token, label in labels.items()
+        }
+        self._labels = pa.array(map(emitted.get, range(max(labels) + 2)), pa.binary())
+        self._between = b"" if byte_of else b" "
 
     def decode(self, id_lists: pa.Array) -> pa.Array:
         ids, bounds = from_lists(id_lists)
@@ -86,24 +100,29 @@ class Decoder:
         if labels.null_count:
             bounds = np.searchsorted(np.flatnonzero(labels.is_valid()), bounds)
             labels = labels.drop_null()
-        return pc.binary_join(as_lists(labels, bounds), " ")
+        joined = pc.binary_join(as_lists(labels, bounds), self._between)
+        try:
+            return joined.cast(pa.string())
+        except pa.ArrowInvalid:
+            return pa.array([text.decode(errors="replace") for text in joined.to_pylist()])
 
 
 class Codec:
     """A tokenizer file in the JSON format of the ``tokenizers`` library, compiled.
 
-    It must be plain BPE over the bytes of words, which drops white space and has no decoder of its
-    own. Any other file is refused.
+    It must be plain BPE over the bytes of words. It may keep white space, in which case its
+    byte-level decoder gives back every text exactly, or drop it. Any other file is refused.
     """
 
     def __init__(self, settings: dict):
         model = settings["model"]
         variants = ("dropout", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
-        conditions = ("single_word", "normalized")
+        conditions = ("single_word", "normalized", "lstrip", "rstrip")
+        decoder = settings.get("decoder")
         unusual = [
             *(name for name in variants if model.get(name)),
             *(name for name in conditions if any(t[name] for t in settings["added_tokens"])),
-            *(["decoder"] if settings.get("decoder") else []),
+            *(["decoder"] if decoder and decoder["type"] != "ByteLevel" else []),
         ]
         if model["type"] != "BPE" or unusual:
             raise ValueError(f"Unsupported tokenizer: {', '.join([model['type'], *unusual])}")
@@ -138,7 +157,8 @@ def encode_texts(docs: DataFrame, codec: Codec, text: str = "text") -> DataFrame
 def decode_ids(rows: DataFrame, codec: Codec, ids: str = "ids") -> DataFrame:
     """Add ``decoded``, replacing a column of that name: the tokens, special ones included.
 
-    Null and unknown ids are skipped, and a null or empty list gives the empty text.
+    Null and unknown ids are skipped, and a null or empty list gives the empty text. Bytes that are
+    no UTF-8, as where a list was cut inside a character, become U+FFFD.
     """
     decoder = rows.sparkSession.sparkContext.broadcast(codec.decoder)
     return add_columns(

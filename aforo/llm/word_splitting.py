@@ -1,12 +1,11 @@
 """Cutting texts into the words within which a tokenizer merges, by the rules of its file.
 
-The rules are run by the ``tokenizers`` library, which takes microseconds per word. But most
-characters simply stand for one other character and are a letter, a symbol or a word of their own.
-Each character is tried out on the library when it is first seen, and text that has only such
-simple ones is then cut by table lookups.
+A text is first cut into *runs*, at white space that no word reaches across. Runs repeat a lot, so
+the costlier rules, which the ``tokenizers`` library applies, see each distinct one only once.
 """
 
 import json
+import re
 import unicodedata
 
 import numpy as np
@@ -16,8 +15,12 @@ from tokenizers import Regex, Tokenizer, pre_tokenizers
 
 from aforo.llm.arrays import as_binaries, as_lists, bounds_of, text_bytes
 
-# White space beyond ASCII, as an RE2 class.
-_WIDE_SPACE = r"[\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+# White space beyond ASCII.
+_WIDE_SPACES = "".join(
+    map(chr, (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000))
+)
+# The pattern that a file means by a byte-level pre-tokenizer with ``use_regex``.
+_BYTE_LEVEL_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 # Marks and these Korean letters combine with their neighbours, which no trial would show.
 _CONJOINING_JAMO = range(0x1100, 0x1200)
 
@@ -30,7 +33,59 @@ _TRIAL_WORDS = {
 }
 
 
-class WordSplitter:
+def word_splitter(settings: dict) -> "SpaceKeepingSplitter | SpaceDroppingSplitter":
+    """The splitter for the settings of a tokenizer file."""
+    match settings["pre_tokenizer"], settings["normalizer"]:
+        case {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}, None:
+            return SpaceKeepingSplitter(settings)
+    return SpaceDroppingSplitter(settings)
+
+
+class SpaceKeepingSplitter:
+    """Words that add up to the text again: each takes the space before it along."""
+
+    def __init__(self, settings: dict):
+        self._pattern = pre_tokenizers.Split(Regex(_BYTE_LEVEL_WORDS), "isolated")
+        self._special = [added["content"].encode() for added in settings["added_tokens"]]
+
+    def runs(self, texts: pa.Array) -> pa.ListArray:
+        """Each text, cut where white space begins and on both sides of a special token."""
+        content, bounds = text_bytes(texts)
+        space = (content == 32) | (content - np.uint8(9) <= 4)
+        # After any byte that might end a wide space, the cut is left to the pattern.
+        ends_space = space | np.isin(content, [wide.encode()[-1] for wide in _WIDE_SPACES])
+        is_cut = np.zeros(len(content) + 1, bool)
+        is_cut[1:-1] = space[1:] & ~ends_space[:-1]
+        is_cut[bounds] = True
+        is_cut[self._special_edges(texts, content, bounds)] = True
+        cuts = np.flatnonzero(is_cut)
+        return as_lists(as_binaries(content, cuts).view(pa.string()), cuts.searchsorted(bounds))
+
+    def words(self, runs: pa.Array) -> pa.ListArray:
+        """The words, as UTF-8 bytes, of each of some non-empty ``runs``."""
+        found = map(self._pattern.pre_tokenize_str, runs.to_pylist())
+        return pa.array([[word for word, _ in run] for run in found], pa.list_(pa.binary()))
+
+    def _special_edges(self, texts: pa.Array, content: np.ndarray, bounds: np.ndarray) -> list[int]:
+        holders = (np.flatnonzero(pc.match_substring(texts, token)) for token in self._special)
+        longest_first = sorted(self._special, key=len, reverse=True)
+        pattern = re.compile(b"|".join(map(re.escape, longest_first)))
+        return [
+            edge
+            for text in set().union(*holders)
+            for found in pattern.finditer(content.data, bounds[text], bounds[text + 1])
+            for edge in found.span()
+        ]
+
+
+class SpaceDroppingSplitter:
+    """Normalised words, without the white space between them.
+
+    Most characters simply stand for one other character and are a letter, a symbol or a word of
+    their own. Each character is tried out on the library when it is first seen, and runs that have
+    only such simple ones are then cut by table lookups.
+    """
+
     def __init__(self, settings: dict):
         match (settings["pre_tokenizer"] or {}).get("pretokenizers"):
             case [
@@ -49,7 +104,7 @@ class WordSplitter:
 
     def runs(self, texts: pa.Array) -> pa.ListArray:
         """Each text's runs without white space. A special token is one, and some are empty."""
-        spaced = pc.replace_substring_regex(texts, _WIDE_SPACE, " ")
+        spaced = pc.replace_substring_regex(texts, f"[{_WIDE_SPACES}]", " ")
         for content in self._special:
             spaced = pc.replace_substring(spaced, content, f" {content} ")
         return pc.ascii_split_whitespace(spaced)

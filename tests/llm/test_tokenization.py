@@ -1,3 +1,4 @@
+import json
 import os
 import random
 from itertools import pairwise, product
@@ -6,13 +7,23 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pytest
+from tokenizers import Tokenizer
 
 from aforo.llm.arrays import as_lists, bounds_of
 from aforo.llm.automaton import NONE, START, Merge, MergeAutomaton
-from aforo.llm.tokenization import decode_ids, encode_texts, load_codec, round_trip
+from aforo.llm.tokenization import (
+    TOKENIZER_FILE,
+    Codec,
+    decode_ids,
+    encode_texts,
+    load_codec,
+    round_trip,
+)
 from tests.llm.corpus import SYLLABLES, odd_documents, prose
 from tests.support import frame, rows_of, tuples
 
+BYTE_LEVEL_FILE = "byte_bpe_50k.json"
+
 
 def random_merges(seed: int) -> list[Merge]:
     draw, spellings, merges = random.Random(seed), [(0,), (1,)], []
@@ -53,6 +64,25 @@ def test_the_automaton_accepts_and_finds_exactly_what_merging_gives(seed, monkey
     assert accepted.tolist() == [tuple(tokens) == pair for tokens, pair in zip(merged, pairs)]
 
 
+def tokenizer_path(name: str) -> str:
+    return str(Path(os.environ["TOKENIZER_DIR"], name))
+
+
+@pytest.fixture(scope="module", params=[TOKENIZER_FILE, BYTE_LEVEL_FILE])
+def path(request: pytest.FixtureRequest) -> str:
+    return tokenizer_path(request.param)
+
+
+@pytest.fixture(scope="module")
+def codec(path: str) -> Codec:
+    return load_codec(path)
+
+
+@pytest.fixture(scope="module")
+def library(path: str) -> Tokenizer:
+    return Tokenizer.from_file(path)
+
+
 def assert_like_library(codec, library, texts: list[str]) -> None:
     expected = [coded.ids for coded in library.encode_batch(texts, add_special_tokens=False)]
     ids = as_lists(*codec.encoder.encode(pa.array(texts)))
@@ -96,13 +126,35 @@ def test_odd_rows_are_coded_like_the_library(spark, codec, library):
     assert rows_of(decode_ids(encode_texts(docs.limit(0), codec), codec)) == []
 
 
-def test_null_and_unknown_ids_are_skipped(spark, codec):
+def test_white_space_and_special_tokens_are_coded_like_the_library(codec, library):
+    draw = random.Random(3)
+    parts = [*" \t\n\r\x0b\x1c\x85\xa0\u2003\u3000aà1!", "'s", "<|endoftext|>", "<|endof", "text|>"]
+    texts = ["".join(draw.choices(parts, k=draw.randrange(8))) for _ in range(20_000)]
+    assert_like_library(codec, library, texts)
+
+
+def test_any_ids_are_decoded_like_the_library(codec, library):
+    draw = random.Random(4)
+    id_lists = [draw.choices(range(draw.choice([256, 49_000])), k=6) for _ in range(5000)]
+    decoded = library.decode_batch(id_lists, skip_special_tokens=False)
+    assert codec.decoder.decode(pa.array(id_lists)).to_pylist() == decoded
+
+
+def test_a_byte_level_tokenizer_gives_back_every_text(spark):
+    docs = odd_documents(spark).selectExpr("text", "coalesce(text, '') AS original")
+    coded = round_trip(docs, load_codec(tokenizer_path(BYTE_LEVEL_FILE)))
+    assert coded.where("decoded = original").count() == docs.count()
+
+
+def test_null_and_unknown_ids_are_skipped(spark, codec, library):
     rows = frame(spark, "ids array<int>", [(None,), ([],), ([0, None, -1, 10**6, 1],)])
-    assert tuples(decode_ids(rows, codec), "decoded") == [("",), ("",), ('! "',)]
+    assert tuples(decode_ids(rows, codec), "decoded") == [("",), ("",), (library.decode([0, 1]),)]
 
 
 def test_what_cannot_be_compiled_is_refused():
-    with pytest.raises(ValueError):
-        load_codec(str(Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")))
+    settings = json.loads(Path(tokenizer_path(BYTE_LEVEL_FILE)).read_text(encoding="utf-8"))
+    for part, kind in {"decoder": "Fuse", "normalizer": "NFC", "pre_tokenizer": "Digits"}.items():
+        with pytest.raises(ValueError):
+            Codec(settings | {part: {"type": kind}})
     with pytest.raises(ValueError, match="before it is made"):
         MergeAutomaton([0, 1], [Merge(0, 3, 2), Merge(0, 1, 3)])
