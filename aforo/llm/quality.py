@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aforo.llm.arrays import as_lists, bounds_of, from_lists, run_positions, run_sums
+from aforo.llm.arrays import Words, as_lists, bounds_of, from_lists, run_positions, run_sums
 from aforo.llm.batches import add_columns, keep_rows, named, text_of
 from aforo.llm.line_features import FEATURES, describe_lines
 from aforo.llm.optimizer import descend
@@ -96,6 +96,22 @@ def score_quality(docs: DataFrame, model: QualityModel, text: str = "text") -> D
     return add_columns(docs, text_of(text), "score double, predicted int", columns)
 
 
+def label_lines(docs: DataFrame, model: QualityModel, text: str = "text") -> DataFrame:
+    """Add ``line_scores``, replacing a column of that name, to show why a text scores as it does.
+
+    Each non-blank line has its number ``line``, from 0 and counting blank lines too, its ``bytes``
+    and the ``score`` that it is good. A null, empty or blank text has none. Every row is kept.
+    """
+
+    def columns(texts: pa.Array) -> list[pa.Array]:
+        good, lengths, bounds = model.line_scores(texts)
+        values = Words(texts).lines.numbers, lengths, good
+        return [as_lists(pa.StructArray.from_arrays(values, ["line", "bytes", "score"]), bounds)]
+
+    added = "line_scores array<struct<line: long, bytes: long, score: double>>"
+    return add_columns(docs, text_of(text), added, columns)
+
+
 def keep_good(
     docs: DataFrame, model: QualityModel, min_score: float = GOOD_FROM, text: str = "text"
 ) -> DataFrame:

@@ -6,7 +6,13 @@ import pyarrow as pa
 import pytest
 
 from aforo.llm.line_features import FEATURES, describe_lines
-from aforo.llm.quality import document_quality, fit_quality_model, keep_good, score_quality
+from aforo.llm.quality import (
+    document_quality,
+    fit_quality_model,
+    keep_good,
+    label_lines,
+    score_quality,
+)
 from aforo.llm.random_field import ChainField
 from aforo.llm.tables import read_corpus_table
 from tests.llm.corpus import documents, odd_documents, prose
@@ -76,6 +82,19 @@ def test_lines_are_labelled_separately_and_weighted_by_length(model):
     assert score == pytest.approx(len(good) / len(good + bad), abs=0.02)
 
 
+def test_line_scores_name_the_bad_lines_and_add_up_to_the_score(spark, model):
+    text = f"{prose(random.Random(5), 20)}\n\n{junk(random.Random(6), 20)}"
+    [row] = rows_of(label_lines(documents(spark, [text]), model))
+    scores = {line["line"]: line["score"] for line in row["line_scores"]}
+    assert sorted(scores) == [*range(20), *range(21, 41)] and scores[5] > 0.9 > 0.1 > scores[35]
+
+    docs = odd_documents(spark, "line_scores")
+    for row in rows_of(score_quality(label_lines(docs, model), model)):
+        good = sum(line["score"] * line["bytes"] for line in row["line_scores"])
+        size = sum(line["bytes"] for line in row["line_scores"])
+        assert row["score"] == pytest.approx(good / max(size, 1))
+
+
 def test_held_out_labels_are_predicted(spark):
     folder = data_folder("sf0.01")
     labels = read_corpus_table(spark, folder, "labels")
