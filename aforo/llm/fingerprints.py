@@ -7,6 +7,7 @@ generalised Jaccard similarity: the sum of the smaller counts over the sum of th
 The random numbers are hashes of the term and the sample, so there is no vocabulary and no shuffle.
 """
 
+from collections.abc import Sequence
 from functools import partial
 
 import numpy as np
@@ -17,10 +18,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aforo.functions.columns import ColumnOrName, as_column
-from aforo.llm.arrays import Words, as_lists, combine, distinct_in_runs, hash_seeds, mix
-from aforo.llm.batches import SLICE_BYTES, add_columns, text_of
+from aforo.llm.arrays import Words, as_lists, combine, distinct_in_runs, hash_seeds
+from aforo.llm.batches import add_columns, text_of
 
-_UNIFORM_BITS = 21
+_UNIFORMS = 5
+# So many that a step is worth its call, and so few that it stays in the processor's cache.
+_DRAWS_AT_ONCE = 8192
+# The more texts are sampled together, the more draws they share.
+_SLICE_BYTES = 8 << 20
+# A multiplier of the MurmurHash3 finaliser.
+_SCRAMBLER = np.uint32(0x85EBCA6B)
+_ONE = np.float32(1).view(np.uint32)
 
 
 def weighted_samples(
@@ -36,36 +44,42 @@ def weighted_samples(
     entry, distinct = pd.factorize(combine(terms, weights.astype(float).view(np.uint64)))
     example = np.empty(len(distinct), np.intp)
     example[entry] = np.arange(len(entry))
-    # In the order of their hashes, ties between entries fall alike in every batch.
-    order = np.argsort(distinct)
-    entry, example = np.argsort(order)[entry], example[order]
     terms, log_weights = terms[example], np.log(weights[example], dtype=np.float32)
-    numbers = np.arange(len(terms))
-    for sample, sample_seed in enumerate(hash_seeds(samples, seed)):
-        cost, level = _draw(terms ^ sample_seed, log_weights)
-        # Positive floats order like their bits, so one minimum gives the cost and its entry.
-        ranked = cost.view(np.int32).astype(np.int64) << 32 | numbers
-        picked = np.minimum.reduceat(ranked.take(entry), bounds[filled]) & 0xFFFFFFFF
-        signatures[filled, sample] = combine(terms[picked], level[picked].astype(int)) >> 32
+    low, high = terms.astype(np.uint32), (terms >> 32).astype(np.uint32)
+    factors = hash_seeds(samples * _UNIFORMS, seed).astype(np.uint32).reshape(samples, -1, 1) | 1
+    # Positive floats order like their bits. With the cost in the upper half of a word and the hash
+    # of term and level in the lower, one minimum picks the sample and breaks ties alike anywhere.
+    ranked, of_bags = np.empty(len(terms), "<i8"), np.empty(len(entry), "<i8")
+    cost, mark = ranked.view("<f4")[1::2], ranked.view("<u4")[::2]
+    for sample, own_factors in enumerate(factors):
+        for start in range(0, len(terms), _DRAWS_AT_ONCE):
+            some = slice(start, start + _DRAWS_AT_ONCE)
+            uniforms = _uniforms(low[some], high[some], own_factors)
+            cost[some], level = _draw(uniforms, log_weights[some])
+            mark[some] = high[some] + level.astype(np.int32).view(np.uint32) * _SCRAMBLER
+        ranked.take(entry, out=of_bags, mode="clip")
+        signatures[filled, sample] = np.minimum.reduceat(of_bags, bounds[filled])
     return signatures
 
 
-def _draw(keys: np.ndarray, log_weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _draw(uniforms: np.ndarray, log_weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The cost and level of each weighted term in one sample; the lowest cost is picked."""
-    first = mix(keys)
-    second = mix(first)
     # Minus the logarithm of a product of two uniform numbers is Gamma(2, 1).
-    spacing = -np.log(_uniform(first, 0) * _uniform(first, 1))
-    price = -np.log(_uniform(second, 0) * _uniform(second, 1))
-    shift = _uniform(first, 2)
+    (spacing, price), shift = -np.log(uniforms[:2] * uniforms[2:4]), uniforms[4]
     level = np.floor(log_weights / spacing + shift)
     return price * np.exp(spacing * (shift - level - 1)), level
 
 
-def _uniform(bits: np.ndarray, field: int) -> np.ndarray:
-    steps = 1 << _UNIFORM_BITS
-    chosen = (bits >> field * _UNIFORM_BITS).astype(np.int32) & steps - 1
-    return (chosen.astype(np.float32) + 0.5) * (1 / steps)
+def _uniforms(low: np.ndarray, high: np.ndarray, factors: np.ndarray) -> np.ndarray:
+    """``[factor, term]``: numbers strictly between 0 and 1, from the halves of a term's hash."""
+    bits = low * factors
+    bits += high
+    bits ^= bits >> 16
+    bits *= _SCRAMBLER
+    # An odd mantissa under the exponent of 1.0 lies strictly between 1 and 2.
+    bits >>= 9
+    bits |= _ONE | 1
+    return bits.view(np.float32) - 1
 
 
 def text_signatures(
@@ -82,12 +96,14 @@ def fingerprint_texts(
     samples: int = 128,
     term_words: int = 1,
     seed: int = 0,
+    drop: Sequence[str] = (),
 ) -> DataFrame:
     """Add a fingerprint, an array of ``samples`` integers, for each of some text columns.
 
     ``columns`` maps the new names to the texts, by default ``{"fingerprint": "text"}``; older
     columns of those names are replaced. A term is a lower-cased run of ``term_words`` words. The
-    standard error of ``likeness`` is at most ``0.5 / sqrt(samples)``.
+    standard error of ``likeness`` is at most ``0.5 / sqrt(samples)``. Columns in ``drop`` are left
+    out, which spares texts that are no longer needed the way through Python and back.
 
     Texts of any length count in full, and equal texts have equal fingerprints. Null, empty and
     blank texts share one fingerprint, all zeros. Every row is kept, repeated ones too.
@@ -104,7 +120,7 @@ def fingerprint_texts(
         return [as_lists(signatures[chosen].ravel(), bounds) for chosen in by_column]
 
     texts = F.array(*map(text_of, columns.values()))
-    return add_columns(docs, texts, added, fingerprints, slice_size=len(columns) * SLICE_BYTES)
+    return add_columns(docs, texts, added, fingerprints, drop, _SLICE_BYTES)
 
 
 def likeness(first: ColumnOrName, second: ColumnOrName) -> Column:
