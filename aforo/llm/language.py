@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aforo.llm.arrays import bounds_of, run_sums, text_bytes
+from aforo.llm.arrays import bounds_of, run_positions, run_sums, text_bytes
 from aforo.llm.batches import add_columns, keep_rows, named, text_of
 from aforo.llm.optimizer import descend
 from aforo.llm.recurrent import PADDING, ByteNetwork
@@ -176,10 +176,10 @@ def _cut_into_windows(
     """``[window, time]`` with each text starting a new window, and the texts' bounds in it."""
     lengths = np.diff(bounds)
     window_bounds = bounds_of(-(-lengths // width))
-    windows = np.full(window_bounds[-1] * width, PADDING, np.int16)
-    moved_by = np.repeat(window_bounds[:-1] * width - bounds[:-1], lengths)
-    windows[np.arange(len(content)) + moved_by] = content
-    return windows.reshape(-1, width), window_bounds
+    left = np.repeat(lengths, np.diff(window_bounds)) - width * run_positions(window_bounds)
+    windows = np.full((len(left), width), PADDING, np.int16)
+    windows[np.arange(width) < left[:, None]] = content
+    return windows, window_bounds
 
 
 def _shorten_some(windows: np.ndarray, random: np.random.Generator) -> np.ndarray:

@@ -42,13 +42,32 @@ class ByteNetwork:
         return self.inputs, self.recurrent, self.outputs, self.bias
 
     def label(self, windows: np.ndarray) -> np.ndarray:
-        """Probabilities as ``[time, label, window]``, all 0 at padding."""
+        """Probabilities as ``[time, label, window]``, all 0 at padding.
+
+        These are the steps of ``_advance``, in place. The weights are halved beforehand, so that
+        tanh plus 1 gives each switch at twice its value.
+        """
         time, count = windows.shape
         state = self._first_state(count)
+        inputs, recurrent = self.inputs.copy(), self.recurrent / 2
+        inputs[:_CANDIDATE] /= 2
+        gates, recalled = np.empty((2, 3, *state.shape), state.dtype)
+        switches, (update, reset, candidate) = gates[:_CANDIDATE], gates
         votes = np.empty((time, 2, len(self.bias), count), state.dtype)
-        for step, symbols in enumerate(_both_ways(windows)):
-            state, _, _ = self._advance(state, symbols)
-            np.matmul(self.outputs, state.swapaxes(1, 2), out=votes[step])
+        for symbols, vote in zip(_both_ways(windows), votes):
+            inputs.take(symbols, axis=1, out=gates, mode="clip")
+            np.matmul(state, recurrent, out=recalled)
+            switches += recalled[:_CANDIDATE]
+            np.tanh(switches, out=switches)
+            switches += 1
+            reset *= recalled[_CANDIDATE]
+            candidate += reset
+            np.tanh(candidate, out=candidate)
+            state -= candidate
+            state *= update
+            state *= 0.5
+            state += candidate
+            np.matmul(self.outputs, state.swapaxes(1, 2), out=vote)
         return self._probabilities(votes, windows)
 
     def gradients(self, windows: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -111,7 +130,8 @@ class ByteNetwork:
         return following, gates, recalled[_CANDIDATE]
 
     def _probabilities(self, votes: np.ndarray, windows: np.ndarray) -> np.ndarray:
-        odds = votes[:, 0] + votes[::-1, 1] + self.bias
+        odds = votes[:, 0] + votes[::-1, 1]
+        odds += self.bias
         odds -= odds.max(axis=1, keepdims=True)
         np.exp(odds, out=odds)
         odds *= (windows != PADDING)[:, None] / odds.sum(axis=1, keepdims=True)
@@ -119,11 +139,12 @@ class ByteNetwork:
 
     def _sum_by_symbol(self, by_input: np.ndarray, symbols: np.ndarray) -> np.ndarray:
         _, rows, units = self.inputs.shape
-        cells = (symbols[..., None] * units + np.arange(units)).ravel()
+        cells = (symbols[..., None].astype(np.intp) * units + np.arange(units)).ravel()
         sums = [np.bincount(cells, by_input[:, gate].ravel(), rows * units) for gate in range(3)]
         return np.reshape(sums, self.inputs.shape).astype(self.inputs.dtype)
 
 
 def _both_ways(windows: np.ndarray) -> np.ndarray:
     """The row of ``inputs`` that each direction reads at each step: ``[time, 2, window]``."""
-    return np.stack([windows, windows[::-1] + PADDING + 1], axis=1).astype(np.intp, order="C")
+    forwards = np.ascontiguousarray(windows)
+    return np.stack([forwards, forwards[::-1] + PADDING + 1], axis=1)
