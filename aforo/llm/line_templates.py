@@ -2,7 +2,8 @@
 
 A line descends the tree by its number of tokens and then by its leading tokens; tokens that hold a
 digit take a wildcard branch. In its leaf, the fields that vary between lines are generalised, which
-gives the line's template. Lines whose template recurs across documents are dropped.
+gives the line's template. Lines whose template recurs across documents are dropped. A short line
+needs several documents for that; a long one, a *passage*, is no coincidence even in two.
 
 The lines of a leaf vote on its fields instead of being merged one after the other. So the result
 does not depend on the order of the rows, and even a leaf with most of the corpus in it is handled
@@ -28,12 +29,14 @@ from aforo.llm.arrays import (
     run_sums,
 )
 from aforo.llm.batches import Batches, add_columns, map_batches, named, slices, unused_name
+from aforo.llm.chosen_path import ChosenPath
 from aforo.llm.tables import document_identity, identified_texts, read_corpus_table
 from aforo.operators.joins import join_on, lookup
 from aforo.sinks.scratch import discard, materialize
 
 _DOCUMENT = ["id", "version"]
-_LINES = "id long, version long, line int, leaf long, shape long, fields binary"
+_LINES = "id long, version long, line int, words int, leaf long, shape long, fields binary"
+_SHINGLES = "version long, shingles array<long>"
 _WILDCARD = np.uint64(1)
 
 
@@ -46,11 +49,15 @@ class TemplateTree:
     the share ``similarity`` that most other lines of its leaf have too stays constant, but at least
     ``depth + 1`` fields; rarer ones become wildcards. A line with fewer shared fields than that is
     its own template. A template recurs if ``min_documents`` different texts have it.
+
+    Two different texts are enough for a line of ``passage_words`` or more fields, if they agree in
+    all of it, or in a template that keeps that many fields constant.
     """
 
     depth: int = 2
     similarity: float = 0.6
     min_documents: int = 5
+    passage_words: int = 10
 
 
 def drop_recurring_lines(
@@ -60,30 +67,30 @@ def drop_recurring_lines(
     text: str = "text",
     key: str = "doc_id",
     count_as: str = "lines_dropped",
+    leave_to: ChosenPath | None = None,
 ) -> DataFrame:
     """Remove from ``text`` the lines of recurring templates, and add their number as ``count_as``.
 
     With ``keep_first``, a template stays in the text that has the smallest integer ``key``. Equal
     texts count as one document and are treated alike, so exact copies do not erase each other.
 
+    ``leave_to`` is a near-duplicate join that is to follow. A passage of fewer than
+    ``tree.min_documents`` texts then stays in those that this join links to its first text, since
+    it would not recognise what is left of a near copy. It needs ``keep_first``.
+
     Lines end at line feeds; those that stay, blank ones too, are not altered. A null text stays
     null. Every row is kept, also with a null or repeated key, and so are the other columns, but for
     an older one named like the count.
     """
+    if leave_to and not keep_first:
+        raise ValueError("Near copies can only be left to a join with keep_first")
     identity, rows = document_identity(text, key), identified_texts(docs, text, key)
     id_, version, dropped = (unused_name(docs, name) for name in (*_DOCUMENT, "dropped"))
-    found = _recurring_lines(rows, tree, keep_first).toDF(id_, version, dropped)
+    found = _recurring_lines(rows, tree, keep_first, leave_to).toDF(id_, version, dropped)
     same_document = [identity[0].eqNullSafe(F.col(id_)), identity[1] == F.col(version)]
-
-    def without_dropped(lines: Column) -> Column:
-        staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), dropped)
-        return F.array_join(F.transform(staying, lambda line: lines[line]), "\n")
-
-    # As a lambda's argument the text is split once, even where a later filter is pushed down.
-    shortened = F.transform(F.array(F.split(named(text), "\n")), without_dropped)[0]
     return (
         docs.join(found, same_document, "left")
-        .withColumn(text, F.when(F.col(dropped).isNull(), named(text)).otherwise(shortened))
+        .withColumn(text, _without_lines(named(text), F.col(dropped)))
         .withColumn(count_as, F.coalesce(F.array_size(dropped), F.lit(0)).cast("long"))
         .drop(id_, version, dropped)
     )
@@ -121,33 +128,94 @@ def recurring_templates(
 def documents_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines whose template is found in five or more different texts.
 
+    For a passage, a line of ten or more words, two different texts are enough.
+
     Columns: ``doc_id``, ``text`` and ``lines_dropped``.
     """
     docs = read_corpus_table(spark, data_dir, "documents")
     return drop_recurring_lines(docs.select("doc_id", "text"))
 
 
-def _recurring_lines(rows: DataFrame, tree: TemplateTree, keep_first: bool) -> DataFrame:
+def _without_lines(text: Column, dropped: Column) -> Column:
+    def without_dropped(lines: Column) -> Column:
+        staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), dropped)
+        return F.array_join(F.transform(staying, lambda line: lines[line]), "\n")
+
+    # As a lambda's argument the text is split once, even where a later filter is pushed down.
+    shortened = F.transform(F.array(F.split(text, "\n")), without_dropped)[0]
+    return F.when(dropped.isNull(), text).otherwise(shortened)
+
+
+def _recurring_lines(
+    rows: DataFrame, tree: TemplateTree, keep_first: bool, leave_to: ChosenPath | None
+) -> DataFrame:
     """The stored numbers of the lines to drop, for each document that has any."""
     templated, general = _assign_templates(rows, tree)
     recurring = _recurring(templated, tree)
-    firsts = recurring.selectExpr("template", "version AS first")
-    unwanted = lookup(templated, firsts, ["template"], ["id", "line"], "inner")
+    firsts = recurring.selectExpr(
+        "template", "version AS first", f"texts < {tree.min_documents} AS rare"
+    )
+    either = F.explode(F.array_distinct(F.array_compact(F.array("template", "passage"))))
+    lines = templated.select(*_DOCUMENT, "line", either.alias("template"))
+    unwanted = lookup(lines, firsts, ["template"], ["id", "line"], "inner").drop("template")
     if keep_first:
         unwanted = unwanted.where("version != first")
+    stored = [templated, general, recurring]
+    if leave_to:
+        unwanted = materialize(unwanted)
+        spared = _near_copies(rows, unwanted, leave_to)
+        stored += [unwanted, spared]
+        unwanted = lookup(unwanted, spared, spared.columns, ["id", "line"], "left_anti")
     found = materialize(unwanted.groupBy(*_DOCUMENT).agg(F.collect_set("line").alias("dropped")))
-    discard(templated, general, recurring)
+    discard(*stored)
     return found
 
 
+def _near_copies(rows: DataFrame, unwanted: DataFrame, join: ChosenPath) -> DataFrame:
+    """The stored pairs of a text and the ``first`` text of a ``rare`` passage that ``join`` links.
+
+    They are compared without their common boilerplate, which the join will not see either.
+    """
+    pairs = materialize(unwanted.where("rare").select("version", "first", "rare").distinct())
+    involved = pairs.select(F.explode(F.array("version", "first")).alias("version")).distinct()
+    common = unwanted.where("NOT rare").groupBy("version").agg(F.collect_set("line").alias("lines"))
+    texts = (
+        lookup(rows, involved, ["version"], ["id"], "left_semi")
+        .dropDuplicates(["version"])
+        .join(common, "version", "left")
+        .select("version", _without_lines(F.col("text"), F.col("lines")).alias("text"))
+    )
+    sets = materialize(map_batches(texts, partial(_shingle, join), _SHINGLES))
+    originals = sets.toDF("first", "original")
+    linked = materialize(
+        lookup(pairs.join(sets, "version"), originals, ["first"], ["version"], "inner")
+        .withColumn("shared", F.array_size(F.array_intersect("shingles", "original")))
+        .where(F.expr("shared / (size(shingles) + size(original) - shared)") >= join.threshold)
+        .select(*pairs.columns)
+    )
+    discard(pairs, sets)
+    return linked
+
+
+def _shingle(join: ChosenPath, batches: Batches) -> Batches:
+    for batch in slices(batches):
+        tokens, bounds = join.sets(batch["text"])
+        shingles = as_lists(tokens.view(np.int64), bounds)
+        yield pa.record_batch({"version": batch["version"], "shingles": shingles})
+
+
 def _assign_templates(rows: DataFrame, tree: TemplateTree) -> tuple[DataFrame, DataFrame]:
-    """The stored ``template`` of each line, and the result of ``_generalise``."""
+    """The stored ``template`` and any ``passage`` of each line, and what ``_generalise`` gives."""
     lines = materialize(map_batches(rows, partial(_descend, tree), _LINES))
     general = _generalise(lines, tree)
-    by_shape = general.select("shape", "template")
+    by_shape = general.selectExpr("shape", "template", "size(positions) AS constants")
+    passage = f"""
+        CASE WHEN constants >= {tree.passage_words} THEN template
+             WHEN words >= {tree.passage_words} THEN shape END AS passage
+    """
     templated = materialize(
         lookup(lines.drop("leaf", "fields"), by_shape, ["shape"], ["id", "line"]).selectExpr(
-            *_DOCUMENT, "line", "coalesce(template, shape) AS template"
+            *_DOCUMENT, "line", "coalesce(template, shape) AS template", passage
         )
     )
     discard(lines)
@@ -155,14 +223,27 @@ def _assign_templates(rows: DataFrame, tree: TemplateTree) -> tuple[DataFrame, D
 
 
 def _recurring(templated: DataFrame, tree: TemplateTree) -> DataFrame:
-    """The stored recurring templates, with their number of ``texts`` and their first line."""
+    """The stored recurring templates, with their number of ``texts`` and their first line.
+
+    A passage counts as a template of its own, unless a common one covers it.
+    """
+    common = materialize(_in_texts(templated, tree.min_documents))
+    long = templated.where("passage IS NOT NULL")
+    others = lookup(long, common.select("template"), ["template"], ["id", "line"], "left_anti")
+    passages = _in_texts(others.withColumn("template", F.col("passage")), 2)
+    recurring = materialize(common.unionByName(passages))
+    discard(common)
+    return recurring
+
+
+def _in_texts(templated: DataFrame, at_least: int) -> DataFrame:
     first = F.expr("min(struct(id IS NULL AS unnamed, id, version, line)) AS first")
-    return materialize(
+    return (
         templated.groupBy("template", "version")
         .agg(F.min("id").alias("id"), F.min("line").alias("line"))
         .groupBy("template")
         .agg(F.count("*").alias("texts"), first)
-        .where(F.col("texts") >= tree.min_documents)
+        .where(F.col("texts") >= at_least)
         .select("template", "texts", "first.id", "first.version", "first.line")
     )
 
@@ -183,6 +264,7 @@ def _descend(tree: TemplateTree, batches: Batches) -> Batches:
         columns = {
             **dict(zip(_DOCUMENT, batch.select(_DOCUMENT).take(run_numbers(words.lines.bounds)))),
             "line": words.lines.numbers.astype(np.int32),
+            "words": counts.astype(np.int32),
             "leaf": leaf.view(np.int64),
             "shape": run_sums(fields, bounds).view(np.int64),
             "fields": as_binaries(fields.astype(np.int32), bounds),
@@ -192,10 +274,11 @@ def _descend(tree: TemplateTree, batches: Batches) -> Batches:
 
 def _generalise(lines: DataFrame, tree: TemplateTree) -> DataFrame:
     """The stored ``template`` of each ``shape`` of line that has enough fields in common."""
+    can_recur = (F.col("lines") >= tree.min_documents) | (F.col("words") >= tree.passage_words)
     mixed_leaves = materialize(
-        lines.groupBy("leaf")
+        lines.groupBy("leaf", "words")
         .agg(F.count("*").alias("lines"), F.expr("min(shape) != max(shape) AS mixed"))
-        .where(F.col("mixed") & (F.col("lines") >= tree.min_documents))
+        .where(F.col("mixed") & can_recur)
         .select("leaf")
     )
     voters = lookup(lines, mixed_leaves, ["leaf"], ["id", "line"], "left_semi")

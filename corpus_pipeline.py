@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aforo.llm.batches import unused_name
-from aforo.llm.chosen_path import drop_near_duplicates
+from aforo.llm.chosen_path import ChosenPath, drop_near_duplicates
 from aforo.llm.language import fit_language_model, keep_identified
 from aforo.llm.line_templates import drop_recurring_lines
 from aforo.llm.packing import pack_documents
@@ -38,13 +38,15 @@ def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     """Drop the lines of recurring templates, and the documents that this leaves blank.
 
     A template stays in the first text that has it, so a large group of near copies keeps one whole
-    document. ``n_chars`` follows the shortened text. Other rows, null texts too, pass unchanged.
+    document. A passage recurs from two texts on, but a few near copies keep theirs, for the next
+    stage to drop them whole. ``n_chars`` follows the shortened text. Other rows, null texts too,
+    pass unchanged.
     """
     dropped = unused_name(docs, "lines_dropped")
     untouched = F.col(dropped) == 0
     n_chars = F.when(untouched, F.col("n_chars")).otherwise(F.length("text"))
     return (
-        drop_recurring_lines(docs, keep_first=True, count_as=dropped)
+        drop_recurring_lines(docs, keep_first=True, count_as=dropped, leave_to=ChosenPath())
         .where(untouched | F.col("text").rlike(r"\S"))
         .withColumn("n_chars", n_chars)
         .drop(dropped)

@@ -55,6 +55,21 @@ def test_each_stage_takes_out_what_it_is_there_for(spark, tmp_path, library):
     assert packed.tolist() == [token for coded in encoded for token in (*coded.ids, 1)]
 
 
+def test_a_passage_stays_once_and_near_copies_reach_the_join_whole(spark, tmp_path):
+    draw = random.Random(2)
+    passage, original = sentence(draw, 60), prose(draw, 12)
+    own = [prose(draw), prose(draw), sentence(draw, 5)]
+    texts = [*(f"{text}\n{passage}" for text in own), original, edited(draw, original, 1)]
+    folder = write_corpus(spark, tmp_path, [(n, text, "ka") for n, text in enumerate(texts)], [])
+
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    docs = materialize(corpus_pipeline.remove_boilerplate(spark, docs, folder))
+    expected = [texts[0], *own[1:], *texts[3:]]
+    assert {row["doc_id"]: row["text"] for row in rows_of(docs)} == dict(enumerate(expected))
+    kept = corpus_pipeline.remove_near_duplicates(spark, docs, folder)
+    assert sorted(row["doc_id"] for row in rows_of(kept)) == [0, 1, 2, 3]
+
+
 @pytest.mark.parametrize("rows", [[], [(None, "Alone.", None)]])
 def test_the_whole_run_copes_with_next_to_nothing(spark, tmp_path, rows):
     pieces = corpus_pipeline.run(spark, write_corpus(spark, tmp_path, rows, []))

@@ -47,6 +47,25 @@ def test_the_first_text_and_its_copies_can_keep_a_template(spark):
     assert [row[1:] for row in tuples(cleaned)] == expected
 
 
+def test_a_passage_recurs_from_two_texts_on_and_a_short_line_from_five(spark, either_size):
+    draw = random.Random(3)
+    passage, varied, ten, nine = (sentence(draw, words) for words in (60, 30, 10, 9))
+    own = [sentence(draw) for _ in range(12)]
+    added = [passage, passage, f"{varied} ka", f"{varied} ki", ten, ten, ten, *[nine] * 4]
+    texts = [*(f"{text}\n{line}" for text, line in zip(own, added)), own[11], own[11]]
+    cleaned = drop_recurring_lines(documents(spark, texts))
+    assert [row[1] for row in tuples(cleaned)] == [*own[:7], *texts[7:]]
+    found = recurring_templates(documents(spark, texts))
+    assert dict(tuples(found)) == {passage: 2, f"{varied} <*>": 2, ten: 3}
+
+
+def test_a_few_words_in_common_make_no_passage_and_hide_none(spark):
+    repeated, alike = "a b c d e f g h i j", "a b c d e f w x y z"
+    texts = [f"{repeated}\none", f"{repeated}\ntwo", alike]
+    cleaned = drop_recurring_lines(documents(spark, texts))
+    assert [row[1] for row in tuples(cleaned)] == ["one", "two", alike]
+
+
 def test_odd_rows_and_other_columns_stay(spark):
     docs = odd_documents(spark, "lines_dropped", "id", "_id", "_lines", "_dropped")
     cleaned = drop_recurring_lines(docs, TemplateTree(min_documents=1))
