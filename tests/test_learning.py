@@ -63,6 +63,12 @@ def test_most_held_out_sites_are_linked_to_their_own_code(spark):
     assert (test.sede == test.sede_sugerida).mean() >= 0.8
 
 
+def test_most_sites_without_a_registered_code_get_no_suggestion(spark):
+    links = rows_of(site_linkage_model(spark, data_folder("sf0.1")))
+    suggested = [link["sede_sugerida"] for link in links if link["conjunto"] == UNLABELLED]
+    assert suggested.count(None) > len(suggested) / 2
+
+
 def test_a_link_has_a_confidence_exactly_when_it_is_suggested(spark, awkward_dir, as_if_large):
     links = rows_of(site_linkage_model(spark, awkward_dir))
     sites = {row["c_digo_sede"] for row in expected_rows("cleaned_capacity", awkward_dir)} - {None}
@@ -184,3 +190,43 @@ def test_sites_of_one_provider_and_town_are_told_apart_despite_misspellings(spar
         capacity.append(dict(zip(["c_digo_sede", *reported], values)))
     _, test = split(site_linkage_model(spark, golden.staged(tmp_path, registry, capacity)))
     assert len(test) == 120 and (test.sede == test.sede_sugerida).mean() >= 0.95
+
+
+@pytest.mark.parametrize("misspelt_words", [1, 3])
+def test_a_provider_with_a_third_of_the_sites_has_them_linked(spark, tmp_path, misspelt_words):
+    draw = random.Random(2)
+    words = [made_up_word(draw) for _ in range(20)]
+
+    # Made-up names and addresses, abbreviated on purpose.
+    def abbreviated(text: str) -> str:
+        for chosen in draw.sample(text.split(), len(text.split()))[:misspelt_words]:
+            text = text.replace(chosen, f"{chosen[:5]}.")
+        return text
+
+    registry, capacity, (reported, registered) = [], [], zip(*FIELDS.values())
+    for n in range(600):
+        name, address = (" ".join(draw.sample(words, count)) for count in (2, 3))
+        values = [f"S{n:03}", f"PROVIDER {0 if n < 200 else n // 6}", name, "TOWN", address]
+        registry.append(dict(zip(["codigohabilitacionsede", *registered], values)))
+        values[2], values[4] = abbreviated(name), abbreviated(address)
+        capacity.append(dict(zip(["c_digo_sede", *reported], values)))
+    links = site_linkage_model(spark, golden.staged(tmp_path, registry, capacity))
+    right = [site == suggested for site, suggested in tuples(links, "sede", "sede_sugerida")]
+    assert len(right) == 600
+    assert sum(right[:200]) >= 190 and sum(right[200:]) >= 380
+
+
+def test_an_entry_outside_the_narrowest_crowded_block_is_found(spark, tmp_path, as_if_large):
+    # Made-up sites. The first reports a wrong town, whose block is narrower than those it shares.
+    described = [
+        ("S0", "RED SUR", "SEDE NORTE", "ALTO", "CALLE MAYOR"),
+        *((f"A{n}", "RED SUR", f"SEDE A{n}", "ALTO", f"CALLE A{n}") for n in range(140)),
+        *((f"B{n}", "RED SUR", f"B{n} NORTE", "ALTO", f"B{n} MAYOR") for n in range(140)),
+        *((f"C{n}", f"C{n}", f"C{n}", "BAJO", f"C{n}") for n in range(20)),
+    ]
+    misreported = [("S0", "RED SUR", "NORTE SEDE", "BAJO", "MAYOR CALLE"), *described[1:]]
+    reported, registered = zip(*FIELDS.values())
+    registry = [dict(zip(["codigohabilitacionsede", *registered], row)) for row in described]
+    capacity = [dict(zip(["c_digo_sede", *reported], row)) for row in misreported]
+    links = site_linkage_model(spark, golden.staged(tmp_path, registry, capacity), min_confidence=0)
+    assert dict(tuples(links, "sede", "sede_sugerida"))["S0"] == "S0"
