@@ -20,6 +20,7 @@ from aforo.plans.learning.segments import segment_sites, site_segments
 from aforo.plans.model.dimensions import dim_provider
 from aforo.plans.model.facts import QUANTITY_TEXT
 from aforo.schemas import CAPACITY
+from aforo.sinks.scratch import materialize
 from aforo.sources.tables import read_table
 from tests import golden
 from tests.support import data_folder, expected_rows, frame, rows_of, tuples
@@ -230,3 +231,32 @@ def test_an_entry_outside_the_narrowest_crowded_block_is_found(spark, tmp_path,
     capacity = [dict(zip(["c_digo_sede", *reported], row)) for row in misreported]
     links = site_linkage_model(spark, golden.staged(tmp_path, registry, capacity), min_confidence=0)
     assert dict(tuples(links, "sede", "sede_sugerida"))["S0"] == "S0"
+
+
+def test_unregistered_sites_skip_only_entries_that_cannot_be_credible(spark, tmp_path, monkeypatch):
+    # Made-up sites. The unregistered ones share more words with 600 entries than with any other.
+    described = [
+        *((f"A{n}", f"P{n}", "SEDE PRINCIPAL", f"T{n // 5}", f"A{n}") for n in range(600)),
+        *((f"V{n}", f"VEGA V{n}", f"V{n}", f"V{n}", f"V{n}") for n in range(20)),
+    ]
+    unregistered = [(f"U{n}", f"VEGA U{n}", "SEDE PRINCIPAL", f"U{n}", f"U{n}") for n in range(50)]
+    reported, registered = zip(*FIELDS.values())
+    registry = [dict(zip(["codigohabilitacionsede", *registered], row)) for row in described]
+    capacity = [dict(zip(["c_digo_sede", *reported], row)) for row in described + unregistered]
+    folder, pairs = golden.staged(tmp_path, registry, capacity), []
+
+    def counting_pairs(rows):
+        stored = materialize(rows)
+        if {"sede", "entry"} <= set(stored.columns):
+            pairs.append(stored.where("sede LIKE 'U%'").count())
+        return stored
+
+    def credible_links(min_confidence: float) -> list[tuple]:
+        links = site_linkage_model(spark, folder, min_confidence)
+        return tuples(links.where("puntaje >= 0.9"), "sede", "sede_sugerida")
+
+    monkeypatch.setattr("aforo.plans.learning.linkage.materialize", counting_pairs)
+    links = credible_links(0.9)
+    assert max(pairs) == 50 * 20
+    assert links == credible_links(0) == sorted((row[0], row[0]) for row in described)
+    assert max(pairs) == 50 * 620
