@@ -3,8 +3,10 @@
 The order is cut into blocks. A window runs inside each block, and the totals of the earlier
 blocks, themselves a much shorter running total, are joined back. Blocks are functions of the
 data, not of how it happens to be partitioned, so a task that is run again gives the same rows.
+A larger table gets more tasks rather than larger ones, whatever the session's shuffle partitions.
 """
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -17,6 +19,7 @@ from aforo.operators.sizing import is_small, shuffle_partitions
 # that is needed to give each shuffle partition several.
 _LARGEST_BLOCK_BITS, _SMALLEST_BLOCK_BITS = 20, 8
 _BLOCKS_PER_PARTITION = 16
+_ROWS_PER_TASK = 1 << 18
 
 
 def preceding_total(
@@ -33,24 +36,33 @@ def preceding_total(
     of a large table is read three times, so store ``rows`` first if they are costly to compute.
     """
     # A small table has so few blocks that their totals need no blocks of their own.
-    shifts = [_SMALLEST_BLOCK_BITS] if is_small(rows) else _shifts(rows, order_by)
+    shifts, tasks = ([_SMALLEST_BLOCK_BITS], None) if is_small(rows) else _layout(rows, order_by)
     # Inside a struct, a null key equals itself in the joins.
     group = {"_group": F.struct(*partition_by)} if partition_by else {}
     prepared = rows.withColumns({"_amount": as_column(value), **group})
-    totalled = _sum_earlier(prepared, list(group), list(order_by), shifts)
+    totalled = _sum_earlier(prepared, list(group), list(order_by), shifts, tasks)
     return totalled.drop("_amount", *group).withColumnRenamed("_earlier", name)
 
 
-def _shifts(rows: DataFrame, order_by: Sequence[str]) -> list[int | None]:
+def _layout(rows: DataFrame, order_by: Sequence[str]) -> tuple[list[int | None], int | None]:
+    """The ``_shifts``, and how many tasks sort the rows; None if Spark will use enough anyway."""
+    extremes = (F.struct(F.min(name), F.max(name)) for name in order_by)
+    count, *ranges = rows.agg(F.count("*"), *extremes).first()
+    widths = [((high or 0) - (low or 0)).bit_length() for low, high in ranges]
+    needed, partitions = math.ceil(count / _ROWS_PER_TASK), shuffle_partitions(rows)
+    assured = min(partitions, rows.sparkSession.sparkContext.defaultParallelism)
+    tasks = max(needed, partitions)
+    return _shifts(widths, tasks), tasks if needed > assured else None
+
+
+def _shifts(widths: list[int], partitions: int) -> list[int | None]:
     """How each level coarsens the order: by some bits of its last column or, None, by all of it.
 
     There are only as many levels as the ranges of the values call for, usually one or two.
     """
-    ranges = rows.agg(*(F.struct(F.min(name), F.max(name)) for name in order_by)).first()
-    widths = [((high or 0) - (low or 0)).bit_length() for low, high in ranges]
-    wanted = widths[-1] - (shuffle_partitions(rows) * _BLOCKS_PER_PARTITION).bit_length()
+    wanted = widths[-1] - (partitions * _BLOCKS_PER_PARTITION).bit_length()
     shifts = [min(max(wanted, _SMALLEST_BLOCK_BITS), _LARGEST_BLOCK_BITS)]
-    widths[-1] = max(widths[-1] - shifts[0], 0)
+    widths = [*widths[:-1], max(widths[-1] - shifts[0], 0)]
     while sum(widths) > _LARGEST_BLOCK_BITS:
         if widths[-1] > _LARGEST_BLOCK_BITS:
             shifts.append(_LARGEST_BLOCK_BITS)
@@ -62,7 +74,11 @@ def _shifts(rows: DataFrame, order_by: Sequence[str]) -> list[int | None]:
 
 
 def _sum_earlier(
-    rows: DataFrame, group: list[str], order: list[str], shifts: list[int | None]
+    rows: DataFrame,
+    group: list[str],
+    order: list[str],
+    shifts: list[int | None],
+    tasks: int | None = None,
 ) -> DataFrame:
     def earlier_within(keys: list[str]) -> Column:
         earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
@@ -79,8 +95,9 @@ def _sum_earlier(
     totals = rows.groupBy(*keys).agg(F.expr("sum(_amount) AS _amount"))
     running = _sum_earlier(totals, group, block, shifts[1:])
     offsets = running.selectExpr(*keys, "_earlier AS _offset")
+    dealt = rows.repartition(tasks, *keys) if tasks else rows
     return (
-        rows.withColumn("_within", earlier_within(keys))
+        dealt.withColumn("_within", earlier_within(keys))
         .join(offsets, keys, "left")
         .withColumn("_earlier", F.expr("_offset + _within"))
         .drop("_offset", "_within", f"_block_{len(shifts)}")

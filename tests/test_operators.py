@@ -206,3 +206,11 @@ def test_each_kind_of_rule_counts_its_rows(spark):
         ("NOT_NULL", "name", 1, "FAILED"),
         ("PK", "key", 3, "FAILED"),
     ]
+
+
+def test_a_large_table_is_numbered_in_bounded_tasks_despite_few_partitions(spark, as_if_large):
+    rows = spark.range(1_500_000).selectExpr("3 * id AS id")
+    with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        numbered = number_rows(rows, "id", "number", start=0)
+        assert largest_partition(numbered) < 500_000
+        assert numbered.where("id = 3 * number").count() == 1_500_000
