@@ -6,8 +6,9 @@ gives the line's template. Lines whose template recurs across documents are drop
 needs several documents for that; a long one, a *passage*, is no coincidence even in two.
 
 The lines of a leaf vote on its fields instead of being merged one after the other. So the result
-does not depend on the order of the rows, and even a leaf with most of the corpus in it is handled
-by aggregates and salted joins rather than by one task.
+does not depend on the order of the rows. A leaf of bounded size votes inside a task, for which its
+lines are shuffled once, at four bytes a field. A crowded one, even with most of the corpus in it,
+is handled by aggregates and salted joins, with the same outcome.
 """
 
 from dataclasses import dataclass
@@ -22,7 +23,9 @@ from aforo.llm.arrays import (
     Words,
     as_binaries,
     as_lists,
+    bounds_of,
     combine,
+    equal_runs,
     from_binaries,
     run_numbers,
     run_positions,
@@ -34,8 +37,12 @@ from aforo.llm.tables import document_identity, identified_texts, read_corpus_ta
 from aforo.operators.joins import join_on, lookup
 from aforo.sinks.scratch import discard, materialize
 
+# A leaf with more lines or more fields than this is crowded.
+SMALL_LEAF_LINES, SMALL_LEAF_FIELDS = 1 << 11, 1 << 18
+
 _DOCUMENT = ["id", "version"]
 _LINES = "id long, version long, line int, words int, leaf long, shape long, fields binary"
+_TEMPLATES = "shape long, template long, positions array<int>"
 _SHINGLES = "version long, shingles array<long>"
 _WILDCARD = np.uint64(1)
 
@@ -205,16 +212,20 @@ def _shingle(join: ChosenPath, batches: Batches) -> Batches:
 
 
 def _assign_templates(rows: DataFrame, tree: TemplateTree) -> tuple[DataFrame, DataFrame]:
-    """The stored ``template`` and any ``passage`` of each line, and what ``_generalise`` gives."""
-    lines = materialize(map_batches(rows, partial(_descend, tree), _LINES))
-    general = _generalise(lines, tree)
+    """The stored ``template`` and any ``passage`` of each line, and what ``_generalise`` gives.
+
+    The fields take as much room as the texts, so they are hashed again for the vote, not stored.
+    """
+    with_fields = map_batches(rows, partial(_descend, tree), _LINES)
+    lines = materialize(with_fields.drop("fields"))
+    general = _generalise(lines, with_fields, tree)
     by_shape = general.selectExpr("shape", "template", "size(positions) AS constants")
     passage = f"""
         CASE WHEN constants >= {tree.passage_words} THEN template
              WHEN words >= {tree.passage_words} THEN shape END AS passage
     """
     templated = materialize(
-        lookup(lines.drop("leaf", "fields"), by_shape, ["shape"], ["id", "line"]).selectExpr(
+        lookup(lines.drop("leaf"), by_shape, ["shape"], ["id", "line"]).selectExpr(
             *_DOCUMENT, "line", "coalesce(template, shape) AS template", passage
         )
     )
@@ -272,30 +283,87 @@ def _descend(tree: TemplateTree, batches: Batches) -> Batches:
         yield pa.record_batch(columns)
 
 
-def _generalise(lines: DataFrame, tree: TemplateTree) -> DataFrame:
+def _generalise(lines: DataFrame, with_fields: DataFrame, tree: TemplateTree) -> DataFrame:
     """The stored ``template`` of each ``shape`` of line that has enough fields in common."""
     can_recur = (F.col("lines") >= tree.min_documents) | (F.col("words") >= tree.passage_words)
-    mixed_leaves = materialize(
+    crowded = materialize(
         lines.groupBy("leaf", "words")
         .agg(F.count("*").alias("lines"), F.expr("min(shape) != max(shape) AS mixed"))
-        .where(F.col("mixed") & can_recur)
-        .select("leaf")
+        .where(f"lines > {SMALL_LEAF_LINES} OR lines * words > {SMALL_LEAF_FIELDS}")
+        .select("leaf", (F.col("mixed") & can_recur).alias("voting"))
     )
-    voters = lookup(lines, mixed_leaves, ["leaf"], ["id", "line"], "left_semi")
-    distinct = voters.select("leaf", "shape", "fields").distinct()
+    share = F.ceil(F.col("words") * F.lit(tree.similarity).cast("decimal(7, 6)"))
+    constants = F.greatest(share.cast("int"), F.lit(tree.depth + 1)).alias("constants")
+
+    def voters(leaves: DataFrame, how: str) -> DataFrame:
+        chosen = lookup(with_fields, leaves.select("leaf"), ["leaf"], ["id", "line"], how)
+        return chosen.select("leaf", "shape", "words", constants, "fields")
+
+    small = voters(crowded, "left_anti").repartition("leaf").sortWithinPartitions("leaf", "shape")
+    templates, stored = map_batches(small, partial(_vote_in_task, tree), _TEMPLATES), [crowded]
+    if not (voting := crowded.where("voting")).isEmpty():
+        others, *tallies = _vote_across_tasks(voters(voting, "left_semi"))
+        templates, stored = templates.unionByName(others), stored + tallies
+    general = materialize(templates)
+    discard(*stored)
+    return general
+
+
+def _whole_leaves(batches: Batches) -> Batches:
+    """Cut batches that are sorted by ``leaf`` anew, so that no leaf spans two."""
+    rest = []
+    for batch in slices(batches):
+        joined = pa.concat_batches([*rest, batch])
+        if last := equal_runs(joined["leaf"].to_numpy())[-2]:
+            yield joined.slice(0, last)
+        rest = [joined.slice(last)]
+    yield from rest
+
+
+def _vote_in_task(tree: TemplateTree, batches: Batches) -> Batches:
+    """The templates of small leaves, whose lines are sorted by ``leaf`` and ``shape``."""
+    for batch in _whole_leaves(batches):
+        leaf, shape, words = (batch[name].to_numpy() for name in ("leaf", "shape", "words"))
+        leaves, distinct = equal_runs(leaf), equal_runs(leaf, shape)[:-1]
+        first, lines = leaves[:-1], np.diff(leaves)
+        can_recur = (lines >= tree.min_documents) | (words[first] >= tree.passage_words)
+        voting = np.repeat(can_recur & (shape[first] != shape[leaves[1:] - 1]), lines)
+        if voting.any():
+            yield _elect(batch.take(distinct[voting[distinct]]))
+
+
+def _elect(shapes: pa.RecordBatch) -> pa.RecordBatch:
+    """The templates of all distinct shapes of some leaves."""
+    fields, bounds = from_binaries(shapes["fields"], np.uint32)
+    owner, constants = run_numbers(bounds), shapes["constants"].to_numpy()
+    ballots = combine(shapes["leaf"].to_numpy().view(np.uint64)[owner], fields)
+    _, choice, tally = np.unique(ballots, return_inverse=True, return_counts=True)
+    votes = tally[choice]
+    ascending = np.sort(owner << 32 | votes).astype(np.uint32)
+    bar = ascending[np.maximum(bounds[1:] - constants, bounds[:-1])]
+    general = (constants <= np.diff(bounds)) & (bar > 1)
+    kept = general[owner] & (votes >= bar[owner])
+    kept_bounds = bounds_of(run_sums(kept, bounds, int)[general])
+    columns = {
+        "shape": shapes["shape"].filter(general),
+        "template": run_sums(ballots[kept], kept_bounds).view(np.int64),
+        "positions": as_lists(run_positions(bounds)[kept].astype(np.int32), kept_bounds),
+    }
+    return pa.record_batch(columns)
+
+
+def _vote_across_tasks(voters: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The templates of leaves of any size, and the two stored tables that they are read from."""
+    distinct = voters.distinct()
     shapes = materialize(add_columns(distinct, F.col("fields"), "fields array<int>", _unpack))
-    constants = F.ceil(F.size("fields") * F.lit(tree.similarity).cast("decimal(7, 6)"))
     ballots = shapes.select(
-        "leaf",
-        "shape",
-        F.greatest(constants.cast("int"), F.lit(tree.depth + 1)).alias("constants"),
-        F.posexplode("fields").alias("position", "field"),
+        "leaf", "shape", "constants", F.posexplode("fields").alias("position", "field")
     ).selectExpr("shape", "constants", "position", "xxhash64(leaf, field) AS field")
     tally = ballots.groupBy("field").agg(F.count("*").alias("votes"))
     votes = materialize(tally.where("votes > 1"))
     constant = "filter(shared, entry -> entry.votes >= shared[constants - 1].votes)"
     by_votes = F.sort_array(F.collect_list(F.struct("votes", "field", "position")), asc=False)
-    general = materialize(
+    templates = (
         lookup(ballots, votes, ["field"], ["shape"], "inner")
         .groupBy("shape", "constants")
         .agg(by_votes.alias("shared"))
@@ -305,8 +373,7 @@ def _generalise(lines: DataFrame, tree: TemplateTree) -> DataFrame:
             "shape", "xxhash64(sort_array(kept.field)) AS template", "kept.position AS positions"
         )
     )
-    discard(mixed_leaves, shapes, votes)
-    return general
+    return templates, shapes, votes
 
 
 def _unpack(fields: pa.Array) -> list[pa.Array]:

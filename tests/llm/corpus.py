@@ -3,9 +3,13 @@
 import random
 from collections.abc import Callable, Sequence
 from itertools import combinations
+from pathlib import Path
+from urllib.parse import unquote, urlsplit
 
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from aforo.sinks.scratch import materialize
 from tests.support import frame
 
 SYLLABLES = {
@@ -40,6 +44,20 @@ def documents(spark: SparkSession, texts: Sequence[str | None]) -> DataFrame:
     return frame(spark, "doc_id long, text string", enumerate(texts))
 
 
+def stored_sizes(monkeypatch: pytest.MonkeyPatch, module: str) -> list[int]:
+    """A list that gets the bytes of each table that ``module`` stores from now on."""
+    sizes = []
+
+    def weighed(rows: DataFrame) -> DataFrame:
+        stored = materialize(rows)
+        files = (Path(unquote(urlsplit(uri).path)) for uri in stored.inputFiles())
+        sizes.append(sum(file.stat().st_size for file in files))
+        return stored
+
+    monkeypatch.setattr(f"{module}.materialize", weighed)
+    return sizes
+
+
 def odd_documents(spark: SparkSession, *clashing: str) -> DataFrame:
     """``ODD_TEXTS``, a repeated row and a row without an id, with more columns that say 'old'."""
     rows = [*enumerate(ODD_TEXTS), (3, "x"), (None, "no id")]

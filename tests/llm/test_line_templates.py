@@ -1,8 +1,8 @@
 import random
 
 from aforo.llm.line_templates import TemplateTree, drop_recurring_lines, recurring_templates
-from tests.llm.corpus import LONG_TEXT, documents, odd_documents, sentence, word
-from tests.support import tuples
+from tests.llm.corpus import LONG_TEXT, documents, odd_documents, sentence, stored_sizes, word
+from tests.support import settings, tuples
 
 
 def test_templates_go_whatever_their_variable_fields_hold(spark, either_size):
@@ -82,3 +82,24 @@ def test_odd_rows_and_other_columns_stay(spark):
 
 def test_an_empty_table_stays_empty(spark):
     assert tuples(drop_recurring_lines(documents(spark, []))) == []
+
+
+def test_the_stored_tables_are_far_smaller_than_the_texts(spark, monkeypatch):
+    draw = random.Random(4)
+    texts = [f"Posted by {sentence(draw, 2000)}" for _ in range(100)]
+    sizes = stored_sizes(monkeypatch, "aforo.llm.line_templates")
+    assert [row[1] for row in tuples(drop_recurring_lines(documents(spark, texts)))] == texts
+    assert sum(sizes) < sum(map(len, texts)) / 5
+
+
+def test_small_and_crowded_leaves_elect_the_same_templates(spark, monkeypatch):
+    draw = random.Random(5)
+    lines = [" ".join(draw.choices("aaabbcdefg", k=draw.randint(1, 18))) for _ in range(1800)]
+    docs = documents(spark, ["\n".join(lines[n::300]) for n in range(300)])
+    found = []
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        for most_lines in (0, 6, len(lines)):
+            monkeypatch.setattr("aforo.llm.line_templates.SMALL_LEAF_LINES", most_lines)
+            found.append(tuples(recurring_templates(docs, TemplateTree(min_documents=3))))
+    assert any("<*>" in template for template, _ in found[0])
+    assert found[0] == found[1] == found[2]
