@@ -5,7 +5,7 @@ import pytest
 
 import corpus_pipeline
 from aforo.sinks.scratch import materialize
-from tests.llm.corpus import LONG_TEXT, SYLLABLES, edited, prose, sentence
+from tests.llm.corpus import LONG_TEXT, SYLLABLES, edited, prose, sentence, stored_sizes
 from tests.support import frame, rows_of
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -74,3 +74,14 @@ def test_a_passage_stays_once_and_near_copies_reach_the_join_whole(spark, tmp_pa
 def test_the_whole_run_copes_with_next_to_nothing(spark, tmp_path, rows):
     pieces = corpus_pipeline.run(spark, write_corpus(spark, tmp_path, rows, []))
     assert pieces.count() == len(rows)
+
+
+def test_removing_boilerplate_stores_far_less_than_the_texts(spark, monkeypatch, tmp_path):
+    draw = random.Random(4)
+    own = [sentence(draw, 2000) for _ in range(100)]
+    docs = frame(spark, DOCUMENTS, [(n, f"{own[n]}\n{FOOTER}", "ka", None, 0) for n in range(100)])
+    sizes = stored_sizes(monkeypatch, "aforo.llm.line_templates")
+    cleaned = rows_of(corpus_pipeline.remove_boilerplate(spark, docs, str(tmp_path)))
+    expected = [f"{own[0]}\n{FOOTER}", *own[1:]]
+    assert {row["doc_id"]: row["text"] for row in cleaned} == dict(enumerate(expected))
+    assert sum(sizes) < sum(map(len, own)) / 5
