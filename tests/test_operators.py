@@ -211,6 +211,6 @@ def test_each_kind_of_rule_counts_its_rows(spark):
 def test_a_large_table_is_numbered_in_bounded_tasks_despite_few_partitions(spark, as_if_large):
     rows = spark.range(1_500_000).selectExpr("3 * id AS id")
     with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
-        numbered = number_rows(rows, "id", "number", start=0)
+        numbered = number_rows(rows, "id", "number", start=0).where("id = 3 * number")
         assert largest_partition(numbered) < 500_000
-        assert numbered.where("id = 3 * number").count() == 1_500_000
+        assert numbered.count() == 1_500_000
