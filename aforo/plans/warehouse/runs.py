@@ -22,7 +22,6 @@ from aforo.schemas import (
     PROVIDERS,
     REGISTRY,
     REJECTS,
-    RESPONSES,
     Dataset,
     Table,
 )
@@ -31,6 +30,7 @@ from aforo.sinks.files import Location
 from aforo.sinks.warehouse import Warehouse
 from aforo.sources.download import DEFAULT_PAGING, land_delivery
 from aforo.sources.endpoint import Endpoint, Paging
+from aforo.sources.pages import read_for_staging
 from aforo.sources.tables import read_table, table_path
 
 log = logging.getLogger(__name__)
@@ -114,7 +114,7 @@ def _load(warehouse: Warehouse, audit: AuditLog, data_dir: str, run_time: dateti
             audit.step(table.name, stored)
 
     create_views(warehouse)
-    delivery = Delivery(read_table(warehouse.spark, data_dir, RESPONSES), DATASETS)
+    delivery = Delivery(read_for_staging(warehouse.spark, data_dir), DATASETS)
     # Asking for both sizes first refuses an empty dataset before anything is staged.
     log.info(
         "Delivered records: %s", {dataset.name: delivery.size(dataset) for dataset in DATASETS}

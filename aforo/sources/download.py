@@ -5,7 +5,8 @@ included. A download that failed or was stopped goes on with just the offsets th
 
 The announced count only divides the work. The last range reads on until a page is empty, so a
 dataset that has grown or shrunk since it was counted still arrives whole. Responses are stored
-as they came and parsed by Spark afterwards, so no later step asks the source again.
+as they came, so no later step asks the source again. Those of a delivery are also parsed by Spark
+as they land, in the time that each connection has to pause anyway.
 """
 
 import json
@@ -25,27 +26,38 @@ from aforo.schemas import INT, RESPONSES, TEXT, Dataset
 from aforo.shipping import ship_library
 from aforo.sinks.files import Location
 from aforo.sinks.scratch import scratch_path
-from aforo.sources.endpoint import Attempt, Endpoint, Paging, read_range, with_retries
-from aforo.sources.pages import COUNT, PAGE
+from aforo.sources.endpoint import Attempt, Endpoint, Paging, read_ahead, read_range, with_retries
+from aforo.sources.pages import COUNT, PAGE, PLAIN_FIELDS, parse_for_landing
 from aforo.sources.tables import FULL, SAMPLE, SAMPLE_RECORDS, check_mode, table_path
 
 DEFAULT_PAGING = Paging()
 
-# Beside the declared columns, a landed response has its number of records if it is good.
-_LANDED = StructType(list(RESPONSES.schema)).add("records", INT)
+# Beside the declared columns, a landed response has what the check of its attempt found.
+_LANDED = StructType(list(RESPONSES.schema)).add("records", INT).add(PLAIN_FIELDS, ArrayType(TEXT))
 _ATTEMPTS = StructType([_LANDED[name] for name in Attempt._fields])
+# A row is a whole page, and Parquet's writer and reader would hold all those of a range at once.
+_FEW_PAGES_PER_ROW_GROUP = {"parquet.block.row.count.limit": "4"}
 
 Range = tuple[int, int | None]
 
 
 class _Download:
-    """One dataset's way into a landing table, which may hold an earlier part of it."""
+    """One dataset's way into a landing table, which may hold an earlier part of it.
+
+    With ``columns``, the responses land with their records parsed into those.
+    """
 
     def __init__(
-        self, spark: SparkSession, path: str, dataset: str, endpoint: Endpoint, paging: Paging
+        self,
+        spark: SparkSession,
+        path: str,
+        dataset: str,
+        endpoint: Endpoint,
+        paging: Paging,
+        columns: Sequence[str] = (),
     ):
         self._spark, self._path, self._dataset = spark, path, dataset
-        self._endpoint, self._paging = endpoint, paging
+        self._endpoint, self._paging, self._columns = endpoint, paging, columns
         self._download_id, self._first_request = 1, 0
         self._unanswered: list[int] = []
 
@@ -130,7 +142,7 @@ class _Download:
 
         def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for part in (part for batch in batches for part in batch["id"].to_pylist()):
-                for attempt in read_range(endpoint, *ranges[part], paging):
+                for attempt in read_ahead(read_range(endpoint, *ranges[part], paging)):
                     yield pa.RecordBatch.from_pylist([attempt._asdict()], layout)
 
         ship_library(self._spark)
@@ -154,13 +166,16 @@ class _Download:
 
     def _land(self, attempts: DataFrame) -> None:
         place = f"coalesce(page_offset + 1, 0) * {self._paging.attempts} + attempt"
-        attempts.selectExpr(
+        responses = attempts.selectExpr(
             f"{self._first_request} + {place} AS request_id",
             f"{self._download_id}L AS download_id",
             f"'{self._dataset}' AS dataset",
             f"if(page_offset IS NULL, '{COUNT}', '{PAGE}') AS request_kind",
             "*",
-        ).write.parquet(self._path, "append")
+        )
+        if self._columns:
+            responses = parse_for_landing(responses, self._columns)
+        responses.write.options(**_FEW_PAGES_PER_ROW_GROUP).parquet(self._path, "append")
 
 
 def download(
@@ -205,4 +220,4 @@ def land_delivery(
     """
     path = table_path(data_dir, RESPONSES)
     for dataset, endpoint in endpoints.items():
-        _Download(spark, path, dataset.name, endpoint, paging).fetch_all()
+        _Download(spark, path, dataset.name, endpoint, paging, dataset.columns).fetch_all()

@@ -5,14 +5,16 @@ so that it can travel with the tasks.
 """
 
 import json
+import math
 import time
 import urllib.error
 import urllib.parse
 import urllib.request
 from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
-from functools import partial
 from http.client import HTTPException
+from types import NoneType
 from typing import NamedTuple
 
 
@@ -59,7 +61,8 @@ class HttpEndpoint(Endpoint):
 class Paging(NamedTuple):
     """How hard a source may be pressed. Pauses are in seconds and apply to each connection.
 
-    A task asks for at most ``range_pages`` full pages, which bounds what a lost one costs.
+    A pause lasts from an answer to the next request. A task asks for at most ``range_pages`` full
+    pages, which bounds what a lost one costs.
     """
 
     page_size: int = 5000
@@ -71,7 +74,11 @@ class Paging(NamedTuple):
 
 
 class Attempt(NamedTuple):
-    """One request and its answer. ``records`` is their number, or None if it failed."""
+    """One request and its answer. ``records`` is their number, or None if it failed.
+
+    ``plain_fields`` are the keys of all records, if each record holds only texts and nulls under
+    distinct ASCII keys. Such an answer can be read in just one way.
+    """
 
     page_offset: int | None
     attempt: int
@@ -79,6 +86,22 @@ class Attempt(NamedTuple):
     response_body: str | None
     fetched_at: datetime
     records: int | None
+    plain_fields: list[str] | None = None
+
+
+def _shape(members: list[tuple]) -> tuple[tuple, frozenset]:
+    """All that is kept of a JSON object: its keys, and the types of its values."""
+    keys, values = zip(*members) if members else ((), ())
+    return keys, frozenset(map(type, values))
+
+
+def _plain_fields(shapes: list[tuple]) -> list[str] | None:
+    fields = set()
+    for keys, types in set(shapes):
+        if len(set(keys)) < len(keys) or not types <= {str, NoneType}:
+            return None
+        fields.update(keys)
+    return sorted(fields) if all(map(str.isascii, fields)) else None
 
 
 def with_retries(
@@ -92,13 +115,14 @@ def with_retries(
         status = body = parsed = None
         try:
             status, body = request()
-            parsed = json.loads(body) if status == 200 else None
+            parsed = json.loads(body, object_pairs_hook=_shape) if status == 200 else None
         except (OSError, HTTPException, ValueError) as error:
             body = repr(error) if body is None else body
-        good = isinstance(parsed, list) and all(isinstance(record, dict) for record in parsed)
+        good = isinstance(parsed, list) and all(isinstance(record, tuple) for record in parsed)
         records = len(parsed) if good and len(parsed) <= limit else None
+        fields = None if records is None else _plain_fields(parsed)
         now = datetime.now(timezone.utc).replace(tzinfo=None)
-        attempts.append(Attempt(offset, number, status, body, now, records))
+        attempts.append(Attempt(offset, number, status, body, now, records, fields))
         if records is not None:
             break
     return attempts
@@ -109,15 +133,36 @@ def read_range(
 ) -> Iterator[Attempt]:
     """Request the records from ``start`` up to ``stop``, or to the end if there is none.
 
-    A short page is not the end; an empty one is, and so is a page that keeps failing.
+    A short page is not the end; an empty one is, and so is a page that keeps failing. The source
+    rests while its answer is checked, so the milliseconds of that work are part of the pause.
     """
-    offset = start
+
+    def request() -> tuple[int, str]:
+        nonlocal answered
+        answer = endpoint.page(limit, offset)
+        answered = time.thread_time()
+        return answer
+
+    offset, answered, rested = start, 0.0, 0.0
     while stop is None or offset < stop:
         if offset > start:
-            time.sleep(paging.page_pause)
+            time.sleep(max(paging.page_pause - rested, 0))
         limit = paging.page_size if stop is None else min(paging.page_size, stop - offset)
-        attempts = with_retries(partial(endpoint.page, limit, offset), offset, limit, paging)
+        attempts = with_retries(request, offset, limit, paging)
+        rested = math.floor((time.thread_time() - answered) * 1000) / 1000
         yield from attempts
         if not attempts[-1].records:
             return
         offset += attempts[-1].records
+
+
+def read_ahead(attempts: Iterator[Attempt]) -> Iterator[Attempt]:
+    """Let the next pause and request run while the caller stores an attempt.
+
+    Requests still come one after another, with their whole pauses.
+    """
+    with ThreadPoolExecutor(1) as reader:
+        coming = reader.submit(next, attempts, None)
+        while (attempt := coming.result()) is not None:
+            coming = reader.submit(next, attempts, None)
+            yield attempt

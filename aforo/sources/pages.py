@@ -3,53 +3,118 @@
 The landing table has a row for every request, including retries, repeated fetches and downloads
 that stopped. Each body is parsed once and stored parsed. All decisions are then taken on an index
 with one narrow row per page, and the records, which are nearly all of the bytes, are only joined
-to that index on their unique request id.
+to that index on their unique request id. Responses that were parsed as they landed are used as
+they lie.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BooleanType, StructField, StructType
 
 from aforo.functions.columns import total
 from aforo.functions.json_text import parse_records, quote_numbers
 from aforo.operators.joins import lookup
 from aforo.operators.ordering import preceding_total
 from aforo.operators.sizing import measured, spread
+from aforo.schemas import DATASETS, INT, RESPONSES, TEXT
 from aforo.sinks.scratch import materialize, materialize_with
+from aforo.sources.tables import read_table, table_path
 
 COUNT, PAGE = "count", "page"
 HTTP_OK = 200
 DOWNLOAD_KEY = ["dataset", "download_id"]
 PAGE_KEY = [*DOWNLOAD_KEY, "page_offset"]
+PLAIN_FIELDS = "plain_fields"
+
+_IS_PARSED = "is_parsed"
 
 
 def is_page() -> Column:
     return (F.col("request_kind") == PAGE) & F.col("page_offset").isNotNull()
 
 
+def _good_records() -> Column:
+    return F.when(F.col("http_status") == HTTP_OK, parse_records(quote_numbers("response_body")))
+
+
+def _keys_of(records: str) -> Column:
+    return F.array_distinct(F.flatten(F.transform(records, F.map_keys)))
+
+
+def _records_type(columns: Iterable[str]) -> ArrayType:
+    return ArrayType(StructType([StructField(name, TEXT) for name in columns]))
+
+
+def parse_for_landing(attempts: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Add all that staging needs of each body, so that it need not read the bodies again.
+
+    The ``parsed`` records hold just ``columns``; ``fields`` still names every key that came. A body
+    that was found plain as it arrived is read straight into them. Any other takes the strict and
+    slower way of ``parse_responses``.
+    """
+
+    def typed(record: Column) -> Column:
+        return F.struct(*(record[name].alias(name) for name in columns))
+
+    is_plain = F.isnotnull(PLAIN_FIELDS)
+    direct = F.from_json("response_body", _records_type(columns))
+    return (
+        attempts.withColumn("_maps", F.when(~is_plain, _good_records()))
+        .withColumn("parsed", F.when(is_plain, direct).otherwise(F.transform("_maps", typed)))
+        .withColumn("parsed_records", F.array_size("parsed"))
+        .withColumn("fields", F.coalesce(PLAIN_FIELDS, _keys_of("_maps")))
+        .withColumn(_IS_PARSED, F.lit(True))
+        .drop("_maps")
+    )
+
+
+def read_for_staging(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landing table, with the columns of ``parse_for_landing`` if every response has them."""
+    declared = read_table(spark, data_dir, RESPONSES)
+    names = dict.fromkeys(name for dataset in DATASETS for name in dataset.columns)
+    layout = (
+        StructType(list(RESPONSES.schema))
+        .add("parsed", _records_type(names))
+        .add("parsed_records", INT)
+        .add("fields", ArrayType(TEXT))
+        .add(_IS_PARSED, BooleanType())
+    )
+    landed = spark.read.schema(layout).parquet(table_path(data_dir, RESPONSES))
+    return landed if landed.where(F.isnull(_IS_PARSED)).isEmpty() else declared
+
+
+def _described(parsed: DataFrame, count_text: Column) -> DataFrame:
+    return parsed.select(
+        *DOWNLOAD_KEY,
+        "request_id",
+        "request_kind",
+        "parsed",
+        F.when(is_page(), F.col("page_offset")).alias("page_offset"),
+        F.col("parsed_records").alias("records"),
+        "fields",
+        count_text.alias("count_text"),
+    )
+
+
 def parse_responses(responses: DataFrame) -> DataFrame:
     """Each response with its ``parsed`` records, their number, ``records``, and their ``fields``.
 
     These are null unless the response is good: an array of objects, under status 200.
     """
-    records = parse_records(quote_numbers("response_body"))
-    parsed = F.when(F.col("http_status") == HTTP_OK, records)
-    return (
-        spread(responses, "request_id")
-        .withColumn("parsed", parsed)
-        .select(
-            *DOWNLOAD_KEY,
-            "request_id",
-            "request_kind",
-            "parsed",
-            F.when(is_page(), F.col("page_offset")).alias("page_offset"),
-            F.array_size("parsed").alias("records"),
-            F.array_distinct(F.flatten(F.transform("parsed", F.map_keys))).alias("fields"),
-            F.get("parsed", 0)[COUNT].alias("count_text"),
-        )
-    )
+    parsed = spread(responses, "request_id").withColumn("parsed", _good_records())
+    found = {"parsed_records": F.array_size("parsed"), "fields": _keys_of("parsed")}
+    return _described(parsed.withColumns(found), F.get("parsed", 0)[COUNT])
+
+
+def _stored_pages(responses: DataFrame) -> DataFrame:
+    """``parse_responses`` of the page requests, as a table that is cheap to read again."""
+    pages = responses.where(is_page())
+    if _IS_PARSED in pages.columns:
+        return _described(pages, F.lit(None).cast(TEXT))
+    return materialize(parse_responses(pages))
 
 
 def page_index(responses: DataFrame) -> DataFrame:
@@ -100,7 +165,7 @@ class CompletePages(NamedTuple):
     @classmethod
     def of(cls, responses: DataFrame, **totals: Column) -> "CompletePages":
         """``totals`` are aggregates of the index, which cost nothing while it is being stored."""
-        parsed = materialize(parse_responses(responses.where(is_page())))
+        parsed = _stored_pages(responses)
         index = page_index(parsed)
         complete = measured(downloads(index).where("complete").select(*DOWNLOAD_KEY))
         pages = index.where("records > 0").select(*PAGE_KEY, "request_id", "records", "fields")
@@ -113,9 +178,10 @@ class CompletePages(NamedTuple):
         return self._replace(index=self.index.where(own), responses=self.responses.where(own))
 
     def records(self, *columns: str) -> DataFrame:
-        """One row per ``record``, a map, with its ``ordinal`` in its dataset and page ``columns``.
+        """One row per ``record``, with its ``ordinal`` in its dataset and page ``columns``.
 
-        ``position`` is its place in the page, from 0. Ordinals count from 1.
+        A record is a map or, if it was parsed as it landed, a struct. ``position`` is its place in
+        the page, from 0. Ordinals count from 1.
         """
         order = ["download_id", "page_offset"]
         placed = preceding_total(self.index, "records", order, "records_before", ["dataset"])

@@ -1,7 +1,9 @@
 import io
 import json
 import sys
+import time
 import urllib.error
+from threading import Event, get_ident
 from urllib.parse import parse_qs, urlsplit
 
 import pytest
@@ -10,6 +12,8 @@ from pyspark import cloudpickle
 from aforo.cli import main
 from aforo.errors import DownloadFailed, EmptyExtract
 from aforo.plans.ingest.landing import download_audit, paged_scan, sample_scan, source_count
+from aforo.plans.ingest.staging import Delivery
+from aforo.plans.warehouse.runs import refresh_from_source
 from aforo.schemas import (
     AUDIT_LOG,
     CAPACITY,
@@ -21,10 +25,11 @@ from aforo.schemas import (
 )
 from aforo.sinks.warehouse import Warehouse
 from aforo.sources.download import download, land_delivery
-from aforo.sources.endpoint import Endpoint, HttpEndpoint, Paging, read_range
+from aforo.sources.endpoint import Endpoint, HttpEndpoint, Paging, read_ahead, read_range
+from aforo.sources.pages import read_for_staging
 from aforo.sources.tables import read_table
 from tests import golden
-from tests.support import tuples
+from tests.support import LANDED, add_rows, tuples
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -54,6 +59,13 @@ class ListedRecords(Endpoint):
         return 200, json.dumps(self.records[offset : offset + min(limit, 4)])
 
 
+class SpelledRecords(ListedRecords):
+    """Serves records that are given as JSON text, one at a time."""
+
+    def page(self, limit, offset):
+        return 200, f"[{''.join(self.records[offset : offset + 1])}]"
+
+
 def fetch(spark, endpoint, **options):
     return tuples(download(spark, endpoint, ("nit_ips", "email"), paging=BRISK, **options))
 
@@ -101,6 +113,74 @@ def test_default_pauses_follow_failures_and_pages(monkeypatch):
     assert pauses == [1.0, 1.0, 0.2, 0.2]
 
 
+def test_an_answer_is_checked_within_a_pause_that_the_source_gets_in_full(monkeypatch):
+    body, asked, slept, sleep = json.dumps(RECORDS * 2000), [], {}, time.sleep
+
+    class OneLargePage(Endpoint):
+        def page(self, limit, offset):
+            asked.append(time.monotonic())
+            return 200, "[]" if offset else body
+
+    def recorded_sleep(seconds):
+        slept.setdefault(get_ident(), seconds)
+        sleep(seconds)
+
+    monkeypatch.setattr("time.sleep", recorded_sleep)
+    list(read_range(OneLargePage(), 0, None, Paging(page_size=50_000)))
+    assert slept[get_ident()] < 0.2 <= asked[1] - asked[0]
+
+
+def test_the_next_page_is_asked_for_while_the_last_is_being_stored():
+    went_on = Event()
+
+    class Watched(ListedRecords):
+        def page(self, limit, offset):
+            if offset:
+                went_on.set()
+            return super().page(limit, offset)
+
+    attempts = read_ahead(read_range(Watched(RECORDS), 0, None, BRISK))
+    assert next(attempts).page_offset == 0 and went_on.wait(30)
+    assert [attempt.page_offset for attempt in attempts] == [4, 8, 12, 16, 20, 23]
+
+
+def test_a_run_stages_its_download_without_another_pass_over_the_bodies(spark, monkeypatch):
+    monkeypatch.delattr("aforo.sources.pages.parse_responses")
+    endpoints = {
+        dataset: ListedRecords([dict.fromkeys(dataset.columns) | row for row in rows])
+        for dataset, rows in zip(DATASETS, (golden.REGISTRY_RECORDS, golden.CAPACITY_RECORDS))
+    }
+    warehouse = Warehouse.open(spark)
+    assert tuples(refresh_from_source(warehouse, endpoints, BRISK), "estado") == [("EXITOSO",)] * 5
+    assert (warehouse.read(CAPACITY).count(), warehouse.read(FACTS).count()) == (9, 5)
+
+
+def test_pages_give_the_same_rows_whether_parsed_as_they_land_or_later(spark, tmp_path):
+    # The odd records are made up for the test.
+    spelled = {
+        json.dumps(dict.fromkeys(CAPACITY_DATASET.columns)): (None, None),
+        '{"nit_ips":" \\u00f1\\"","email":"","Email":"x"}': (' ñ"', ""),
+        '{"nit_ips":1.50,"email":true}': ("1.50", "true"),
+        '{"nit_ips":"1","nit_ips":"2"}': ("1", None),
+        '{"nit_ips":{"a":["b"]}}': ('{"a":["b"]}', None),
+        '{"nit_ips":"3","año":"x"}': ("3", None),
+        "{}": (None, None),
+    }
+
+    def staged() -> list[tuple]:
+        delivery = Delivery(read_for_staging(spark, str(tmp_path)), [CAPACITY_DATASET])
+        return tuples(delivery.rows(CAPACITY_DATASET, LANDED), CAPACITY.key, "nit_ips", "email")
+
+    land_delivery(spark, {CAPACITY_DATASET: SpelledRecords(list(spelled))}, str(tmp_path), BRISK)
+    expected = [(n, *values) for n, values in enumerate(spelled.values(), 1)]
+    assert staged() == expected
+
+    page = {"dataset": "ciips", "download_id": 1, "request_kind": "page", "page_offset": 9}
+    unparsed = {"request_id": 99, "http_status": 200, "response_body": '[{"nit_ips":"4"}]'}
+    add_rows(tmp_path, RESPONSES, [page | unparsed])
+    assert staged() == [*expected, (8, "4", None)]
+
+
 def test_a_landed_delivery_is_what_the_ingest_jobs_read(spark, tmp_path):
     endpoints = {
         REGISTRY_DATASET: ListedRecords([{"numeroidentificacion": "1"}]),
