@@ -22,6 +22,7 @@ from pyspark.sql.types import ArrayType, StructField, StructType
 
 from aforo.errors import DownloadFailed, EmptyExtract
 from aforo.functions.json_text import quote_numbers
+from aforo.operators.conform import union_batches
 from aforo.schemas import INT, RESPONSES, TEXT, Dataset
 from aforo.shipping import ship_library
 from aforo.sinks.files import Location
@@ -64,6 +65,20 @@ class _Download:
     def landed(self) -> DataFrame:
         return self._all_landed().where(F.col("download_id") == self._download_id)
 
+    def landed_by_range(self) -> DataFrame:
+        """``landed``, in tasks of about one range each, however many ranges there are.
+
+        One scan of them all would fill its tasks by compressed bytes, which unfold into millions of
+        records. A range is one file and Spark spreads each scan over all cores, so every scan here
+        takes a file per core.
+        """
+        # Only the names are used: these addresses are URL-encoded, and a reader takes plain paths.
+        names = sorted(address.rpartition("/")[2] for address in self._all_landed().inputFiles())
+        files = (f"{self._path}/{name}" for name in names)
+        groups = batched(files, self._spark.sparkContext.defaultParallelism)
+        scans = (self._spark.read.schema(_LANDED).parquet(*group) for group in groups)
+        return union_batches(scans).where(F.col("download_id") == self._download_id)
+
     def fetch_all(self) -> None:
         """Go on with the last download, unless the source now announces another count."""
         counts = with_retries(self._endpoint.count, None, 1, self._paging)
@@ -189,7 +204,8 @@ def download(
     """The whole dataset or, in sample mode, its first ``limit`` records, as text ``columns``.
 
     ``ordinal`` is each record's position at the source, from 1. An absent key is null; other keys,
-    also those that differ only in case, are skipped unread.
+    also those that differ only in case, are skipped unread. The result comes in partitions of about
+    one range, so a task that sorts or shuffles it does not grow with the dataset.
     """
     check_mode(mode)
     fetched = _Download(spark, scratch_path(spark, "pages"), "the dataset", endpoint, paging)
@@ -200,7 +216,7 @@ def download(
     layout = ArrayType(StructType([StructField(name, TEXT) for name in columns]))
     records = F.posexplode(F.from_json(quote_numbers("response_body"), layout))
     return (
-        fetched.landed()
+        fetched.landed_by_range()
         .where(f"request_kind = '{PAGE}' AND records > 0")
         .select("page_offset", records.alias("position", "record"))
         .selectExpr("page_offset + position + 1 AS ordinal", "record.*")

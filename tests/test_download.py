@@ -8,6 +8,7 @@ from urllib.parse import parse_qs, urlsplit
 
 import pytest
 from pyspark import cloudpickle
+from pyspark.sql import functions as F
 
 from aforo.cli import main
 from aforo.errors import DownloadFailed, EmptyExtract
@@ -75,6 +76,19 @@ def test_every_record_arrives_once_whatever_was_announced(spark, announced):
     assert fetch(spark, ListedRecords(RECORDS, announced, failures={0: 2})) == EXPECTED
 
 
+def test_a_long_download_is_parsed_in_tasks_of_one_range(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("aforo.sources.download.scratch_path", lambda *_: f"{tmp_path}/all pages")
+    cores = spark.sparkContext.defaultParallelism
+    paging = BRISK._replace(connections=cores, range_pages=2)
+    one_range = paging.page_size * paging.range_pages
+    expected = [(n, str(n)) for n in range(1, 3 * cores * one_range + 2)]
+    source = ListedRecords([{"nit_ips": nit} for _, nit in expected])
+    records = download(spark, source, ("nit_ips",), paging=paging)
+    assert tuples(records) == expected
+    by_task = records.groupBy(F.spark_partition_id()).count().collect()
+    assert max(size for _, size in by_task) <= one_range
+
+
 def test_a_page_that_fails_three_times_names_its_offset(spark):
     with pytest.raises(DownloadFailed, match="offset 4 "):
         fetch(spark, ListedRecords(RECORDS, failures={4: 3}))
